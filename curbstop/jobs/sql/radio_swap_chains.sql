@@ -9,7 +9,8 @@ WITH RECURSIVE links AS MATERIALIZED (
     UNION ALL
     SELECT chain_id, target, hops + 1 FROM walks JOIN links ON source = register WHERE target <> chain_id
 )
-SELECT register, service_id, chain_id, hops, count(*) OVER walk AS chain_size, target IS NOT NULL AS is_ring
-FROM walks JOIN clean_billing USING (register) LEFT JOIN links ON target = chain_id
+SELECT register, service_id, chain_id, hops, count(*) OVER walk AS chain_size,
+    bool_or(register IS NOT DISTINCT FROM into_head.source) OVER walk AS is_ring
+FROM walks JOIN clean_billing USING (register) LEFT JOIN links into_head ON into_head.target = chain_id
 WINDOW walk AS (PARTITION BY chain_id)
-QUALIFY target IS NULL OR chain_id = min(register) OVER walk
+QUALIFY into_head.source IS NULL OR (is_ring AND chain_id = min(register) OVER walk)

@@ -158,21 +158,22 @@ def merge_changes(stored_layer: DataFrame, changes: DataFrame) -> DataFrame:
     Rows are found by service id. A null in an update overwrites a value, but an unusable point does not. New
     rows have no object id, global id or audit values: those are the map server's to give.
     """
-    values = [*ATTRIBUTES, "status", "x", "y"]
-    edits = with_prefix(changes.where(F.col("action") != ADD).select("service_id", "action", *values), "new_", values)
+    # An alias, not renamed columns: the optimizer would restate the plan's "something differs" filter for every
+    # combination of old and new names.
+    edits = changes.where(F.col("action") != ADD).alias("edit")
     updated = F.col("action") == UPDATE
     offered = {
-        **{name: F.when(updated, F.col(f"new_{name}")) for name in ATTRIBUTES},
-        "status": F.when(F.col("action").isNotNull(), F.col("new_status")),
-        "shape": F.when(updated & is_usable("new_x", "new_y"), make_point(F.col("new_x"), F.col("new_y"))),
+        **{name: F.when(updated, F.col(f"edit.{name}")) for name in ATTRIBUTES},
+        "status": F.when(F.col("action").isNotNull(), F.col("edit.status")),
+        "shape": F.when(updated & is_usable("x", "y"), make_point(F.col("x"), F.col("y"))),
     }
-    edited = stored_layer.join(edits, "service_id", "left").withColumns(
-        {name: value.otherwise(F.col(name)) for name, value in offered.items()}
-    )
+    values = {name: F.col(f"stored.{name}") for name in STORED_LAYER}
+    values.update({name: value.otherwise(values[name]).alias(name) for name, value in offered.items()})
+    edited = stored_layer.alias("stored").join(edits, "service_id", "left").select(*values.values())
     inserted = accepted_adds(stored_layer, changes).select(
         "service_id", *ATTRIBUTES, "status", make_point(F.col("x"), F.col("y")).alias("shape")
     )
-    return edited.select(*STORED_LAYER).unionByName(inserted, allowMissingColumns=True)
+    return edited.unionByName(inserted, allowMissingColumns=True)
 
 
 def touched_rows(layer_before: DataFrame, changes: DataFrame, flat_layer_after: DataFrame) -> DataFrame:
