@@ -15,6 +15,7 @@ from curbstop.functions.text import zero_pad
 
 FIRST_YEAR = 1000
 LAST_YEAR = 9999
+DAYS_IN_EVERY_MONTH = 28
 
 
 def quotient(number: Column, divisor: int) -> Column:
@@ -45,11 +46,10 @@ def _recorded(year: Column, month: Column, day: Column) -> Column:
 
 def calendar_date(year: Column, month: Column, day: Column) -> Column:
     """The date with these numbers, or null if there is none with a four-digit year. Nothing rolls over."""
-    numbers = [part.try_cast("int") for part in (year, month, day)]
-    zero = F.lit(0)
-    # The constructor finds a bad date by catching an exception, so the common "no date" never reaches it.
-    plausible = year.between(FIRST_YEAR, LAST_YEAR) & (month > 0)
-    return F.when(plausible, F.try_make_timestamp_ntz(*numbers, zero, zero, zero).cast("date"))
+    known_year = F.when(year.between(FIRST_YEAR, LAST_YEAR), year).cast("int")
+    first = F.make_date(known_year, F.when(month.between(1, 12), month).cast("int"), F.lit(1))
+    real_day = F.when((day > 0) & ((day <= DAYS_IN_EVERY_MONTH) | (day <= F.dayofmonth(F.last_day(first)))), day)
+    return F.date_add(first, real_day.cast("int") - 1)
 
 
 def real_date(recorded: Column) -> Column:
@@ -84,4 +84,5 @@ def whole_seconds(time: Column) -> Column:
 
     `date_trunc` would pass through the session's zone and shift times in a daylight-saving gap.
     """
-    return time - F.make_dt_interval(secs=F.date_part(F.lit("seconds"), time) % 1)
+    origin = F.lit("0001-01-01").cast("timestamp_ntz")
+    return origin + (time - origin).cast("bigint").cast("interval second")

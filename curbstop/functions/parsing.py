@@ -56,9 +56,9 @@ def decode_utf8(raw: Column) -> Column:
     Letting the reader decode would turn bad bytes into U+FFFD, and these could no longer be told
     from a U+FFFD that the text really holds.
     """
-    whole = F.encode(raw, BYTE_PER_CHARACTER).cast("string")
     well_formed = F.regexp_replace(raw, rf"({UTF8_SEQUENCE})|[\x80-\xFF]", "$1")
-    return F.coalesce(F.try_validate_utf8(whole), F.encode(well_formed, BYTE_PER_CHARACTER).cast("string"))
+    is_ascii = F.length(raw) == F.octet_length(raw)
+    return F.when(is_ascii, raw).otherwise(F.encode(well_formed, BYTE_PER_CHARACTER).cast("string"))
 
 
 PARSERS = {"string": empty_to_null, "bigint": parse_integer, "double": parse_number, "timestamp_ntz": parse_time}

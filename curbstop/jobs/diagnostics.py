@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from curbstop.jobs.workspace import Workspace
 from curbstop.operators.keys import disagreements
 from curbstop.plans import diagnostics, matching, repairs, tangles
+from curbstop.plans.changes import REQUIRED_FOR_INSERT
 from curbstop.plans.cleaning import IDENTIFIERS
 from curbstop.plans.services import billed_identifiers
 from curbstop.schemas import ATTRIBUTES
@@ -18,7 +19,8 @@ ONE_METRE_FT = 3.2808
 
 def unmapped_service_reasons(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """For each billed service missing from the map, whether today's run adds it or what blocks it."""
-    run = Workspace(spark, data_dir, settings).stages("services", "clean_devices")
+    needed = ["service_id", *IDENTIFIERS, *REQUIRED_FOR_INSERT]
+    run = Workspace(spark, data_dir, settings).stages("services", "clean_devices", service_columns=needed)
     return diagnostics.unmapped_service_reasons(run.flagged_billing, run.clean_devices, run.layer)
 
 
@@ -96,5 +98,5 @@ def stacked_point_groups(
 
 def identifier_repair_plan(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The fewest radio and register corrections that let quarantined and half-matched services match a device."""
-    run = Workspace(spark, data_dir, settings).stages("services", "clean_devices")
+    run = Workspace(spark, data_dir, settings).stages("services", "clean_devices", service_columns=repairs.EVIDENCE)
     return repairs.repair_plan(run.services, run.clean_devices)

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from curbstop.concurrency import Memo
 from curbstop.plans import reports
+from curbstop.plans.cleaning import IDENTIFIERS
 from curbstop.plans.run import DAY_FORMAT, live_inputs
 from curbstop.plans.stages import Stages
+from curbstop.schemas import SERVICE
 from curbstop.settings import Settings
 from curbstop.sources.layer import LayerStore
 from curbstop.sources.scratch import new_folder
@@ -49,14 +53,18 @@ class Workspace:
         """The named source tables, in order."""
         return list(open_tables(self.tables, names).values())
 
-    def stages(self, *stored: str) -> Stages:
-        """The day's stages over the live sources, with the named ones computed and stored."""
-        inputs = live_inputs(self.tables, self.layer, self.settings)
+    def stages(self, *stored: str, service_columns: Iterable[str] = SERVICE) -> Stages:
+        """The day's stages over the live sources, with the named ones computed and stored.
+
+        A stored stage keeps all its columns, so a job that needs few of a service's should say which.
+        """
+        live = live_inputs(self.tables, self.layer, self.settings)
+        inputs = Memo(lambda name: live[name].select(*service_columns) if name == "services" else live[name])
         return Stages(inputs, self.settings, stored).store_now(self.spark)
 
     def mismatches(self) -> DataFrame:
-        """The day's half-matches and orphans, stored."""
-        return self.stages("loose_ends", "mismatches").mismatches
+        """The day's half-matches and orphans, stored, with just the id and identifiers of their services."""
+        return self.stages("loose_ends", "mismatches", service_columns=["service_id", *IDENTIFIERS]).mismatches
 
     def publish(self, stages: Stages, *written: reports.Report | reports.ReportFamily) -> list[reports.Count]:
         """Write reports to the day's run folder."""

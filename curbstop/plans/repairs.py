@@ -22,6 +22,9 @@ from curbstop.sources.scratch import materialize, materialize_counting
 COPY = "copy_from_device"
 RELEASE = "release"
 
+# The columns of the service extract that the plan looks at.
+EVIDENCE = ("service_id", "meter_number", *IDENTIFIERS, "install_date")
+
 _BOTH = list(IDENTIFIERS)
 
 
@@ -32,8 +35,7 @@ def repair_plan(services: DataFrame, clean_devices: DataFrame) -> DataFrame:
     to the device of `for_service_id` and would keep that service in quarantine. `step` counts the passes: a
     correction of step 2 became certain only through those of step 1.
     """
-    services = services.select("service_id", "meter_number", *IDENTIFIERS, "install_date")
-    sole = materialize(unique_rows(services, "service_id"), "services")
+    sole = materialize(unique_rows(services.select(*EVIDENCE), "service_id"), "services")
     free_devices = absent_from(clean_devices, services, _BOTH).select(*IDENTIFIERS, "device_install_date")
     # Identifiers are booked per meter, so a meter on two services cannot be corrected for one of them.
     needy = unique_rows(sole.join(clean_devices, _BOTH, "left_anti"), "meter_number").dropna(subset="meter_number")

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from curbstop.concurrency import Memo, together
 from curbstop.plans import changes, matching
 from curbstop.plans.cleaning import BILLING_SCREEN, DEVICE_SCREEN, LAYER_SCREEN, has_suspect_position, with_points
-from curbstop.schemas import BILLED_SERVICE, DEVICE
+from curbstop.schemas import DEVICE
 from curbstop.settings import DEFAULTS, Settings
 from curbstop.sources.scratch import materialize
 from curbstop.sources.tables import Tables
@@ -81,7 +81,7 @@ class Stages:
 
     @stage
     def flagged_billing(self) -> DataFrame:
-        return BILLING_SCREEN.flag(self.services.select(*BILLED_SERVICE))
+        return BILLING_SCREEN.flag(self.services.drop("masked_meter_number"))
 
     @stage
     def flagged_devices(self) -> DataFrame:
@@ -107,7 +107,7 @@ class Stages:
     def clean_billing(self) -> DataFrame:
         if "flagged_billing" in self.stored:
             return BILLING_SCREEN.passed(self.flagged_billing)
-        return BILLING_SCREEN.clean(self.services.select(*BILLED_SERVICE))
+        return BILLING_SCREEN.clean(self.services.drop("masked_meter_number"))
 
     @stage
     def clean_devices(self) -> DataFrame:
