@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import threading
 from collections.abc import Callable, Iterable
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 from typing import Generic, TypeVar
 
 from pyspark import inheritable_thread_target
@@ -28,15 +28,18 @@ def together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]
 
 
 class Memo(Generic[T]):
-    """Values built on first use, each a single time even when several threads ask for it."""
+    """Values built on first use. Threads that ask for the same one share a single attempt, and its failure."""
 
     def __init__(self, build: Callable[[str], T]):
         self._build = build
-        self._values: dict[str, T] = {}
-        self._locks: dict[str, threading.Lock] = {}
+        self._attempts: dict[str, Future[T]] = {}
 
     def __getitem__(self, name: str) -> T:
-        with self._locks.setdefault(name, threading.Lock()):
-            if name not in self._values:
-                self._values[name] = self._build(name)
-            return self._values[name]
+        mine: Future[T] = Future()
+        attempt = self._attempts.setdefault(name, mine)
+        if attempt is mine:
+            try:
+                attempt.set_result(self._build(name))
+            except BaseException as error:
+                attempt.set_exception(error)
+        return attempt.result()

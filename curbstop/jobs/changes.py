@@ -24,6 +24,26 @@ def reconcile(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS)
     return outcomes.select("outcome", *service, "device_radio", "device_register", "device_install_date", "x", "y")
 
 
+def match_exact(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """The clean services that agree with a clean device on radio and register, with all columns of both."""
+    return Workspace(spark, data_dir, settings).stages().exact_matches
+
+
+def half_matches(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """The pairs in which billing has the wrong radio or the wrong register, with all columns of both sides."""
+    return matching.half_matches(Workspace(spark, data_dir, settings).stages("loose_ends").mismatches)
+
+
+def billing_orphans(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """The clean services that no device reports for, with the address and customer that a visit needs."""
+    return matching.billing_orphans(Workspace(spark, data_dir, settings).stages("loose_ends").mismatches)
+
+
+def device_orphans(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """The clean devices that no clean service claims, with their positions."""
+    return matching.device_orphans(Workspace(spark, data_dir, settings).mismatches())
+
+
 def match_left(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """One row per billed service id, quarantined or not, with its device attached where one matches."""
     workspace = Workspace(spark, data_dir, settings)
@@ -64,6 +84,16 @@ def plan_removes(spark: SparkSession, data_dir: str, settings: Settings = DEFAUL
     return run.removes
 
 
+def missing_in_billing(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """The clean layer rows whose service billing does not have, whether or not they are already retired."""
+    return _removal_stages(Workspace(spark, data_dir, settings)).absent
+
+
+def rejected_adds(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """The planned adds that the layer will refuse until billing gives them a location, a cycle and a sequence."""
+    return Workspace(spark, data_dir, settings).stages().adds.where(changes.lacks_required_value())
+
+
 def apply_inserts(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Store and return the layer with the planned adds appended; adds it cannot take are set aside."""
     workspace = Workspace(spark, data_dir, settings)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from curbstop.jobs.workspace import Workspace
 from curbstop.operators.keys import disagreements
-from curbstop.plans import diagnostics, matching, repairs, tangles
+from curbstop.plans import diagnostics, map_repairs, matching, repairs, tangles
 from curbstop.plans.changes import REQUIRED_FOR_INSERT
 from curbstop.plans.cleaning import IDENTIFIERS
 from curbstop.plans.services import billed_identifiers
@@ -100,3 +100,21 @@ def identifier_repair_plan(spark: SparkSession, data_dir: str, settings: Setting
     """The fewest radio and register corrections that let quarantined and half-matched services match a device."""
     run = Workspace(spark, data_dir, settings).stages("services", "clean_devices", service_columns=repairs.EVIDENCE)
     return repairs.repair_plan(run.services, run.clean_devices)
+
+
+def layer_id_recovery(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """The likely service of each map row whose id was lost or altered, before a run retires it and draws it anew."""
+    needed = ["service_id", *map_repairs.CLUE_COLUMNS]
+    run = Workspace(spark, data_dir, settings).stages("services", service_columns=needed)
+    return map_repairs.recover_service_ids(run.layer, run.services)
+
+
+def layer_duplicate_resolution(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """For each service drawn more than once, which no run will touch, the row that is best kept."""
+    run = Workspace(spark, data_dir, settings).stages()
+    return map_repairs.choose_among_duplicates(run.layer_quarantine, run.services)
+
+
+def position_repairs(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """What is wrong with each suspect position, and the true one where a swap or a lost sign explains it."""
+    return map_repairs.repair_positions(Workspace(spark, data_dir, settings).stages().suspect_devices, settings.area)

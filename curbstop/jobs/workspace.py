@@ -15,7 +15,7 @@ from curbstop.plans.stages import Stages
 from curbstop.schemas import SERVICE
 from curbstop.settings import Settings
 from curbstop.sources.layer import LayerStore
-from curbstop.sources.scratch import new_folder
+from curbstop.sources.scratch import Scratch
 from curbstop.sources.tables import ParquetTables, open_tables
 
 
@@ -35,7 +35,7 @@ class Workspace:
 
     @cached_property
     def root(self) -> str:
-        return self.settings.output_dir or new_folder(self.spark, "output")
+        return self.settings.output_dir or Scratch().new_folder(self.spark, "output")
 
     @property
     def runs_root(self) -> str:

@@ -1,7 +1,7 @@
 """Predicting a point's reading cycle from the cycles of the points around it.
 
-Training points vote in a pyramid of square cells. A point takes the verdict of its smallest cell with a clear
-majority, or else of its smallest cell with any votes. This behaves like a nearest-neighbour classifier but
+Training points vote in a pyramid of square cells. A point takes the verdict of its smallest cell with any
+votes, unless that is unclear and a slightly larger cell is not. This behaves like a nearest-neighbour classifier but
 needs only counts, so heaps of points cost nothing and a single wrong label is outvoted.
 """
 
@@ -20,6 +20,8 @@ SMALLEST_CELL_FT = 128
 # Each level's cells are twice as wide as those of the level before.
 N_LEVELS = 9
 CLEAR_MAJORITY_VOTES = 3
+# An unclear verdict yields to a clear one that is fewer than this many levels above it.
+UNCLEAR_PENALTY = 2.5
 
 _CELL = ["column", "row"]
 _AREA = ["level", "area_column", "area_row"]
@@ -52,7 +54,7 @@ def predict_cycles(layer: DataFrame) -> DataFrame:
     predictions = (
         lookup(cells.select(*_CELL).distinct().select(*_CELL, _areas()), verdicts, _AREA, "inner")
         .groupBy(*_CELL)
-        .agg(F.min_by("label", F.col("level") + F.when(F.col("unclear"), 2.5).otherwise(0)).alias("label"))
+        .agg(F.min_by("label", F.col("level") + F.col("unclear").cast("int") * UNCLEAR_PENALTY).alias("label"))
     )
     predicted = F.coalesce("label", F.lit(commonest).cast("bigint")).alias("predicted_cycle")
     return lookup(rows, predictions, _CELL).select("object_id", "role", "cycle", predicted)

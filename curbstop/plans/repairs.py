@@ -33,7 +33,8 @@ def repair_plan(services: DataFrame, clean_devices: DataFrame) -> DataFrame:
 
     `correction` is 'copy_from_device', or 'release' for an identifier that must be cleared because it belongs
     to the device of `for_service_id` and would keep that service in quarantine. `step` counts the passes: a
-    correction of step 2 became certain only through those of step 1.
+    correction of step 2 became certain only through those of step 1. A copy without `same_install_day` in billing
+    and on the device deserves a second look.
     """
     sole = materialize(unique_rows(services.select(*EVIDENCE), "service_id"), "services")
     free_devices = absent_from(clean_devices, services, _BOTH).select(*IDENTIFIERS, "device_install_date")
@@ -49,6 +50,7 @@ def repair_plan(services: DataFrame, clean_devices: DataFrame) -> DataFrame:
         _value_of_field("").alias("old_value"),
         _value_of_field("device_").alias("new_value"),
         F.col("service_id").alias("for_service_id"),
+        "same_install_day",
     )
     return union_labelled("correction", {COPY: copies, RELEASE: _releases(sole, clean_devices, granted)})
 
@@ -70,7 +72,10 @@ def _claims(services: DataFrame, devices: DataFrame) -> DataFrame:
     doubt = F.when(same_day, 0).when(~same_day, 4).otherwise(2) + by_radio.cast("int")
     field = F.when(by_radio, "register").otherwise("radio")
     return claims.select(
-        "service_id", "meter_number", *_BOTH, "device_radio", "device_register", field.alias("field"), doubt.alias("doubt")
+        *("service_id", "meter_number", *IDENTIFIERS, "device_radio", "device_register"),
+        field.alias("field"),
+        same_day.alias("same_install_day"),
+        doubt.alias("doubt"),
     )
 
 

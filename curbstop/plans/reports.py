@@ -195,7 +195,7 @@ def counts_table(spark: SparkSession, counts: Iterable[Count]) -> DataFrame:
     return spark.range(1, numPartitions=1).select(F.inline(parsed))
 
 
-def replace_csv(rows: DataFrame, folder: str, name: str) -> None:
-    """Write a table to the run folder in place of any earlier one of that name."""
+def replace_csv(rows: DataFrame, folder: str, name: str) -> int:
+    """Write a table to the run folder in place of any earlier one of that name, and return its number of rows."""
     files.supersede(rows.sparkSession, folder, name)
-    write_csv(rows, f"{folder}/{name}")
+    return write_csv(rows, f"{folder}/{name}")

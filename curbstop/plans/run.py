@@ -97,7 +97,7 @@ def saved_inputs(spark: SparkSession, run_folder: str) -> Tables:
         "services": lambda: read_csv(spark, f"{run_folder}/{reports.SAVED_SERVICES.path}", SERVICE),
         "inventory": lambda: read_csv(spark, f"{run_folder}/{reports.SAVED_INVENTORY.path}", INVENTORY),
         "devices": lambda: feed.read_feed(spark, f"{run_folder}/{SAVED_FEED}"),
-        "layer": lambda: materialize(read_csv(spark, f"{run_folder}/{reports.SAVED_LAYER.path}", LAYER), "layer"),
+        "layer": lambda: read_csv(spark, f"{run_folder}/{reports.SAVED_LAYER.path}", LAYER),
     }
     return Memo(lambda name: builders[name]())
 
@@ -139,15 +139,14 @@ def synchronize(
     """
     settings = replace(settings, as_of=as_of)
     if replay:
-        inputs = saved_inputs(spark, run_folder)
+        stages = Stages(saved_inputs(spark, run_folder), settings, (*SHARED_STAGES, "layer"))
         written, counted = reports.FINDINGS, reports.SAVED_INPUTS
     else:
         files.supersede(spark, run_folder, "inputs")
-        inputs = live_inputs(tables, layer, settings, f"{run_folder}/{SAVED_FEED}")
+        stages = Stages(live_inputs(tables, layer, settings, f"{run_folder}/{SAVED_FEED}"), settings, SHARED_STAGES)
         written, counted = (*reports.SAVED_INPUTS, *reports.FINDINGS), ()
     files.supersede(spark, run_folder, reports.SUMMARY, OVERVIEW, REJECTED_ADDS)
 
-    stages = Stages(inputs, settings, SHARED_STAGES)
     counts = reports.publish(spark, stages, run_folder, written, counted)
     for count in counts:
         log.info("%s / %s: %d rows", *count)
@@ -212,7 +211,7 @@ def run_days(
         if name not in done:
             if not files.exists(spark, folder):
                 made.append(files.OwnFolder(spark, folder))
-            synchronize(spark, tables, layer, as_of=day, run_folder=folder, settings=settings)
+            synchronize(spark, tables, layer, as_of=day, run_folder=folder, settings=settings).stages.scratch.clear()
         if files.is_complete(spark, f"{folder}/{OVERVIEW}"):
             overviews[day] = read_csv(spark, f"{folder}/{OVERVIEW}", CHANGE_OVERVIEW)
     if not overviews:
@@ -223,12 +222,16 @@ def run_days(
     for own in made:
         if own.path in expired:
             own.remove()
-            expired.remove(own.path)
-    if expired:
-        log.warning("Run folders beyond the newest %d, which can be deleted: %s", keep, ", ".join(expired))
+    warn_of_expired_runs(spark, runs_root, keep)
     return planned
 
 
+def warn_of_expired_runs(spark: SparkSession, runs_root: str, keep: int = RUN_FOLDERS_KEPT) -> None:
+    """Name the folders that are due for deletion. Deleting what earlier runs left is up to their owner."""
+    for folder in expired_run_folders(spark, runs_root, keep):
+        log.warning("%s is not among the newest %d run folders and can be deleted.", folder, keep)
+
+
 def expired_run_folders(spark: SparkSession, runs_root: str, keep: int = RUN_FOLDERS_KEPT) -> list[str]:
     """The dated run folders beyond the newest `keep`. Folders with other names are never listed."""
     dated = [name for name in files.subfolders(spark, runs_root) if _is_day(name)]

@@ -19,7 +19,7 @@ from curbstop.plans import changes, matching
 from curbstop.plans.cleaning import BILLING_SCREEN, DEVICE_SCREEN, LAYER_SCREEN, has_suspect_position, with_points
 from curbstop.schemas import DEVICE
 from curbstop.settings import DEFAULTS, Settings
-from curbstop.sources.scratch import materialize
+from curbstop.sources.scratch import Scratch
 from curbstop.sources.tables import Tables
 
 
@@ -45,6 +45,7 @@ class Stages:
         self.inputs = inputs
         self.settings = settings
         self.stored = frozenset(stored)
+        self.scratch = Scratch()
         self._built = Memo(self._build)
 
     def __getitem__(self, name: str) -> DataFrame:
@@ -52,7 +53,7 @@ class Stages:
 
     def _build(self, name: str) -> DataFrame:
         rows = getattr(Stages, name).build(self)
-        return materialize(rows, name) if name in self.stored else rows
+        return self.scratch.materialize(rows, name) if name in self.stored else rows
 
     def store_now(self, spark: SparkSession) -> Stages:
         """Compute the stored stages, independent ones side by side."""

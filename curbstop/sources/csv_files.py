@@ -49,11 +49,10 @@ def write_csv_by(rows: DataFrame, path: str, column: str, values: Sequence[str])
 def read_csv(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
     """Read CSV files whose header must name the layout's columns.
 
-    Bytes that are not UTF-8 are dropped, and a cell that does not fit its type becomes null.
+    Bytes that are not UTF-8 are dropped, and a cell that does not fit its type becomes null. A header that
+    recurs because files were joined end to end is skipped.
     """
-    raw = (
-        spark.read.schema(ddl(dict.fromkeys(layout, "string")))
-        .options(**DIALECT, multiLine=True, enforceSchema=False, encoding=BYTE_PER_CHARACTER, lineSep="\n")
-        .csv(path)
-    )
-    return coerce_schema(raw.select(*(decode_utf8(F.col(name)).alias(name) for name in layout)), layout)
+    reader = spark.read.options(**DIALECT, multiLine=True, enforceSchema=False, encoding=BYTE_PER_CHARACTER)
+    lines = reader.schema(ddl(dict.fromkeys(layout, "string"))).csv(path)
+    records = lines.where(" or ".join(f"not `{name}` <=> '{name}'" for name in layout))
+    return coerce_schema(records.select(*(decode_utf8(F.col(name)).alias(name) for name in layout)), layout)

@@ -78,6 +78,7 @@ class OwnFolder:
         self._file_system, self._hadoop_path = _resolve(spark, path)
 
     def remove(self) -> None:
+        self._file_system.cancelDeleteOnExit(self._hadoop_path)
         self._file_system.delete(self._hadoop_path, True)
 
     def remove_on_exit(self) -> None:

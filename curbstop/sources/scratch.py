@@ -30,24 +30,48 @@ def shared_root(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def new_folder(spark: SparkSession, label: str) -> str:
-    """Create an empty shared folder that is removed when the Spark application ends."""
-    folder = OwnFolder(spark, f"{shared_root(spark)}/curbstop-{label}-{uuid.uuid4().hex}")
-    folder.remove_on_exit()
-    return folder.path
+class Scratch:
+    """Scratch folders that go when a `with` block ends or `clear` is called, and at the latest with the application."""
+
+    def __init__(self) -> None:
+        self._folders: list[OwnFolder] = []
+
+    def __enter__(self) -> Scratch:
+        return self
+
+    def __exit__(self, *_) -> None:
+        self.clear()
+
+    def clear(self) -> None:
+        while self._folders:
+            self._folders.pop().remove()
+
+    def new_folder(self, spark: SparkSession, label: str) -> str:
+        folder = OwnFolder(spark, f"{shared_root(spark)}/curbstop-{label}-{uuid.uuid4().hex}")
+        folder.remove_on_exit()
+        self._folders.append(folder)
+        return folder.path
+
+    def materialize(self, rows: DataFrame, label: str) -> DataFrame:
+        """Compute `rows` now and return a scan of the stored result."""
+        spark = rows.sparkSession
+        path = f"{self.new_folder(spark, label)}/rows"
+        rows.write.parquet(path)
+        return spark.read.schema(rows.schema).parquet(path)
+
+    def materialize_counting(self, rows: DataFrame, label: str, where: Column | None = None) -> tuple[DataFrame, int]:
+        """Like `materialize`, also counting in the same pass all rows, or those `where` a condition holds."""
+        observation = Observation()
+        count = F.count_if(F.lit(True) if where is None else where)
+        stored = self.materialize(rows.observe(observation, count.alias("n")), label)
+        return stored, observation.get["n"]
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
-    """Compute `rows` now and return a scan of the stored result."""
-    spark = rows.sparkSession
-    path = f"{new_folder(spark, label)}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
-
-
-def materialize_counting(rows: DataFrame, label: str, condition: Column | None = None) -> tuple[DataFrame, int]:
-    """Like `materialize`, also counting in the same pass the rows, or those that meet `condition`."""
-    observation = Observation()
-    count = F.count_if(F.lit(True) if condition is None else condition)
-    stored = materialize(rows.observe(observation, count.alias("n")), label)
-    return stored, observation.get["n"]
+    """`Scratch.materialize` for a table that must last as long as the application."""
+    return Scratch().materialize(rows, label)
+
+
+def materialize_counting(rows: DataFrame, label: str, where: Column | None = None) -> tuple[DataFrame, int]:
+    """`Scratch.materialize_counting` for a table that must last as long as the application."""
+    return Scratch().materialize_counting(rows, label, where)

@@ -35,13 +35,17 @@ class Inbox:
 
         Parts that already landed under this name are skipped, so an interrupted load can be repeated.
         """
-        staged = f"{self.folder}/staged/{uuid.uuid4().hex}"
-        rows.withColumn("part", part).select(*self.layout, "part").write.partitionBy("part").parquet(staged)
-        for number in sorted(int(folder.removeprefix("part=")) for folder in files.subfolders(self.spark, staged)):
-            delivery = f"{self.path}/{name}-{number:04d}"
-            if not files.exists(self.spark, delivery):
-                files.move(self.spark, f"{staged}/part={number}", delivery)
-            yield delivery
+        staged = files.OwnFolder(self.spark, f"{self.folder}/staged-{uuid.uuid4().hex}")
+        try:
+            parts = f"{staged.path}/parts"
+            rows.select(*self.layout, part.alias("part")).write.partitionBy("part").parquet(parts)
+            for number in sorted(int(folder.removeprefix("part=")) for folder in files.subfolders(self.spark, parts)):
+                delivery = f"{self.path}/{name}-{number:04d}"
+                if not files.exists(self.spark, delivery):
+                    files.move(self.spark, f"{parts}/part={number}", delivery)
+                yield delivery
+        finally:
+            staged.remove()
 
     def load(self, job: StreamJob, rows: DataFrame, name: str, part: Column) -> DataFrame:
         """Feed a stored table to a job that reads this inbox, resuming it for each delivery, and return its result."""

@@ -10,11 +10,11 @@ from curbstop.operators.joins import lookup
 from curbstop.operators.keys import first_per_key
 from curbstop.plans.changes import is_rejected, merge_changes
 from curbstop.plans.cleaning import IDENTIFIERS, LAYER_SCREEN, with_points
-from curbstop.schemas import CHANGE, ddl
+from curbstop.schemas import CHANGE, STORED_LAYER, ddl
 from curbstop.settings import DEFAULTS, Settings
 from curbstop.sources.feed import parse_lines
 from curbstop.sources.layer import LayerStore
-from curbstop.sources.scratch import materialize, materialize_counting
+from curbstop.sources.scratch import Scratch
 from curbstop.streaming.job import StreamJob
 from curbstop.streaming.keyed_table import KeyedTable
 
@@ -29,9 +29,10 @@ def merge_change_stream(changes: DataFrame, folder: str, layer: LayerStore) -> S
     rejected = rejected_adds(layer.spark, folder)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        distinct = materialize(first_per_key(batch, "service_id"), "changes")
-        rejected.upsert(distinct.where(is_rejected()), batch_id)
-        layer.commit(merge_changes(layer.current(), distinct), f"changes-{batch_id}")
+        with Scratch() as scratch:
+            distinct = scratch.materialize(first_per_key(batch, "service_id"), "changes")
+            rejected.upsert(distinct.where(is_rejected()), batch_id)
+            layer.commit(merge_changes(layer.current(), distinct), f"changes-{batch_id}")
 
     return StreamJob(layer.spark, folder, changes.writeStream.foreachBatch(merge), layer.flat)
 
@@ -44,19 +45,28 @@ def backfill_points(lines: DataFrame, folder: str, layer: LayerStore, settings:
     sources = KeyedTable(layer.spark, f"{folder}/sources", "service_id string, source_line_no bigint", ["service_id"])
 
     def fill(batch: DataFrame, batch_id: int) -> None:
-        offers = batch.groupBy(*IDENTIFIERS).agg(F.min(F.struct("line_no", "x", "y")).alias("offer"))
-        waiting = LAYER_SCREEN.clean(layer.flat()).where(~is_usable("x", "y"))
-        found = lookup(waiting, offers, IDENTIFIERS, "inner").select("service_id", "offer")
-        fills, n_fills = materialize_counting(found, "points")
-        if n_fills:
-            sources.upsert(fills.select("service_id", F.col("offer.line_no").alias("source_line_no")), batch_id)
-            point = F.when(F.col("offer").isNotNull(), make_point(F.col("offer.x"), F.col("offer.y")))
-            filled = layer.current().join(fills, "service_id", "left").withColumn("shape", F.coalesce(point, "shape"))
-            layer.commit(filled.drop("offer"), f"points-{batch_id}")
+        with Scratch() as scratch:
+            fills, n_fills = scratch.materialize_counting(_fills(layer.flat(), batch), "points")
+            if n_fills:
+                sources.upsert(fills.select("service_id", "source_line_no"), batch_id)
+                filled = layer.current().join(fills, "service_id", "left")
+                layer.commit(
+                    filled.withColumn("shape", F.coalesce("point", "shape")).select(*STORED_LAYER), f"points-{batch_id}"
+                )
 
     def result() -> DataFrame:
         traced = layer.flat().join(sources.read(), "service_id", "left")
         return traced.select("object_id", "service_id", "x", "y", "source_line_no")
 
     placed = with_points(parse_lines(lines), settings).where(is_usable("x", "y"))
-    return StreamJob(layer.spark, folder, placed.select("line_no", *IDENTIFIERS, "x", "y").writeStream.foreachBatch(fill), result)
+    writer = placed.select("line_no", *IDENTIFIERS, "x", "y").writeStream.foreachBatch(fill)
+    return StreamJob(layer.spark, folder, writer, result)
+
+
+def _fills(flat_layer: DataFrame, placed_lines: DataFrame) -> DataFrame:
+    first = F.min(F.struct("line_no", "x", "y"))
+    offers = placed_lines.groupBy(*IDENTIFIERS).agg(
+        first["line_no"].alias("source_line_no"), make_point(first["x"], first["y"]).alias("point")
+    )
+    waiting = LAYER_SCREEN.clean(flat_layer).where(~is_usable("x", "y"))
+    return lookup(waiting, offers, IDENTIFIERS, "inner").select("service_id", "source_line_no", "point")
