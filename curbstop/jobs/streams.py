@@ -18,7 +18,7 @@ from curbstop.schemas import SOURCE_TABLES
 from curbstop.settings import DEFAULTS, Settings
 from curbstop.sources.scratch import materialize
 from curbstop.streaming import devices, events, layer
-from curbstop.streaming.inbox import Inbox
+from curbstop.streaming.inbox import Inbox, can_stream_in_place, stream_files
 from curbstop.streaming.job import StreamJob
 
 N_DELIVERIES = 3
@@ -76,12 +76,19 @@ def _load_feed(workspace: Workspace, name: str, make_job: JobFactory) -> DataFra
 
 
 def _load_events(workspace: Workspace, name: str, make_job: JobFactory) -> DataFrame:
-    """The event jobs do not depend on order, so events are dealt out evenly and each delivery spans all years."""
-    part = F.pmod(F.xxhash64(*SOURCE_TABLES["meter_event"]), F.lit(N_DELIVERIES))
-    return _load(workspace, name, make_job, "meter_event", part)
+    """A history kept as a folder is streamed in place, and a later call reads only the files added since.
+
+    Any other is dealt out evenly to the inbox, since these jobs do not depend on order.
+    """
+    spark, layout, path = workspace.spark, SOURCE_TABLES["meter_event"], workspace.tables.path("meter_event")
+    if not can_stream_in_place(spark, path, layout):
+        return _load(workspace, name, make_job, "meter_event", F.pmod(F.xxhash64(*layout), F.lit(N_DELIVERIES)))
+    job = make_job(stream_files(spark, path, layout, min_batches=2), workspace.stream_folder(name))
+    job.catch_up()
+    return job.result()
 
 
 def _load(workspace: Workspace, name: str, make_job: JobFactory, table: str, part: Column) -> DataFrame:
-    inbox = Inbox(workspace.spark, f"{workspace.root}/streams/{name}", SOURCE_TABLES[table])
+    inbox = Inbox(workspace.spark, workspace.stream_folder(name), SOURCE_TABLES[table])
     job = make_job(inbox.stream(), inbox.folder)
     return inbox.load(job, workspace.tables[table], str(workspace.settings.as_of), part)

@@ -45,6 +45,9 @@ class Workspace:
     def run_folder(self) -> str:
         return f"{self.runs_root}/{self.settings.as_of.strftime(DAY_FORMAT)}"
 
+    def stream_folder(self, name: str) -> str:
+        return f"{self.root}/streams/{name}"
+
     @cached_property
     def layer(self) -> LayerStore:
         return LayerStore(self.spark, f"{self.root}/layer", lambda: self.tables["meter_layer"])
@@ -60,7 +63,7 @@ class Workspace:
         """
         live = live_inputs(self.tables, self.layer, self.settings)
         inputs = Memo(lambda name: live[name].select(*service_columns) if name == "services" else live[name])
-        return Stages(inputs, self.settings, stored).store_now(self.spark)
+        return Stages(inputs, self.settings, stored).store_now()
 
     def mismatches(self) -> DataFrame:
         """The day's half-matches and orphans, stored, with just the id and identifiers of their services."""

@@ -9,6 +9,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curbstop.operators.joins import lookup
+from curbstop.operators.tables import union_all
+from curbstop.sources.scratch import materialize_counting
+
+FEW_INTERVALS = 16
 
 # Days are numbered from 1 on 0001-01-01. 0 is an open start; 2 ** 22 lies beyond the year 9999 and is an open end.
 DAY_BITS = 22
@@ -20,15 +24,13 @@ def covers(start: Column, end: Column, day: date) -> Column:
     return F.coalesce(start <= F.lit(day), F.lit(True)) & F.coalesce(end > F.lit(day), F.lit(True))
 
 
-def overlaps(intervals: DataFrame, keys: Sequence[str], owner: str, start: str, end: str) -> DataFrame:
+def overlaps(
+    intervals: DataFrame, keys: Sequence[str], owner: str, start: str, end: str, few: int = FEW_INTERVALS
+) -> DataFrame:
     """The distinct overlaps between intervals that share `keys` and have different owners.
 
-    Returns the keys, `owner_a` < `owner_b`, `overlap_start` and `overlap_end`.
-
-    Two intervals overlap exactly if one starts inside the other. Each interval is cut into aligned blocks of
-    1, 2, 4, ... days, as in a segment tree, and each start looks up the blocks that hold it. That is an
-    equi-join in which every match is a real overlap, so a key with a long history costs no more than its
-    rows and its results.
+    Returns the keys, `owner_a` < `owner_b`, `overlap_start` and `overlap_end`. Two intervals overlap exactly if one
+    starts inside the other. For keys with `few` intervals that is simply tested; the others go by `_by_blocks`.
     """
     keys = list(keys)
     rows = (
@@ -36,31 +38,48 @@ def overlaps(intervals: DataFrame, keys: Sequence[str], owner: str, start: str,
         .withColumns({"low": _day_number("start", 0), "high": _day_number("end", 2**DAY_BITS)})
         .where(F.col("low") < F.col("high"))
     )
-    shared = rows.groupBy(*keys).agg((F.min("owner") < F.max("owner")).alias("shared")).where("shared")
-    levels = (
-        lookup(rows, shared, keys, "left_semi")
-        .distinct()
-        .withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(DAY_BITS))))
+    census = rows.groupBy(*keys).agg(
+        (F.min("owner") < F.max("owner")).alias("shared"), (F.count(F.lit(1)) > few).alias("crowded")
     )
-    starts = levels.select(*keys, "owner", "start", "end", "level", F.expr("shiftright(low, level)").alias("block"))
-    block = [*keys, "level", "block"]
-    holders = levels.select(
-        *keys, "level", F.explode(_blocks()).alias("block"), F.col("owner").alias("rival"), F.col("end").alias("until")
+    crowded = F.col("crowded")
+    shared = lookup(rows, census.where("shared"), keys, "inner").distinct()
+    shared, n_crowded = materialize_counting(shared, "intervals", crowded)
+    found = _by_comparison(shared.where(~crowded), keys)
+    if n_crowded:
+        found = union_all([found, _by_blocks(shared.where(crowded), keys)])
+    return found.select(
+        *keys,
+        F.least("owner", "rival").alias("owner_a"),
+        F.greatest("owner", "rival").alias("owner_b"),
+        F.col("start").alias("overlap_start"),
+        F.least("end", "until").alias("overlap_end"),
     ).distinct()
-    # Finding the rivals before their intervals keeps one owner's own intervals from being paired up.
-    return (
-        starts.join(holders.select(*block, "rival").distinct(), block)
-        .where(F.col("owner") != F.col("rival"))
-        .join(holders, [*block, "rival"])
-        .select(
-            *keys,
-            F.least("owner", "rival").alias("owner_a"),
-            F.greatest("owner", "rival").alias("owner_b"),
-            F.col("start").alias("overlap_start"),
-            F.least("end", "until").alias("overlap_end"),
-        )
+
+
+def _by_comparison(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Each interval with every `rival` who holds its first day, and `until` when."""
+    holders = rows.selectExpr(*keys, "owner as rival", "`end` as until", "low as held_from", "high as held_to")
+    return rows.join(holders, keys).where("owner != rival and held_from <= low and low < held_to")
+
+
+def _by_blocks(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """The same as `_by_comparison`, at a cost that grows with the rows and the results rather than with all pairs.
+
+    Each interval is cut into aligned blocks of 1, 2, 4, ... days, as in a segment tree, and each start looks up the
+    blocks that hold it. That is an equi-join in which every match is a real overlap.
+    """
+    block = [*keys, "level", "block"]
+    levels = rows.withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(DAY_BITS))))
+    starts = levels.withColumn("block", F.expr("shiftright(low, level)"))
+    holders = (
+        levels.withColumn("block", F.explode(_blocks()))
+        .where(F.col("block").isNotNull())
+        .selectExpr(*block, "owner as rival", "`end` as until")
         .distinct()
     )
+    # Finding the rivals before their intervals keeps one owner's own intervals from being paired up.
+    rivals = starts.join(holders.drop("until").distinct(), block).where("owner != rival")
+    return rivals.join(holders, [*block, "rival"])
 
 
 def _day_number(day: str, if_open: int) -> Column:
@@ -68,8 +87,7 @@ def _day_number(day: str, if_open: int) -> Column:
 
 
 def _blocks() -> Column:
-    """The blocks of 2 ** level days that lie within [low, high) while the next larger block does not."""
+    """The blocks of 2 ** level days that lie within [low, high) while the next larger one does not, or nulls."""
     first = F.expr("shiftright(low - 1, level) + 1")
     last = F.expr("shiftright(high, level) - 1")
-    ends = F.array(F.when(first % 2 == 1, first), F.when(last % 2 == 0, last))
-    return F.when(first <= last, F.array_compact(ends))
+    return F.when(first <= last, F.array(F.when(first % 2 == 1, first), F.when(last % 2 == 0, last)))

@@ -25,6 +25,15 @@ def as_rows(records: Iterable[Mapping[str, Column | str]]) -> Column:
     return F.inline(F.array(*structs))
 
 
+def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
+    """Add costly columns that later steps filter on.
+
+    The optimizer pushes a filter below a projection by copying the expressions it refers to, once per reference. It
+    cannot push one below a generator, so the columns come out of a generator of one row.
+    """
+    return rows.select("*", as_rows([columns]))
+
+
 def with_prefix(rows: DataFrame, prefix: str, columns: Iterable[str]) -> DataFrame:
     """Rename the columns so that they can stand beside their namesakes from another table."""
     return rows.withColumnsRenamed({name: f"{prefix}{name}" for name in columns})

@@ -17,6 +17,7 @@ from curbstop.functions.parsing import parse_integer
 from curbstop.functions.text import address_line, cycle_route, service_id, trimmed, unpadded
 from curbstop.operators.intervals import covers
 from curbstop.operators.joins import absent_from, attach
+from curbstop.operators.tables import computed_once
 
 PURGED_STATUS = "P"
 NOT_INSTALLED = 0
@@ -78,14 +79,9 @@ def identifiers_on_file(meter_attribute: DataFrame) -> DataFrame:
 
 def dated_agreements(agreement: DataFrame) -> DataFrame:
     """The agreements with their dates decoded. A date that does not exist is an open bound."""
-    return agreement.select(
-        "customer_id",
-        "location_id",
-        unpadded("service_type"),
-        unpadded("status_code"),
-        real_split_date("start").alias("start_date"),
-        real_split_date("end").alias("end_date"),
-    )
+    dated = computed_once(agreement, start_date=real_split_date("start"), end_date=real_split_date("end"))
+    codes = map(unpadded, ("service_type", "status_code"))
+    return dated.select("customer_id", "location_id", *codes, "start_date", "end_date")
 
 
 def is_in_force(as_of: date, statuses: Sequence[str]) -> Column:

@@ -64,6 +64,10 @@ class Run:
     stages: Stages
     summary: DataFrame
 
+    def release(self) -> None:
+        """Free the run's scratch space. Its reports and the stored layer stay, but its stages can no longer be read."""
+        self.stages.scratch.clear()
+
 
 def live_inputs(tables: Tables, layer: LayerStore, settings: Settings, feed_folder: str | None = None) -> Tables:
     """A run's four inputs from the sources. With a `feed_folder`, the feed is landed there and read back."""
@@ -113,6 +117,7 @@ def save_inputs(spark: SparkSession, tables: Tables, layer: LayerStore, run_fold
             lambda: feed.write_feed(tables["device_feed"], f"{run_folder}/{SAVED_FEED}"),
         ],
     )
+    stages.scratch.clear()
 
 
 def synchronize(
@@ -147,17 +152,17 @@ def synchronize(
         written, counted = (*reports.SAVED_INPUTS, *reports.FINDINGS), ()
     files.supersede(spark, run_folder, reports.SUMMARY, OVERVIEW, REJECTED_ADDS)
 
-    counts = reports.publish(spark, stages, run_folder, written, counted)
-    for count in counts:
-        log.info("%s / %s: %d rows", *count)
-    summary = reports.counts_table(spark, counts)
-    together(
+    counts, _ = together(
         spark,
         [
+            lambda: reports.publish(spark, stages, run_folder, written, counted),
             lambda: reports.replace_csv(stages.overview, run_folder, OVERVIEW),
-            lambda: reports.replace_csv(summary, run_folder, reports.SUMMARY),
         ],
     )
+    for count in counts:
+        log.info("%s / %s: %d rows", *count)
+    summary = reports.counts_table(spark, counts)
+    reports.replace_csv(summary, run_folder, reports.SUMMARY)
     if not dry_run:
         apply_changes(layer, stages.change_set, run_folder, as_of.strftime(DAY_FORMAT))
     return Run(stages, summary)
@@ -182,7 +187,7 @@ def catch_up(
     This finishes whatever an earlier attempt left undone, without repeating its reports. Returns each planned
     change's `action` and `service_id`, and whether it was `applied`.
     """
-    stages = Stages(live_inputs(tables, layer, settings), settings, PLANNING_STAGES).store_now(spark)
+    stages = Stages(live_inputs(tables, layer, settings), settings, PLANNING_STAGES).store_now()
     reports.publish(spark, stages, run_folder, reports.CHANGE_FILES)
     chosen = F.col("action").isin(*actions)
     apply_changes(layer, stages.change_set.where(chosen), run_folder, "-".join(actions))
@@ -211,7 +216,7 @@ def run_days(
         if name not in done:
             if not files.exists(spark, folder):
                 made.append(files.OwnFolder(spark, folder))
-            synchronize(spark, tables, layer, as_of=day, run_folder=folder, settings=settings).stages.scratch.clear()
+            synchronize(spark, tables, layer, as_of=day, run_folder=folder, settings=settings).release()
         if files.is_complete(spark, f"{folder}/{OVERVIEW}"):
             overviews[day] = read_csv(spark, f"{folder}/{OVERVIEW}", CHANGE_OVERVIEW)
     if not overviews:

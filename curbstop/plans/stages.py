@@ -55,11 +55,14 @@ class Stages:
         rows = getattr(Stages, name).build(self)
         return self.scratch.materialize(rows, name) if name in self.stored else rows
 
-    def store_now(self, spark: SparkSession) -> Stages:
+    def store_now(self) -> Stages:
         """Compute the stored stages, independent ones side by side."""
-        together(spark, (partial(self.__getitem__, name) for name in sorted(self.stored)))
+        self._side_by_side(*self.stored)
         return self
 
+    def _side_by_side(self, *names: str) -> list[DataFrame]:
+        return together(SparkSession.active(), (partial(self.__getitem__, name) for name in names))
+
     @stage
     def services(self) -> DataFrame:
         return self.inputs["services"]
@@ -124,7 +127,7 @@ class Stages:
 
     @stage
     def radio_pairs(self) -> DataFrame:
-        return matching.pair_by_radio(self.clean_billing, self.clean_devices)
+        return matching.pair_by_radio(*self._side_by_side("clean_billing", "clean_devices"))
 
     @stage
     def exact_matches(self) -> DataFrame:
@@ -140,11 +143,11 @@ class Stages:
 
     @stage
     def matched_services(self) -> DataFrame:
-        return matching.match_left(self.services, self.clean_devices)
+        return matching.match_left(*self._side_by_side("services", "clean_devices"))
 
     @stage
     def comparison(self) -> DataFrame:
-        return changes.compare_with_layer(changes.beside_layer(self.matched_services, self.clean_layer))
+        return changes.compare_with_layer(changes.beside_layer(*self._side_by_side("matched_services", "clean_layer")))
 
     @stage
     def changed(self) -> DataFrame:

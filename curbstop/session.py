@@ -14,6 +14,8 @@ SKEW_SETTINGS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
 SESSION_SETTINGS = {
     **SKEW_SETTINGS,
     "spark.ui.enabled": "false",
+    # Hash the smaller side of a join, instead of sorting both, when its measured partitions are all this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # A full run compiles several hundred classes; the default cache holds one hundred.
     "spark.sql.codegen.cache.maxEntries": "4000",
     # Recording the Python call site of every column expression triples the time to build a plan.

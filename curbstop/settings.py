@@ -37,7 +37,8 @@ class Settings:
     """What a job computes for, and where it writes.
 
     Attributes:
-        as_of: The business date. It decides which agreements are in force.
+        as_of: The business date. It decides which agreements are in force. The default is the day of the sample
+            tables; the command line uses today.
         output_dir: Where reports and stored tables go. Without it they go to a scratch folder that
             lasts as long as the Spark application.
         service_statuses: Agreement statuses that give a service its customer.

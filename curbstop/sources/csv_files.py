@@ -55,4 +55,6 @@ def read_csv(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
     reader = spark.read.options(**DIALECT, multiLine=True, enforceSchema=False, encoding=BYTE_PER_CHARACTER)
     lines = reader.schema(ddl(dict.fromkeys(layout, "string"))).csv(path)
     records = lines.where(" or ".join(f"not `{name}` <=> '{name}'" for name in layout))
-    return coerce_schema(records.select(*(decode_utf8(F.col(name)).alias(name) for name in layout)), layout)
+    # One decoder for all cells: a copy per column would make the generated method too long for the JVM to compile.
+    cells = records.select(F.transform(F.array(*layout), decode_utf8).alias("cells"))
+    return coerce_schema(cells.selectExpr(*(f"cells[{n}] as `{name}`" for n, name in enumerate(layout))), layout)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbstop.functions.parsing import PARSERS
+from curbstop.operators.tables import computed_once
 from curbstop.schemas import DEVICE, Layout, ddl
 from curbstop.sources.files import MARK_SUCCESS
 
@@ -25,9 +26,7 @@ DIALECT = {"escape": '"', "mode": "PERMISSIVE"}
 def parse_lines(lines: DataFrame, fields: Layout = DEVICE) -> DataFrame:
     """Replace the `line` column by the typed `fields`. Short, long and badly typed lines all stay."""
     carried = [name for name in lines.columns if name != "line"]
-    # Behind a generator the line is parsed once. Behind a plain projection, every filter that the
-    # optimizer pushes down would parse it again.
-    records = lines.select(*carried, F.explode(F.array(F.from_csv("line", ddl(RECORD), DIALECT))).alias("record"))
+    records = computed_once(lines, record=F.from_csv("line", ddl(RECORD), DIALECT))
     typed = (PARSERS[kind](F.col(f"record.{name}")).alias(name) for name, kind in fields.items())
     return records.select(*carried, *typed)
 
@@ -38,8 +37,8 @@ def write_feed(lines: DataFrame, path: str) -> None:
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The raw lines of feed files. Files are split between tasks at line ends."""
-    return spark.read.text(path).select(F.col("value").alias("line"))
+    """The raw lines of feed files. Lines end with LF or CRLF; a CR elsewhere is text."""
+    return spark.read.text(path, lineSep="\n").select(F.rtrim("value", F.lit("\r")).alias("line"))
 
 
 def read_feed(spark: SparkSession, path: str) -> DataFrame:

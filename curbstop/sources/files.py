@@ -24,10 +24,20 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(hadoop_path)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    file_system, hadoop_path = _resolve(spark, path)
+    return file_system.isFile(hadoop_path)
+
+
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes in all files under the path."""
+    file_system, hadoop_path = _resolve(spark, path)
+    return file_system.getContentSummary(hadoop_path).getLength()
+
+
 def is_complete(spark: SparkSession, path: str) -> bool:
     """Whether the path is a plain file, or a folder that Spark finished writing."""
-    file_system, hadoop_path = _resolve(spark, path)
-    return file_system.isFile(hadoop_path) or exists(spark, f"{path}/{SUCCESS_MARKER}")
+    return is_file(spark, path) or exists(spark, f"{path}/{SUCCESS_MARKER}")
 
 
 def subfolders(spark: SparkSession, path: str) -> list[str]:

@@ -15,6 +15,22 @@ from curbstop.streaming.job import StreamJob
 BATCH_BYTES_PER_CORE = 512 * 2**20
 
 
+def can_stream_in_place(spark: SparkSession, path: str, layout: Layout) -> bool:
+    """Whether a table is a folder whose files themselves hold the declared columns, with the declared types."""
+    if files.is_file(spark, path):
+        return False
+    return set(layout.items()) <= set(spark.read.parquet(path, recursiveFileLookup=True).dtypes)
+
+
+def stream_files(spark: SparkSession, path: str, layout: Layout, min_batches: int = 1) -> DataFrame:
+    """The Parquet files under a folder, present and future. Those present make about `min_batches` batches or more."""
+    batch_bytes = BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    if min_batches > 1:
+        batch_bytes = min(batch_bytes, files.size(spark, path) // min_batches or batch_bytes)
+    reader = spark.readStream.schema(ddl(layout))
+    return reader.options(recursiveFileLookup=True, maxBytesPerTrigger=batch_bytes).parquet(path)
+
+
 class Inbox:
     """Each delivery is a subfolder that appears all at once, so a batch never sees half-written files."""
 
@@ -26,9 +42,7 @@ class Inbox:
 
     def stream(self) -> DataFrame:
         files.make_folder(self.spark, self.path)
-        batch_bytes = BATCH_BYTES_PER_CORE * self.spark.sparkContext.defaultParallelism
-        reader = self.spark.readStream.schema(ddl(self.layout))
-        return reader.options(recursiveFileLookup=True, maxBytesPerTrigger=batch_bytes).parquet(self.path)
+        return stream_files(self.spark, self.path, self.layout)
 
     def deliver(self, rows: DataFrame, name: str, part: Column) -> Iterator[str]:
         """Land a table as one delivery per value of `part`, in ascending order, pausing after each.

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from curbstop.session import temporary_defaults
+from curbstop.session import SKEW_SETTINGS, temporary_defaults
 from curbstop.sources import files
 from curbstop.streaming.keyed_table import KeyedTable
 
@@ -18,6 +18,7 @@ STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -37,7 +38,7 @@ class StreamJob:
         """Start the query with a trigger such as `processingTime="1 minute"`."""
         # State is partitioned once and for all, without adaptive execution, so the default follows the cluster.
         partitions = {"spark.sql.shuffle.partitions": str(self.spark.sparkContext.defaultParallelism)}
-        with temporary_defaults(self.spark, {**STATE_SETTINGS, **partitions}):
+        with temporary_defaults(self.spark, {**SKEW_SETTINGS, **STATE_SETTINGS, **partitions}):
             return self.writer.option("checkpointLocation", f"{self.folder}/progress").trigger(**trigger).start()
 
     def catch_up(self) -> None:

@@ -26,7 +26,7 @@ class KeyedTable(VersionedFolder):
         self, spark: SparkSession, root: str, schema: StructType | str, keys: Sequence[str], max_deltas: int = MAX_DELTAS
     ):
         super().__init__(spark, root)
-        self.schema = schema
+        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema.toNullable()
         self.keys = list(keys)
         self.max_deltas = max_deltas
 
@@ -45,7 +45,7 @@ class KeyedTable(VersionedFolder):
         """The current row of every key."""
         in_use = self._in_use()
         if not in_use:
-            return self.spark.read.schema(self.schema).parquet()
+            return self.spark.range(0).select(F.inline(F.array(F.lit(None).cast(self.schema))))
         full, *deltas = map(self._load, in_use)
         if not deltas:
             return full

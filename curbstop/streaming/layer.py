@@ -58,14 +58,13 @@ def backfill_points(lines: DataFrame, folder: str, layer: LayerStore, settings:
         traced = layer.flat().join(sources.read(), "service_id", "left")
         return traced.select("object_id", "service_id", "x", "y", "source_line_no")
 
-    placed = with_points(parse_lines(lines), settings).where(is_usable("x", "y"))
-    writer = placed.select("line_no", *IDENTIFIERS, "x", "y").writeStream.foreachBatch(fill)
-    return StreamJob(layer.spark, folder, writer, result)
+    located = with_points(parse_lines(lines), settings).select("line_no", *IDENTIFIERS, "x", "y")
+    return StreamJob(layer.spark, folder, located.writeStream.foreachBatch(fill), result)
 
 
-def _fills(flat_layer: DataFrame, placed_lines: DataFrame) -> DataFrame:
+def _fills(flat_layer: DataFrame, located_lines: DataFrame) -> DataFrame:
     first = F.min(F.struct("line_no", "x", "y"))
-    offers = placed_lines.groupBy(*IDENTIFIERS).agg(
+    offers = located_lines.where(is_usable("x", "y")).groupBy(*IDENTIFIERS).agg(
         first["line_no"].alias("source_line_no"), make_point(first["x"], first["y"]).alias("point")
     )
     waiting = LAYER_SCREEN.clean(flat_layer).where(~is_usable("x", "y"))

@@ -5,6 +5,7 @@ from datetime import date, timedelta
 from functools import cache
 from itertools import combinations, product
 
+import pytest
 from pyspark.sql import functions as F
 
 from curbstop.operators.intervals import covers, overlaps
@@ -21,7 +22,8 @@ def test_an_interval_covers_its_start_but_not_its_end(spark):
     assert covered == [True, False, True, False, True]
 
 
-def test_overlaps_agree_with_comparing_all_pairs(spark):
+@pytest.mark.parametrize("few", [0, 15, 1000], ids=["by blocks", "mixed", "by comparison"])
+def test_overlaps_agree_with_comparing_all_pairs(spark, few):
     chance = random.Random(1)
 
     def day():
@@ -36,7 +38,7 @@ def test_overlaps_agree_with_comparing_all_pairs(spark):
         end = min(filter(None, [a[3], b[3]]), default=None)
         if a[0] == b[0] and a[1] != b[1] and (start is None or end is None or start < end):
             expected.add((a[0], min(a[1], b[1]), max(a[1], b[1]), start, end))
-    assert bag(overlaps(frame(spark, INTERVALS, rows), ["place"], "who", "since", "till")) == bag(expected)
+    assert bag(overlaps(frame(spark, INTERVALS, rows), ["place"], "who", "since", "till", few)) == bag(expected)
 
 
 def test_a_long_history_at_one_place_costs_no_more_than_its_overlaps(spark):

@@ -1,5 +1,6 @@
 """Late, repeated and interrupted deliveries. Whole-table results are compared with SQL elsewhere."""
 
+from dataclasses import replace
 from datetime import date
 from functools import partial
 
@@ -7,7 +8,9 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from curbstop.jobs.streams import stream_daily_installs
 from curbstop.schemas import CHANGE, SOURCE_TABLES, STORED_LAYER
+from curbstop.settings import DEFAULTS
 from curbstop.sources.layer import LayerStore
 from curbstop.sources.versions import VersionedFolder
 from curbstop.streaming import devices, events, layer
@@ -126,11 +129,21 @@ def test_loading_the_same_delivery_again_appends_nothing(spark, tmp_path):
     assert len(list(tmp_path.glob("result/destination=*"))) == 2
 
 
+def test_a_history_kept_as_a_folder_is_streamed_in_place_and_only_once(spark, tmp_path):
+    settings = replace(DEFAULTS, output_dir=str(tmp_path / "output"))
+    for n_distinct, posted in [(3, "abca"), (5, "ade")]:
+        rows = frame(spark, SOURCE_TABLES["meter_event"], [event(number, "S", 1) for number in posted])
+        rows.repartition(2).write.mode("append").parquet(str(tmp_path / "meter_event.parquet"))
+        assert bag(stream_daily_installs(spark, str(tmp_path), settings)) == bag([(date(2023, 5, 1), n_distinct, 0)])
+    assert not list(tmp_path.rglob("inbox"))
+
+
 def test_a_keyed_table_reads_the_same_before_and_after_compaction(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), "key string, n int", ["key"], max_deltas=2)
+    schema = "key string, n int"
+    table = KeyedTable(spark, str(tmp_path), schema, ["key"], max_deltas=2)
     expected = {}
     for batch_id, batch in enumerate([{"a": 1, None: 1}, {"a": None, "b": 2}, {None: 3, "b": 3}, {"c": 4}, {}]):
-        table.upsert(frame(spark, table.schema, batch.items()), batch_id)
+        table.upsert(frame(spark, schema, batch.items()), batch_id)
         expected |= batch
         assert bag(table.read()) == bag(expected.items())
     assert [version.label[0] for version in table.newest_first()] == ["d", "f", "d", "d", "f"]
