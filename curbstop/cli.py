@@ -12,7 +12,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from curbstop.concurrency import Memo
-from curbstop.config import Config, load_config
+from curbstop.config import Config, ConfigError, load_config
 from curbstop.jobs import audits, changes, cleaning, diagnostics, estimates, extracts, streams, sync
 from curbstop.jobs.workspace import Workspace
 from curbstop.plans.reports import replace_csv
@@ -52,7 +52,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     settings = replace(config.settings, as_of=arguments.as_of, output_dir=output_dir)
     try:
         arguments.run(Workspace(build_session(), arguments.data, settings), config, arguments)
-    except (MissingInputError, MissingColumnsError) as error:
+    except (ConfigError, MissingInputError, MissingColumnsError) as error:
         parser.exit(1, f"{error}\n")
 
 
@@ -77,6 +77,10 @@ def _parser() -> argparse.ArgumentParser:
     single = commands.add_parser("job", parents=[shared], help="one job; its result goes to the run folder as CSV")
     single.add_argument("name", choices=all_jobs(), metavar="NAME")
     single.set_defaults(run=_job)
+
+    query = commands.add_parser("fetch", parents=[shared], help="one configured database query, likewise as CSV")
+    query.add_argument("name", metavar="NAME")
+    query.set_defaults(run=_fetch)
     return parser
 
 
@@ -98,8 +102,16 @@ def _sync(workspace: Workspace, config: Config, arguments: argparse.Namespace) -
 
 def _job(workspace: Workspace, config: Config, arguments: argparse.Namespace) -> None:
     result = all_jobs()[arguments.name](workspace.spark, arguments.data, workspace.settings)
-    n_rows = replace_csv(result, workspace.run_folder, f"results/{arguments.name}")
-    log.info("Wrote %d rows to %s/results/%s", n_rows, workspace.run_folder, arguments.name)
+    _save(result, workspace, arguments.name)
+
+
+def _fetch(workspace: Workspace, config: Config, arguments: argparse.Namespace) -> None:
+    _save(config.fetch(workspace.spark, arguments.name), workspace, arguments.name)
+
+
+def _save(result: DataFrame, workspace: Workspace, name: str) -> None:
+    n_rows = replace_csv(result, workspace.run_folder, f"results/{name}")
+    log.info("Wrote %d rows to %s/results/%s", n_rows, workspace.run_folder, name)
 
 
 def _sources(workspace: Workspace, config: Config, feed_path: str | None) -> Tables:

@@ -137,4 +137,6 @@ def latest_event(spark: SparkSession, data_dir: str, settings: Settings = DEFAUL
 def classify_inventory(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Every meter row ever recorded, with its inventory class."""
     classified = inventory.classify(Workspace(spark, data_dir, settings).tables["meter"])
-    return classified.select(trimmed("meter_number"), "location_id", "meter_status", "warehouse_code", "data_issue_type")
+    return classified.select(
+        trimmed("meter_number"), "location_id", "meter_status", "warehouse_code", "data_issue_type"
+    )

@@ -1,6 +1,7 @@
 -- uses: reconcile, service_extract
-WITH orphans AS (SELECT device_radio AS radio, device_register AS register FROM reconcile WHERE outcome = 'device_orphan'),
-booked AS (
+WITH orphans AS (
+    SELECT device_radio AS radio, device_register AS register FROM reconcile WHERE outcome = 'device_orphan'
+), booked AS (
     SELECT rtrim(a.attr_type, ' ') AS attr_type, trim(a.attr_value, ' ') AS identifier,
         rtrim(m.meter_number, ' ') AS meter_number, rtrim(m.status_code, ' ') AS status_code, m.location_id
     FROM meter_attribute a JOIN meter m ON rtrim(a.meter_number, ' ') = rtrim(m.meter_number, ' ')

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curbstop.session import SKEW_SETTINGS, set_defaults
@@ -29,15 +29,17 @@ def lookup(
     Adaptive execution splits a hot key only if both sides of the join come straight out of a shuffle,
     and a table that was just grouped by the join keys is not shuffled again. Joining on the keys' hash
     as well gives it a shuffle of its own, which also tells Spark whether it is small enough to broadcast.
+    The keys must therefore have the same types on both sides.
     """
     set_defaults(rows.sparkSession, SKEW_SETTINGS)
+    mistyped = [key for key in keys if rows.schema[key].simpleString() != table.schema[key].simpleString()]
+    if mistyped:
+        raise TypeError(f"The two sides differ in the type of: {', '.join(mistyped)}")
     renamed = {key: f"_table_{key}" for key in keys}
-    condition = [
-        F.col(key).eqNullSafe(F.col(other)) if null_safe else F.col(key) == F.col(other)
-        for key, other in renamed.items()
-    ]
-    condition.append(F.xxhash64(*renamed) == F.xxhash64(*renamed.values()))
-    return rows.join(table.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
+    ours, theirs = ([f"`{name}`" for name in names] for names in (renamed, renamed.values()))
+    condition = [f"{left} {'<=>' if null_safe else '='} {right}" for left, right in zip(ours, theirs)]
+    condition.append(f"xxhash64({', '.join(ours)}) = xxhash64({', '.join(theirs)})")
+    return rows.join(table.withColumnsRenamed(renamed), F.expr(" and ".join(condition)), how).drop(*renamed.values())
 
 
 def present_in(rows: DataFrame, other: DataFrame, keys: Sequence[str], null_safe: bool = False) -> DataFrame:
@@ -86,7 +88,7 @@ def _crowded_keys(table: DataFrame, keys: list[str]) -> DataFrame | None:
     if _source_bytes(table) <= limit * STORED_BYTES_PER_ROW:
         return None
     fraction = min(1.0, SAMPLE_HITS / limit)
-    n_parts: Column = F.ceil(F.count(F.lit(1)) / (limit * fraction))
+    n_parts = F.ceil(F.count(F.lit(1)) / (limit * fraction))
     sized = table.select(*keys).dropna().sample(fraction, seed=0).groupBy(*keys).agg(n_parts.alias("_n_parts"))
     crowded, n_crowded = materialize_counting(sized.where(F.col("_n_parts") > 1), "crowded-keys")
     return crowded if n_crowded else None

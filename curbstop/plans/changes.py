@@ -155,17 +155,19 @@ def accepted_adds(stored_layer: DataFrame, changes: DataFrame) -> DataFrame:
 def merge_changes(stored_layer: DataFrame, changes: DataFrame) -> DataFrame:
     """The next stored layer. `changes` has at most one row per service id; merging it again changes nothing.
 
-    Rows are found by service id. A null in an update overwrites a value, but an unusable point does not. New
-    rows have no object id, global id or audit values: those are the map server's to give.
+    Rows are found by service id. A null in an update overwrites a value. A usable point stays, even one that was
+    drawn after the plan was made. New rows have no object id, global id or audit values: those are the
+    map server's to give.
     """
     # An alias, not renamed columns: the optimizer would restate the plan's "something differs" filter for every
     # combination of old and new names.
     edits = changes.where(F.col("action") != ADD).alias("edit")
     updated = F.col("action") == UPDATE
+    fills_point = is_usable("x", "y") & ~is_usable("shape.x", "shape.y")
     offered = {
         **{name: F.when(updated, F.col(f"edit.{name}")) for name in ATTRIBUTES},
         "status": F.when(F.col("action").isNotNull(), F.col("edit.status")),
-        "shape": F.when(updated & is_usable("x", "y"), make_point(F.col("x"), F.col("y"))),
+        "shape": F.when(updated & fills_point, make_point(F.col("x"), F.col("y"))),
     }
     values = {name: F.col(f"stored.{name}") for name in STORED_LAYER}
     values.update({name: value.otherwise(values[name]).alias(name) for name, value in offered.items()})

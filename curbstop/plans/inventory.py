@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curbstop.functions.dates import midnight, real_split_date, split_date
-from curbstop.functions.text import empty_to_null, trimmed, unpadded
+from curbstop.functions.text import empty_to_null, unpadded
 from curbstop.operators.coercion import collapse_then_type
 from curbstop.operators.joins import lookup
 from curbstop.plans import billing

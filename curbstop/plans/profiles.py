@@ -44,7 +44,8 @@ def key_counts(sources: Mapping[str, DataFrame]) -> DataFrame:
 def source_overlap(sources: Mapping[str, DataFrame], kinds: tuple[str, ...]) -> DataFrame:
     """For each kind and two sources of (`kind`, `identifier`) rows, about how many identifiers either and both have."""
     identifier = empty_to_null(F.col("identifier"))
-    per_kind = [F.theta_sketch_agg(F.when(F.col("kind") == kind, identifier), SKETCH_BITS).alias(kind) for kind in kinds]
+    of_kind = {kind: F.when(F.col("kind") == kind, identifier) for kind in kinds}
+    per_kind = [F.theta_sketch_agg(value, SKETCH_BITS).alias(kind) for kind, value in of_kind.items()]
     sketches = union_labelled("source", {name: rows.agg(*per_kind) for name, rows in sources.items()})
 
     def line(kind: str, first: str, second: str) -> dict[str, Column | str]:

@@ -1,10 +1,11 @@
 """The tables of one run and how they feed each other.
 
-    services ──┬─ clean_billing ──┬─ radio_pairs ─┬─ exact_matches ── add_candidates ── adds
-    devices ───│─ clean_devices ──┤               └─ loose_ends ───── mismatches
-               ├──────────────────┴─ matched_services ─┐
-    layer ─────│─ clean_layer ──┬──────────────────────┴─ comparison ── changed ─────── updates
-               └────────────────┴─ absent ───────────────────────────────────────────── removes
+    services, devices, layer             ->  flagged_*  ->  *_quarantine, clean_*
+    clean_billing, clean_devices         ->  radio_pairs  ->  exact_matches, loose_ends  ->  mismatches
+    services, clean_devices              ->  matched_services
+    exact_matches, layer                 ->  add_candidates  ->  adds
+    matched_services, clean_layer        ->  comparison  ->  changed  ->  updates
+    clean_layer, services                ->  absent  ->  removes
 """
 
 from __future__ import annotations

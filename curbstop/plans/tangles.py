@@ -46,7 +46,8 @@ def radio_swap_chains(mismatches: DataFrame) -> DataFrame:
         half = mismatches.where(F.col("outcome") == outcome)
         return half.select("device_radio", F.struct("register", "service_id").alias(name))
 
-    links = service_of(matching.WRONG_REGISTER, "source").join(service_of(matching.WRONG_RADIO, "target"), "device_radio")
+    with_radio = service_of(matching.WRONG_REGISTER, "source")
+    links = with_radio.join(service_of(matching.WRONG_RADIO, "target"), "device_radio")
     ranked = rank_chains(links).select("node.*", F.col("head.register").alias("chain_id"), "hops", "is_ring")
     sizes = ranked.groupBy("chain_id").agg(F.count(F.lit(1)).alias("chain_size"))
     sized = lookup(ranked, sizes, ["chain_id"], "inner")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -22,6 +23,8 @@ SESSION_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_TEMPORARY_DEFAULTS = threading.Lock()
+
 
 def build_session(master: str | None = None, options: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session suited to the jobs. Leave `master` out under spark-submit."""
@@ -39,10 +42,11 @@ def set_defaults(spark: SparkSession, options: Mapping[str, str]) -> list[str]:
 
 @contextmanager
 def temporary_defaults(spark: SparkSession, options: Mapping[str, str]) -> Iterator[None]:
-    """Like `set_defaults`, for the length of a `with` block."""
-    changed = set_defaults(spark, options)
-    try:
-        yield
-    finally:
-        for name in changed:
-            spark.conf.unset(name)
+    """Like `set_defaults`, for the length of a `with` block. Threads take turns."""
+    with _TEMPORARY_DEFAULTS:
+        changed = set_defaults(spark, options)
+        try:
+            yield
+        finally:
+            for name in changed:
+                spark.conf.unset(name)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,7 +36,7 @@ class VersionedFolder:
         names = filter(None, map(FOLDER_NAME.fullmatch, files.subfolders(self.spark, self.root)))
         return [Version(int(name[1]), name[2], f"{self.root}/{name[0]}") for name in names]
 
-    def newest_first(self):
+    def newest_first(self) -> Iterator[Version]:
         """The finished versions, starting with the one in force."""
         return (version for version in reversed(self._started()) if files.is_complete(self.spark, version.path))
 

@@ -11,6 +11,7 @@ from curbstop.plans.events import INSTALL, REMOVE, installs_and_removals, latest
 from curbstop.streaming.job import StreamJob, upserting
 from curbstop.streaming.keyed_table import KeyedTable
 
+_DAY = "event_date date, n_installs bigint, n_removals bigint"
 _DAILY_COUNTS = {"n_installs": INSTALL, "n_removals": REMOVE}
 
 
@@ -23,7 +24,7 @@ def latest_events(meter_events: DataFrame, folder: str) -> StreamJob:
 def daily_installs(meter_events: DataFrame, folder: str) -> StreamJob:
     """Keep the number of distinct installs and removals of each day, correcting past days as events arrive."""
     spark = meter_events.sparkSession
-    days = KeyedTable(spark, f"{folder}/result", "event_date date, n_installs bigint, n_removals bigint", ["event_date"])
+    days = KeyedTable(spark, f"{folder}/result", _DAY, ["event_date"])
 
     def add_to_days(new_events: DataFrame, batch_id: int) -> None:
         ones = ((F.col("work") == work).cast("bigint").alias(name) for name, work in _DAILY_COUNTS.items())

@@ -23,7 +23,12 @@ class KeyedTable(VersionedFolder):
     """
 
     def __init__(
-        self, spark: SparkSession, root: str, schema: StructType | str, keys: Sequence[str], max_deltas: int = MAX_DELTAS
+        self,
+        spark: SparkSession,
+        root: str,
+        schema: StructType | str,
+        keys: Sequence[str],
+        max_deltas: int = MAX_DELTAS,
     ):
         super().__init__(spark, root)
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema.toNullable()
@@ -67,5 +72,5 @@ class KeyedTable(VersionedFolder):
     def _newest(self, oldest_first: list[DataFrame]) -> DataFrame:
         if len(oldest_first) == 1:
             return oldest_first[0]
-        row = F.max_by(F.struct(*oldest_first[0].columns), "_age")
-        return union_labelled("_age", dict(enumerate(oldest_first))).groupBy(*self.keys).agg(row.alias("_row")).select("_row.*")
+        row = F.max_by(F.struct(*self.schema.names), "_version").alias("_row")
+        return union_labelled("_version", dict(enumerate(oldest_first))).groupBy(*self.keys).agg(row).select("_row.*")

@@ -28,8 +28,8 @@ def device(number, **values):
 
 
 def drawn(number, **values):
-    own = {"object_id": number, "global_id": f"G{number}", "status": 1, "shape": SURVEYED, "last_edited_date": EDITED_AT}
-    return service(number) | own | values
+    own = {"object_id": number, "global_id": f"G{number}", "status": 1, "shape": SURVEYED}
+    return service(number, last_edited_date=EDITED_AT) | own | values
 
 
 SERVICES = [
@@ -138,6 +138,11 @@ def test_merging_twice_equals_merging_once(run, merged):
     assert bag(flatten_layer(changes.merge_changes(merged, run.change_set))) == bag(flatten_layer(merged))
 
 
+def test_a_point_drawn_after_the_plan_was_made_stays(spark, run):
+    merged = changes.merge_changes(frame(spark, STORED_LAYER, [drawn(5, status=2)]), run.change_set)
+    assert records(merged.where("object_id = 5").select("status", "shape")) == [{"status": 0, "shape": SURVEYED}]
+
+
 def test_planning_again_finds_only_the_rejected_add(spark, merged):
     left = plan(spark, merged).change_set
     assert bag(left.select("service_id", changes.is_rejected())) == bag([("S15", True)])

@@ -60,8 +60,9 @@ def test_source_overlap(spark, dirty_dir, key_values):
 
 
 def test_hot_keys(spark, dirty_dir, key_values):
-    fields = {f"{s}_{kind}": key_values[TABLE_OF[s], kind] for s in ("billing", "device") for kind in ("radio", "register")}
-    fields["event_meter"] = key_values["meter_event", "meter_number"]
+    fields = {"event_meter": key_values["meter_event", "meter_number"]}
+    for source in ("billing", "device"):
+        fields |= {f"{source}_{kind}": key_values[TABLE_OF[source], kind] for kind in ("radio", "register")}
     rows = estimates.approx_hot_keys(spark, dirty_dir).collect()
     for field, values in fields.items():
         counts = Counter(filter(None, values))

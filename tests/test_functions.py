@@ -83,7 +83,8 @@ def test_address_skips_blank_parts_and_keeps_inner_spaces(check):
 
 
 def test_cycle_route_is_null_only_for_a_null_part(check):
-    check(text.cycle_route("c", "r"), "c string, r string", {("04 ", "07 "): "04-07", ("", " "): "-", ("04", None): None})
+    cases = {("04 ", "07 "): "04-07", ("", " "): "-", ("04", None): None}
+    check(text.cycle_route("c", "r"), "c string, r string", cases)
 
 
 def test_split_dates_never_roll_over(check):

@@ -28,8 +28,9 @@ def as_on_a_large_cluster(spark):
 
 
 def skewed(spark, hot_key="hot"):
-    key = F.when(F.col("id") % 3 == 0, F.lit(hot_key)).otherwise(F.col("id").cast("string"))
-    return spark.range(N_ROWS, numPartitions=8).select(key.alias("key"), F.md5(F.col("id").cast("string")).alias("value"))
+    number = F.col("id").cast("string")
+    key = F.when(F.col("id") % 3 == 0, F.lit(hot_key)).otherwise(number)
+    return spark.range(N_ROWS, numPartitions=8).select(key.alias("key"), F.md5(number).alias("value"))
 
 
 def largest_share(rows):
@@ -51,6 +52,11 @@ def test_lookup_splits_a_hot_key(spark, hot_key):
     assert bag(counted.select("count")) == {(1,): N_ROWS * 2 // 3, (N_ROWS // 3,): N_ROWS // 3}
 
 
+def test_lookup_refuses_keys_whose_hashes_could_not_match(spark):
+    with pytest.raises(TypeError, match="key"):
+        lookup(frame(spark, "key int", [(1,)]), frame(spark, "key bigint", [(1,)]), ["key"])
+
+
 def test_attach_splits_a_key_that_is_crowded_in_the_attached_table(spark):
     rows = frame(spark, "key string, n int", [("hot", 1), ("hot", 2), ("1", 3), ("absent", 4), (None, 5)])
     table = skewed(spark)

@@ -25,7 +25,8 @@ CELLS = {"name": "string", "n": "bigint", "value": "double", "at": "timestamp_nt
 AWKWARD = [" a ", " ", '"', 'a"b', '""', "a,b", "a\\", '\\"', "a\nb", "a\r\nb", "\r", "\t", "#", "007", "null", "�"]
 some_text = st.none() | st.text(min_size=1) | st.lists(st.sampled_from(AWKWARD), min_size=1).map("".join)
 some_time = st.none() | st.datetimes().map(lambda time: time.replace(microsecond=0))
-some_row = st.tuples(some_text, st.none() | st.integers(-(2**63), 2**63 - 1), st.none() | st.floats(), some_time, some_text)
+some_integer = st.none() | st.integers(-(2**63), 2**63 - 1)
+some_row = st.tuples(some_text, some_integer, st.none() | st.floats(), some_time, some_text)
 
 
 @settings(max_examples=8, deadline=None, database=None)
