@@ -15,7 +15,10 @@ from curbstop.sources.files import MARK_SUCCESS
 # Values may hold line feeds, so a reader cannot split a file. Bounding the files bounds its tasks.
 ROWS_PER_FILE = 1_000_000
 
-DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+# A quote inside a quoted field is doubled, and nothing else is an escape. By default the backslash and NUL would be.
+QUOTING = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
+
+DIALECT = {**QUOTING, "header": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
 def _writer(rows: DataFrame) -> DataFrameWriter:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from curbstop.functions.parsing import PARSERS
 from curbstop.operators.tables import computed_once
 from curbstop.schemas import DEVICE, Layout, ddl
+from curbstop.sources.csv_files import QUOTING
 from curbstop.sources.files import MARK_SUCCESS
 
 FIELD_COUNT = 40
@@ -19,14 +20,11 @@ RECORD: Layout = {POSITIONS.get(index, f"field_{index}"): "string" for index in
 
 MESSAGE: Layout = {**DEVICE, "message_time": "timestamp_ntz"}
 
-# A quote inside a quoted field is doubled; backslashes are plain text.
-DIALECT = {"escape": '"', "mode": "PERMISSIVE"}
-
 
 def parse_lines(lines: DataFrame, fields: Layout = DEVICE) -> DataFrame:
     """Replace the `line` column by the typed `fields`. Short, long and badly typed lines all stay."""
     carried = [name for name in lines.columns if name != "line"]
-    records = computed_once(lines, record=F.from_csv("line", ddl(RECORD), DIALECT))
+    records = computed_once(lines, record=F.from_csv("line", ddl(RECORD), QUOTING))
     typed = (PARSERS[kind](F.col(f"record.{name}")).alias(name) for name, kind in fields.items())
     return records.select(*carried, *typed)
 

@@ -1,10 +1,15 @@
 import os
 
 import pytest
+from hypothesis import Phase, settings
 
 from curbstop.session import build_session
 from tests.dirty_tables import write_dirty_copy
 
+# Every example is a Spark job, so there is no deadline, and shrinking a failure would take minutes.
+settings.register_profile("spark", deadline=None, derandomize=True, phases=[Phase.explicit, Phase.generate])
+settings.load_profile("spark")
+
 
 @pytest.fixture(scope="session")
 def spark():

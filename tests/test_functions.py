@@ -53,7 +53,7 @@ def test_times_take_four_forms_and_lose_their_fraction(check):
     check(parsing.parse_time(F.col("t")), "t string", readable | dict.fromkeys(malformed + impossible))
 
 
-@settings(max_examples=10, deadline=None, database=None)
+@settings(max_examples=10)
 @given(st.lists(st.lists(st.binary(max_size=3) | st.text(max_size=2).map(str.encode)).map(b"".join), min_size=20))
 def test_decoding_drops_exactly_the_bytes_that_are_not_utf8(spark, cells):
     one_per_byte = [(cell.decode("latin-1"),) for cell in cells]

@@ -1,5 +1,6 @@
 import math
 from datetime import datetime
+from itertools import product
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -22,14 +23,15 @@ from tests.support import bag, csv_records, frame
 CELLS = {"name": "string", "n": "bigint", "value": "double", "at": "timestamp_ntz", "note": "string"}
 
 # Awkward text, made up for the test.
-AWKWARD = [" a ", " ", '"', 'a"b', '""', "a,b", "a\\", '\\"', "a\nb", "a\r\nb", "\r", "\t", "#", "007", "null", "�"]
+AWKWARD = [" ", '"', ",", "\\", "\n", "\r", "\t", "\0", "#", "007", "null", "\ufeff", "\ufffd"]
+AWKWARD += ["".join(three) for three in product(AWKWARD, repeat=3)]
 some_text = st.none() | st.text(min_size=1) | st.lists(st.sampled_from(AWKWARD), min_size=1).map("".join)
 some_time = st.none() | st.datetimes().map(lambda time: time.replace(microsecond=0))
 some_integer = st.none() | st.integers(-(2**63), 2**63 - 1)
 some_row = st.tuples(some_text, some_integer, st.none() | st.floats(), some_time, some_text)
 
 
-@settings(max_examples=8, deadline=None, database=None)
+@settings(max_examples=8)
 @example([(text, 1, math.nan, datetime(2023, 3, 12, 2, 30), text) for text in [*AWKWARD, "霧" * 100_000]])
 @example([(None,) * 5])
 @example([])
@@ -84,6 +86,13 @@ def test_every_feed_line_gives_a_row(spark, tmp_path):
     assert bag(feed.read_feed(spark, str(tmp_path / "feed"))) == bag(feed.parse_lines(lines)) == bag(cases.values())
 
 
+def test_quoted_feed_fields_come_back_whole(spark):
+    radios = [text for text in AWKWARD if "\n" not in text]
+    lines = [(feed_line(radio='"{}"'.format(radio.replace('"', '""')), register="g"),) for radio in radios]
+    parsed = feed.parse_lines(frame(spark, "line string", lines))
+    assert bag(parsed.select("radio", "register")) == bag((radio, "g") for radio in radios)
+
+
 def test_an_absent_column_is_named(spark, tmp_path):
     frame(spark, STORED_LAYER, []).drop("radio").write.parquet(str(tmp_path / "meter_layer.parquet"))
     with pytest.raises(MissingColumnsError, match="lacks the columns: radio"):
