@@ -14,17 +14,28 @@ HISTORY_START = date(1994, 1, 1)
 
 
 def conversion_losses(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Count, per source field, the values that typing silently turns into null."""
+    """Count, per source field, the values that typing silently turns into null.
+
+    `n_blank` values say nothing to begin with, `n_converted` ones are read, and `n_lost` ones say something
+    unreadable.
+    """
     return audits.conversion_losses(Workspace(spark, data_dir, settings).tables, settings)
 
 
 def broken_references(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Measure the dangling references between billing tables, which the extracts hide as nulls or skip."""
+    """Measure the dangling references between billing tables, which the extracts hide as nulls or skip.
+
+    Of each child table's `n_rows`, `n_null` have no key and `n_broken` have one of `n_broken_keys` keys that the
+    parent table lacks.
+    """
     return audits.broken_references(Workspace(spark, data_dir, settings).tables)
 
 
 def overlapping_agreements(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Different customers who hold one service at the same time, which gets that service quarantined."""
+    """Different customers who hold one service at the same time, which gets that service quarantined.
+
+    An overlap runs from `overlap_start` until before `overlap_end`; null is an open bound.
+    """
     return audits.overlapping_agreements(Workspace(spark, data_dir, settings).tables["agreement"], settings)
 
 
@@ -34,7 +45,10 @@ def unbilled_meters(spark: SparkSession, data_dir: str, settings: Settings = DEF
 
 
 def last_event_conflicts(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Meters whose recorded location contradicts their latest install or removal."""
+    """Meters whose recorded location contradicts their latest install or removal.
+
+    `conflict` is tied_events, installed_but_removed, shelved_but_installed or installed_without_event.
+    """
     return audits.last_event_conflicts(*Workspace(spark, data_dir, settings).open("meter", "meter_event"))
 
 
@@ -44,7 +58,10 @@ def warehouse_stock(spark: SparkSession, data_dir: str, settings: Settings = DEF
 
 
 def meter_install_periods(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """The periods that each meter spent in the ground, from its installs and removals."""
+    """The periods that each meter spent in the ground, from its installs and removals.
+
+    A period `ended_by` INSTALL means that a removal was never posted.
+    """
     return events.install_periods(Workspace(spark, data_dir, settings).tables["meter_event"])
 
 

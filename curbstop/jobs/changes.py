@@ -15,7 +15,11 @@ from curbstop.sources.versions import replace_partition
 
 
 def reconcile(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Match clean services with clean devices: exact matches, half-matches and the orphans of both sides."""
+    """Match clean services with clean devices: exact matches, half-matches and the orphans of both sides.
+
+    `outcome` is exact if radio and register both agree, wrong_radio or wrong_register if only the other one does,
+    and billing_orphan or device_orphan for a row that shares neither with any row of the other side.
+    """
     workspace = Workspace(spark, data_dir, settings)
     run = workspace.stages("radio_pairs", "mismatches")
     workspace.publish(run, *reports.RECONCILIATION)
@@ -45,7 +49,10 @@ def device_orphans(spark: SparkSession, data_dir: str, settings: Settings = DEFA
 
 
 def match_left(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """One row per billed service id, quarantined or not, with its device attached where one matches."""
+    """One row per billed service id, quarantined or not, with its device attached where one matches.
+
+    Of several rows with one id the least is kept, so the choice does not depend on row order.
+    """
     workspace = Workspace(spark, data_dir, settings)
     run = workspace.stages("matched_services")
     workspace.publish(run, reports.MATCHED_SERVICES)
@@ -53,7 +60,11 @@ def match_left(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 
 
 def layer_differences(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """For each mapped service, the fields that differ from billing, its next status and any point on offer."""
+    """For each mapped service, the fields that differ from billing, its next status and any point on offer.
+
+    Besides column names, `changed_fields` can hold missing_coordinates (the device can supply a point) and status
+    (a removed service is back). It is null if nothing differs.
+    """
     workspace = Workspace(spark, data_dir, settings)
     run = workspace.stages("comparison")
     workspace.publish(run, reports.LAYER_DIFFERENCES, reports.CHANGED_ROWS)
@@ -61,7 +72,10 @@ def layer_differences(spark: SparkSession, data_dir: str, settings: Settings = D
 
 
 def plan_adds(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """The new layer rows: cleanly matched services that the layer lacks."""
+    """The new layer rows: cleanly matched services that the layer lacks.
+
+    An id that the layer holds in any form, twice or as removed, is not added again.
+    """
     workspace = Workspace(spark, data_dir, settings)
     run = workspace.stages("add_candidates")
     workspace.publish(run, reports.ADDS, reports.ADD_CANDIDATES, reports.ADDS_WITHOUT_COORDINATES)

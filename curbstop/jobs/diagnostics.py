@@ -18,7 +18,12 @@ ONE_METRE_FT = 3.2808
 
 
 def unmapped_service_reasons(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """For each billed service missing from the map, whether today's run adds it or what blocks it."""
+    """For each billed service missing from the map, whether today's run adds it or what blocks it.
+
+    `reason` is the cleaning step that drops the service (duplicate_service_id, missing_identifier, duplicate_radio,
+    duplicate_register), else no_device or half_match, else rejected if it lacks a location, cycle or sequence, else
+    added_without_position or added.
+    """
     needed = ["service_id", *IDENTIFIERS, *REQUIRED_FOR_INSERT]
     run = Workspace(spark, data_dir, settings).stages("services", "clean_devices", service_columns=needed)
     return diagnostics.unmapped_service_reasons(run.flagged_billing, run.clean_devices, run.layer)
@@ -31,7 +36,12 @@ def duplicate_service_causes(spark: SparkSession, data_dir: str, settings: Setti
 
 
 def device_orphan_causes(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Tell apart the unclaimed devices of quarantined services, purged meters, shelved meters and unknown ones."""
+    """Tell apart the unclaimed devices of quarantined services, purged meters, shelved meters and unknown ones.
+
+    `cause` is the first that applies: quarantined_service (a billed service has the radio or register but did not
+    pass cleaning), unknown (no meter ever had either), purged, not_installed, other. `n_meters` counts the meters
+    that ever had either.
+    """
     workspace = Workspace(spark, data_dir, settings)
     orphans = matching.device_orphans(workspace.mismatches())
     records = workspace.open("meter", "meter_attribute")
@@ -47,13 +57,21 @@ def match_rate_by_route(spark: SparkSession, data_dir: str, settings: Settings =
 def position_drift(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, beyond_ft: float = 100.0
 ) -> DataFrame:
-    """Mapped meters whose point lies far from their device's position. A run never moves such a point."""
+    """Mapped meters whose point lies far from their device's position. A run never moves such a point.
+
+    `device_suspect` marks the cases in which the device is outside the service area and so probably the one at
+    fault.
+    """
     distances = diagnostics.point_distances(Workspace(spark, data_dir, settings).stages().comparison, settings)
     return distances.where(F.col("distance_ft") > beyond_ft).drop("cycle")
 
 
 def unplaced_layer_points(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Live map rows without a usable point, and whether the feed can supply one."""
+    """Live map rows without a usable point, and whether the feed can supply one.
+
+    `remedy` is backfill if the next run will set the point; otherwise not_in_billing, no_device or
+    device_has_no_position.
+    """
     run = Workspace(spark, data_dir, settings).stages()
     return diagnostics.unplaced_layer_points(run.clean_layer, run.matched_services)
 
@@ -61,7 +79,11 @@ def unplaced_layer_points(spark: SparkSession, data_dir: str, settings: Settings
 def nearest_orphan_device(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, within_ft: float = 100.0
 ) -> DataFrame:
-    """The nearest unclaimed device for each mapped service without one: often an exchange that billing missed."""
+    """The nearest unclaimed device for each mapped service without one: often an exchange that billing missed.
+
+    `n_candidates` counts all unclaimed devices within `within_ft`; the more there are, the less the nearest one
+    means.
+    """
     workspace = Workspace(spark, data_dir, settings)
     mismatches = workspace.mismatches()
     services, devices = matching.billing_orphans(mismatches), matching.device_orphans(mismatches)
@@ -78,32 +100,50 @@ def near_miss_identifiers(spark: SparkSession, data_dir: str, settings: Settings
 
 
 def identifier_conflict_groups(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Radios and registers that are tangled together across billing and the feed, grouped into cases."""
+    """Radios and registers that are tangled together across billing and the feed, grouped into cases.
+
+    Each billing row and feed line links its radio to its register. A group is everything that such links connect,
+    unless it is just one of each, and is named after its least radio.
+    """
     workspace = Workspace(spark, data_dir, settings)
     billed = billed_identifiers(*workspace.open("meter", "meter_attribute"))
     return tangles.identifier_conflict_groups(billed.unionByName(workspace.stages().devices.select(*IDENTIFIERS)))
 
 
 def radio_swap_chains(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Chains and rings of services that hold each other's radios: swaps, and lists keyed in one line off."""
+    """Chains and rings of services that hold each other's radios: swaps, and lists keyed in one line off.
+
+    A service leads to the one whose register is reported with its radio. `hops` counts from the head of the chain,
+    whose register is the `chain_id`; a ring's head is its least register.
+    """
     return tangles.radio_swap_chains(Workspace(spark, data_dir, settings).mismatches())
 
 
 def stacked_point_groups(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, within_ft: float = ONE_METRE_FT
 ) -> DataFrame:
-    """Heaps and strings of map points on nearly the same spot, which hide duplicates and unsurveyed meters."""
+    """Heaps and strings of map points on nearly the same spot, which hide duplicates and unsurveyed meters.
+
+    A group is all live rows that steps of at most `within_ft` connect, and is named after its least object id.
+    """
     return tangles.stacked_point_groups(Workspace(spark, data_dir, settings).layer.flat(), within_ft)
 
 
 def identifier_repair_plan(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """The fewest radio and register corrections that let quarantined and half-matched services match a device."""
+    """The fewest radio and register corrections that let quarantined and half-matched services match a device.
+
+    Each row sets one `field` of one service to `new_value`: a device's identifier, or null where the old value
+    belongs to another service. Cases that the records cannot decide are left out.
+    """
     run = Workspace(spark, data_dir, settings).stages("services", "clean_devices", service_columns=repairs.EVIDENCE)
     return repairs.repair_plan(run.services, run.clean_devices)
 
 
 def layer_id_recovery(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """The likely service of each map row whose id was lost or altered, before a run retires it and draws it anew."""
+    """The likely service of each map row whose id was lost or altered, before a run retires it and draws it anew.
+
+    `evidence` names what the row and the proposed service have in common: place, meter_number, radio, register.
+    """
     needed = ["service_id", *map_repairs.CLUE_COLUMNS]
     run = Workspace(spark, data_dir, settings).stages("services", service_columns=needed)
     return map_repairs.recover_service_ids(run.layer, run.services)
@@ -116,5 +156,9 @@ def layer_duplicate_resolution(spark: SparkSession, data_dir: str, settings: Set
 
 
 def position_repairs(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """What is wrong with each suspect position, and the true one where a swap or a lost sign explains it."""
+    """What is wrong with each suspect position, and the true one where a swap or a lost sign explains it.
+
+    `fault` is swapped, longitude_sign or latitude_sign, which come with a repair; otherwise outside_area or
+    missing.
+    """
     return map_repairs.repair_positions(Workspace(spark, data_dir, settings).stages().suspect_devices, settings.area)

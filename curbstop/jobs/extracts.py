@@ -20,7 +20,10 @@ from curbstop.sources.csv_files import read_csv
 
 
 def service_extract(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Installed, unpurged meters with address, account, equipment and customer; saved as CSV in id order."""
+    """Installed, unpurged meters with address, account, equipment and customer; saved as CSV in id order.
+
+    A meter with several current customers, addresses or accounts has a row for each, so ids can repeat.
+    """
     workspace = Workspace(spark, data_dir, settings)
     run = workspace.stages("services")
     workspace.publish(run, reports.SAVED_SERVICES)
@@ -28,7 +31,11 @@ def service_extract(spark: SparkSession, data_dir: str, settings: Settings = DEF
 
 
 def inventory_extract(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """The classified inventory of installed, stocked and recently handled meters; saved as CSV."""
+    """The classified inventory of installed, stocked and recently handled meters; saved as CSV.
+
+    A meter belongs to it if it is at a location, in new or used stock, or was installed or removed after
+    `settings.event_cutoff`. `data_issue_type` says whether its status, location and warehouse agree.
+    """
     workspace = Workspace(spark, data_dir, settings)
     run = workspace.stages("inventory")
     workspace.publish(run, reports.SAVED_INVENTORY)
@@ -38,17 +45,16 @@ def inventory_extract(spark: SparkSession, data_dir: str, settings: Settings = D
 def inventory_audit(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Write one report per inventory class, six of problems and five for information, and count each."""
     workspace = Workspace(spark, data_dir, settings)
-    counts = workspace.publish(workspace.stages("inventory"), *reports.INVENTORY_CLASSES)
-    group = F.coalesce(
-        *(F.when(F.col("name").isin(*labels), name) for name, labels in inventory.CLASSES_BY_GROUP.items())
-    )
-    return reports.counts_table(spark, counts).select(
-        F.col("name").alias("data_issue_type"), group.alias("report_group"), "n_rows"
-    )
+    run = workspace.stages("inventory")
+    workspace.publish(run, *reports.INVENTORY_CLASSES)
+    return inventory.class_counts(run.inventory)
 
 
 def device_feed_load(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Land the feed as headerless CSV files and read each line's identifiers, install time and position."""
+    """Land the feed as headerless CSV files and read each line's identifiers, install time and position.
+
+    Every line gives a row, stray headers and short lines too. A cell that cannot be read is null.
+    """
     workspace = Workspace(spark, data_dir, settings)
     path = f"{workspace.run_folder}/{SAVED_FEED}"
     files.supersede(spark, workspace.run_folder, SAVED_FEED)
@@ -117,7 +123,10 @@ def meter_dates(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT
 
 
 def attribute_pivot(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """One multiplier, radio and register per meter, from its attribute rows."""
+    """One multiplier, radio and register per meter, from its attribute rows.
+
+    Of several values the greatest text wins, so '9' beats '10'.
+    """
     pivot = billing.equipment(Workspace(spark, data_dir, settings).tables["meter_attribute"])
     return pivot.withColumn("multiplier", parse_number(F.col("multiplier")))
 
@@ -129,7 +138,11 @@ def agreements_in_force(spark: SparkSession, data_dir: str, settings: Settings =
 
 
 def latest_event(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Each meter's latest install or removal; both if they tie."""
+    """Each meter's latest install or removal; both if they tie.
+
+    `event_text` is the time as recorded. An impossible one, such as 30 February, can still be the latest; its
+    `last_event_date` is null.
+    """
     meter_event = Workspace(spark, data_dir, settings).tables["meter_event"]
     return events.latest_event_rows(events.latest_per_meter(meter_event))
 

@@ -1,7 +1,7 @@
 """Jobs that load the day's feed or the event history into a streaming job and return what it has stored.
 
-The table lands in the job's inbox as several deliveries, and the job is resumed from its saved progress for each.
-This is also how a new streaming job is brought up to date before it is left running on its inbox.
+The input is taken in several batches. Progress is saved under the output folder, so a later call, such as the next
+day's, adds only what is new. To leave a job running instead, start it from `curbstop.streaming`.
 """
 
 from __future__ import annotations
@@ -43,7 +43,10 @@ def stream_duplicate_keys(spark: SparkSession, data_dir: str, settings: Settings
 
 
 def stream_device_match(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Check each arriving feed line against the day's clean services."""
+    """Check each arriving feed line against the day's clean services.
+
+    `outcome` is exact, wrong_radio, wrong_register, unmatched, or crossed if two services hold one identifier each.
+    """
     workspace = Workspace(spark, data_dir, settings)
     billing = materialize(workspace.stages().clean_billing.select("service_id", *IDENTIFIERS), "clean_billing")
     return _load_feed(workspace, "device_match", partial(devices.match_with_billing, clean_billing=billing))

@@ -16,12 +16,13 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     This is randomised contraction (Boegeholz, Brand and Todor, "In-database connected component analysis",
     2020). Every node picks the neighbour, or itself, with the least hash; nodes that pick alike merge. The
-    graph shrinks by a constant factor per pass whatever its shape, and a hub costs one partial aggregate.
+    graph shrinks by a constant factor with each new hash, whatever its shape. A hash serves for two passes, because
+    in the second a hub carries the least hash around it and takes in all its neighbours.
     """
     links = materialize(links.select("a", "b"), "links")
     passes = []
     while True:
-        leaders = _leaders(links, seed=len(passes))
+        leaders = _leaders(links, seed=len(passes) // 2)
         passes.append(leaders)
         links, n_links = materialize_counting(_contract(links, leaders), "links")
         if not n_links:

@@ -9,6 +9,7 @@ from curbstop.functions.dates import midnight, real_split_date, split_date
 from curbstop.functions.text import empty_to_null, unpadded
 from curbstop.operators.coercion import collapse_then_type
 from curbstop.operators.joins import lookup
+from curbstop.operators.tables import as_rows
 from curbstop.plans import billing
 from curbstop.plans.events import latest_per_meter
 from curbstop.schemas import INVENTORY
@@ -114,6 +115,16 @@ def _in_scope(settings: Settings) -> Column:
     return billing.is_installed() | F.col("warehouse_code").isin(NEW_STOCK, USED_STOCK) | recently_handled
 
 
+def class_counts(inventory: DataFrame) -> DataFrame:
+    """One row per class, empty ones too, with its `report_group` and `n_rows`."""
+    lines = (
+        {"data_issue_type": label, "report_group": group, "n_rows": F.count_if(F.col("data_issue_type") == label)}
+        for group, labels in CLASSES_BY_GROUP.items()
+        for label in labels
+    )
+    return inventory.agg(as_rows(lines))
+
+
 def warehouse_stock(meter: DataFrame, code_lookup: DataFrame) -> DataFrame:
     """Distinct sound meters that are new, used or installed, per make and size, and the oldest in stock.
 

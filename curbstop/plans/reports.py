@@ -13,11 +13,12 @@ from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbstop.concurrency import together
 from curbstop.operators.screening import Screen
+from curbstop.operators.tables import as_rows
 from curbstop.plans import matching
 from curbstop.plans.changes import lacks_coordinates
 from curbstop.plans.cleaning import BILLING_SCREEN, DEVICE_SCREEN, LAYER_SCREEN
@@ -47,12 +48,10 @@ class Report:
     path: str | None
     rows: Callable[[Stages], DataFrame]
 
-    def count(self, stages: Stages) -> list[Count]:
-        return [Count(self.section, self.name, self.rows(stages).count())]
+    def tally(self, stages: Stages) -> DataFrame:
+        return _tally(self.rows(stages), self.section, {self.name: F.lit(True)})
 
     def write(self, stages: Stages, folder: str) -> list[Count]:
-        if self.path is None:
-            return self.count(stages)
         return [Count(self.section, self.name, write_csv(self.rows(stages), f"{folder}/{self.path}"))]
 
 
@@ -66,17 +65,21 @@ class ReportFamily:
     column: str
     rows: Callable[[Stages], DataFrame]
 
-    def count(self, stages: Stages) -> list[Count]:
-        counts = (F.count_if(F.col(self.column) == value).alias(value) for value in self.names)
-        return self._lines(self.rows(stages).agg(*counts).first().asDict())
+    def tally(self, stages: Stages) -> DataFrame:
+        members = {name: F.col(self.column) == value for value, name in self.names.items()}
+        return _tally(self.rows(stages), self.section, members)
 
     def write(self, stages: Stages, folder: str) -> list[Count]:
-        return self._lines(write_csv_by(self.rows(stages), f"{folder}/{self.path}", self.column, list(self.names)))
-
-    def _lines(self, counts: Mapping[str, int]) -> list[Count]:
+        counts = write_csv_by(self.rows(stages), f"{folder}/{self.path}", self.column, list(self.names))
         return [Count(self.section, name, counts[value]) for value, name in self.names.items()]
 
 
+def _tally(rows: DataFrame, section: str, conditions: Mapping[str, Column]) -> DataFrame:
+    """Summary lines as a table: per name, the rows that meet its condition. A count of zero keeps its line."""
+    lines = ({"section": section, "name": name, "n_rows": F.count_if(meets)} for name, meets in conditions.items())
+    return rows.agg(as_rows(lines))
+
+
 def _quarantine(section: str, screen: Screen) -> ReportFamily:
     names = {reason: reason for reason in screen.reasons}
     return ReportFamily(section, names, f"bad_data/{section}", "reason", lambda run: run[section])
@@ -152,8 +155,10 @@ UPDATES = Report("output", "plan_updates", "output/updates", lambda run: run.upd
 REMOVES = Report("output", "plan_removes", "output/removes", lambda run: run.removes)
 CHANGE_FILES = (ADDS, UPDATES, REMOVES)
 
+# The feed, the fourth input, is saved as its raw lines.
 SAVED_INPUTS = (SAVED_SERVICES, SAVED_INVENTORY, SAVED_LAYER)
 
+# Everything else that a run writes or counts.
 FINDINGS = (
     DEVICES_READ,
     BILLING_QUARANTINE,
@@ -183,13 +188,19 @@ def publish(
     counted: Sequence[Report | ReportFamily] = (),
 ) -> list[Count]:
     """Write reports in place of any earlier ones, only count some others, and return the counts of both."""
+
+    def process(report: Report | ReportFamily) -> list[Count]:
+        if report in counted or report.path is None:
+            return [Count(*line) for line in report.tally(stages).collect()]
+        return report.write(stages, folder)
+
     files.supersede(spark, folder, *(report.path for report in written if report.path))
-    actions = [partial(report.count, stages) for report in counted]
-    actions += [partial(report.write, stages, folder) for report in written]
-    return [count for counts in together(spark, actions) for count in counts]
+    per_report = together(spark, (partial(process, report) for report in (*counted, *written)))
+    return [count for counts in per_report for count in counts]
 
 
 def counts_table(spark: SparkSession, counts: Iterable[Count]) -> DataFrame:
+    """Summary lines as a table, built in the JVM so that no executor needs Python."""
     lines = F.lit(json.dumps([count._asdict() for count in counts]))
     parsed = F.from_json(lines, "array<struct<section: string, name: string, n_rows: bigint>>")
     return spark.range(1, numPartitions=1).select(F.inline(parsed))

@@ -1,5 +1,6 @@
 """The daily run: its folder, its modes, and what happens when it stops or is repeated."""
 
+import re
 import shutil
 from dataclasses import replace
 from datetime import date
@@ -119,6 +120,11 @@ def test_a_single_job_leaves_its_result_in_the_run_folder(spark, tiny_dir, tmp_p
     assert len(written) == stated(tiny_dir, "unbilled_meters").num_rows
 
 
+def test_every_job_is_documented(request):
+    listed = re.findall(r"^\| `(\w+)`", (request.path.parent.parent / "JOBS.md").read_text(), re.MULTILINE)
+    assert sorted(listed) == sorted(cli.all_jobs())
+
+
 def test_the_example_configuration_states_the_defaults(request, monkeypatch):
     # The password is made up for the test.
     monkeypatch.setenv("BILLING_PASSWORD", "not-a-real-password")
