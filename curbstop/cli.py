@@ -18,7 +18,7 @@ from curbstop.jobs.workspace import Workspace
 from curbstop.plans.reports import replace_csv
 from curbstop.plans.run import MissingInputError, synchronize, warn_of_expired_runs
 from curbstop.schemas import BILLING_TABLES
-from curbstop.session import build_session
+from curbstop.session import build_session, set_defaults, shuffle_sizing
 from curbstop.sources.database import DatabaseTables
 from curbstop.sources.feed import read_lines
 from curbstop.sources.tables import MissingColumnsError, Tables
@@ -40,8 +40,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser = _parser()
     arguments = parser.parse_args(argv)
     if arguments.command == "list":
-        for name, job in all_jobs().items():
-            print(f"{name:28}{inspect.getdoc(job).splitlines()[0]}")
+        print("\n".join(f"{name:28}{inspect.getdoc(job).splitlines()[0]}" for name, job in all_jobs().items()))
         return
     config = load_config(arguments.config) if arguments.config else Config()
     output_dir = arguments.output or config.settings.output_dir
@@ -50,8 +49,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(message)s")
     logging.getLogger("curbstop").setLevel(logging.INFO)
     settings = replace(config.settings, as_of=arguments.as_of, output_dir=output_dir)
+    workspace = Workspace(build_session(), arguments.data, settings)
+    set_defaults(workspace.spark, shuffle_sizing(workspace.spark, workspace.tables.size()))
     try:
-        arguments.run(Workspace(build_session(), arguments.data, settings), config, arguments)
+        arguments.run(workspace, config, arguments)
     except (ConfigError, MissingInputError, MissingColumnsError) as error:
         parser.exit(1, f"{error}\n")
 

@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from curbstop.functions.geo import is_usable
 from curbstop.jobs.workspace import Workspace
 from curbstop.operators.keys import disagreements
+from curbstop.operators.tables import union_all
 from curbstop.plans import diagnostics, map_repairs, matching, repairs, tangles
 from curbstop.plans.changes import REQUIRED_FOR_INSERT
 from curbstop.plans.cleaning import IDENTIFIERS
@@ -72,7 +74,8 @@ def unplaced_layer_points(spark: SparkSession, data_dir: str, settings: Settings
     `remedy` is backfill if the next run will set the point; otherwise not_in_billing, no_device or
     device_has_no_position.
     """
-    run = Workspace(spark, data_dir, settings).stages()
+    workspace = Workspace(spark, data_dir, settings)
+    run = workspace.stages(service_ids=workspace.layer.flat().where(~is_usable("x", "y")))
     return diagnostics.unplaced_layer_points(run.clean_layer, run.matched_services)
 
 
@@ -107,7 +110,7 @@ def identifier_conflict_groups(spark: SparkSession, data_dir: str, settings: Set
     """
     workspace = Workspace(spark, data_dir, settings)
     billed = billed_identifiers(*workspace.open("meter", "meter_attribute"))
-    return tangles.identifier_conflict_groups(billed.unionByName(workspace.stages().devices.select(*IDENTIFIERS)))
+    return tangles.identifier_conflict_groups(union_all([billed, workspace.stages().devices]))
 
 
 def radio_swap_chains(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -144,15 +147,16 @@ def layer_id_recovery(spark: SparkSession, data_dir: str, settings: Settings = D
 
     `evidence` names what the row and the proposed service have in common: place, meter_number, radio, register.
     """
-    needed = ["service_id", *map_repairs.CLUE_COLUMNS]
-    run = Workspace(spark, data_dir, settings).stages("services", service_columns=needed)
-    return map_repairs.recover_service_ids(run.layer, run.services)
+    workspace = Workspace(spark, data_dir, settings)
+    billed = billed_identifiers(*workspace.open("meter", "meter_attribute"))
+    return map_repairs.recover_service_ids(workspace.layer.flat(), billed)
 
 
 def layer_duplicate_resolution(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """For each service drawn more than once, which no run will touch, the row that is best kept."""
-    run = Workspace(spark, data_dir, settings).stages()
-    return map_repairs.choose_among_duplicates(run.layer_quarantine, run.services)
+    workspace = Workspace(spark, data_dir, settings)
+    quarantined = workspace.stages("layer_quarantine").layer_quarantine
+    return map_repairs.choose_among_duplicates(quarantined, workspace.stages(service_ids=quarantined).services)
 
 
 def position_repairs(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

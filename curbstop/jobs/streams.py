@@ -18,7 +18,7 @@ from curbstop.schemas import SOURCE_TABLES
 from curbstop.settings import DEFAULTS, Settings
 from curbstop.sources.scratch import materialize
 from curbstop.streaming import devices, events, layer
-from curbstop.streaming.inbox import Inbox, can_stream_in_place, stream_files
+from curbstop.streaming.inbox import Inbox, can_stream_in_place, stream_in_place
 from curbstop.streaming.job import StreamJob
 
 N_DELIVERIES = 3
@@ -86,7 +86,7 @@ def _load_events(workspace: Workspace, name: str, make_job: JobFactory) -> DataF
     spark, layout, path = workspace.spark, SOURCE_TABLES["meter_event"], workspace.tables.path("meter_event")
     if not can_stream_in_place(spark, path, layout):
         return _load(workspace, name, make_job, "meter_event", F.pmod(F.xxhash64(*layout), F.lit(N_DELIVERIES)))
-    job = make_job(stream_files(spark, path, layout, min_batches=2), workspace.stream_folder(name))
+    job = make_job(stream_in_place(spark, path, layout), workspace.stream_folder(name))
     job.catch_up()
     return job.result()
 

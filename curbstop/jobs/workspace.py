@@ -11,6 +11,7 @@ from curbstop.concurrency import Memo
 from curbstop.plans import reports
 from curbstop.plans.cleaning import IDENTIFIERS
 from curbstop.plans.run import DAY_FORMAT, live_inputs
+from curbstop.plans.services import only_services, service_extract
 from curbstop.plans.stages import Stages
 from curbstop.schemas import SERVICE
 from curbstop.settings import Settings
@@ -56,13 +57,21 @@ class Workspace:
         """The named source tables, in order."""
         return list(open_tables(self.tables, names).values())
 
-    def stages(self, *stored: str, service_columns: Iterable[str] = SERVICE) -> Stages:
+    def stages(
+        self, *stored: str, service_columns: Iterable[str] = SERVICE, service_ids: DataFrame | None = None
+    ) -> Stages:
         """The day's stages over the live sources, with the named ones computed and stored.
 
-        A stored stage keeps all its columns, so a job that needs few of a service's should say which.
+        A stored stage keeps all its columns, so a job that needs few `service_columns` should say which. A job that
+        looks at few `service_ids`, and does not clean billing, can have the extract built for these alone.
         """
         live = live_inputs(self.tables, self.layer, self.settings)
-        inputs = Memo(lambda name: live[name].select(*service_columns) if name == "services" else live[name])
+
+        def services() -> DataFrame:
+            tables = self.tables if service_ids is None else only_services(self.tables, service_ids)
+            return service_extract(tables, self.settings).select(*service_columns)
+
+        inputs = Memo(lambda name: services() if name == "services" else live[name])
         return Stages(inputs, self.settings, stored).store_now()
 
     def mismatches(self) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from curbstop.functions.geo import is_measurable, is_suspect, is_usable
 from curbstop.functions.text import names_where
-from curbstop.operators.joins import absent_from, lookup, present_in
+from curbstop.operators.joins import absent_from, lookup
 from curbstop.operators.keys import first_per_key
 from curbstop.operators.tables import as_rows
 from curbstop.plans.changes import is_live
@@ -22,7 +22,6 @@ CLUES = {
     "radio": ("radio",),
     "register": ("register",),
 }
-CLUE_COLUMNS = [name for columns in CLUES.values() for name in columns]
 
 
 def recover_service_ids(layer: DataFrame, services: DataFrame) -> DataFrame:
@@ -69,7 +68,7 @@ def choose_among_duplicates(layer_quarantine: DataFrame, services: DataFrame) ->
     A live row is preferred, then one with a point, then the one closest to billing, then the oldest.
     """
     copies = layer_quarantine.where(F.col("service_id").isNotNull()).alias("copy")
-    billed = first_per_key(present_in(services, copies, ["service_id"]), "service_id").alias("billed")
+    billed = first_per_key(services, "service_id").alias("billed")
     n_differences = sum((~F.equal_null(f"copy.{name}", f"billed.{name}")).cast("bigint") for name in ATTRIBUTES)
     rated = lookup(copies, billed.withColumn("in_billing", F.lit(True)), ["service_id"]).select(
         "service_id",

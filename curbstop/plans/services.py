@@ -5,12 +5,12 @@ from __future__ import annotations
 from dataclasses import replace
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curbstop.functions.dates import split_date
 from curbstop.functions.text import mask_identifier, trimmed, unpadded
-from curbstop.operators.coercion import collapse_then_type
+from curbstop.operators.coercion import coerce_schema, collapse_then_type
 from curbstop.operators.joins import attach, lookup, present_in
 from curbstop.operators.tables import only_in_one
 from curbstop.plans import billing
@@ -58,25 +58,36 @@ def service_extract(tables: Tables, settings: Settings = DEFAULTS) -> DataFrame:
     rows = billing.decode(rows, source["code_lookup"], placement_code="location_on_property", make_code="meter_make")
 
     shown = {
-        "service_id": billing.meter_service_id(),
-        "meter_number": F.trim("meter_number"),
-        "service_type": F.trim("service_type"),
+        **_shown_keys(),
         "address": F.coalesce("address", F.lit("")),
         "masked_meter_number": mask_identifier(F.col("meter_number")),
     }
     return collapse_then_type(rows.withColumns(shown), SERVICE)
 
 
+def _shown_keys() -> dict[str, Column]:
+    trimmed_keys = {name: F.trim(name) for name in ("meter_number", "service_type")}
+    return {"service_id": billing.meter_service_id(), **trimmed_keys}
+
+
 def billed_service_ids(meter: DataFrame) -> DataFrame:
     """The ids in the service extract. Its joins add no ids and lose none, so the meter table decides alone."""
     return billing.meters_in_service(meter).select(billing.meter_service_id())
 
 
 def billed_identifiers(meter: DataFrame, meter_attribute: DataFrame) -> DataFrame:
-    """The (radio, register) pairs in the service extract, without the joins that cannot change them."""
-    in_service = billing.meters_in_service(meter).select(unpadded("meter_number"))
-    identifiers = billing.equipment(meter_attribute, ["radio", "register"])
-    return present_in(identifiers, in_service, ["meter_number"]).select("radio", "register")
+    """The service extract's columns that identify a service, without the joins that can only repeat them."""
+    meters = billing.meters_in_service(meter).select(unpadded("meter_number"), *billing.POINT_KEY)
+    rows = lookup(meters, billing.equipment(meter_attribute, ["radio", "register"]), ["meter_number"])
+    rows = rows.withColumns(_shown_keys())
+    return coerce_schema(rows, {name: SERVICE[name] for name in rows.columns})
+
+
+def only_services(tables: Tables, wanted: DataFrame) -> Tables:
+    """The sources of an extract that has just the rows whose `service_id` is in `wanted`, and costs far less."""
+    source = open_tables(tables, SOURCES)
+    keyed = source["meter"].select("*", billing.meter_service_id())
+    return {**source, "meter": present_in(keyed, wanted, ["service_id"])}
 
 
 def extract_changes(tables: Tables, later: date, settings: Settings = DEFAULTS) -> DataFrame:

@@ -8,12 +8,18 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-# By default adaptive execution leaves a hot join key in one task whenever splitting it would cost
-# the next operator a shuffle. Billing has catch-all keys, so the split is always worth it.
-SKEW_SETTINGS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
+# By default adaptive execution leaves a hot join key in one task whenever splitting it would cost the next
+# operator a shuffle. Billing has catch-all keys, so the split is always worth it, and worth making early.
+SKEW_SETTINGS = {
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
+}
 
 SESSION_SETTINGS = {
     **SKEW_SETTINGS,
+    # Beyond 2000 shuffle partitions Spark reports only average block sizes, which would hide a hot key.
+    "spark.shuffle.accurateBlockSkewedFactor": "3",
     "spark.ui.enabled": "false",
     # Hash the smaller side of a join, instead of sorting both, when its measured partitions are all this small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
@@ -23,6 +29,11 @@ SESSION_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Compressed source bytes per shuffle partition, and the range of partition counts that a cluster handles well.
+SOURCE_BYTES_PER_PARTITION = 64 * 2**20
+MIN_CLUSTER_PARTITIONS = 200
+MAX_PARTITIONS = 200_000
+
 _TEMPORARY_DEFAULTS = threading.Lock()
 
 
@@ -32,6 +43,18 @@ def build_session(master: str | None = None, options: Mapping[str, str] | None =
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
+
+
+def shuffle_sizing(spark: SparkSession, source_bytes: int = 0) -> dict[str, str]:
+    """A shuffle partition count that keeps every core busy and each partition of that much input within memory."""
+    # A cluster that allocates executors on demand has hardly any cores yet when a job starts.
+    least = max(spark.sparkContext.defaultParallelism, 1 if is_local(spark) else MIN_CLUSTER_PARTITIONS)
+    needed = min(source_bytes // SOURCE_BYTES_PER_PARTITION, MAX_PARTITIONS)
+    return {"spark.sql.shuffle.partitions": str(max(least, needed))}
+
+
 def set_defaults(spark: SparkSession, options: Mapping[str, str]) -> list[str]:
     """Set the options that the session's owner has not set, and return their names."""
     unset = [name for name in options if spark.conf.get(name, None) is None]

@@ -10,8 +10,9 @@ from pyspark.sql import SparkSession
 SUCCESS_MARKER = "_SUCCESS"
 SUPERSEDED = "_superseded"
 
-# Writer option that makes a finished write leave its marker, whatever the cluster's default is.
+# Writer options for whether a finished write leaves its marker, whatever the cluster's default is.
 MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+LEAVE_UNMARKED = dict.fromkeys(MARK_SUCCESS, "false")
 
 
 def _resolve(spark: SparkSession, path: str):
@@ -40,6 +41,11 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return is_file(spark, path) or exists(spark, f"{path}/{SUCCESS_MARKER}")
 
 
+def mark_complete(spark: SparkSession, path: str) -> None:
+    file_system, marker = _resolve(spark, f"{path}/{SUCCESS_MARKER}")
+    file_system.create(marker, False).close()
+
+
 def subfolders(spark: SparkSession, path: str) -> list[str]:
     """The sorted names of the folders directly under `path`; none if it does not exist."""
     file_system, hadoop_path = _resolve(spark, path)

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from curbstop.concurrency import Memo, together
 from curbstop.schemas import SOURCE_TABLES, Layout
+from curbstop.sources import files
 
 
 class MissingColumnsError(ValueError):
@@ -53,6 +54,11 @@ class ParquetTables:
     def path(self, name: str) -> str:
         return f"{self.data_dir}/{name}.parquet"
 
+    def size(self) -> int:
+        """The bytes in those source tables that the folder holds."""
+        paths = map(self.path, SOURCE_TABLES)
+        return sum(files.size(self.spark, path) for path in paths if files.exists(self.spark, path))
+
     def __getitem__(self, name: str) -> DataFrame:
         return self._opened[name]
 

@@ -14,6 +14,10 @@ from curbstop.sources import files
 FOLDER_NAME = re.compile(r"v(\d{8})-(.+)")
 
 
+class ConcurrentWriteError(RuntimeError):
+    """Finishing a version would have undone what another job stored in the meantime."""
+
+
 @dataclass(frozen=True)
 class Version:
     number: int
@@ -24,7 +28,7 @@ class Version:
 class VersionedFolder:
     """A folder of versions named v00000001-LABEL, v00000002-LABEL and so on.
 
-    A version counts once Spark has marked its write as finished. One that was cut short is skipped,
+    A version counts once it is marked as finished. One that was cut short is skipped,
     so a stop at any moment leaves the previous version in force.
     """
 
@@ -44,9 +48,14 @@ class VersionedFolder:
         return next(self.newest_first(), None)
 
     def commit(self, rows: DataFrame, label: str) -> None:
-        """Store `rows` as the next version."""
+        """Store `rows` as the next version, unless another writer stores one meanwhile."""
+        base = self.latest()
         number = max((version.number for version in self._started()), default=0) + 1
-        rows.write.options(**files.MARK_SUCCESS).parquet(f"{self.root}/v{number:08d}-{label}")
+        path = f"{self.root}/v{number:08d}-{label}"
+        rows.write.options(**files.LEAVE_UNMARKED).parquet(path)
+        if self.latest() != base:
+            raise ConcurrentWriteError(f"{self.root} changed while {path} was being written. Run again.")
+        files.mark_complete(self.spark, path)
 
 
 def replace_partition(rows: DataFrame, root: str, partition: str) -> DataFrame:

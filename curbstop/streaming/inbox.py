@@ -1,4 +1,4 @@
-"""A folder in which deliveries of Parquet files land, read as a stream."""
+"""Parquet files as a stream: a table that grows in place, or an inbox in which deliveries land."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ import uuid
 from collections.abc import Iterator
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from curbstop.schemas import Layout, ddl
 from curbstop.sources import files
@@ -22,17 +23,18 @@ def can_stream_in_place(spark: SparkSession, path: str, layout: Layout) -> bool:
     return set(layout.items()) <= set(spark.read.parquet(path, recursiveFileLookup=True).dtypes)
 
 
-def stream_files(spark: SparkSession, path: str, layout: Layout, min_batches: int = 1) -> DataFrame:
-    """The Parquet files under a folder, present and future. Those present make about `min_batches` batches or more."""
-    batch_bytes = BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
-    if min_batches > 1:
-        batch_bytes = min(batch_bytes, files.size(spark, path) // min_batches or batch_bytes)
-    reader = spark.readStream.schema(ddl(layout))
-    return reader.options(recursiveFileLookup=True, maxBytesPerTrigger=batch_bytes).parquet(path)
+def stream_in_place(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
+    """A table's files, present and future. No batch takes more than half of those present, so a stop loses less."""
+    batch_bytes = min(BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism, files.size(spark, path) // 2 + 1)
+    return _reader(spark, layout).option("maxBytesPerTrigger", batch_bytes).parquet(path)
+
+
+def _reader(spark: SparkSession, layout: Layout) -> DataStreamReader:
+    return spark.readStream.schema(ddl(layout)).option("recursiveFileLookup", True)
 
 
 class Inbox:
-    """Each delivery is a subfolder that appears all at once, so a batch never sees half-written files."""
+    """Each delivery is a subfolder that appears all at once and is never split, so batches keep deliveries in order."""
 
     def __init__(self, spark: SparkSession, folder: str, layout: Layout):
         self.spark = spark
@@ -42,7 +44,7 @@ class Inbox:
 
     def stream(self) -> DataFrame:
         files.make_folder(self.spark, self.path)
-        return stream_files(self.spark, self.path, self.layout)
+        return _reader(self.spark, self.layout).parquet(self.path)
 
     def deliver(self, rows: DataFrame, name: str, part: Column) -> Iterator[str]:
         """Land a table as one delivery per value of `part`, in ascending order, pausing after each.

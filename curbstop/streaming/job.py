@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from curbstop.session import SKEW_SETTINGS, set_defaults, temporary_defaults
+from curbstop.session import SKEW_SETTINGS, set_defaults, shuffle_sizing, temporary_defaults
 from curbstop.sources import files
 from curbstop.streaming.keyed_table import KeyedTable
 
@@ -37,9 +37,8 @@ class StreamJob:
     def start(self, **trigger) -> StreamingQuery:
         """Start the query with a trigger such as `processingTime="1 minute"`."""
         set_defaults(self.spark, SKEW_SETTINGS)
-        # State is partitioned once and for all, without adaptive execution, so the default follows the cluster.
-        partitions = {"spark.sql.shuffle.partitions": str(self.spark.sparkContext.defaultParallelism)}
-        with temporary_defaults(self.spark, {**STATE_SETTINGS, **partitions}):
+        # State is partitioned once and for all, and adaptive execution does not merge its small partitions.
+        with temporary_defaults(self.spark, {**STATE_SETTINGS, **shuffle_sizing(self.spark)}):
             return self.writer.option("checkpointLocation", f"{self.folder}/progress").trigger(**trigger).start()
 
     def catch_up(self) -> None:

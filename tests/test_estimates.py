@@ -115,14 +115,14 @@ def test_points_are_estimated_to_within_a_house_or_two(spark, dirty_dir, tmp_pat
 
 
 def test_estimates_follow_house_numbers_and_ignore_test_points(spark):
-    street = [{"object_id": n, "address": f"{n * 2} OAK ST", "x": 100.0 * n, "y": 50.0} for n in (1, 2, 4)]
+    street = [{"object_id": n, "address": f"{n * 2} OAK ST", "x": 100.0 * n, "y": 50.0} for n in (1, 2, 9)]
     asked = [
         {"object_id": 5, "address": "6 oak  st apt 2", "x": 9e9, "y": 9e9},
         {"object_id": 6, "address": "1 UNSEEN RD", "x": math.nan, "y": 1.0},
         {"object_id": 7},
     ]
-    found = geocoder.estimate_points(frame(spark, LAYER, street + asked)).where("object_id > 4").drop("x", "y")
-    assert bag(found) == bag([(5, "test", 300.0, 50.0), (6, "missing", 700 / 3, 50.0), (7, "missing", 700 / 3, 50.0)])
+    found = geocoder.estimate_points(frame(spark, LAYER, street + asked)).where("role != 'train'").drop("x", "y")
+    assert bag(found) == bag([(5, "test", 300.0, 50.0), (6, "missing", 400.0, 50.0), (7, "missing", 400.0, 50.0)])
 
 
 def test_cycles_of_held_out_rows_are_predicted(spark, small_dir, tmp_path):

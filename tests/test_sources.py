@@ -3,6 +3,7 @@ from datetime import datetime
 from itertools import product
 from pathlib import Path
 from types import SimpleNamespace
+from unittest.mock import Mock
 from urllib.parse import urlparse
 
 import pytest
@@ -17,7 +18,7 @@ from curbstop.sources.csv_files import read_csv, write_csv, write_csv_by
 from curbstop.sources.layer import LayerStore
 from curbstop.sources.scratch import CHECKPOINT_SETTING, Scratch, shared_root
 from curbstop.sources.tables import MissingColumnsError, ParquetTables
-from curbstop.sources.versions import replace_partition
+from curbstop.sources.versions import ConcurrentWriteError, VersionedFolder, replace_partition
 from tests.support import bag, csv_records, frame
 
 CELLS = {"name": "string", "n": "bigint", "value": "double", "at": "timestamp_ntz", "note": "string"}
@@ -113,6 +114,19 @@ def test_a_failed_write_leaves_the_previous_layer_in_force(spark, tmp_path):
     assert [version.label for version in store.newest_first()] == ["third", "second"]
 
 
+def test_a_version_does_not_undo_one_stored_while_it_was_being_written(spark, tmp_path):
+    folder = VersionedFolder(spark, str(tmp_path))
+
+    def write_slowly(path):
+        folder.commit(spark.range(1), "quick")
+        spark.range(2).write.options(**files.LEAVE_UNMARKED).parquet(path)
+
+    slow_rows = Mock(**{"write.options.return_value.parquet": write_slowly})
+    with pytest.raises(ConcurrentWriteError):
+        folder.commit(slow_rows, "slow")
+    assert [version.label for version in folder.newest_first()] == ["quick"]
+
+
 def test_replacing_a_partition_leaves_the_others(spark, tmp_path):
     for partition, value in [("day=1", 1), ("day=2", 2), ("day=1", 3)]:
         replace_partition(frame(spark, "n int", [(value,)]), str(tmp_path), partition)
