@@ -75,7 +75,7 @@ def _parser() -> argparse.ArgumentParser:
     daily.add_argument("--dry-run", action="store_true", help="leave the layer unchanged")
     daily.set_defaults(run=_sync)
 
-    single = commands.add_parser("job", parents=[shared], help="one job; its result goes to the run folder as CSV")
+    single = commands.add_parser("job", parents=[shared], help="one job, saved as CSV under OUTPUT/single_runs")
     single.add_argument("name", choices=all_jobs(), metavar="NAME")
     single.set_defaults(run=_job)
 
@@ -86,7 +86,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _sync(workspace: Workspace, config: Config, arguments: argparse.Namespace) -> None:
-    run_folder = arguments.run_folder or workspace.run_folder
+    run_folder = arguments.run_folder or workspace.daily_run_folder
     synchronize(
         workspace.spark,
         _sources(workspace, config, arguments.feed),

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -16,6 +20,12 @@ def unpadded(name: str) -> Column:
     return F.rtrim(name).alias(name)
 
 
+def is_code(name: str, codes: Iterable[str]) -> Column:
+    """Whether a padded column holds one of the codes. The prefix test is there for Parquet to skip data by."""
+    column, codes = F.col(name), list(codes)
+    return reduce(or_, map(column.startswith, codes), F.lit(False)) & F.rtrim(column).isin(codes)
+
+
 def trimmed(name: str) -> Column:
     """A value as it is shown: without spaces at either end."""
     return F.trim(name).alias(name)

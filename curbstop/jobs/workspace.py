@@ -23,10 +23,11 @@ from curbstop.sources.tables import ParquetTables, open_tables
 class Workspace:
     """Lays out `settings.output_dir`, or a scratch folder if there is none:
 
-        layer/           snapshots of the live layer; the source table meter_layer stands in until the first
-        runs/YYYYMMDD/   a day's inputs, reports and summary
-        change_log/      overwritten layer values, by run date
-        streams/NAME/    a streaming job's inbox, progress and result
+        layer/                  snapshots of the live layer; the source table meter_layer stands in until the first
+        runs/YYYYMMDD/          the daily run's inputs, reports and summary
+        single_runs/YYYYMMDD/   the same for jobs run on their own, which must not disturb a dry run awaiting approval
+        change_log/             overwritten layer values, by run date
+        streams/NAME/           a streaming job's inbox, progress and result
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, settings: Settings):
@@ -43,9 +44,13 @@ class Workspace:
         return f"{self.root}/runs"
 
     @property
-    def run_folder(self) -> str:
+    def daily_run_folder(self) -> str:
         return f"{self.runs_root}/{self.settings.as_of.strftime(DAY_FORMAT)}"
 
+    @property
+    def run_folder(self) -> str:
+        return f"{self.root}/single_runs/{self.settings.as_of.strftime(DAY_FORMAT)}"
+
     def stream_folder(self, name: str) -> str:
         return f"{self.root}/streams/{name}"
 
@@ -79,9 +84,9 @@ class Workspace:
         return self.stages("loose_ends", "mismatches", service_columns=["service_id", *IDENTIFIERS]).mismatches
 
     def publish(self, stages: Stages, *written: reports.Report | reports.ReportFamily) -> list[reports.Count]:
-        """Write reports to the day's run folder."""
+        """Write reports to the job's run folder."""
         return reports.publish(self.spark, stages, self.run_folder, written)
 
     def record(self, name: str, rows: DataFrame) -> None:
-        """Write a small table of figures to the day's run folder."""
+        """Write a small table of figures to the job's run folder."""
         reports.replace_csv(rows, self.run_folder, f"figures/{name}")

@@ -24,22 +24,17 @@ SAMPLE_HITS = 1000
 def lookup(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", null_safe: bool = False
 ) -> DataFrame:
-    """Join `rows` to a table that was grouped by `keys`. With `null_safe`, null is a key like any other.
+    """Join `rows` to a table with one row, or few, per key. With `null_safe`, null is a key like any other.
 
-    Adaptive execution splits a hot key only if both sides of the join come straight out of a shuffle,
-    and a table that was just grouped by the join keys is not shuffled again. Joining on the keys' hash
-    as well gives it a shuffle of its own, which also tells Spark whether it is small enough to broadcast.
-    The keys must therefore have the same types on both sides.
+    Adaptive execution splits a hot key only if both sides of the join come straight out of a shuffle, and a table
+    that was just grouped by the join keys is not shuffled again. Restating each key as `greatest(key, key)` hides
+    that grouping from the planner. The shuffle this costs also tells Spark if the table is small enough to broadcast.
     """
     set_defaults(rows.sparkSession, SKEW_SETTINGS)
-    mistyped = [key for key in keys if rows.schema[key].simpleString() != table.schema[key].simpleString()]
-    if mistyped:
-        raise TypeError(f"The two sides differ in the type of: {', '.join(mistyped)}")
-    renamed = {key: f"_table_{key}" for key in keys}
-    ours, theirs = ([f"`{name}`" for name in names] for names in (renamed, renamed.values()))
-    condition = [f"{left} {'<=>' if null_safe else '='} {right}" for left, right in zip(ours, theirs)]
-    condition.append(f"xxhash64({', '.join(ours)}) = xxhash64({', '.join(theirs)})")
-    return rows.join(table.withColumnsRenamed(renamed), F.expr(" and ".join(condition)), how).drop(*renamed.values())
+    restated = {f"_table_{key}": F.greatest(key, key) for key in keys}
+    equal = "<=>" if null_safe else "="
+    condition = " and ".join(f"`{key}` {equal} `{other}`" for key, other in zip(keys, restated))
+    return rows.join(table.withColumns(restated).drop(*keys), F.expr(condition), how).drop(*restated)
 
 
 def present_in(rows: DataFrame, other: DataFrame, keys: Sequence[str], null_safe: bool = False) -> DataFrame:

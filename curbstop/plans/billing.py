@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from curbstop.functions.dates import midnight, packed_date, real_date, real_split_date
 from curbstop.functions.parsing import parse_integer
-from curbstop.functions.text import address_line, cycle_route, service_id, trimmed, unpadded
+from curbstop.functions.text import address_line, cycle_route, is_code, service_id, trimmed, unpadded
 from curbstop.operators.intervals import covers
 from curbstop.operators.joins import absent_from, attach
 from curbstop.operators.tables import computed_once
@@ -60,7 +60,7 @@ def equipment(meter_attribute: DataFrame, names: Sequence[str] = tuple(ATTRIBUTE
     kind = F.rtrim("attr_type")
     greatest = (F.trim(F.max(F.when(kind == ATTRIBUTE_TYPES[name], F.col("attr_value")))).alias(name) for name in names)
     return (
-        meter_attribute.where(F.col("meter_number").isNotNull() & kind.isin([ATTRIBUTE_TYPES[n] for n in names]))
+        meter_attribute.where(F.isnotnull("meter_number") & is_code("attr_type", map(ATTRIBUTE_TYPES.get, names)))
         .groupBy(unpadded("meter_number"))
         .agg(*greatest)
     )
@@ -70,7 +70,7 @@ def identifiers_on_file(meter_attribute: DataFrame) -> DataFrame:
     """Every radio and register ever booked on a meter, as `meter_number`, `kind` and trimmed `identifier`."""
     code = F.rtrim("attr_type")
     radio, register = ATTRIBUTE_TYPES["radio"], ATTRIBUTE_TYPES["register"]
-    return meter_attribute.where(code.isin(radio, register)).select(
+    return meter_attribute.where(is_code("attr_type", [radio, register])).select(
         unpadded("meter_number"),
         F.when(code == radio, "radio").otherwise("register").alias("kind"),
         F.trim("attr_value").alias("identifier"),
@@ -91,7 +91,8 @@ def is_in_force(as_of: date, statuses: Sequence[str]) -> Column:
 
 def agreements_in_force(agreement: DataFrame, as_of: date, statuses: Sequence[str]) -> DataFrame:
     """The agreements that count on a day: one that starts that day does, one that ends that day does not."""
-    return dated_agreements(agreement).where(is_in_force(as_of, statuses))
+    dated = dated_agreements(agreement.where(is_code("status_code", statuses)))
+    return dated.where(covers(F.col("start_date"), F.col("end_date"), as_of))
 
 
 def addresses(location_address: DataFrame) -> DataFrame:

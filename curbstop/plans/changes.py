@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from curbstop.functions.geo import is_usable, make_point
 from curbstop.functions.text import empty_to_null, names_where
-from curbstop.operators.joins import absent_from
+from curbstop.operators.joins import absent_from, lookup
 from curbstop.operators.tables import as_rows, union_labelled, with_prefix
 from curbstop.schemas import (
     ATTRIBUTES,
@@ -171,7 +171,7 @@ def merge_changes(stored_layer: DataFrame, changes: DataFrame) -> DataFrame:
     }
     values = {name: F.col(f"stored.{name}") for name in STORED_LAYER}
     values.update({name: value.otherwise(values[name]).alias(name) for name, value in offered.items()})
-    edited = stored_layer.alias("stored").join(edits, "service_id", "left").select(*values.values())
+    edited = lookup(stored_layer.alias("stored"), edits, ["service_id"]).select(*values.values())
     inserted = accepted_adds(stored_layer, changes).select(
         "service_id", *ATTRIBUTES, "status", make_point(F.col("x"), F.col("y")).alias("shape")
     )

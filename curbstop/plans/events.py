@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from curbstop.functions.dates import is_plain_seconds, packed_time_text, real_split_date, split_year
 from curbstop.functions.parsing import parse_time
-from curbstop.functions.text import unpadded, zero_pad
+from curbstop.functions.text import is_code, unpadded, zero_pad
 from curbstop.operators.sequences import with_next
 
 INSTALL = "INSTALL"
@@ -31,7 +31,7 @@ def installs_and_removals(meter_event: DataFrame) -> DataFrame:
     month, day = F.col("event_mm"), F.col("event_dd")
     filled_in = (F.col("event_cc") >= 0) & (F.col("event_yy") >= 0) & month.between(1, 12) & (day > 0) & (packed >= 0)
     day_text = F.concat_ws("-", split_year("event"), zero_pad(month, 2), zero_pad(day, 2))
-    events = meter_event.where(code.isin(*EVENT_CODES.values()) & F.col("meter_number").isNotNull() & filled_in)
+    events = meter_event.where(is_code("event_type", EVENT_CODES.values()) & F.isnotnull("meter_number") & filled_in)
     return events.withColumn("event_text", F.concat_ws(" ", day_text, packed_time_text(packed))).select(
         unpadded("meter_number"),
         F.when(code == EVENT_CODES[INSTALL], INSTALL).otherwise(REMOVE).alias("work"),

@@ -1,7 +1,6 @@
 """Matching, planning and merging on a scenario with one service for each case."""
 
 from dataclasses import replace
-from datetime import datetime
 
 import pytest
 
@@ -11,26 +10,10 @@ from curbstop.schemas import CHANGE, DEVICE, SERVICE, STORED_LAYER
 from curbstop.settings import DEFAULTS
 from curbstop.sources.layer import flatten_layer
 from curbstop.sources.scratch import materialize
+from tests.rows import SURVEYED, device, drawn, service
 from tests.support import bag, frame, records
 
-SURVEYED = {"x": 2000100.0, "y": 700100.0}
 DEVICE_POINT = {"x": 2065245.3, "y": 742528.9}
-EDITED_AT = datetime(2020, 1, 2, 3, 4, 5, 678000)
-
-
-def service(number, **values):
-    usual = {"radio": f"r{number}", "register": f"g{number}", "address": "12 OAK ST", "customer_name": "ONE"}
-    return {"service_id": f"S{number}", "location_id": number, "cycle": 1, "sequence": 1, **usual, **values}
-
-
-def device(number, **values):
-    return {"radio": f"r{number}", "register": f"g{number}", "latitude": 35.79, "longitude": -78.78, **values}
-
-
-def drawn(number, **values):
-    own = {"object_id": number, "global_id": f"G{number}", "status": 1, "shape": SURVEYED}
-    return service(number, last_edited_date=EDITED_AT) | own | values
-
 
 SERVICES = [
     *map(service, [1, 2, 3, 4, 5, 6, 7, 8, 10, 14]),

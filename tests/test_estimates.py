@@ -110,7 +110,7 @@ def test_points_are_estimated_to_within_a_house_or_two(spark, dirty_dir, tmp_pat
     test = rows[rows.role == "test"]
     median_error = np.median(np.hypot(test.x - test.est_x, test.y - test.est_y))
     assert (test.object_id % 5 == 0).all() and median_error < 100
-    (figures,) = csv_records(tmp_path / "runs/20240115/figures/estimate_missing_points")
+    (figures,) = csv_records(tmp_path / "single_runs/20240115/figures/estimate_missing_points")
     assert float(figures["median_error_ft"]) == pytest.approx(median_error, rel=0.05)
 
 
@@ -128,7 +128,7 @@ def test_estimates_follow_house_numbers_and_ignore_test_points(spark):
 def test_cycles_of_held_out_rows_are_predicted(spark, small_dir, tmp_path):
     result = estimates.predict_cycle_from_point(spark, small_dir, replace(DEFAULTS, output_dir=str(tmp_path)))
     test = result.where("role = 'test'").toPandas()
-    (figures,) = csv_records(tmp_path / "runs/20240115/figures/predict_cycle_from_point")
+    (figures,) = csv_records(tmp_path / "single_runs/20240115/figures/predict_cycle_from_point")
     assert float(figures["accuracy"]) == pytest.approx((test.cycle == test.predicted_cycle).mean())
     assert float(figures["accuracy"]) > 0.9
 

@@ -1,26 +1,10 @@
 import random
-from collections import defaultdict
 
 from curbstop.operators.graphs import connected_components, rank_chains
+from tests.by_hand import components_by_hand, partition_by_label
 from tests.support import bag, frame
 
 
-def partition_by_label(labelled):
-    groups = defaultdict(set)
-    for member, label in labelled:
-        groups[label].add(member)
-    return set(map(frozenset, groups.values()))
-
-
-def components_by_hand(links):
-    group_of = {}
-    for a, b in links:
-        if a not in group_of or b not in group_of[a]:
-            merged = frozenset(group_of.get(a, {a}) | group_of.get(b, {b}))
-            group_of.update(dict.fromkeys(merged, merged))
-    return set(group_of.values())
-
-
 def test_components_of_a_long_path_a_hub_and_random_links(spark):
     chance = random.Random(2)
     path = [(node, node + 1) for node in range(600)]

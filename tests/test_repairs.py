@@ -5,8 +5,8 @@ from curbstop.jobs.diagnostics import identifier_repair_plan
 from curbstop.plans.map_repairs import recover_service_ids
 from curbstop.plans.repairs import repair_plan
 from curbstop.schemas import DEVICE, LAYER, SERVICE
+from tests.by_hand import screen_by_hand
 from tests.support import bag, frame, records, stated
-from tests.test_screening import screen_by_hand
 
 
 def corrections(spark, services, devices):

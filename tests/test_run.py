@@ -114,10 +114,11 @@ def test_daily_runs_carry_the_layer_forward_and_resume_after_a_stop(spark, small
         assert bag(planned.where(planned.run_date == day).drop("run_date")) == bag(expected)
 
 
-def test_a_single_job_leaves_its_result_in_the_run_folder(spark, tiny_dir, tmp_path):
-    cli.main(["job", "unbilled_meters", "--data", tiny_dir, "--output", str(tmp_path), *AS_OF])
-    written = csv_records(tmp_path / "runs/20240115/results/unbilled_meters")
-    assert len(written) == stated(tiny_dir, "unbilled_meters").num_rows
+def test_a_single_job_leaves_its_result_beside_the_daily_runs(spark, tiny_dir, tmp_path):
+    cli.main(["job", "service_extract", "--data", tiny_dir, "--output", str(tmp_path), *AS_OF])
+    written = csv_records(tmp_path / "single_runs/20240115/results/service_extract")
+    assert len(written) == stated(tiny_dir, "service_extract").num_rows
+    assert not (tmp_path / "runs").exists()
 
 
 def test_every_job_is_documented(request):

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from curbstop.operators.joins import ROWS_PER_TASK_SETTING, absent_from, attach, lookup
 from curbstop.operators.sequences import with_next
 from curbstop.plans.cleaning import DEVICE_SCREEN
-from tests.support import bag, configured, frame
+from tests.support import bag, configured, final_plan, frame
 
 N_ROWS = 60_000
 
@@ -52,9 +52,14 @@ def test_lookup_splits_a_hot_key(spark, hot_key):
     assert bag(counted.select("count")) == {(1,): N_ROWS * 2 // 3, (N_ROWS // 3,): N_ROWS // 3}
 
 
-def test_lookup_refuses_keys_whose_hashes_could_not_match(spark):
-    with pytest.raises(TypeError, match="key"):
-        lookup(frame(spark, "key int", [(1,)]), frame(spark, "key bigint", [(1,)]), ["key"])
+def test_joins_on_one_key_share_a_shuffle_unless_the_key_is_hot(spark):
+    def joined_twice(rows):
+        counted = lookup(rows, rows.groupBy("key").count(), ["key"])
+        return lookup(counted, rows.groupBy("key").agg(F.max("value").alias("last")), ["key"])
+
+    assert largest_share(joined_twice(skewed(spark))) < 0.1
+    even_plan = final_plan(joined_twice(skewed(spark).where("key != 'hot'")))
+    assert even_plan.count("Exchange hashpartitioning") == 1 + 2 + 2
 
 
 def test_attach_splits_a_key_that_is_crowded_in_the_attached_table(spark):

@@ -19,6 +19,7 @@ from curbstop.sources.layer import LayerStore
 from curbstop.sources.scratch import CHECKPOINT_SETTING, Scratch, shared_root
 from curbstop.sources.tables import MissingColumnsError, ParquetTables
 from curbstop.sources.versions import ConcurrentWriteError, VersionedFolder, replace_partition
+from tests.rows import feed_line
 from tests.support import bag, csv_records, frame
 
 CELLS = {"name": "string", "n": "bigint", "value": "double", "at": "timestamp_ntz", "note": "string"}
@@ -64,12 +65,6 @@ def test_empty_reports_keep_their_header(spark, tmp_path):
     assert [path.read_text() for path in (tmp_path / "by/reason=none").glob("*.csv")] == ["n\n"]
 
 
-def feed_line(n_fields=40, **cells):
-    positions = {name: index for index, name in feed.POSITIONS.items()} | {"comment": 10}
-    filled = {positions[name]: text for name, text in cells.items()}
-    return ",".join(filled.get(index, "") for index in range(n_fields))
-
-
 def test_every_feed_line_gives_a_row(spark, tmp_path):
     # The malformed lines are made up for the test.
     position = {"latitude": " 35.7 ", "longitude": '"-78.8"', "device_install_date": "20240105010203"}

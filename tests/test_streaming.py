@@ -16,10 +16,8 @@ from curbstop.sources.versions import VersionedFolder
 from curbstop.streaming import devices, events, layer
 from curbstop.streaming.inbox import Inbox
 from curbstop.streaming.keyed_table import KeyedTable
+from tests.rows import drawn, event, feed_line, service
 from tests.support import bag, frame
-from tests.test_changes import drawn, service
-from tests.test_extracts import event
-from tests.test_sources import feed_line
 
 
 @pytest.fixture
