@@ -50,7 +50,10 @@ def _nearest(centres: list[Centre]) -> Column:
 
 
 def _without_empty_zones(sites: DataFrame, centres: list[Centre], wanted: int) -> list[Centre]:
-    """k-means may leave a centre without points. Drop those, and split a zone at its farthest point instead."""
+    """k-means may leave a centre without points. Drop those, and split a zone at its farthest point instead.
+
+    Each pass fetches one row per zone.
+    """
     while True:
         outermost = F.max(F.struct("zone.distance", "x", "y")).alias("outermost")
         zoned = sites.withColumn("zone", _nearest(centres))

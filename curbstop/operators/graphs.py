@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curbstop.operators.joins import lookup
-from curbstop.sources.scratch import materialize, materialize_counting
+from curbstop.sources.scratch import Scratch, materialize, materialize_counting
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -73,13 +73,15 @@ def rank_chains(links: DataFrame) -> DataFrame:
         .withColumns({"head": F.col("node"), "hops": F.lit(0).cast("bigint"), "is_ring": F.lit(False)})
     )
     walking = F.col("beyond").isNotNull()
-    span = 1
+    span, last_pass = 1, Scratch()
     while True:
-        nodes, n_walking = materialize_counting(nodes, "chains", walking)
+        this_pass = Scratch()
+        nodes, n_walking = this_pass.materialize_counting(nodes, "chains", walking)
+        last_pass.clear()
         if not n_walking:
             return nodes.drop("beyond")
         nodes = nodes.where(~walking).unionByName(_double(nodes, span))
-        span *= 2
+        span, last_pass = span * 2, this_pass
 
 
 def _double(nodes: DataFrame, span: int) -> DataFrame:

@@ -205,15 +205,15 @@ def run_days(
 ) -> DataFrame:
     """Run each day in order, in its own folder YYYYMMDD, and return the planned changes by `run_date`.
 
-    A day whose layer is already stored is not run again, so after a stop the same call carries on. Of the run
+    Days up to the last stored one are not run again, so after a stop the same call carries on. Of the run
     folders beyond the newest `keep`, those that this call made are removed; older ones are only logged.
     """
-    done = {version.label for version in layer.newest_first()}
+    last_stored = next((version.label for version in layer.newest_first() if _is_day(version.label)), "")
     made, overviews = [], {}
     for day in sorted(days):
         name = day.strftime(DAY_FORMAT)
         folder = f"{runs_root}/{name}"
-        if name not in done:
+        if name > last_stored:
             if not files.exists(spark, folder):
                 made.append(files.OwnFolder(spark, folder))
             synchronize(spark, tables, layer, as_of=day, run_folder=folder, settings=settings).release()

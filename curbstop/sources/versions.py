@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections import deque
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -12,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from curbstop.sources import files
 
 FOLDER_NAME = re.compile(r"v(\d{8})-(.+)")
+VERSIONS_KEPT = 30
 
 
 class ConcurrentWriteError(RuntimeError):
@@ -29,12 +31,15 @@ class VersionedFolder:
     """A folder of versions named v00000001-LABEL, v00000002-LABEL and so on.
 
     A version counts once it is marked as finished. One that was cut short is skipped,
-    so a stop at any moment leaves the previous version in force.
+    so a stop at any moment leaves the previous version in force. A writer that stays up, such as a streaming
+    job, removes its own versions beyond the newest `keep`.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, keep: int = VERSIONS_KEPT):
         self.spark = spark
         self.root = root
+        self.keep = keep
+        self._own: deque[files.OwnFolder] = deque()
 
     def _started(self) -> list[Version]:
         names = filter(None, map(FOLDER_NAME.fullmatch, files.subfolders(self.spark, self.root)))
@@ -51,11 +56,14 @@ class VersionedFolder:
         """Store `rows` as the next version, unless another writer stores one meanwhile."""
         base = self.latest()
         number = max((version.number for version in self._started()), default=0) + 1
-        path = f"{self.root}/v{number:08d}-{label}"
-        rows.write.options(**files.LEAVE_UNMARKED).parquet(path)
+        folder = files.OwnFolder(self.spark, f"{self.root}/v{number:08d}-{label}")
+        rows.write.options(**files.LEAVE_UNMARKED).parquet(folder.path, mode="append")
         if self.latest() != base:
-            raise ConcurrentWriteError(f"{self.root} changed while {path} was being written. Run again.")
-        files.mark_complete(self.spark, path)
+            raise ConcurrentWriteError(f"{self.root} changed while {folder.path} was being written. Run again.")
+        files.mark_complete(self.spark, folder.path)
+        self._own.append(folder)
+        if len(self._own) > self.keep:
+            self._own.popleft().remove()
 
 
 def replace_partition(rows: DataFrame, root: str, partition: str) -> DataFrame:

@@ -30,7 +30,8 @@ class KeyedTable(VersionedFolder):
         keys: Sequence[str],
         max_deltas: int = MAX_DELTAS,
     ):
-        super().__init__(spark, root)
+        # A reader may still be on the full version before the current one.
+        super().__init__(spark, root, keep=2 * (max_deltas + 1))
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema.toNullable()
         self.keys = list(keys)
         self.max_deltas = max_deltas

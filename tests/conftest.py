@@ -1,4 +1,5 @@
 import os
+import sys
 
 import pytest
 from hypothesis import Phase, settings
@@ -13,8 +14,10 @@ settings.load_profile("spark")
 
 @pytest.fixture(scope="session")
 def spark():
+    """A local session that, like a cluster, gives a failed task another try."""
+    os.environ.setdefault("PYSPARK_PYTHON", sys.executable)
     session = build_session(
-        "local[*]",
+        "local[*, 2]",
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",

@@ -9,6 +9,7 @@ from urllib.parse import urlparse
 import pytest
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
+from pyspark import TaskContext
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
@@ -112,9 +113,9 @@ def test_a_failed_write_leaves_the_previous_layer_in_force(spark, tmp_path):
 def test_a_version_does_not_undo_one_stored_while_it_was_being_written(spark, tmp_path):
     folder = VersionedFolder(spark, str(tmp_path))
 
-    def write_slowly(path):
+    def write_slowly(path, mode):
         folder.commit(spark.range(1), "quick")
-        spark.range(2).write.options(**files.LEAVE_UNMARKED).parquet(path)
+        spark.range(2).write.options(**files.LEAVE_UNMARKED).parquet(path, mode)
 
     slow_rows = Mock(**{"write.options.return_value.parquet": write_slowly})
     with pytest.raises(ConcurrentWriteError):
@@ -122,6 +123,26 @@ def test_a_version_does_not_undo_one_stored_while_it_was_being_written(spark, tm
     assert [version.label for version in folder.newest_first()] == ["quick"]
 
 
+def test_a_writer_prunes_only_the_versions_it_stored_itself(spark, tmp_path):
+    VersionedFolder(spark, str(tmp_path)).commit(spark.range(1), "earlier")
+    folder = VersionedFolder(spark, str(tmp_path), keep=2)
+    for label in "abc":
+        folder.commit(spark.range(1), label)
+    assert [version.label for version in folder.newest_first()] == ["c", "b", "earlier"]
+
+
+def test_retried_tasks_neither_repeat_rows_nor_inflate_counts(spark, tmp_path):
+    def fail_midway_on_the_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise ConnectionError("executor lost")
+
+    rows = spark.range(1000, numPartitions=2).mapInArrow(fail_midway_on_the_first_attempt, "id bigint")
+    assert write_csv(rows, str(tmp_path / "report")) == len(csv_records(tmp_path / "report")) == 1000
+    stored, n_rows = Scratch().materialize_counting(rows, "numbers")
+    assert n_rows == stored.count() == 1000
+
+
 def test_replacing_a_partition_leaves_the_others(spark, tmp_path):
     for partition, value in [("day=1", 1), ("day=2", 2), ("day=1", 3)]:
         replace_partition(frame(spark, "n int", [(value,)]), str(tmp_path), partition)
