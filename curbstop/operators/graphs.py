@@ -6,32 +6,34 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curbstop.operators.joins import lookup
-from curbstop.sources.scratch import Scratch, materialize, materialize_counting
+from curbstop.sources.scratch import Scratch
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, scratch: Scratch | None = None) -> DataFrame:
     """Label the ends of the undirected links (`a`, `b`): one row per `node`, with its `component`.
 
-    A component is named after an arbitrary one of its nodes. Nodes may be of any orderable type.
+    A component is named after an arbitrary one of its nodes. Nodes may be of any orderable type. Only the result
+    stays stored: in `scratch`, or else as long as the application.
 
     This is randomised contraction (Boegeholz, Brand and Todor, "In-database connected component analysis",
     2020). Every node picks the neighbour, or itself, with the least hash; nodes that pick alike merge. The
     graph shrinks by a constant factor with each new hash, whatever its shape. A hash serves for two passes, because
     in the second a hub carries the least hash around it and takes in all its neighbours.
     """
-    links = materialize(links.select("a", "b"), "links")
-    passes = []
-    while True:
-        leaders = _leaders(links, seed=len(passes) // 2)
-        passes.append(leaders)
-        links, n_links = materialize_counting(_contract(links, leaders), "links")
-        if not n_links:
-            break
-    labels = passes.pop().withColumnRenamed("leader", "component")
-    for leaders in reversed(passes):
-        labelled = lookup(leaders, labels.withColumnRenamed("node", "leader"), ["leader"])
-        labels = labelled.select("node", F.coalesce("component", "leader").alias("component"))
-    return materialize(labels, "components")
+    with Scratch() as working:
+        passes, this_pass = [], Scratch()
+        links, n_links = this_pass.materialize_counting(links.select("a", "b"), "links")
+        while n_links or not passes:
+            passes.append(working.materialize(_leaders(links, seed=len(passes) // 2), "leaders"))
+            last_pass, this_pass = this_pass, Scratch()
+            links, n_links = this_pass.materialize_counting(_contract(links, passes[-1]), "links")
+            last_pass.clear()
+        this_pass.clear()
+        labels = passes.pop().withColumnRenamed("leader", "component")
+        for leaders in reversed(passes):
+            labelled = lookup(leaders, labels.withColumnRenamed("node", "leader"), ["leader"])
+            labels = labelled.select("node", F.coalesce("component", "leader").alias("component"))
+        return (scratch or Scratch()).materialize(labels, "components")
 
 
 def _leaders(links: DataFrame, seed: int) -> DataFrame:
