@@ -6,14 +6,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curbstop.operators.joins import lookup
-from curbstop.sources.scratch import Scratch
+from curbstop.sources.scratch import Scratch, lasting
 
 
 def connected_components(links: DataFrame, scratch: Scratch | None = None) -> DataFrame:
     """Label the ends of the undirected links (`a`, `b`): one row per `node`, with its `component`.
 
     A component is named after an arbitrary one of its nodes. Nodes may be of any orderable type. Only the result
-    stays stored: in `scratch`, or else as long as the application.
+    stays stored: in `scratch`, or else as a `lasting` table.
 
     This is randomised contraction (Boegeholz, Brand and Todor, "In-database connected component analysis",
     2020). Every node picks the neighbour, or itself, with the least hash; nodes that pick alike merge. The
@@ -33,7 +33,7 @@ def connected_components(links: DataFrame, scratch: Scratch | None = None) -> Da
         for leaders in reversed(passes):
             labelled = lookup(leaders, labels.withColumnRenamed("node", "leader"), ["leader"])
             labels = labelled.select("node", F.coalesce("component", "leader").alias("component"))
-        return (scratch or Scratch()).materialize(labels, "components")
+        return (scratch or lasting()).materialize(labels, "components")
 
 
 def _leaders(links: DataFrame, seed: int) -> DataFrame:
@@ -52,11 +52,11 @@ def _contract(links: DataFrame, leaders: DataFrame) -> DataFrame:
     return between.select(F.least(*ends).alias("a"), F.greatest(*ends).alias("b")).distinct()
 
 
-def rank_chains(links: DataFrame) -> DataFrame:
+def rank_chains(links: DataFrame, scratch: Scratch | None = None) -> DataFrame:
     """Walk links (`source`, `target`) in which no node is twice a source or twice a target.
 
     Such links form open chains and closed rings. Returns one row per `node` with its `head`, the `hops` from
-    the head and `is_ring`. A ring's head is its least node.
+    the head and `is_ring`. A ring's head is its least node. The result is stored like that of `connected_components`.
 
     Pointer doubling: each node knows the least node in the `span` places ending at itself and which node
     lies just `beyond` them. It is finished when it reaches a finished node, or meets its least node again.
@@ -81,6 +81,7 @@ def rank_chains(links: DataFrame) -> DataFrame:
         nodes, n_walking = this_pass.materialize_counting(nodes, "chains", walking)
         last_pass.clear()
         if not n_walking:
+            (scratch or lasting()).adopt(this_pass)
             return nodes.drop("beyond")
         nodes = nodes.where(~walking).unionByName(_double(nodes, span))
         span, last_pass = span * 2, this_pass

@@ -9,6 +9,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -47,6 +50,11 @@ class Scratch:
         while self._folders:
             self._folders.pop().remove()
 
+    def adopt(self, other: Scratch) -> None:
+        """Take over the folders of `other`, so that they go with this one's."""
+        self._folders += other._folders
+        other._folders = []
+
     def new_folder(self, spark: SparkSession, label: str) -> str:
         folder = OwnFolder(spark, f"{shared_root(spark)}/curbstop-{label}-{uuid.uuid4().hex}")
         folder.remove_on_exit()
@@ -68,11 +76,30 @@ class Scratch:
         return stored, observation.get["n"]
 
 
+_RESULTS: ContextVar[Scratch | None] = ContextVar("results", default=None)
+
+
+def lasting() -> Scratch:
+    """The place for tables that a returned DataFrame reads. They stay until the application or a `result_scope` ends."""
+    return _RESULTS.get() or Scratch()
+
+
+@contextmanager
+def result_scope() -> Iterator[None]:
+    """Free the tables behind the results of this `with` block when it ends. Store what must outlive it elsewhere."""
+    with Scratch() as scratch:
+        token = _RESULTS.set(scratch)
+        try:
+            yield
+        finally:
+            _RESULTS.reset(token)
+
+
 def materialize(rows: DataFrame, label: str) -> DataFrame:
-    """`Scratch.materialize` for a table that must last as long as the application."""
-    return Scratch().materialize(rows, label)
+    """`Scratch.materialize` for a `lasting` table."""
+    return lasting().materialize(rows, label)
 
 
 def materialize_counting(rows: DataFrame, label: str, where: Column | None = None) -> tuple[DataFrame, int]:
-    """`Scratch.materialize_counting` for a table that must last as long as the application."""
-    return Scratch().materialize_counting(rows, label, where)
+    """`Scratch.materialize_counting` for a `lasting` table."""
+    return lasting().materialize_counting(rows, label, where)
