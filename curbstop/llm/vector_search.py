@@ -9,7 +9,9 @@ from __future__ import annotations
 
 import heapq
 import io
+from collections import defaultdict
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curbstop.operators.keys import top_per_key
-from curbstop.sources.scratch import Scratch, materialize
+from curbstop.sources.scratch import Scratch, lasting, materialize
 
 LARGEST_SCORE = 2**63 - 1
 
@@ -49,7 +51,7 @@ def build_index(vectors: DataFrame, bits: int = 6, block_rows: int = 8192) -> Da
 
     def approximate(block: pa.Table) -> pa.Table:
         ids, exact = _matrix(block)
-        file = _packed(ids=ids, exact=exact, **_approximation(exact, 2**bits))
+        file = _packed(ids=ids, exact=exact, **approximation(exact, 2**bits))
         return pa.table({"block": block["block"][:1], "file": [file]})
 
     with Scratch() as scratch:
@@ -76,7 +78,7 @@ def search(index: DataFrame, queries: DataFrame, k: int, block_rows: int = 2048)
                 yield pa.record_batch(list(found.T), ["query_id", "vec_id", "score", "n_read"])
 
     last_block = index.agg(F.max("block")).first()[0] or 0
-    packs = _in_blocks(queries, block_rows, Scratch()).groupBy("block").applyInArrow(pack, "queries binary")
+    packs = _in_blocks(queries, block_rows, lasting()).groupBy("block").applyInArrow(pack, "queries binary")
     meetings = packs.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(last_block)))).join(index, "block")
     matches = meetings.mapInArrow(scan, MATCH)
     return top_per_key(matches, ["query_id"], [F.desc("score"), "vec_id"], k).select("query_id", "rank", "vec_id", "score")
@@ -93,7 +95,8 @@ def search_block(queries: dict[str, np.ndarray], file: dict[str, np.ndarray], k:
         asking, asked = queries["ids"][first : first + step], queries["exact"][first : first + step, :width]
         middles, margins = asked.astype(float) @ centres.T, np.abs(asked.astype(float)) @ radii.T
         for query_id, query, middle, margin in zip(asking.tolist(), asked, middles, margins):
-            others = ids != query_id
+            # Of equal vectors only those with the smallest ids can win, and one of them may be the query's own.
+            others = (ids != query_id) & (file["copy"] <= k)
             at_least = np.where(others, np.minimum(middle - margin, LARGEST_SCORE), -np.inf)
             at_most = np.maximum(np.floor(middle + margin), -LARGEST_SCORE * (1 - SLACK))
             assured = np.partition(at_least, -k)[-k] if len(ids) > k else -np.inf
@@ -129,15 +132,17 @@ def _matrix(block: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     return block["vec_id"].to_numpy(), matrix
 
 
-def _approximation(exact: np.ndarray, n_cells: int) -> dict[str, np.ndarray]:
-    """Each component's cell, and per cell and dimension the `low` and `high` end of the values in it."""
+def approximation(exact: np.ndarray, n_cells: int) -> dict[str, np.ndarray]:
+    """Each component's cell, each cell's `low` and `high` end, and which `copy` of its vector, from 0, each row is."""
     ordered = np.sort(exact, axis=0)
     low = ordered[np.arange(n_cells) * len(exact) // n_cells]
     cells, high = np.empty(exact.shape, np.uint8), low.copy()
     for dimension in range(exact.shape[1]):
         cells[:, dimension] = np.searchsorted(low[:, dimension], exact[:, dimension], side="right") - 1
         np.maximum.at(high[:, dimension], cells[:, dimension], exact[:, dimension])
-    return {"cells": cells, "low": low, "high": high}
+    copies = defaultdict(count)
+    copy = np.array([next(copies[vector.tobytes()]) for vector in exact], np.int32)
+    return {"cells": cells, "low": low, "high": high, "copy": copy}
 
 
 def _packed(**arrays: np.ndarray) -> bytes:
