@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from curbstop.llm.documents import spare_name, with_computed
 from curbstop.llm.texts import offsets_of, owners, plain_words
 from curbstop.llm.tiling import GAP, RunningHash, greedy_tiles
-from curbstop.sources.scratch import Scratch
+from curbstop.sources.scratch import Scratch, lasting
 
 TILE = "struct<item_start: int, text_start: int, length: int>"
 MATCHES = f"array<struct<item_id: long, coverage: double, tiles: array<{TILE}>>>"
@@ -68,6 +68,7 @@ def find_contamination(
             earlier.clear()
         docs = _with_matches(docs, _index(part, min_match), found, min_coverage, min_match)
         docs = docs.withColumn("matches", F.sort_array(F.concat("matches", found))).drop(found)
+    lasting().adopt(stored)
     return docs.withColumn("contaminated", F.size("matches") > 0)
 
 

@@ -71,7 +71,7 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int =
     firsts = groups.where(F.col("key") == F.col("first")).groupBy("key").count()
     key, number = spare_name(docs, "key"), spare_name(docs, "number")
     kept = lookup(docs.withColumn(key, document_key()), firsts.select(F.col("key").alias(key)), [key], "left_semi")
-    others = F.to_json(F.struct(*(docs[index] for index, name in enumerate(docs.columns) if name != "text")))
+    others = F.to_json(F.struct("*").dropFields("text"))
     numbered = kept.withColumn(number, F.row_number().over(Window.partitionBy(key).orderBy(others)))
     return numbered.where(F.col(number) == 1).drop(key, number)
 

@@ -59,7 +59,7 @@ def phrase_starts(automaton: np.ndarray, data: np.ndarray, lane_bytes: int = LAN
     symbols = np.zeros(n_lanes * lane_bytes, np.uint8)
     symbols[: len(data)] = columns[data]
     walked = np.empty((lane_bytes, n_lanes), np.int32)
-    state = np.full(n_lanes, ROOT, np.int32)
+    state = np.full(n_lanes, table[columns[SEPARATOR]])
     for step, symbol in enumerate(symbols.reshape(n_lanes, lane_bytes).T.copy()):
         walked[step] = state = table.take(state + symbol)
     states = walked.T.ravel()
