@@ -14,7 +14,7 @@ from curbstop.llm.language_id import identify_languages
 from curbstop.llm.mixing import mix_sources, repeat_copies, weights_in_turn
 from curbstop.llm.sharding import assign_shards
 from curbstop.llm.simhash import drop_near_duplicates
-from curbstop.sources.scratch import Scratch
+from curbstop.sources.scratch import Scratch, lasting, result_scope
 
 # A text of a word or two may fit several languages equally well, and is no worse for it.
 MIN_LANGUAGE_SCORE = 0.1
@@ -65,8 +65,9 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs, stored = jobs.read_table(spark, sf_dir, "documents"), Scratch()
     for name, stage in STAGES:
         earlier, stored = stored, Scratch()
-        docs = stored.materialize(stage(spark, docs, sf_dir), name)
-        earlier.clear()
+        with earlier, result_scope():
+            docs = stored.materialize(stage(spark, docs, sf_dir), name)
+    lasting().adopt(stored)
     return docs
 
 
