@@ -11,17 +11,17 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from curbstop.concurrency import Memo
 from curbstop.config import Config, ConfigError, load_config
 from curbstop.jobs import audits, changes, cleaning, diagnostics, estimates, extracts, streams, sync
 from curbstop.jobs.workspace import Workspace
-from curbstop.plans.reports import replace_csv
-from curbstop.plans.run import MissingInputError, synchronize, warn_of_expired_runs
-from curbstop.schemas import BILLING_TABLES
+from curbstop.plans.reports import audit_feed, replace_csv
+from curbstop.plans.rollback import COUNTS, roll_back
+from curbstop.plans.run import MissingInputError, synchronize
 from curbstop.session import build_session, set_defaults, shuffle_sizing
 from curbstop.sources.database import DatabaseTables
-from curbstop.sources.feed import read_lines
-from curbstop.sources.tables import MissingColumnsError, Tables
+from curbstop.sources.run_folders import RunFolders
+from curbstop.sources.tables import MissingColumnsError
+from curbstop.sources.versions import ConcurrentWriteError
 
 log = logging.getLogger(__name__)
 
@@ -48,12 +48,20 @@ def main(argv: Sequence[str] | None = None) -> None:
         parser.error("name an output folder, with --output or as settings.output_dir in the configuration")
     logging.basicConfig(format="%(message)s")
     logging.getLogger("curbstop").setLevel(logging.INFO)
-    settings = replace(config.settings, as_of=arguments.as_of, output_dir=output_dir)
-    workspace = Workspace(build_session(), arguments.data, settings)
-    set_defaults(workspace.spark, shuffle_sizing(workspace.spark, workspace.tables.size()))
+    spark = build_session()
+    settings = replace(
+        config.settings,
+        as_of=arguments.as_of,
+        output_dir=output_dir,
+        layer_export=arguments.layer or config.settings.layer_export,
+        feed_files=arguments.feed or config.settings.feed_files,
+        billing=config.database and DatabaseTables(spark, config.database, config.fetches),
+    )
+    workspace = Workspace(spark, arguments.data, settings)
+    set_defaults(spark, shuffle_sizing(spark, workspace.tables.size()))
     try:
         arguments.run(workspace, config, arguments)
-    except (ConfigError, MissingInputError, MissingColumnsError) as error:
+    except (ConfigError, MissingInputError, MissingColumnsError, ConcurrentWriteError) as error:
         parser.exit(1, f"{error}\n")
 
 
@@ -62,6 +70,8 @@ def _parser() -> argparse.ArgumentParser:
     shared.add_argument("--data", default=".", help="folder that holds the source tables as NAME.parquet")
     shared.add_argument("--output", help="folder for run folders and the stored layer")
     shared.add_argument("--as-of", type=date.fromisoformat, default=date.today(), help="business date (today)")
+    shared.add_argument("--feed", help="the device feed's CSV file or folder, instead of the table device_feed")
+    shared.add_argument("--layer", help="the map's newest export as Parquet, instead of the table meter_layer")
     shared.add_argument("--config", help="TOML file with settings and the billing database")
 
     parser = argparse.ArgumentParser(prog="curbstop", description="Keep a meter map in line with billing and devices.")
@@ -69,12 +79,18 @@ def _parser() -> argparse.ArgumentParser:
     commands.add_parser("list", help="list the jobs")
 
     daily = commands.add_parser("sync", parents=[shared], help="the daily run")
-    daily.add_argument("--feed", help="the device feed's CSV file or folder, instead of the table device_feed")
     daily.add_argument("--run-folder", help="use this instead of OUTPUT/runs/YYYYMMDD")
     daily.add_argument("--replay", action="store_true", help="plan from the inputs saved in the run folder")
     daily.add_argument("--dry-run", action="store_true", help="leave the layer unchanged")
     daily.set_defaults(run=_sync)
 
+    undo = commands.add_parser("rollback", parents=[shared], help="take back an applied run, keeping later edits")
+    undo.add_argument("--run-folder", help="use this instead of OUTPUT/runs/YYYYMMDD")
+    undo.set_defaults(run=_roll_back)
+
+    audit = commands.add_parser("audit-feed", parents=[shared], help="find the short and long records in --feed")
+    audit.set_defaults(run=_audit_feed)
+
     single = commands.add_parser("job", parents=[shared], help="one job, saved as CSV under OUTPUT/single_runs")
     single.add_argument("name", choices=all_jobs(), metavar="NAME")
     single.set_defaults(run=_job)
@@ -89,7 +105,7 @@ def _sync(workspace: Workspace, config: Config, arguments: argparse.Namespace) -
     run_folder = arguments.run_folder or workspace.daily_run_folder
     synchronize(
         workspace.spark,
-        _sources(workspace, config, arguments.feed),
+        workspace.tables,
         workspace.layer,
         as_of=arguments.as_of,
         run_folder=run_folder,
@@ -98,7 +114,18 @@ def _sync(workspace: Workspace, config: Config, arguments: argparse.Namespace) -
         settings=workspace.settings,
     )
     log.info("Reports are in %s. The layer is %s.", run_folder, "unchanged" if arguments.dry_run else "up to date")
-    warn_of_expired_runs(workspace.spark, workspace.runs_root)
+    RunFolders(workspace.spark, workspace.runs_root).retain()
+
+
+def _roll_back(workspace: Workspace, config: Config, arguments: argparse.Namespace) -> None:
+    undone = roll_back(workspace.spark, workspace.layer, arguments.run_folder or workspace.daily_run_folder)
+    _save(undone.where(f"{' + '.join(COUNTS)} > 0"), workspace, "rollback")
+
+
+def _audit_feed(workspace: Workspace, config: Config, arguments: argparse.Namespace) -> None:
+    if not workspace.settings.feed_files:
+        raise ConfigError("Name the feed's CSV file or folder with --feed.")
+    _save(audit_feed(workspace.spark, workspace.settings.feed_files, workspace.run_folder), workspace, "feed_records")
 
 
 def _job(workspace: Workspace, config: Config, arguments: argparse.Namespace) -> None:
@@ -113,15 +140,3 @@ def _fetch(workspace: Workspace, config: Config, arguments: argparse.Namespace)
 def _save(result: DataFrame, workspace: Workspace, name: str) -> None:
     n_rows = replace_csv(result, workspace.run_folder, f"results/{name}")
     log.info("Wrote %d rows to %s/results/%s", n_rows, workspace.run_folder, name)
-
-
-def _sources(workspace: Workspace, config: Config, feed_path: str | None) -> Tables:
-    """Billing from the database and the feed from its files where they are given; the rest from the data folder."""
-    database = config.database and DatabaseTables(workspace.spark, config.database, config.fetches)
-
-    def source(name: str) -> DataFrame:
-        if name == "device_feed" and feed_path:
-            return read_lines(workspace.spark, feed_path)
-        return (database if database and name in BILLING_TABLES else workspace.tables)[name]
-
-    return Memo(source)

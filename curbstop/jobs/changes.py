@@ -11,7 +11,6 @@ from curbstop.plans.run import apply_changes
 from curbstop.plans.services import billed_service_ids
 from curbstop.plans.stages import Stages
 from curbstop.settings import DEFAULTS, Settings
-from curbstop.sources.versions import replace_partition
 
 
 def reconcile(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -111,32 +110,36 @@ def rejected_adds(spark: SparkSession, data_dir: str, settings: Settings = DEFAU
 def apply_inserts(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Store and return the layer with the planned adds appended; adds it cannot take are set aside."""
     workspace = Workspace(spark, data_dir, settings)
-    plan = changes.change_set(add=workspace.stages("adds").adds)
-    apply_changes(workspace.layer, plan, workspace.run_folder, changes.ADD)
-    return workspace.layer.flat()
+    return _apply(workspace, workspace.stages("adds"), changes.ADD, "adds", workspace.run_folder)
 
 
 def apply_updates(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Store and return the layer with the planned updates merged in by service id."""
     workspace = Workspace(spark, data_dir, settings)
-    plan = changes.change_set(update=workspace.stages().updates)
-    workspace.layer.commit(changes.merge_changes(workspace.layer.current(), plan), changes.UPDATE)
-    return workspace.layer.flat()
+    return _apply(workspace, workspace.stages("updates"), changes.UPDATE, "updates")
 
 
 def apply_soft_deletes(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Store and return the layer with retired services marked as removed. No row is deleted."""
     workspace = Workspace(spark, data_dir, settings)
-    plan = changes.change_set(remove=_removal_stages(workspace).removes)
-    workspace.layer.commit(changes.merge_changes(workspace.layer.current(), plan), changes.REMOVE)
-    return workspace.layer.flat()
+    return _apply(workspace, _removal_stages(workspace, "removes"), changes.REMOVE, "removes")
 
 
 def layer_change_log(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Log every layer value that the day's plan overwrites, old and new. A rerun replaces the day's rows."""
+    """Log every layer value that the day's plan overwrites, old and new. A rerun replaces the day's rows.
+
+    Applied runs write this log themselves. Once one has, the job returns its record plus whatever is still planned.
+    """
     workspace = Workspace(spark, data_dir, settings)
-    log = changes.change_log(workspace.stages().changed, _removal_stages(workspace).absent)
-    return replace_partition(log, f"{workspace.root}/change_log", f"run_date={settings.as_of}")
+    plan = changes.change_set(update=workspace.stages("updates").updates, remove=_removal_stages(workspace).removes)
+    return workspace.layer.log.preview(changes.change_log(workspace.layer.flat(), plan), settings.as_of)
+
+
+def _apply(workspace: Workspace, run: Stages, action: str, stage: str, run_folder: str | None = None) -> DataFrame:
+    with run.scratch:
+        plan = changes.change_set(**{action: run[stage]})
+        apply_changes(workspace.layer, plan, run_folder, workspace.settings.as_of, action)
+    return workspace.layer.flat()
 
 
 def _removal_stages(workspace: Workspace, *stored: str) -> Stages:

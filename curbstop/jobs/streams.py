@@ -1,7 +1,7 @@
-"""Jobs that load the day's feed or the event history into a streaming job and return what it has stored.
+"""Jobs that bring a streaming job up to date with the feed or the event history and return what it has stored.
 
-The input is taken in several batches. Progress is saved under the output folder, so a later call, such as the next
-day's, adds only what is new. To leave a job running instead, start it from `curbstop.streaming`.
+Progress is saved under the output folder and goes by the rows delivered, never by the date. So a later call takes in
+exactly what the table has gained, in several batches. To leave a job running instead, start it from `curbstop.streaming`.
 """
 
 from __future__ import annotations
@@ -9,19 +9,21 @@ from __future__ import annotations
 from collections.abc import Callable
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from curbstop.jobs.workspace import Workspace
 from curbstop.plans.cleaning import IDENTIFIERS
 from curbstop.schemas import SOURCE_TABLES
 from curbstop.settings import DEFAULTS, Settings
-from curbstop.sources.scratch import materialize
 from curbstop.streaming import devices, events, layer
-from curbstop.streaming.inbox import Inbox, can_stream_in_place, stream_in_place
+from curbstop.streaming.inbox import Inbox
 from curbstop.streaming.job import StreamJob
 
-N_DELIVERIES = 3
+FEED = "device_feed"
+EVENTS = "meter_event"
+
+# The column that tells in which order a table's rows arrived. Events have none, and their jobs need none.
+ARRIVAL_ORDER = {FEED: "line_no", EVENTS: None}
 
 JobFactory = Callable[[DataFrame, str], StreamJob]
 
@@ -29,17 +31,17 @@ JobFactory = Callable[[DataFrame, str], StreamJob]
 def stream_device_ingest(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Type, audit and reproject feed lines as they land, sending those without identifiers to quarantine."""
     workspace = Workspace(spark, data_dir, settings)
-    return _load_feed(workspace, "device_ingest", partial(devices.ingest, settings=settings))
+    return _load(workspace, FEED, "device_ingest", partial(devices.ingest, settings=settings))
 
 
 def stream_device_state(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Keep a table of each radio's newest message as feed lines arrive, late or resent."""
-    return _load_feed(Workspace(spark, data_dir, settings), "device_state", devices.newest_messages)
+    return _load(Workspace(spark, data_dir, settings), FEED, "device_state", devices.newest_messages)
 
 
 def stream_duplicate_keys(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Flag radios and registers as soon as the feed repeats them, before the daily run quarantines their devices."""
-    return _load_feed(Workspace(spark, data_dir, settings), "duplicate_keys", devices.repeated_identifiers)
+    return _load(Workspace(spark, data_dir, settings), FEED, "duplicate_keys", devices.repeated_identifiers)
 
 
 def stream_device_match(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -48,50 +50,33 @@ def stream_device_match(spark: SparkSession, data_dir: str, settings: Settings =
     `outcome` is exact, wrong_radio, wrong_register, unmatched, or crossed if two services hold one identifier each.
     """
     workspace = Workspace(spark, data_dir, settings)
-    billing = materialize(workspace.stages().clean_billing.select("service_id", *IDENTIFIERS), "clean_billing")
-    return _load_feed(workspace, "device_match", partial(devices.match_with_billing, clean_billing=billing))
+    run = workspace.stages("clean_billing", service_columns=["service_id", *IDENTIFIERS])
+    holders = devices.identifier_holders(run.clean_billing)
+    try:
+        return _load(workspace, FEED, "device_match", partial(devices.match_with_billing, holders=holders))
+    finally:
+        holders.unpersist()
+        run.scratch.clear()
 
 
 def stream_point_backfill(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Fill the layer's missing points from device positions as they arrive, never moving a usable point."""
     workspace = Workspace(spark, data_dir, settings)
     make_job = partial(layer.backfill_points, layer=workspace.layer, settings=settings)
-    return _load_feed(workspace, "point_backfill", make_job)
+    return _load(workspace, FEED, "point_backfill", make_job, in_order=True)
 
 
 def stream_latest_event(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Keep each meter's latest install or removal current without reading the history again."""
-    return _load_events(Workspace(spark, data_dir, settings), "latest_event", events.latest_events)
+    return _load(Workspace(spark, data_dir, settings), EVENTS, "latest_event", events.latest_events)
 
 
 def stream_daily_installs(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Count installs and removals per day, taking in late postings and ignoring repeated ones."""
-    return _load_events(Workspace(spark, data_dir, settings), "daily_installs", events.daily_installs)
-
-
-def _load_feed(workspace: Workspace, name: str, make_job: JobFactory) -> DataFrame:
-    """Lines are delivered in the order they arrived."""
-    lines = workspace.tables["device_feed"]
-    first, last = (number or 0 for number in lines.agg(F.min("line_no"), F.max("line_no")).first())
-    starts = [first + (last - first) * part // N_DELIVERIES for part in range(1, N_DELIVERIES)]
-    part = sum((F.col("line_no") > start).cast("int") for start in starts)
-    return _load(workspace, name, make_job, "device_feed", part)
+    return _load(Workspace(spark, data_dir, settings), EVENTS, "daily_installs", events.daily_installs)
 
 
-def _load_events(workspace: Workspace, name: str, make_job: JobFactory) -> DataFrame:
-    """A history kept as a folder is streamed in place, and a later call reads only the files added since.
-
-    Any other is dealt out evenly to the inbox, since these jobs do not depend on order.
-    """
-    spark, layout, path = workspace.spark, SOURCE_TABLES["meter_event"], workspace.tables.path("meter_event")
-    if not can_stream_in_place(spark, path, layout):
-        return _load(workspace, name, make_job, "meter_event", F.pmod(F.xxhash64(*layout), F.lit(N_DELIVERIES)))
-    job = make_job(stream_in_place(spark, path, layout), workspace.stream_folder(name))
-    job.catch_up()
-    return job.result()
-
-
-def _load(workspace: Workspace, name: str, make_job: JobFactory, table: str, part: Column) -> DataFrame:
-    inbox = Inbox(workspace.spark, workspace.stream_folder(name), SOURCE_TABLES[table])
-    job = make_job(inbox.stream(), inbox.folder)
-    return inbox.load(job, workspace.tables[table], str(workspace.settings.as_of), part)
+def _load(workspace: Workspace, table: str, name: str, make_job: JobFactory, in_order: bool = False) -> DataFrame:
+    inbox = Inbox(workspace.spark, f"{workspace.root}/inbox/{table}", SOURCE_TABLES[table])
+    job = make_job(inbox.stream(in_order), workspace.stream_folder(name))
+    return inbox.load(job, workspace.tables.path(table), ARRIVAL_ORDER[table])

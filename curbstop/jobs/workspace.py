@@ -10,30 +10,52 @@ from pyspark.sql import DataFrame, SparkSession
 from curbstop.concurrency import Memo
 from curbstop.plans import reports
 from curbstop.plans.cleaning import IDENTIFIERS
-from curbstop.plans.run import DAY_FORMAT, live_inputs
+from curbstop.plans.run import live_inputs
 from curbstop.plans.services import only_services, service_extract
 from curbstop.plans.stages import Stages
-from curbstop.schemas import SERVICE
+from curbstop.schemas import BILLING_TABLES, SERVICE
 from curbstop.settings import Settings
-from curbstop.sources.layer import LayerStore
+from curbstop.sources.layer import LayerStore, export_stamp
+from curbstop.sources.records import read_records
+from curbstop.sources.run_folders import DAY_FORMAT
 from curbstop.sources.scratch import Scratch
 from curbstop.sources.tables import ParquetTables, open_tables
 
 
+class Sources(ParquetTables):
+    """The tables of the data folder, but for those that the settings take from elsewhere."""
+
+    def __init__(self, spark: SparkSession, data_dir: str, settings: Settings):
+        super().__init__(spark, data_dir)
+        self.settings = settings
+
+    def path(self, name: str) -> str:
+        return (name == "meter_layer" and self.settings.layer_export) or super().path(name)
+
+    def open(self, name: str) -> DataFrame:
+        if name == "device_feed" and self.settings.feed_files:
+            return read_records(self.spark, self.settings.feed_files)
+        if name in BILLING_TABLES and self.settings.billing is not None:
+            return self.settings.billing[name]
+        return super().open(name)
+
+
 class Workspace:
     """Lays out `settings.output_dir`, or a scratch folder if there is none:
 
-        layer/                  snapshots of the live layer; the source table meter_layer stands in until the first
+        layer/                  versions of the live layer; the export meter_layer outranks them when it is new
         runs/YYYYMMDD/          the daily run's inputs, reports and summary
         single_runs/YYYYMMDD/   the same for jobs run on their own, which must not disturb a dry run awaiting approval
         change_log/             overwritten layer values, by run date
-        streams/NAME/           a streaming job's inbox, progress and result
+        layer_history/          what each layer row held on each day
+        inbox/TABLE/            the rows of a source table, once each, as the streaming jobs receive them
+        streams/NAME/           a streaming job's progress and result
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, settings: Settings):
         self.spark = spark
         self.settings = settings
-        self.tables = ParquetTables(spark, data_dir)
+        self.tables = Sources(spark, data_dir, settings)
 
     @cached_property
     def root(self) -> str:
@@ -56,7 +78,13 @@ class Workspace:
 
     @cached_property
     def layer(self) -> LayerStore:
-        return LayerStore(self.spark, f"{self.root}/layer", lambda: self.tables["meter_layer"])
+        return LayerStore(
+            self.spark,
+            f"{self.root}/layer",
+            export=lambda: self.tables.open("meter_layer"),
+            stamp=lambda: export_stamp(self.spark, self.tables.path("meter_layer")),
+            log_root=f"{self.root}/change_log",
+        )
 
     def open(self, *names: str) -> list[DataFrame]:
         """The named source tables, in order."""

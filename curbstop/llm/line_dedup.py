@@ -38,7 +38,8 @@ def remove_repeated_lines(docs: DataFrame, minimum: MinimumRun = MinimumRun()) -
     with Scratch() as scratch:
         hashed = docs.select(document_key().alias("key"), _hashed_lines(F.col("text")).alias("lines"))
         lines = scratch.materialize(hashed, "line-hashes")
-        runs = scratch.materialize(_extended(_shared_fingerprints(lines, minimum), lines, minimum), "line-runs")
+        selected = scratch.materialize(_fingerprints(lines, minimum), "line-fingerprints")
+        runs = scratch.materialize(_extended(_shared(selected), lines, minimum), "line-runs")
         removals = materialize(_later_occurrences(runs), "removed-lines")
 
     def results(removal: Column) -> dict[str, Column]:
@@ -48,7 +49,8 @@ def remove_repeated_lines(docs: DataFrame, minimum: MinimumRun = MinimumRun()) -
             "removed_lines": F.coalesce(numbers, F.array().cast("array<int>")),
         }
 
-    return with_joined(docs, document_key(), removals, results)
+    # The removals grow with the corpus, so they are never broadcast. Hashing them spares sorting the texts.
+    return with_joined(docs, document_key(), removals.hint("shuffle_hash"), results)
 
 
 def _hashed_lines(text: Column) -> Column:
@@ -83,10 +85,13 @@ def _windows(rows: DataFrame, minimum: MinimumRun) -> DataFrame:
     return rows.select("key", F.inline(F.array_compact(F.flatten(F.transform("starts", beginning_at)))))
 
 
-def _shared_fingerprints(lines: DataFrame, minimum: MinimumRun) -> DataFrame:
-    """Per document, the `positions` of its fingerprints that are also selected somewhere else."""
+def _fingerprints(lines: DataFrame, minimum: MinimumRun) -> DataFrame:
     everywhere = lines.withColumn("starts", F.transform("lines", lambda _, position: position))
-    selected = _windows(everywhere, minimum).select("fingerprint", "key", "position").distinct()
+    return _windows(everywhere, minimum).select("fingerprint", "key", "position").distinct()
+
+
+def _shared(selected: DataFrame) -> DataFrame:
+    """Per document, the `positions` of its fingerprints that are also selected somewhere else."""
     shared = selected.groupBy("fingerprint").count().where(F.col("count") > 1).drop("count")
     matched = lookup(selected, shared, ["fingerprint"], "left_semi")
     return matched.groupBy("key").agg(F.collect_list("position").alias("positions"))
@@ -95,7 +100,8 @@ def _shared_fingerprints(lines: DataFrame, minimum: MinimumRun) -> DataFrame:
 def _extended(matches: DataFrame, lines: DataFrame, minimum: MinimumRun) -> DataFrame:
     """Each match grown backwards and forwards into the windows around it. Overlapping ones make up longer repeats."""
     back = F.transform("positions", lambda at: F.sequence(F.greatest(at - minimum.lines + 1, F.lit(0)), at))
-    return _windows(lookup(lines, matches, ["key"], "inner").withColumn("starts", F.array_distinct(F.flatten(back))), minimum)
+    matched = lookup(lines, matches, ["key"], "inner")
+    return _windows(matched.withColumn("starts", F.array_distinct(F.flatten(back))), minimum)
 
 
 def _later_occurrences(runs: DataFrame) -> DataFrame:

@@ -35,13 +35,15 @@ def replace_personal_data(
     are exchanged within their gender and script. Every other surrogate is checked to differ from all real values and
     all other surrogates of the corpus. The same `secret` and corpus give the same result.
 
-    Texts without personal data, null and empty ones included, stay as they are. Repeated rows stay and are treated
-    alike. An empty table gives an empty one.
+    Texts without personal data, null and empty ones included, stay as they are and are never shuffled. Repeated rows
+    stay and are treated alike. An empty table gives an empty one.
     """
     exchange = _exchanged_names(given_names.values(), secret)
+    full_name = _full_name(chain.from_iterable(given_names.values()))
+    is_personal = F.rlike("text", _pattern(F.lit(full_name))).eqNullSafe(True)
+    personal = materialize(docs.where(is_personal), "personal-documents")
     with Scratch() as scratch:
-        found = _mentions(docs, list(chain.from_iterable(given_names.values())))
-        mentions = scratch.materialize(found, "mentions")
+        mentions = scratch.materialize(_mentions(personal, full_name), "mentions")
         entities = scratch.materialize(mentions.select("kind", "identity").distinct(), "entities")
         assigned = lookup(mentions, _surrogates(entities, F.lit(secret), exchange, scratch), ["kind", "identity"])
         written = _by_kind(lambda kind: kind.render(F.col("mention"), F.col("surrogate")))
@@ -52,14 +54,13 @@ def replace_personal_data(
         replacements = materialize(per_document, "replacements")
 
     def results(row: Column) -> dict[str, Column]:
-        rewritten = interleaved(F.split("text", _pattern(row["names"])), row["entities"]["surrogate"])
-        listed = F.transform(row["entities"], lambda entity: entity.dropFields("position"))
         return {
-            "text": F.when(row.isNull(), F.col("text")).otherwise(rewritten),
-            "entities": F.coalesce(listed, F.array().cast(ENTITIES)),
+            "text": interleaved(F.split("text", _pattern(row["names"])), row["entities"]["surrogate"]),
+            "entities": F.transform(row["entities"], lambda entity: entity.dropFields("position")),
         }
 
-    return with_joined(docs, document_key(), replacements, results)
+    untouched = docs.where(~is_personal).withColumn("entities", F.array().cast(ENTITIES))
+    return untouched.union(with_joined(personal, document_key(), replacements, results))
 
 
 def _pattern(names: Column) -> Column:
@@ -67,10 +68,13 @@ def _pattern(names: Column) -> Column:
     return F.concat(F.concat_ws("|", F.lit(f"{WORD_START}(?:{ANY_PATTERNED}"), names), F.lit(f"){WORD_END}"))
 
 
-def _mentions(docs: DataFrame, given_names: list[str]) -> DataFrame:
-    """One row per mention. Only a document in which someone is named is searched again, for the words of the names."""
+def _full_name(given_names: Iterable[str]) -> str:
     introduced = rf"(?=\p{{Lu}})(?:(?:(?:{'|'.join(TITLES)})\.? ){{1,3}}|(?:{'|'.join(given_names)}) )"
-    full_name = f"{introduced}{NAME_WORD}(?:[ -]{NAME_WORD}){{0,2}}"
+    return f"{introduced}{NAME_WORD}(?:[ -]{NAME_WORD}){{0,2}}"
+
+
+def _mentions(docs: DataFrame, full_name: str) -> DataFrame:
+    """One row per mention. Only a document in which someone is named is searched again, for the words of the names."""
 
     def with_name_words(first_pass: Column) -> Column:
         names = F.array_join(F.filter(first_pass, lambda mention: mention.rlike(f"^{full_name}$")), " ")

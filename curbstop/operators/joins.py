@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from curbstop.operators.tables import union_labelled
 from curbstop.session import SKEW_SETTINGS, set_defaults
 from curbstop.sources.scratch import materialize_counting
 
@@ -22,16 +23,22 @@ SAMPLE_HITS = 1000
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", null_safe: bool = False
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    null_safe: bool = False,
+    even: bool = False,
 ) -> DataFrame:
     """Join `rows` to a table with one row, or few, per key. With `null_safe`, null is a key like any other.
 
     Adaptive execution splits a hot key only if both sides of the join come straight out of a shuffle, and a table
     that was just grouped by the join keys is not shuffled again. Restating each key as `greatest(key, key)` hides
     that grouping from the planner. The shuffle this costs also tells Spark if the table is small enough to broadcast.
+    It is spared if the keys of `rows` are known to be `even`.
     """
     set_defaults(rows.sparkSession, SKEW_SETTINGS)
-    restated = {f"_table_{key}": F.greatest(key, key) for key in keys}
+    restated = {f"_table_{key}": F.col(key) if even else F.greatest(key, key) for key in keys}
     equal = "<=>" if null_safe else "="
     condition = " and ".join(f"`{key}` {equal} `{other}`" for key, other in zip(keys, restated))
     return rows.join(table.withColumns(restated).drop(*keys), F.expr(condition), how).drop(*restated)
@@ -47,18 +54,18 @@ def absent_from(rows: DataFrame, other: DataFrame, keys: Sequence[str], null_saf
     return lookup(rows, other.select(*keys).distinct(), keys, "left_anti", null_safe)
 
 
-def attach(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+def attach(rows: DataFrame, table: DataFrame, keys: Sequence[str], even: bool = False) -> DataFrame:
     """Left join `rows` to every distinct row of `table` with the same keys. Nulls never match.
 
     Copies in `table` are collapsed first, so they cannot multiply copies in `rows`. A key that is hot in
     `rows` is split by adaptive execution. That cannot split the right side of an outer join, so a key
-    that is crowded in `table` is dealt into parts here.
+    that is crowded in `table` is dealt into parts here. All that is spared if both sides' keys are known to be `even`.
     """
     set_defaults(rows.sparkSession, SKEW_SETTINGS)
     keys = list(keys)
-    crowded = _crowded_keys(table, keys)
+    crowded = None if even else _crowded_keys(table, keys)
     if crowded is None:
-        return rows.join(table.distinct(), keys, "left")
+        return rows.join(distinct_for_join(table, keys, even), keys, "left")
     n_parts = F.coalesce("_n_parts", F.lit(1))
     dealt = (
         table.distinct()
@@ -74,21 +81,49 @@ def attach(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
+def distinct_for_join(rows: DataFrame, keys: Sequence[str], even: bool) -> DataFrame:
+    """The distinct rows. With `even` keys, the shuffle that finds them also serves a join on those keys."""
+    return (rows.repartition(*keys) if even else rows).distinct()
+
+
+def is_even(key: Column | str, *tables: DataFrame) -> bool:
+    """Whether no value of the key, null included, has more rows in any of the tables than one task should take.
+
+    This reads one column of each large table. The sample only steers the plan; results do not depend on it.
+    """
+    limit = _rows_per_task(tables[0])
+    fraction = min(1.0, SAMPLE_HITS / limit)
+    samples = [table.select(key).toDF("key").sample(fraction, seed=0) for table in tables if _is_large(table)]
+    if not samples:
+        return True
+    counts = union_labelled("table", dict(enumerate(samples))).groupBy("table", "key").count()
+    return counts.where(F.col("count") > limit * fraction).isEmpty()
+
+
 def _crowded_keys(table: DataFrame, keys: list[str]) -> DataFrame | None:
-    """The keys with too many rows for one task and the parts each needs, or None if there are none.
+    """The keys with too many distinct rows for one task and the parts each needs, or None if there are none.
 
-    The sample only steers the partitioning; the join's result is the same whatever it finds.
+    The sample goes by a hash of the row, so copies of one row count once. It only steers the partitioning; the
+    join's result is the same whatever it finds.
     """
-    limit = int(table.sparkSession.conf.get(ROWS_PER_TASK_SETTING, str(DEFAULT_ROWS_PER_TASK)))
-    if _source_bytes(table) <= limit * STORED_BYTES_PER_ROW:
+    if not _is_large(table):
         return None
-    fraction = min(1.0, SAMPLE_HITS / limit)
-    n_parts = F.ceil(F.count(F.lit(1)) / (limit * fraction))
-    sized = table.select(*keys).dropna().sample(fraction, seed=0).groupBy(*keys).agg(n_parts.alias("_n_parts"))
+    limit = _rows_per_task(table)
+    one_in = max(1, limit // SAMPLE_HITS)
+    sample = table.where(F.pmod(F.hash(*table.columns), F.lit(one_in)) == 0).dropna(subset=keys).distinct()
+    sized = sample.groupBy(*keys).agg(F.ceil(F.count(F.lit(1)) * one_in / limit).alias("_n_parts"))
     crowded, n_crowded = materialize_counting(sized.where(F.col("_n_parts") > 1), "crowded-keys")
     return crowded if n_crowded else None
 
 
+def _rows_per_task(table: DataFrame) -> int:
+    return int(table.sparkSession.conf.get(ROWS_PER_TASK_SETTING, str(DEFAULT_ROWS_PER_TASK)))
+
+
+def _is_large(table: DataFrame) -> bool:
+    return _source_bytes(table) > _rows_per_task(table) * STORED_BYTES_PER_ROW
+
+
 def _source_bytes(table: DataFrame) -> int:
     """The size of everything the table is computed from. A source of unknown size counts as huge."""
     sources = table._jdf.queryExecution().analyzed().collectLeaves()

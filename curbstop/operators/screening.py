@@ -87,8 +87,13 @@ class Screen:
         return offenders.select(F.explode(reasons).alias("reason"), "*").drop(DROPPED_FOR, *self.reasons)
 
     def clean(self, rows: DataFrame) -> DataFrame:
-        """The same rows as `passed(flag(rows))`, reading `rows` only once. For jobs that need no reports."""
+        """The same rows as `passed(flag(rows))`, reading `rows` only once but sorting them for every check."""
         for check in self.checks:
             for column in check.reasons:
                 rows = check.keep(rows, column)
         return rows
+
+    def clean_wide(self, rows: DataFrame) -> DataFrame:
+        """Like `clean` for wide rows that are cheap to read twice. Only the checked columns go through the checks."""
+        checked = list(dict.fromkeys(column for check in self.checks for column in check.reasons))
+        return lookup(rows, self.clean(rows.select(*checked)), checked, "left_semi", null_safe=True)

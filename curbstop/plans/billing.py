@@ -6,6 +6,8 @@ without their trailing spaces.
 
 from __future__ import annotations
 
+import json
+from collections import defaultdict
 from collections.abc import Sequence
 from datetime import date
 
@@ -28,6 +30,7 @@ ATTRIBUTE_TYPES = {"multiplier": "TC", "radio": "FX", "register": "ER"}
 # The code table is shared with other applications. Billing's entries, and the code_type of each coded column.
 BILLING_APPLICATION = "UT"
 CODE_TYPES = {"placement_code": "ML", "make_code": "MM", "style_code": "ST"}
+MAX_CONSTANT_CODES = 500
 
 ADDRESS_PARTS = ("house_number", "pre_direction", "street_name", "street_suffix", "post_direction", "unit")
 
@@ -110,32 +113,44 @@ def accounts(location_account: DataFrame) -> DataFrame:
     )
 
 
-def with_customers(meters: DataFrame, agreement: DataFrame, as_of: date, statuses: Sequence[str]) -> DataFrame:
-    """Add the `customer_id` of each agreement in force at the meter's location and unpadded service type."""
-    current = agreements_in_force(agreement, as_of, statuses).select(*SERVICE_KEY, "customer_id")
-    return attach(meters, current, SERVICE_KEY)
+def customers(agreement: DataFrame, as_of: date, statuses: Sequence[str]) -> DataFrame:
+    """The `customer_id` of each agreement in force, by location and unpadded service type."""
+    return agreements_in_force(agreement, as_of, statuses).select(*SERVICE_KEY, "customer_id")
 
 
-def with_placement(meters: DataFrame, service_point: DataFrame) -> DataFrame:
+def with_placement(meters: DataFrame, service_point: DataFrame, even: bool = False) -> DataFrame:
     """Add the `placement_code` of each service point at the meter's location, unpadded type and sequence."""
     points = service_point.select("location_id", unpadded("service_type"), "sequence", unpadded("placement_code"))
-    return attach(meters, points, POINT_KEY)
+    return attach(meters, points, POINT_KEY, even)
 
 
-def with_purchases(meters: DataFrame, meter_purchase: DataFrame, century: int) -> DataFrame:
+def with_purchases(meters: DataFrame, meter_purchase: DataFrame, century: int, even: bool = False) -> DataFrame:
     """Add each `purchase_date`, as recorded, of the meter's unpadded number."""
     recorded = packed_date(F.col("purchase_packed"), century).alias("purchase_date")
-    return attach(meters, meter_purchase.select(unpadded("meter_number"), recorded), ["meter_number"])
+    return attach(meters, meter_purchase.select(unpadded("meter_number"), recorded), ["meter_number"], even)
 
 
 def decode(rows: DataFrame, code_lookup: DataFrame, **descriptions: str) -> DataFrame:
-    """Replace unpadded code columns by their descriptions, as in `decode(rows, codes, make_code="meter_make")`."""
+    """Replace unpadded code columns by their descriptions, as in `decode(rows, codes, make_code="meter_make")`.
+
+    A code with several descriptions gives a row for each. A short code table becomes a constant; a long one is joined.
+    """
+    entries = code_lookup.where(F.rtrim("application") == BILLING_APPLICATION).select(
+        unpadded("code_type"), unpadded("code"), trimmed("description")
+    )
+    listed = entries.dropna(subset="code").limit(MAX_CONSTANT_CODES + 1).collect()
     for code_column, name in descriptions.items():
-        entries = code_lookup.where(
-            (F.rtrim("application") == BILLING_APPLICATION) & (F.rtrim("code_type") == CODE_TYPES[code_column])
-        ).select(F.rtrim("code").alias(code_column), F.trim("description").alias(name))
-        rows = attach(rows, entries, [code_column]).drop(code_column)
-    return rows
+        if len(listed) > MAX_CONSTANT_CODES:
+            of_type = entries.where(F.col("code_type") == CODE_TYPES[code_column]).drop("code_type")
+            rows = attach(rows, of_type.toDF(code_column, name), [code_column])
+        else:
+            table = defaultdict(list)
+            for code_type, code, description in dict.fromkeys(listed):
+                if code_type == CODE_TYPES[code_column]:
+                    table[code].append(description)
+            constant = F.from_json(F.lit(json.dumps(table)), "map<string, array<string>>")
+            rows = rows.withColumn(name, F.explode_outer(F.try_element_at(constant, code_column)))
+    return rows.drop(*descriptions)
 
 
 def location_details(location_address: DataFrame, location_account: DataFrame) -> DataFrame:

@@ -34,6 +34,8 @@ MISSING_COORDINATES = "missing_coordinates"
 # The layer cannot take a new row without these.
 REQUIRED_FOR_INSERT = ("location_id", "cycle", "sequence")
 
+_EFFECT = ("service_id", "object_id", "action", "old", "new")
+
 
 def add_candidates(exact_matches: DataFrame, layer: DataFrame) -> DataFrame:
     """The exact matches whose id the uncleaned layer lacks. A null id is present if the layer has one."""
@@ -118,23 +120,35 @@ def overview(adds: DataFrame, changed: DataFrame, removes: DataFrame) -> DataFra
     return union_labelled("action", {ADD: adds, UPDATE: updates, REMOVE: removes}).select(*CHANGE_OVERVIEW)
 
 
-def change_log(changed: DataFrame, absent: DataFrame) -> DataFrame:
-    """One row per value that the plan overwrites, with the old and the new content as text."""
+def edited_fields(prefix: str = "") -> dict[str, Column]:
+    """On flat layer rows: the fields that a run can change. The point counts as one."""
+    values = {name: F.col(prefix + name) for name in (*ATTRIBUTES, "status")}
+    return {**values, "shape": make_point(F.col(f"{prefix}x"), F.col(f"{prefix}y"))}
 
-    def entry(field: str, old: Column, new: Column) -> dict[str, Column | str]:
-        return {"field": field, "old_value": old.cast("string"), "new_value": new.cast("string")}
 
-    entries = [entry(name, F.col(f"layer_{name}"), F.col(name)) for name in ATTRIBUTES]
-    entries.append(entry(MISSING_COORDINATES, F.lit(None), F.lit(None)))
-    entries.append(entry("status", F.col("layer_status"), F.col("new_status")))
-    updates = changed.select(
-        "service_id", "object_id", F.split("changed_fields", ",").alias("listed"), as_rows(entries)
-    ).where(F.array_contains("listed", F.col("field")))
-    removes = absent.where(is_live()).select(
-        "service_id", "object_id", as_rows([entry("status", F.col("status"), F.lit(STATUS_REMOVED))])
-    )
-    log = union_labelled("action", {UPDATE: updates, REMOVE: removes})
-    return log.select("service_id", "field", "action", "object_id", "old_value", "new_value")
+def effects(flat_layer: DataFrame, changes: DataFrame) -> DataFrame:
+    """Each layer row that `changes` edit, with the `action` and its `edited_fields` as the structs `old` and `new`."""
+    old, offered = edited_fields("stored."), edited_fields("edit.")
+    updated = F.col("action") == UPDATE
+    fills_point = updated & is_usable("edit.x", "edit.y") & ~is_usable("stored.x", "stored.y")
+    applies = {**dict.fromkeys(ATTRIBUTES, updated), "status": F.lit(True), "shape": fills_point}
+    new = {name: F.when(applies[name], offered[name]).otherwise(old[name]) for name in old}
+    structs = (F.struct(*(value.alias(name) for name, value in side.items())) for side in (old, new))
+    pairs = flat_layer.alias("stored").join(changes.where(F.col("action") != ADD).alias("edit"), "service_id")
+    return pairs.select("service_id", "stored.object_id", "action", *structs).toDF(*_EFFECT)
+
+
+def change_log(flat_layer: DataFrame, changes: DataFrame) -> DataFrame:
+    """One row per value of the layer that `changes` overwrite, with the old and the new content as text."""
+
+    def entry(name: str) -> dict[str, Column | str]:
+        old, new = F.col("old")[name], F.col("new")[name]
+        field, shown = (MISSING_COORDINATES, [F.lit(None)] * 2) if name == "shape" else (name, [old, new])
+        old_value, new_value = (value.cast("string") for value in shown)
+        return {"field": field, "old_value": old_value, "new_value": new_value, "differs": ~old.eqNullSafe(new)}
+
+    entries = effects(flat_layer, changes).select(*_EFFECT[:3], as_rows(map(entry, edited_fields())))
+    return entries.where("differs").select("service_id", "field", "action", "object_id", "old_value", "new_value")
 
 
 def lacks_required_value() -> Column:
@@ -178,6 +192,33 @@ def merge_changes(stored_layer: DataFrame, changes: DataFrame) -> DataFrame:
     return edited.unionByName(inserted, allowMissingColumns=True)
 
 
+def merge_in_order(stored_layer: DataFrame, changes: DataFrame) -> DataFrame:
+    """The layer after merging any number of changes per service one by one, in the order of their `change_no`.
+
+    Of a service's adds only the first can insert it, and edits before that find no row. Of the others, the last update
+    sets the attributes, the last edit the status, and the first usable point fills a missing one.
+    """
+    # Changes with one number, or without any, go in the order add, update, remove.
+    turn = F.struct("change_no", F.array_position(F.lit(list(ACTIONS)), F.col("action")).alias("step"))
+    numbered = changes.withColumn("turn", turn)
+    change, updates = F.struct("turn", *CHANGE), F.col("action") == UPDATE
+    adds = accepted_adds(stored_layer, numbered).groupBy("service_id").agg(F.min(change).alias("add"))
+    edits = (
+        lookup(numbered.where(F.col("action") != ADD), adds, ["service_id"])
+        .where(F.col("add").isNull() | (F.col("turn") > F.col("add.turn")))
+        .groupBy("service_id")
+        .agg(
+            F.max(F.when(updates, change)).alias("update"),
+            F.max(change).alias("edit"),
+            F.min(F.when(updates & is_usable("x", "y"), F.struct("turn", "x", "y"))).alias("point"),
+        )
+    )
+    folded = {name: F.coalesce("update", "edit")[name] for name in CHANGE}
+    folded |= {"status": F.col("edit.status"), "x": F.col("point.x"), "y": F.col("point.y")}
+    inserted = merge_changes(stored_layer, adds.select("add.*"))
+    return merge_changes(inserted, edits.select(*(value.alias(name) for name, value in folded.items())))
+
+
 def touched_rows(layer_before: DataFrame, changes: DataFrame, flat_layer_after: DataFrame) -> DataFrame:
     """The rows that merging `changes` inserted or edited, as they are afterwards, with their `action`."""
     merged = changes.where(F.col("action") != ADD).unionByName(accepted_adds(layer_before, changes))

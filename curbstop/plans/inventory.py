@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from curbstop.functions.dates import midnight, real_split_date, split_date
 from curbstop.functions.text import empty_to_null, unpadded
 from curbstop.operators.coercion import collapse_then_type
-from curbstop.operators.joins import lookup
+from curbstop.operators.joins import attach, distinct_for_join, is_even, lookup
 from curbstop.operators.tables import as_rows
 from curbstop.plans import billing
 from curbstop.plans.events import latest_per_meter
@@ -92,11 +92,15 @@ def inventory_extract(tables: Tables, settings: Settings = DEFAULTS) -> DataFram
         split_date("made").alias("manufacture_date"),
     )
 
-    rows = lookup(meters.distinct(), latest_per_meter(source["meter_event"]), ["meter_number"])
+    number = ["meter_number"]
+    even = is_even(unpadded("meter_number"), source["meter"], source["meter_purchase"])
+    rows = lookup(distinct_for_join(meters, number, even), latest_per_meter(source["meter_event"]), number, even=even)
     rows = rows.where(_in_scope(settings))
-    rows = lookup(rows, billing.equipment(source["meter_attribute"]), ["meter_number"])
-    rows = billing.with_purchases(rows, source["meter_purchase"], settings.purchase_century)
-    rows = billing.with_customers(rows, source["agreement"], settings.as_of, settings.inventory_statuses)
+    rows = lookup(rows, billing.equipment(source["meter_attribute"]), number, even=even)
+    rows = billing.with_purchases(rows, source["meter_purchase"], settings.purchase_century, even)
+    # Location 0, which all shelved meters have, is always hot.
+    customers = billing.customers(source["agreement"], settings.as_of, settings.inventory_statuses)
+    rows = attach(rows, customers, billing.SERVICE_KEY)
     rows = billing.decode(rows, source["code_lookup"], make_code="meter_make", style_code="meter_style")
 
     shown = {

@@ -1,7 +1,7 @@
 """Cheap estimates for checking the inputs before a run.
 
 Each source is scanned once into fixed-size sketches. Only the sketches are shuffled, never the keys, so hot keys
-cost nothing.
+cost nothing. They are merged in two levels, so that no task receives one from every split of a large table.
 """
 
 from __future__ import annotations
@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from curbstop.functions.text import empty_to_null
@@ -24,21 +24,32 @@ TRACKED_PER_SHARE = 30
 # A quantile's rank is off by at most the group's size divided by this.
 QUANTILE_ACCURACY = 10_000
 
+SPLITS_PER_MERGE = 1024
+
 
 def key_counts(sources: Mapping[str, DataFrame]) -> DataFrame:
     """For each text column of each source: its rows, its null or empty values, and about how many distinct others."""
 
     def line(source: str, field: str) -> dict[str, Column | str]:
-        value, n_rows = empty_to_null(F.col(field)), F.count(F.lit(1))
+        n_rows, n_values = (F.coalesce(F.sum(name), F.lit(0)) for name in ("_n_rows", f"{field}.n_values"))
         return {
             "source": source,
             "field": field,
             "n_rows": n_rows,
-            "n_missing": n_rows - F.count(value),
-            "approx_distinct": F.hll_sketch_estimate(F.hll_sketch_agg(value, SKETCH_BITS)),
+            "n_missing": n_rows - n_values,
+            "approx_distinct": F.hll_sketch_estimate(F.hll_union_agg(f"{field}.sketch")),
         }
 
-    return union_all(rows.agg(as_rows(line(name, field) for field in rows.columns)) for name, rows in sources.items())
+    def sketched(field: str) -> Column:
+        value = empty_to_null(F.col(field))
+        return F.struct(F.count(value).alias("n_values"), F.hll_sketch_agg(value, SKETCH_BITS).alias("sketch")).alias(field)
+
+    return union_all(
+        _by_splits(rows)
+        .agg(F.count(F.lit(1)).alias("_n_rows"), *map(sketched, rows.columns))
+        .agg(as_rows(line(name, field) for field in rows.columns))
+        for name, rows in sources.items()
+    )
 
 
 def source_overlap(sources: Mapping[str, DataFrame], kinds: tuple[str, ...]) -> DataFrame:
@@ -46,7 +57,8 @@ def source_overlap(sources: Mapping[str, DataFrame], kinds: tuple[str, ...]) ->
     identifier = empty_to_null(F.col("identifier"))
     of_kind = {kind: F.when(F.col("kind") == kind, identifier) for kind in kinds}
     per_kind = [F.theta_sketch_agg(value, SKETCH_BITS).alias(kind) for kind, value in of_kind.items()]
-    sketches = union_labelled("source", {name: rows.agg(*per_kind) for name, rows in sources.items()})
+    merged = [F.theta_union_agg(kind, SKETCH_BITS).alias(kind) for kind in kinds]
+    sketches = union_labelled("source", {name: _by_splits(rows).agg(*per_kind).agg(*merged) for name, rows in sources.items()})
 
     def line(kind: str, first: str, second: str) -> dict[str, Column | str]:
         a, b = (F.first(F.when(F.col("source") == name, F.col(kind)), ignorenulls=True) for name in (first, second))
@@ -64,13 +76,15 @@ def hot_keys(values: DataFrame, share: float) -> DataFrame:
     is reported and none below half of it.
     """
     cut = 0.75 * share
-    most = F.call_function(
-        "approx_top_k", F.col("identifier"), F.lit(round(2 / share)), F.lit(round(TRACKED_PER_SHARE / share))
-    )
+    tracked = F.lit(round(TRACKED_PER_SHARE / share))
+    sketch = F.call_function("approx_top_k_accumulate", F.col("identifier"), tracked)
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), tracked)
+    most = F.call_function("approx_top_k_estimate", merged, F.lit(round(2 / share)))
     return (
-        values.where(F.col("identifier") != "")
+        _by_splits(values.where(F.col("identifier") != ""), "field")
+        .agg(F.count(F.lit(1)).alias("n_values"), sketch.alias("sketch"))
         .groupBy("field")
-        .agg(F.count(F.lit(1)).alias("n_values"), most.alias("most"))
+        .agg(F.sum("n_values").alias("n_values"), most.alias("most"))
         .select("field", "n_values", F.inline("most").alias("identifier", "approx_count"))
         .where(F.col("approx_count") >= F.col("n_values") * cut)
         .select("field", "identifier", "n_values", "approx_count")
@@ -85,3 +99,7 @@ def drift_quantiles(distances: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n_services"),
         *(quantiles[index].alias(f"p{percent}_ft") for index, percent in enumerate(percents)),
     )
+
+
+def _by_splits(rows: DataFrame, *keys: str) -> GroupedData:
+    return rows.withColumn("_splits", F.floor(F.spark_partition_id() / SPLITS_PER_MERGE)).groupBy("_splits", *keys)

@@ -8,16 +8,15 @@ left for staff. Services with a repeated id are left out, since no identifier ge
 
 from __future__ import annotations
 
-from itertools import count
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from curbstop.operators.joins import absent_from
+from curbstop.operators.graphs import rank_chains
+from curbstop.operators.joins import absent_from, lookup
 from curbstop.operators.keys import unique_rows
 from curbstop.operators.tables import union_all, union_labelled, with_prefix
 from curbstop.plans.cleaning import IDENTIFIERS, by_identifier
-from curbstop.sources.scratch import materialize, materialize_counting
+from curbstop.sources.scratch import Scratch, materialize
 
 COPY = "copy_from_device"
 RELEASE = "release"
@@ -32,7 +31,7 @@ def repair_plan(services: DataFrame, clean_devices: DataFrame) -> DataFrame:
     """One row per correction: the service and meter, the `field`, its `old_value` and its `new_value`.
 
     `correction` is 'copy_from_device', or 'release' for an identifier that must be cleared because it belongs
-    to the device of `for_service_id` and would keep that service in quarantine. `step` counts the passes: a
+    to the device of `for_service_id` and would keep that service in quarantine. `step` orders them: a
     correction of step 2 became certain only through those of step 1. A copy without `same_install_day` in billing
     and on the device deserves a second look.
     """
@@ -80,23 +79,58 @@ def _claims(services: DataFrame, devices: DataFrame) -> DataFrame:
 
 
 def _settle(claims: DataFrame) -> DataFrame:
-    """Grant claims until no device has a single best claimant left."""
-    claims = materialize(claims, "claims")
+    """Grant claims until no device has a single best claimant left. Each pass also settles the chains it sets off."""
+    with Scratch() as scratch:
+        claims = scratch.materialize(claims, "claims")
+        claim = F.struct(*claims.columns)
+        grants, step = [], 1
+        while True:
+            best = scratch.materialize(_best_claims(claims), "best-claims")
+            offers = best.where(F.col("n_rivals") == 1).select("first.*")
+            taken = offers.groupBy("meter_number").agg(F.min_by(claim, "doubt").alias("claim")).select("claim.*")
+            granted, n_granted = scratch.materialize_counting(taken.withColumn("step", F.lit(step).cast("bigint")), "grants")
+            if not n_granted:
+                return materialize(union_all([*grants, granted]), "grants")
+            links, n_links = scratch.materialize_counting(_implications(best, granted, claims.columns), "implications", F.col("granted"))
+            if n_links:
+                granted = scratch.materialize(granted.unionByName(_forced(links, step, scratch)), "grants")
+                step = granted.agg(F.max("step")).first()[0]
+            grants.append(granted)
+            still_open = absent_from(absent_from(claims, granted, ["meter_number"]), granted, ["device_radio"])
+            claims, step = scratch.materialize(still_open, "claims"), step + 1
+
+
+def _best_claims(claims: DataFrame) -> DataFrame:
+    """Per device, the number of its least doubtful claims as `n_rivals`, and the `first` and `last` of them."""
     claim = F.struct(*claims.columns)
-    grants = []
-    for step in count(1):
-        best_claims = claims.groupBy("device_radio").agg(
-            F.min(F.struct("doubt", claim.alias("claim"))).alias("first"),
-            F.max(F.struct(F.negative("doubt").alias("trust"), claim.alias("claim"))).alias("last"),
-        )
-        offers = best_claims.where("first.claim.meter_number = last.claim.meter_number").select("first.claim.*")
-        taken = offers.groupBy("meter_number").agg(F.min_by(claim, "doubt").alias("claim")).select("claim.*")
-        granted, n_granted = materialize_counting(taken.withColumn("step", F.lit(step).cast("bigint")), "grants")
-        grants.append(granted)
-        if not n_granted:
-            return union_all(grants)
-        still_open = claims.join(granted, "meter_number", "left_anti").join(granted, "device_radio", "left_anti")
-        claims = materialize(still_open, "claims")
+    levels = claims.groupBy("device_radio", "doubt").agg(
+        F.count(F.lit(1)).alias("n_rivals"), F.min(claim).alias("first"), F.max(claim).alias("last")
+    )
+    return levels.groupBy("device_radio").agg(F.min(F.struct(*levels.columns)).alias("best")).select("best.*")
+
+
+def _implications(best: DataFrame, granted: DataFrame, columns: list[str]) -> DataFrame:
+    """Links from a claim to the one that follows once it is granted: its service leaves a tie of two to the rival.
+
+    The rival must have no other way out, that is, its other claim must be in such a tie too.
+    """
+    sides = ({"claim": F.col(own), "rival": F.col(other)} for own, other in (("first", "last"), ("last", "first")))
+    tied = best.where(F.col("n_rivals") == 2).select(as_rows(sides))
+    locked = tied.groupBy(F.col("claim.meter_number").alias("locked")).count().where(F.col("count") == 2)
+    left = tied.join(locked, F.col("rival.meter_number") == F.col("locked"), "left_semi")
+    sources = union_labelled(
+        "granted", {True: granted.select(F.struct(*columns).alias("source")), False: tied.selectExpr("claim as source")}
+    )
+    same_service = F.expr("source.meter_number = claim.meter_number and source.device_radio != claim.device_radio")
+    return sources.join(left, same_service).select("granted", "source", F.col("rival").alias("target"))
+
+
+def _forced(links: DataFrame, step: int, scratch: Scratch) -> DataFrame:
+    """The claims on chains that begin with a granted one. A service between two such chains goes with the nearer."""
+    heads = links.where(F.col("granted")).select(F.col("source").alias("head"))
+    reached = lookup(rank_chains(links, scratch).where(F.col("hops") > 0), heads, ["head"], "left_semi")
+    nearest = reached.groupBy("node.meter_number").agg(F.min(F.struct("hops", "node.doubt", "node")).alias("nearest"))
+    return nearest.select("nearest.node.*", (F.col("nearest.hops") + step).alias("step"))
 
 
 def _releases(services: DataFrame, clean_devices: DataFrame, granted: DataFrame) -> DataFrame:

@@ -25,10 +25,12 @@ from curbstop.plans.cleaning import BILLING_SCREEN, DEVICE_SCREEN, LAYER_SCREEN
 from curbstop.plans.inventory import CLASSES_BY_GROUP
 from curbstop.plans.stages import Stages
 from curbstop.schemas import SERVICE
-from curbstop.sources import files
+from curbstop.sources import feed, files
 from curbstop.sources.csv_files import write_csv, write_csv_by
+from curbstop.sources.scratch import materialize
 
 SUMMARY = "summary"
+IRREGULAR_RECORDS = "bad_data/irregular_feed_records"
 
 
 class Count(NamedTuple):
@@ -199,6 +201,13 @@ def publish(
     return [count for counts in per_report for count in counts]
 
 
+def audit_feed(spark: SparkSession, feed_path: str, folder: str) -> DataFrame:
+    """Return `audit_records` of the feed files, and report the short and long records, which are read unchecked."""
+    audited = materialize(feed.audit_records(spark, feed_path), "feed-audit")
+    replace_csv(audited.where(F.col("layout") != feed.REGULAR), folder, IRREGULAR_RECORDS)
+    return audited
+
+
 def counts_table(spark: SparkSession, counts: Iterable[Count]) -> DataFrame:
     """Summary lines as a table, built in the JVM so that no executor needs Python."""
     lines = F.lit(json.dumps([count._asdict() for count in counts]))

@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, replace
-from datetime import date, datetime
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +20,8 @@ from curbstop.schemas import CHANGE_OVERVIEW, INVENTORY, LAYER, SERVICE
 from curbstop.settings import DEFAULTS, Settings
 from curbstop.sources import feed, files
 from curbstop.sources.csv_files import read_csv
-from curbstop.sources.layer import LayerStore
+from curbstop.sources.layer import LayerStore, flatten_layer
+from curbstop.sources.run_folders import DAY_FORMAT, RUN_FOLDERS_KEPT, RunFolders, is_day
 from curbstop.sources.scratch import materialize
 from curbstop.sources.tables import Tables
 
@@ -30,9 +31,6 @@ SAVED_FEED = "inputs/device_feed"
 OVERVIEW = "overview"
 REJECTED_ADDS = "rejected_adds"
 
-DAY_FORMAT = "%Y%m%d"
-RUN_FOLDERS_KEPT = 30
-
 # The stages that more than one report, or a report and a later stage, read.
 SHARED_STAGES = (
     "services",
@@ -54,7 +52,7 @@ PLANNING_STAGES = ("services", "clean_devices", "clean_layer", "add_candidates",
 
 
 class MissingInputError(FileNotFoundError):
-    """A replay was asked for, but the run folder does not hold all saved inputs."""
+    """A replay or a rollback was asked for, but the run folder does not hold all the files it needs."""
 
 
 @dataclass(frozen=True)
@@ -68,6 +66,11 @@ class Run:
         """Free the run's scratch space. Its reports and the stored layer stay, but its stages can no longer be read."""
         self.stages.scratch.clear()
 
+    def keep_only(self, rows: DataFrame) -> DataFrame:
+        """Store rows that derive from the run's stages, and `release` those."""
+        with self.stages.scratch:
+            return materialize(rows, "result")
+
 
 def live_inputs(tables: Tables, layer: LayerStore, settings: Settings, feed_folder: str | None = None) -> Tables:
     """A run's four inputs from the sources. With a `feed_folder`, the feed is landed there and read back."""
@@ -164,14 +167,25 @@ def synchronize(
     summary = reports.counts_table(spark, counts)
     reports.replace_csv(summary, run_folder, reports.SUMMARY)
     if not dry_run:
-        apply_changes(layer, stages.change_set, run_folder, as_of.strftime(DAY_FORMAT))
+        apply_changes(layer, stages.change_set, run_folder, as_of, as_of.strftime(DAY_FORMAT))
     return Run(stages, summary)
 
 
-def apply_changes(layer: LayerStore, change_set: DataFrame, run_folder: str, label: str) -> None:
-    """Set aside the adds that the layer cannot take, and store the layer with all other changes merged in."""
-    reports.replace_csv(change_set.where(changes.is_rejected()), run_folder, REJECTED_ADDS)
-    layer.commit(changes.merge_changes(layer.current(), change_set), label)
+def apply_changes(layer: LayerStore, change_set: DataFrame, run_folder: str | None, as_of: date, label: str) -> None:
+    """Log what the changes overwrite, then store the layer with them merged in.
+
+    They are merged into the layer as it is now, so what others stored since they were planned stays. With a
+    `run_folder`, the adds that the layer cannot take are set aside there.
+    """
+
+    def logged_and_merged(stored: DataFrame) -> DataFrame:
+        steps = [lambda: layer.log.record(changes.change_log(flatten_layer(stored), change_set), as_of)]
+        if run_folder:
+            steps.append(lambda: reports.replace_csv(change_set.where(changes.is_rejected()), run_folder, REJECTED_ADDS))
+        together(layer.spark, steps)
+        return changes.merge_changes(stored, change_set)
+
+    layer.rewrite(logged_and_merged, label)
 
 
 def catch_up(
@@ -190,8 +204,11 @@ def catch_up(
     stages = Stages(live_inputs(tables, layer, settings), settings, PLANNING_STAGES).store_now()
     reports.publish(spark, stages, run_folder, reports.CHANGE_FILES)
     chosen = F.col("action").isin(*actions)
-    apply_changes(layer, stages.change_set.where(chosen), run_folder, "-".join(actions))
-    return stages.change_set.select("action", "service_id", (chosen & ~changes.is_rejected()).alias("applied"))
+    apply_changes(layer, stages.change_set.where(chosen), run_folder, settings.as_of, "-".join(actions))
+    applied = (chosen & ~changes.is_rejected()).alias("applied")
+    planned = materialize(stages.change_set.select("action", "service_id", applied), "attempt")
+    stages.scratch.clear()
+    return planned
 
 
 def run_days(
@@ -208,43 +225,15 @@ def run_days(
     Days up to the last stored one are not run again, so after a stop the same call carries on. Of the run
     folders beyond the newest `keep`, those that this call made are removed; older ones are only logged.
     """
-    last_stored = next((version.label for version in layer.newest_first() if _is_day(version.label)), "")
-    made, overviews = [], {}
+    last_stored = next((version.label for version in layer.newest_first() if is_day(version.label)), "")
+    runs, overviews = RunFolders(spark, runs_root), {}
     for day in sorted(days):
-        name = day.strftime(DAY_FORMAT)
-        folder = f"{runs_root}/{name}"
-        if name > last_stored:
-            if not files.exists(spark, folder):
-                made.append(files.OwnFolder(spark, folder))
-            synchronize(spark, tables, layer, as_of=day, run_folder=folder, settings=settings).release()
-        if files.is_complete(spark, f"{folder}/{OVERVIEW}"):
-            overviews[day] = read_csv(spark, f"{folder}/{OVERVIEW}", CHANGE_OVERVIEW)
+        if day.strftime(DAY_FORMAT) > last_stored:
+            synchronize(spark, tables, layer, as_of=day, run_folder=runs.make(day), settings=settings).release()
+        if files.is_complete(spark, f"{runs.path(day)}/{OVERVIEW}"):
+            overviews[day] = read_csv(spark, f"{runs.path(day)}/{OVERVIEW}", CHANGE_OVERVIEW)
     if not overviews:
         raise MissingInputError(f"None of the days has a run folder left in {runs_root}.")
     planned = materialize(union_labelled("run_date", overviews), "daily-changes")
-
-    expired = expired_run_folders(spark, runs_root, keep)
-    for own in made:
-        if own.path in expired:
-            own.remove()
-    warn_of_expired_runs(spark, runs_root, keep)
+    runs.retain(keep)
     return planned
-
-
-def warn_of_expired_runs(spark: SparkSession, runs_root: str, keep: int = RUN_FOLDERS_KEPT) -> None:
-    """Name the folders that are due for deletion. Deleting what earlier runs left is up to their owner."""
-    for folder in expired_run_folders(spark, runs_root, keep):
-        log.warning("%s is not among the newest %d run folders and can be deleted.", folder, keep)
-
-
-def expired_run_folders(spark: SparkSession, runs_root: str, keep: int = RUN_FOLDERS_KEPT) -> list[str]:
-    """The dated run folders beyond the newest `keep`. Folders with other names are never listed."""
-    dated = [name for name in files.subfolders(spark, runs_root) if _is_day(name)]
-    return [f"{runs_root}/{name}" for name in dated[: max(len(dated) - keep, 0)]]
-
-
-def _is_day(name: str) -> bool:
-    try:
-        return datetime.strptime(name, DAY_FORMAT).strftime(DAY_FORMAT) == name
-    except ValueError:
-        return False

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from curbstop.functions.dates import split_date
 from curbstop.functions.text import mask_identifier, trimmed, unpadded
 from curbstop.operators.coercion import coerce_schema, collapse_then_type
-from curbstop.operators.joins import attach, lookup, present_in
+from curbstop.operators.joins import attach, distinct_for_join, is_even, lookup, present_in
 from curbstop.operators.tables import only_in_one
 from curbstop.plans import billing
 from curbstop.schemas import SERVICE
@@ -28,13 +28,15 @@ SOURCES = (
     "location_address",
     "code_lookup",
 )
+BY_LOCATION = ("agreement", "service_point", "location_account", "location_address")
 
 
 def service_extract(tables: Tables, settings: Settings = DEFAULTS) -> DataFrame:
     """The services as of `settings.as_of`.
 
     Several matches in any table multiply a meter's rows, so a service id can repeat; cleaning then
-    quarantines it. The joins that add the most text come last, so that the earlier shuffles stay narrow.
+    quarantines it. The joins that add the most text come last, so that the earlier shuffles stay narrow. Only joins on
+    a key that has a hot value pay for the extra shuffles that split it.
     """
     source = open_tables(tables, SOURCES)
     meters = billing.meters_in_service(source["meter"]).select(
@@ -48,13 +50,20 @@ def service_extract(tables: Tables, settings: Settings = DEFAULTS) -> DataFrame:
     )
     identifiers = billing.equipment(source["meter_attribute"], ["radio", "register"])
     holders = source["account_holder"].select("customer_id", trimmed("customer_name"))
-
-    rows = lookup(meters.distinct(), identifiers, ["meter_number"])
-    rows = billing.with_placement(rows, source["service_point"])
-    rows = billing.with_customers(rows, source["agreement"], settings.as_of, settings.service_statuses)
-    rows = attach(rows, holders, ["customer_id"])
-    rows = attach(rows, billing.accounts(source["location_account"]), ["location_id"])
-    rows = attach(rows, billing.addresses(source["location_address"]), ["location_id"])
+    customers = billing.customers(source["agreement"], settings.as_of, settings.service_statuses)
+
+    # A customer with very many names would crowd the locations that they are joined to.
+    even_names = is_even("customer_id", holders)
+    by_meter = is_even("meter_number", meters)
+    by_customer = even_names and is_even("customer_id", source["agreement"])
+    by_location = even_names and is_even("location_id", meters, *map(source.get, BY_LOCATION))
+
+    named = attach(distinct_for_join(customers, ["customer_id"], by_customer), holders, ["customer_id"], by_customer)
+    rows = lookup(distinct_for_join(meters, ["meter_number"], by_meter), identifiers, ["meter_number"], even=by_meter)
+    rows = billing.with_placement(rows, source["service_point"], by_location)
+    rows = attach(rows, named.drop("customer_id"), billing.SERVICE_KEY, by_location)
+    rows = attach(rows, billing.accounts(source["location_account"]), ["location_id"], by_location)
+    rows = attach(rows, billing.addresses(source["location_address"]), ["location_id"], by_location)
     rows = billing.decode(rows, source["code_lookup"], placement_code="location_on_property", make_code="meter_make")
 
     shown = {

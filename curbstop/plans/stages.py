@@ -23,6 +23,9 @@ from curbstop.settings import DEFAULTS, Settings
 from curbstop.sources.scratch import Scratch
 from curbstop.sources.tables import Tables
 
+# Rows of up to this many columns are cheaper to sort a few times than to store and join.
+NARROW_COLUMNS = 8
+
 
 class stage:
     """Marks a method of `Stages` as a table that is built once, on first use."""
@@ -112,7 +115,11 @@ class Stages:
     def clean_billing(self) -> DataFrame:
         if "flagged_billing" in self.stored:
             return BILLING_SCREEN.passed(self.flagged_billing)
-        return BILLING_SCREEN.clean(self.services.drop("masked_meter_number"))
+        services = self.services.drop("masked_meter_number")
+        if len(services.columns) <= NARROW_COLUMNS:
+            return BILLING_SCREEN.clean(services)
+        stored = services if "services" in self.stored else self.scratch.materialize(services, "services")
+        return BILLING_SCREEN.clean_wide(stored)
 
     @stage
     def clean_devices(self) -> DataFrame:
@@ -124,7 +131,7 @@ class Stages:
     def clean_layer(self) -> DataFrame:
         if "flagged_layer" in self.stored:
             return LAYER_SCREEN.passed(self.flagged_layer)
-        return LAYER_SCREEN.clean(self.layer)
+        return LAYER_SCREEN.clean_wide(self.layer)
 
     @stage
     def radio_pairs(self) -> DataFrame:

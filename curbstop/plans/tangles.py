@@ -57,7 +57,7 @@ def radio_swap_chains(mismatches: DataFrame) -> DataFrame:
 def stacked_point_groups(layer: DataFrame, radius: float) -> DataFrame:
     """The live layer rows in heaps and strings of points no more than `radius` apart."""
     points = layer.where(is_live() & is_measurable("x", "y")).select("object_id", "service_id", "x", "y")
-    clustered = materialize(cluster_within(points, radius).drop("x", "y"), "clusters")
+    clustered = cluster_within(points, radius).drop("x", "y")
     groups = clustered.groupBy("cluster").agg(
         F.min("object_id").alias("group_id"),
         F.count(F.lit(1)).alias("group_size"),

@@ -104,6 +104,9 @@ STORED_LAYER: Layout = {
 # Adds, updates and removes in one table. Columns that an action does not use are null.
 CHANGE: Layout = {"action": "string", **BILLED_SERVICE, "object_id": "bigint", "status": "bigint", **POINT}
 
+# A change in a stream. Numbers rise in the order in which a service's changes were made.
+NUMBERED_CHANGE: Layout = {"change_no": "bigint", **CHANGE}
+
 # What a person reads before approving a run.
 CHANGE_OVERVIEW: Layout = {
     "action": "string",

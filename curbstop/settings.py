@@ -5,6 +5,8 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import date, datetime
 
+from curbstop.sources.tables import Tables
+
 
 @dataclass(frozen=True)
 class ServiceArea:
@@ -41,6 +43,9 @@ class Settings:
             tables; the command line uses today.
         output_dir: Where reports and stored tables go. Without it they go to a scratch folder that
             lasts as long as the Spark application.
+        layer_export: The map's newest export as Parquet, in place of the data folder's meter_layer.
+        feed_files: The device feed's CSV file or folder, in place of its device_feed. Streams need the table.
+        billing: The billing tables from elsewhere, such as a database, in place of the data folder's.
         service_statuses: Agreement statuses that give a service its customer.
         inventory_statuses: Agreement statuses that give an inventory row its customer.
         event_cutoff: A meter installed or removed after this time stays in the inventory.
@@ -53,6 +58,9 @@ class Settings:
 
     as_of: date = date(2024, 1, 15)
     output_dir: str | None = None
+    layer_export: str | None = None
+    feed_files: str | None = None
+    billing: Tables | None = None
     service_statuses: tuple[str, ...] = ("A", "T")
     inventory_statuses: tuple[str, ...] = ("A",)
     event_cutoff: datetime = datetime(2022, 6, 1)

@@ -1,4 +1,4 @@
-"""The radio network's export: headerless CSV with forty fields per line, read by position."""
+"""The radio network's export: headerless CSV with forty fields per record, read by position."""
 
 from __future__ import annotations
 
@@ -10,11 +10,21 @@ from curbstop.operators.tables import computed_once
 from curbstop.schemas import DEVICE, Layout, ddl
 from curbstop.sources.csv_files import QUOTING
 from curbstop.sources.files import MARK_SUCCESS
+from curbstop.sources.records import count_fields, count_lines, read_records
 
 FIELD_COUNT = 40
+REGULAR = "ok"
 
 # Zero-based positions of the fields in use. Field 19 also claims to be the install date but is not kept up.
-POSITIONS = {4: "radio", 5: "register", 6: "message_time", 27: "device_install_date", 29: "latitude", 31: "longitude"}
+POSITIONS = {
+    4: "radio",
+    5: "register",
+    6: "message_time",
+    10: "comment",
+    27: "device_install_date",
+    29: "latitude",
+    31: "longitude",
+}
 
 RECORD: Layout = {POSITIONS.get(index, f"field_{index}"): "string" for index in range(FIELD_COUNT)}
 
@@ -34,11 +44,15 @@ def write_feed(lines: DataFrame, path: str) -> None:
     lines.select("line").write.options(**MARK_SUCCESS).text(path)
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The raw lines of feed files. Lines end with LF or CRLF; a CR elsewhere is text."""
-    return spark.read.text(path, lineSep="\n").select(F.rtrim("value", F.lit("\r")).alias("line"))
+def read_feed(spark: SparkSession, path: str) -> DataFrame:
+    """One typed device row per record of the feed files."""
+    return parse_lines(read_records(spark, path))
 
 
-def read_feed(spark: SparkSession, path: str) -> DataFrame:
-    """One typed device row per line of the feed files."""
-    return parse_lines(read_lines(spark, path))
+def audit_records(spark: SparkSession, path: str) -> DataFrame:
+    """Like `read_feed`, with each record's `comment`, `n_fields` and `n_lines`, and its `layout`: short, long or ok."""
+    n_fields = F.col("n_fields")
+    layout = F.when(n_fields < FIELD_COUNT, "short").when(n_fields > FIELD_COUNT, "long").otherwise(REGULAR)
+    counts = {"n_fields": count_fields(F.col("line")), "n_lines": count_lines(F.col("line"))}
+    parsed = parse_lines(read_records(spark, path).withColumns(counts), {**DEVICE, "comment": "string"})
+    return parsed.select(*DEVICE, "comment", *counts, layout.alias("layout"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import uuid
 from datetime import datetime, timezone
 
@@ -46,12 +47,45 @@ def mark_complete(spark: SparkSession, path: str) -> None:
     file_system.create(marker, False).close()
 
 
-def subfolders(spark: SparkSession, path: str) -> list[str]:
-    """The sorted names of the folders directly under `path`; none if it does not exist."""
+def write_note(spark: SparkSession, path: str, note: dict) -> None:
+    """Write a small new JSON file."""
+    file_system, hadoop_path = _resolve(spark, path)
+    stream = file_system.create(hadoop_path, False)
+    try:
+        stream.write(json.dumps(note).encode())
+    finally:
+        stream.close()
+
+
+def read_note(spark: SparkSession, path: str) -> dict:
+    """What `write_note` wrote; empty if the file does not exist."""
     file_system, hadoop_path = _resolve(spark, path)
     if not file_system.exists(hadoop_path):
-        return []
-    return sorted(entry.getPath().getName() for entry in file_system.listStatus(hadoop_path) if entry.isDirectory())
+        return {}
+    stream = file_system.open(hadoop_path)
+    try:
+        return json.loads(stream.readAllBytes())
+    finally:
+        stream.close()
+
+
+def entries(spark: SparkSession, path: str) -> dict[str, bool]:
+    """The names directly under `path`, sorted, each with whether it is a folder; none if it does not exist."""
+    file_system, hadoop_path = _resolve(spark, path)
+    if not file_system.exists(hadoop_path):
+        return {}
+    return dict(sorted((found.getPath().getName(), found.isDirectory()) for found in file_system.listStatus(hadoop_path)))
+
+
+def subfolders(spark: SparkSession, path: str) -> list[str]:
+    """The sorted names of the folders directly under `path`; none if it does not exist."""
+    return [name for name, is_folder in entries(spark, path).items() if is_folder]
+
+
+def data_files(spark: SparkSession, path: str) -> dict[str, list[int]]:
+    """The files of a table, be it one file or a folder, each with its size and the time it was written."""
+    listed = spark.read.format("binaryFile").load(path, recursiveFileLookup=True)
+    return dict(listed.selectExpr("path", "array(length, unix_micros(modificationTime))").collect())
 
 
 def make_folder(spark: SparkSession, path: str) -> None:

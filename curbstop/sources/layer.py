@@ -1,8 +1,10 @@
-"""The map layer: one point per service, stored as complete snapshots."""
+"""The map layer: one point per service, stored as versions that each read as a complete layer."""
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,12 +12,20 @@ from pyspark.sql import functions as F
 from curbstop.functions.dates import whole_seconds
 from curbstop.functions.text import empty_to_null
 from curbstop.schemas import LAYER, POINT, STORED_LAYER, ddl
-from curbstop.sources.versions import VersionedFolder
+from curbstop.sources import files
+from curbstop.sources.change_log import ChangeLog
+from curbstop.sources.versions import Version, VersionedFolder
 
+# A layer that streams write to is divided by service id into buckets of about this size.
+ROWS_PER_BUCKET = 1_000_000
+MIN_BUCKETS = 8
 
-def flatten_layer(stored: DataFrame) -> DataFrame:
+Edit = Callable[[DataFrame], DataFrame]
+
+
+def flatten_layer(stored: DataFrame, *carried: str) -> DataFrame:
     """The layer as the run compares it: x and y as columns, empty text as null, times in whole seconds."""
-    return stored.select(*(_flat_value(name, kind).alias(name) for name, kind in LAYER.items()))
+    return stored.select(*(_flat_value(name, kind).alias(name) for name, kind in LAYER.items()), *carried)
 
 
 def _flat_value(name: str, kind: str) -> Column:
@@ -28,19 +38,103 @@ def _flat_value(name: str, kind: str) -> Column:
     return F.col(name)
 
 
+def export_stamp(spark: SparkSession, path: str) -> str | None:
+    """What tells one export of the layer from the next, wherever it lies; None if there is none."""
+    stamps = sorted(files.data_files(spark, path).values()) if files.exists(spark, path) else []
+    return hashlib.sha256(" ".join(stamps).encode()).hexdigest() if stamps else None
+
+
+@dataclass(frozen=True)
+class LiveLayer:
+    """The layer at one moment.
+
+    Attributes:
+        rows: Its rows as stored.
+        base: The newest version at that moment.
+        export: The stamp of the export that the rows are, or descend from.
+        n_buckets: How many buckets it is divided into; 0 if it is not.
+        buckets: The folder, under the store's root, of each bucket that has rows.
+    """
+
+    rows: DataFrame
+    base: Version | None
+    export: str | None
+    n_buckets: int = 0
+    buckets: dict[str, str] = field(default_factory=dict)
+
+
 class LayerStore(VersionedFolder):
-    """The live layer: the newest snapshot under `root`, or what `initial` reads until one has been stored."""
+    """The live layer: the newest version under `root`, unless the map has been exported since.
 
-    def __init__(self, spark: SparkSession, root: str, initial: Callable[[], DataFrame]):
+    Staff edit the map and its server gives out the object ids, so an export always outranks the versions that descend
+    from an earlier one. `export` reads it, and `stamp` tells which one it is. Runs log what they overwrite in `log`.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        export: Callable[[], DataFrame],
+        stamp: Callable[[], str | None] = lambda: None,
+        log_root: str | None = None,
+    ):
         super().__init__(spark, root)
-        self._initial = initial
+        self._export = export
+        self._stamp = stamp
+        self.log = ChangeLog(spark, log_root or f"{root}/_change_log")
+
+    def live(self) -> LiveLayer:
+        base, stamp = self.latest(), self._stamp()
+        note = self.note(base)
+        descends_from = note.get("export", stamp)
+        if base is None or stamp not in (None, descends_from):
+            return LiveLayer(self._export(), base, stamp)
+        return LiveLayer(self.read(base), base, descends_from, note.get("n_buckets", 0), self._buckets(base))
 
     def current(self) -> DataFrame:
-        """The layer as stored, with its point column and global ids."""
-        version = self.latest()
-        if version is None:
-            return self._initial()
-        return self.spark.read.schema(ddl(STORED_LAYER)).parquet(version.path)
+        """The live layer as stored, with its point column and global ids."""
+        return self.live().rows if self.latest() else self._export()
 
     def flat(self) -> DataFrame:
         return flatten_layer(self.current())
+
+    def read(self, version: Version) -> DataFrame:
+        """The complete layer as of a version."""
+        return self._scan([f"{self.root}/{folder}" for folder in self._buckets(version).values()] or [version.path])
+
+    def rewrite(self, edit: Edit, label: str, live: LiveLayer | None = None) -> Version:
+        """Store `edit` of the `live` layer as the next version, in one folder. Fails if another job was quicker."""
+        live = live or self.live()
+        return self.commit(edit(live.rows), label, live.base, {"export": live.export})
+
+    def rewrite_services(self, services: DataFrame, edit: Edit, label: str, live: LiveLayer | None = None) -> Version:
+        """Like `rewrite` for an edit that concerns only the rows with the `service_id` of one of the `services`.
+
+        Only their buckets are read and written; the version refers to earlier ones for the rest. A layer that is not
+        divided yet is divided first.
+        """
+        live = live or self.live()
+        n_buckets = live.n_buckets or max(MIN_BUCKETS, live.rows.count() // ROWS_PER_BUCKET)
+        bucket = F.pmod(F.xxhash64(empty_to_null(F.col("service_id"))), F.lit(n_buckets))
+        rows, inherited = live.rows, {}
+        if live.n_buckets:
+            touched = {f"bucket={number}" for (number,) in services.select(bucket).distinct().collect()}
+            inherited = {name: folder for name, folder in live.buckets.items() if name not in touched}
+            paths = [f"{self.root}/{folder}" for name, folder in live.buckets.items() if name in touched]
+            rows = self._scan(paths) if paths else rows.limit(0)
+        return self.commit(
+            edit(rows).withColumn("bucket", bucket).hint("rebalance", "bucket"),
+            label,
+            live.base,
+            {"export": live.export, "n_buckets": n_buckets, "inherited": inherited},
+            partition_by="bucket",
+            uses=(f"{self.root}/{folder.partition('/')[0]}" for folder in inherited.values()),
+        )
+
+    def _buckets(self, version: Version) -> dict[str, str]:
+        folder = version.path.rpartition("/")[2]
+        own = {name: f"{folder}/{name}" for name in files.subfolders(self.spark, version.path) if "bucket=" in name}
+        return self.note(version).get("inherited", {}) | own
+
+    def _scan(self, paths: list[str]) -> DataFrame:
+        return self.spark.read.schema(ddl(STORED_LAYER)).parquet(*paths)

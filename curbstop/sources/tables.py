@@ -49,7 +49,7 @@ class ParquetTables:
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
         self.data_dir = data_dir
-        self._opened = Memo(self._open)
+        self._opened = Memo(self.open)
 
     def path(self, name: str) -> str:
         return f"{self.data_dir}/{name}.parquet"
@@ -62,5 +62,6 @@ class ParquetTables:
     def __getitem__(self, name: str) -> DataFrame:
         return self._opened[name]
 
-    def _open(self, name: str) -> DataFrame:
+    def open(self, name: str) -> DataFrame:
+        """The table as it is now, even if it was opened before."""
         return conform(self.spark.read.parquet(self.path(name)), SOURCE_TABLES[name], self.path(name))

@@ -4,8 +4,7 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections import deque
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +13,7 @@ from curbstop.sources import files
 
 FOLDER_NAME = re.compile(r"v(\d{8})-(.+)")
 VERSIONS_KEPT = 30
+NOTE = "_note.json"
 
 
 class ConcurrentWriteError(RuntimeError):
@@ -32,14 +32,14 @@ class VersionedFolder:
 
     A version counts once it is marked as finished. One that was cut short is skipped,
     so a stop at any moment leaves the previous version in force. A writer that stays up, such as a streaming
-    job, removes its own versions beyond the newest `keep`.
+    job, removes its own versions beyond the newest `keep`, unless one of those still uses them.
     """
 
     def __init__(self, spark: SparkSession, root: str, keep: int = VERSIONS_KEPT):
         self.spark = spark
         self.root = root
         self.keep = keep
-        self._own: deque[files.OwnFolder] = deque()
+        self._own: list[tuple[files.OwnFolder, set[str]]] = []
 
     def _started(self) -> list[Version]:
         names = filter(None, map(FOLDER_NAME.fullmatch, files.subfolders(self.spark, self.root)))
@@ -52,21 +52,48 @@ class VersionedFolder:
     def latest(self) -> Version | None:
         return next(self.newest_first(), None)
 
-    def commit(self, rows: DataFrame, label: str) -> None:
-        """Store `rows` as the next version, unless another writer stores one meanwhile."""
-        base = self.latest()
+    def note(self, version: Version | None) -> dict:
+        """What the version's writer noted about it."""
+        return files.read_note(self.spark, f"{version.path}/{NOTE}") if version else {}
+
+    def commit(
+        self,
+        rows: DataFrame,
+        label: str,
+        base: Version | None,
+        note: dict | None = None,
+        partition_by: str | None = None,
+        uses: Iterable[str] = (),
+    ) -> Version:
+        """Store `rows` as the next version, provided that `base`, the latest when they were read, still is.
+
+        `uses` are the paths of the earlier versions that this one is incomplete without.
+        """
+        self._require_latest(base)
         number = max((version.number for version in self._started()), default=0) + 1
         folder = files.OwnFolder(self.spark, f"{self.root}/v{number:08d}-{label}")
-        rows.write.options(**files.LEAVE_UNMARKED).parquet(folder.path, mode="append")
-        if self.latest() != base:
-            raise ConcurrentWriteError(f"{self.root} changed while {folder.path} was being written. Run again.")
+        rows.write.options(**files.LEAVE_UNMARKED).parquet(folder.path, mode="append", partitionBy=partition_by)
+        if note:
+            files.write_note(self.spark, f"{folder.path}/{NOTE}", note)
+        self._require_latest(base)
         files.mark_complete(self.spark, folder.path)
-        self._own.append(folder)
-        if len(self._own) > self.keep:
-            self._own.popleft().remove()
+        self._own.append((folder, set(uses)))
+        self._prune()
+        return Version(number, label, folder.path)
+
+    def _require_latest(self, base: Version | None) -> None:
+        if self.latest() != base:
+            raise ConcurrentWriteError(f"Another job has written to {self.root} since this one read it. Run again.")
+
+    def _prune(self) -> None:
+        needed = {path for folder, uses in self._own[-self.keep :] for path in (folder.path, *uses)}
+        for folder, _ in self._own:
+            if folder.path not in needed:
+                folder.remove()
+        self._own = [(folder, uses) for folder, uses in self._own if folder.path in needed]
 
 
-def replace_partition(rows: DataFrame, root: str, partition: str) -> DataFrame:
+def replace_partition(rows: DataFrame, root: str, partition: str, note: dict | None = None) -> DataFrame:
     """Make `rows` the content of one partition folder of a Parquet table, and return them as stored.
 
     They are written out of sight first, so a failed write leaves the partition as it was.
@@ -74,6 +101,8 @@ def replace_partition(rows: DataFrame, root: str, partition: str) -> DataFrame:
     spark = rows.sparkSession
     staged, path = f"{root}/_staged/{uuid.uuid4().hex}", f"{root}/{partition}"
     rows.write.parquet(staged)
+    if note:
+        files.write_note(spark, f"{staged}/{NOTE}", note)
     files.supersede(spark, root, partition)
     files.move(spark, staged, path)
     return spark.read.schema(rows.schema).parquet(path)

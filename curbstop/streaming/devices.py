@@ -5,13 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from curbstop.operators.joins import lookup
 from curbstop.plans import matching
 from curbstop.plans.cleaning import IDENTIFIERS, by_identifier, has_suspect_position, with_points
 from curbstop.settings import DEFAULTS, Settings
+from curbstop.sources import files
 from curbstop.sources.feed import MESSAGE, parse_lines
+from curbstop.sources.versions import replace_partition
 from curbstop.streaming.job import StreamJob, appending, upserting
 
 _IDENTIFIED = "radio is not null and register is not null"
+_KEY = ["kind", "identifier"]
+_MATCHED_LINE = (
+    "line_no bigint, radio string, register string, outcome string, radio_service_id string, register_service_id string"
+)
 
 
 def ingest(lines: DataFrame, folder: str, settings: Settings = DEFAULTS) -> StreamJob:
@@ -41,23 +48,39 @@ def repeated_identifiers(lines: DataFrame, folder: str) -> StreamJob:
     return upserting(seen.where(F.col("n_lines") > 1), folder, "kind", "identifier")
 
 
-def match_with_billing(lines: DataFrame, folder: str, clean_billing: DataFrame) -> StreamJob:
-    """Append, for each complete line, which clean services hold its radio and its register."""
-    by_radio = clean_billing.selectExpr("radio", "register as billed_register", "service_id as radio_service_id")
-    by_register = clean_billing.selectExpr("register", "radio as billed_radio", "service_id as register_service_id")
-    radio_found, register_found = F.col("billed_register").isNotNull(), F.col("billed_radio").isNotNull()
+def identifier_holders(clean_billing: DataFrame) -> DataFrame:
+    """The clean services by radio and by register, divided and sorted once and for all. Unpersist it after use."""
+    holders = by_identifier(clean_billing.withColumn("holder", F.struct("service_id", "radio")), "holder")
+    n_partitions = int(clean_billing.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return holders.repartition(n_partitions, *_KEY).sortWithinPartitions(*_KEY).persist()
+
+
+def match_with_billing(lines: DataFrame, folder: str, holders: DataFrame) -> StreamJob:
+    """Append, for each complete line, which of the `identifier_holders` have its radio and its register."""
+    spark, path = lines.sparkSession, f"{folder}/result"
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        replace_partition(matched_lines(batch, holders), path, f"batch={batch_id}")
+
+    files.make_folder(spark, path)
+    complete = parse_lines(lines).where(_IDENTIFIED).select("line_no", *IDENTIFIERS)
+    writer = complete.writeStream.foreachBatch(append)
+    return StreamJob(spark, folder, writer, lambda: spark.read.schema(_MATCHED_LINE).parquet(path).drop("batch"))
+
+
+def matched_lines(lines: DataFrame, holders: DataFrame) -> DataFrame:
+    """Only the lines' distinct identifiers travel to the holders, which therefore neither move nor meet a hot key."""
+    found = by_identifier(lines).distinct().join(holders, _KEY)
+    for kind in IDENTIFIERS:
+        of_kind = found.where(F.col("kind") == kind).select(F.col("identifier").alias(kind), F.col("holder").alias(f"by_{kind}"))
+        lines = lookup(lines, of_kind, [kind])
+    by_radio, by_register = F.col("by_radio"), F.col("by_register")
     outcome = (
-        F.when(F.col("billed_register") == F.col("register"), matching.EXACT)
-        .when(radio_found & register_found, "crossed")
-        .when(register_found, matching.WRONG_RADIO)
-        .when(radio_found, matching.WRONG_REGISTER)
+        F.when(by_radio == by_register, matching.EXACT)
+        .when(by_radio != by_register, "crossed")
+        .when(by_register.isNotNull(), matching.WRONG_RADIO)
+        .when(by_radio.isNotNull(), matching.WRONG_REGISTER)
         .otherwise("unmatched")
     )
-    matched = (
-        parse_lines(lines)
-        .where(_IDENTIFIED)
-        .join(by_radio, "radio", "left")
-        .join(by_register, "register", "left")
-        .select("line_no", *IDENTIFIERS, outcome.alias("outcome"), "radio_service_id", "register_service_id")
-    )
-    return appending(matched, folder)
+    service_ids = (F.col(f"by_{kind}.service_id").alias(f"{kind}_service_id") for kind in IDENTIFIERS)
+    return lines.select("line_no", *IDENTIFIERS, outcome.alias("outcome"), *service_ids)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curbstop.plans.events import INSTALL, REMOVE, installs_and_removals, latest_event_rows, latest_per_meter
-from curbstop.streaming.job import StreamJob, upserting
+from curbstop.streaming.job import StreamJob, first_sightings, upserting
 from curbstop.streaming.keyed_table import KeyedTable
 
 _DAY = "event_date date, n_installs bigint, n_removals bigint"
@@ -37,16 +37,5 @@ def daily_installs(meter_events: DataFrame, folder: str) -> StreamJob:
         days.upsert(totals.where("touched").drop("touched"), batch_id)
 
     dated = installs_and_removals(meter_events).where(F.col("event_date").isNotNull())
-    new_events = _first_sightings(dated.select("meter_number", "work", "event_date", "time_packed"))
+    new_events = first_sightings(dated.select("meter_number", "work", "event_date", "time_packed"))
     return StreamJob(spark, folder, new_events.writeStream.outputMode("update").foreachBatch(add_to_days), days.read)
-
-
-def _first_sightings(rows: DataFrame) -> DataFrame:
-    """In update mode, each distinct row once: in the batch that brings it first.
-
-    `dropDuplicates` would send every copy of a row to one task, whereas an aggregate combines them before the
-    shuffle. A batch's timestamp is logged with its offsets, so it also identifies a batch that is run again.
-    """
-    stamped = rows.withColumn("_batch", F.current_timestamp())
-    seen = stamped.groupBy(*rows.columns).agg((F.min("_batch") == F.max("_batch")).alias("_new"))
-    return seen.where("_new").drop("_new")

@@ -1,70 +1,112 @@
-"""Parquet files as a stream: a table that grows in place, or an inbox in which deliveries land."""
+"""Turning a table that grows into a stream of files in which each of its rows appears once."""
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Iterator
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql import functions as F
 
 from curbstop.schemas import Layout, ddl
 from curbstop.sources import files
+from curbstop.sources.tables import conform
+from curbstop.sources.versions import VersionedFolder
 from curbstop.streaming.job import StreamJob
 
 # A backlog is worked off in batches of about this much per core.
 BATCH_BYTES_PER_CORE = 512 * 2**20
 
-
-def can_stream_in_place(spark: SparkSession, path: str, layout: Layout) -> bool:
-    """Whether a table is a folder whose files themselves hold the declared columns, with the declared types."""
-    if files.is_file(spark, path):
-        return False
-    return set(layout.items()) <= set(spark.read.parquet(path, recursiveFileLookup=True).dtypes)
-
-
-def stream_in_place(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
-    """A table's files, present and future. No batch takes more than half of those present, so a stop loses less."""
-    batch_bytes = min(BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism, files.size(spark, path) // 2 + 1)
-    return _reader(spark, layout).option("maxBytesPerTrigger", batch_bytes).parquet(path)
-
-
-def _reader(spark: SparkSession, layout: Layout) -> DataStreamReader:
-    return spark.readStream.schema(ddl(layout)).option("recursiveFileLookup", True)
+# New input comes in at least this many deliveries, so that a stop loses less work.
+MIN_DELIVERIES = 3
 
 
 class Inbox:
-    """Each delivery is a subfolder that appears all at once and is never split, so batches keep deliveries in order."""
+    """A folder of deliveries that any number of jobs can read as a stream, each at its own pace.
+
+    New rows are first staged, in one step with the note of which source files they came from. They are then released
+    one delivery at a time, each by a single rename. So wherever a load stops, the next one neither skips nor repeats
+    a row.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, layout: Layout):
         self.spark = spark
-        self.folder = folder
-        self.path = f"{folder}/inbox"
         self.layout = layout
+        self.path = f"{folder}/delivered"
+        self.batch_bytes = BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+        self._staged = VersionedFolder(spark, f"{folder}/staged")
+        files.make_folder(spark, self.path)
 
-    def stream(self) -> DataFrame:
-        files.make_folder(self.spark, self.path)
-        return _reader(self.spark, self.layout).parquet(self.path)
+    def stream(self, in_order: bool = False) -> DataFrame:
+        """The deliveries, present and future. Those present are taken in several batches of bounded size.
 
-    def deliver(self, rows: DataFrame, name: str, part: Column) -> Iterator[str]:
-        """Land a table as one delivery per value of `part`, in ascending order, pausing after each.
+        Such a batch may hold part of a delivery. A stream `in_order` always takes whole deliveries instead.
+        """
+        reader = self.spark.readStream.schema(ddl(self.layout)).option("recursiveFileLookup", True)
+        if not in_order:
+            half = files.size(self.spark, self.path) // 2
+            reader = reader.option("maxBytesPerTrigger", min(half or self.batch_bytes, self.batch_bytes))
+        return reader.parquet(self.path)
 
-        Parts that already landed under this name are skipped, so an interrupted load can be repeated.
+    def load(self, job: StreamJob, table: str, order: str | None = None) -> DataFrame:
+        """Bring a job that reads this inbox up to date with a Parquet table, and return its result.
+
+        The table, one file or a folder, may have gained files or have been written anew. Deliveries follow the column
+        `order`, if there is one.
         """
-        staged = files.OwnFolder(self.spark, f"{self.folder}/staged-{uuid.uuid4().hex}")
-        try:
-            parts = f"{staged.path}/parts"
-            rows.select(*self.layout, part.alias("part")).write.partitionBy("part").parquet(parts)
-            for number in sorted(int(folder.removeprefix("part=")) for folder in files.subfolders(self.spark, parts)):
-                delivery = f"{self.path}/{name}-{number:04d}"
-                if not files.exists(self.spark, delivery):
-                    files.move(self.spark, f"{parts}/part={number}", delivery)
-                yield delivery
-        finally:
-            staged.remove()
-
-    def load(self, job: StreamJob, rows: DataFrame, name: str, part: Column) -> DataFrame:
-        """Feed a stored table to a job that reads this inbox, resuming it for each delivery, and return its result."""
-        for _ in self.deliver(rows, name, part):
+        self._release_to(job)
+        self._stage_new_rows(table, order)
+        return self.feed(job)
+
+    def stage(self, rows: DataFrame, delivery: Column) -> None:
+        """Set rows aside for `feed`, as one delivery per value of the integer `delivery`, in ascending order."""
+        base = self._staged.latest()
+        self._staged.commit(self._numbered(rows, delivery), "rows", base, self._staged.note(base), "delivery")
+
+    def feed(self, job: StreamJob) -> DataFrame:
+        """Release the staged deliveries, resuming the job for each, and return its result."""
+        if not self._release_to(job):
             job.catch_up()
         return job.result()
+
+    def _stage_new_rows(self, table: str, order: str | None) -> None:
+        base, present = self._staged.latest(), files.data_files(self.spark, table)
+        known = self._staged.note(base)
+        fresh = {path: stamp for path, stamp in present.items() if known.get(path) != stamp}
+        if not fresh:
+            return
+        if known.items() <= present.items():
+            rows = self._read(table, list(fresh))
+        else:
+            delivered = self.spark.read.schema(ddl(self.layout)).parquet(self.path, recursiveFileLookup=True)
+            rows = self._read(table, list(present)).exceptAll(delivered)
+        n_deliveries = max(MIN_DELIVERIES, -(-sum(size for size, _ in fresh.values()) // self.batch_bytes))
+        delivery = _ranges(rows, order, n_deliveries) if order else F.pmod(F.xxhash64(*self.layout), F.lit(n_deliveries))
+        self._staged.commit(self._numbered(rows, delivery), "files", base, present, "delivery")
+
+    def _read(self, table: str, paths: list[str]) -> DataFrame:
+        reader = self.spark.read if files.is_file(self.spark, table) else self.spark.read.option("basePath", table)
+        return conform(reader.parquet(*paths), self.layout, table)
+
+    def _numbered(self, rows: DataFrame, delivery: Column) -> DataFrame:
+        return rows.select(*self.layout, F.format_string("%06d", delivery).alias("delivery"))
+
+    def _release_to(self, job: StreamJob) -> int:
+        waiting = list(self._waiting())
+        for source, target in waiting:
+            # Another job on this inbox may have released it by now.
+            if not files.exists(self.spark, target):
+                files.move(self.spark, source, target)
+            job.catch_up()
+        return len(waiting)
+
+    def _waiting(self) -> Iterator[tuple[str, str]]:
+        for version in reversed(list(self._staged.newest_first())):
+            for name in files.subfolders(self.spark, version.path):
+                yield f"{version.path}/{name}", f"{self.path}/{version.number:08d}-{name.removeprefix('delivery=')}"
+
+
+def _ranges(rows: DataFrame, column: str, n_ranges: int) -> Column:
+    """Which of `n_ranges` equally full ranges of the column a row lies in."""
+    shares = [number / n_ranges for number in range(1, n_ranges)]
+    ends = rows.agg(F.percentile_approx(column, shares)).first()[0] or [0]
+    return F.size(F.filter(F.lit(ends), lambda end: end < F.col(column)))

@@ -6,6 +6,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from curbstop.session import SKEW_SETTINGS, set_defaults, shuffle_sizing, temporary_defaults
@@ -59,3 +60,14 @@ def upserting(aggregate: DataFrame, folder: str, *keys: str) -> StreamJob:
     table = KeyedTable(aggregate.sparkSession, f"{folder}/result", aggregate.schema, keys)
     writer = aggregate.writeStream.outputMode("update").foreachBatch(table.upsert)
     return StreamJob(aggregate.sparkSession, folder, writer, table.read)
+
+
+def first_sightings(rows: DataFrame) -> DataFrame:
+    """In update mode, each distinct row once: in the batch that brings it first.
+
+    `dropDuplicates` would send every copy of a row to one task, whereas an aggregate combines them before the
+    shuffle. A batch's timestamp is logged with its offsets, so it also identifies a batch that is run again.
+    """
+    stamped = rows.withColumn("_batch", F.current_timestamp())
+    seen = stamped.groupBy(*rows.columns).agg((F.min("_batch") == F.max("_batch")).alias("_new"))
+    return seen.where("_new").drop("_new")

@@ -39,13 +39,14 @@ class KeyedTable(VersionedFolder):
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Store a batch's rows, one per key. A batch that is delivered again after a stop is not stored twice."""
         in_use = self._in_use()
-        if in_use and in_use[-1].label.endswith(f"-batch-{batch_id}"):
+        base = in_use[-1] if in_use else None
+        if base and base.label.endswith(f"-batch-{batch_id}"):
             # The query's state advances only if the batch is computed.
             rows.write.format("noop").mode("append").save()
         elif 0 < len(in_use) <= self.max_deltas:
-            self.commit(rows, f"delta-batch-{batch_id}")
+            self.commit(rows, f"delta-batch-{batch_id}", base)
         else:
-            self.commit(self._newest([*map(self._load, in_use), rows]), f"full-batch-{batch_id}")
+            self.commit(self._newest([*map(self._load, in_use), rows]), f"full-batch-{batch_id}", base)
 
     def read(self) -> DataFrame:
         """The current row of every key."""

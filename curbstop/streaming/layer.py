@@ -1,4 +1,4 @@
-"""Jobs that merge a stream into the stored layer. Merging a batch twice changes nothing, so they can resume."""
+"""Jobs that merge a stream into the stored layer, rewriting only the buckets that a batch touches."""
 
 from __future__ import annotations
 
@@ -8,16 +8,20 @@ from pyspark.sql import functions as F
 from curbstop.functions.geo import is_usable, make_point
 from curbstop.operators.joins import lookup
 from curbstop.operators.keys import first_per_key
-from curbstop.plans.changes import is_rejected, merge_changes
+from curbstop.plans.changes import is_rejected, merge_in_order
 from curbstop.plans.cleaning import IDENTIFIERS, LAYER_SCREEN, with_points
-from curbstop.schemas import CHANGE, STORED_LAYER, ddl
+from curbstop.schemas import CHANGE, NUMBERED_CHANGE, STORED_LAYER, ddl
 from curbstop.settings import DEFAULTS, Settings
 from curbstop.sources.feed import parse_lines
-from curbstop.sources.layer import LayerStore
+from curbstop.sources.layer import LayerStore, LiveLayer, flatten_layer
 from curbstop.sources.scratch import Scratch
-from curbstop.streaming.job import StreamJob
+from curbstop.sources.versions import Version
+from curbstop.streaming.job import StreamJob, first_sightings
 from curbstop.streaming.keyed_table import KeyedTable
 
+# Spark tells a batch which query it belongs to by this property. The id stays the same when the query resumes.
+QUERY_ID = "sql.streaming.queryId"
+
 
 def rejected_adds(spark: SparkSession, folder: str) -> KeyedTable:
     """The adds that `merge_change_stream` set aside, once each."""
@@ -25,16 +29,22 @@ def rejected_adds(spark: SparkSession, folder: str) -> KeyedTable:
 
 
 def merge_change_stream(changes: DataFrame, folder: str, layer: LayerStore) -> StreamJob:
-    """Merge the adds, updates and removes of a plan into the layer, however often each is delivered."""
-    rejected = rejected_adds(layer.spark, folder)
+    """Merge adds, updates and removes into the layer, each once however often it is delivered.
+
+    A service's changes within one batch take effect in the order of their `change_no`.
+    """
+    spark, rejected = layer.spark, rejected_adds(layer.spark, folder)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
+        label = f"changes-{spark.sparkContext.getLocalProperty(QUERY_ID)[:8]}-{batch_id}"
         with Scratch() as scratch:
-            distinct = scratch.materialize(first_per_key(batch, "service_id"), "changes")
-            rejected.upsert(distinct.where(is_rejected()), batch_id)
-            layer.commit(merge_changes(layer.current(), distinct), f"changes-{batch_id}")
+            new, n_new = scratch.materialize_counting(batch, "changes")
+            if n_new and all(version.label != label for version in layer.newest_first()):
+                rejected.upsert(first_per_key(new.where(is_rejected()).select(*CHANGE), "service_id"), batch_id)
+                layer.rewrite_services(new, lambda stored: merge_in_order(stored, new), label)
 
-    return StreamJob(layer.spark, folder, changes.writeStream.foreachBatch(merge), layer.flat)
+    writer = first_sightings(changes.select(*NUMBERED_CHANGE)).writeStream.outputMode("update")
+    return StreamJob(spark, folder, writer.foreachBatch(merge), layer.flat)
 
 
 def backfill_points(lines: DataFrame, folder: str, layer: LayerStore, settings: Settings = DEFAULTS) -> StreamJob:
@@ -43,16 +53,16 @@ def backfill_points(lines: DataFrame, folder: str, layer: LayerStore, settings:
     The result is the layer's points, each with the `source_line_no` it was filled from, if any.
     """
     sources = KeyedTable(layer.spark, f"{folder}/sources", "service_id string, source_line_no bigint", ["service_id"])
+    waiting = _Unplaced()
 
     def fill(batch: DataFrame, batch_id: int) -> None:
+        live = layer.live()
         with Scratch() as scratch:
-            fills, n_fills = scratch.materialize_counting(_fills(layer.flat(), batch), "points")
+            fills, n_fills = scratch.materialize_counting(_fills(waiting.rows_of(live), batch), "points")
             if n_fills:
                 sources.upsert(fills.select("service_id", "source_line_no"), batch_id)
-                filled = layer.current().join(fills, "service_id", "left")
-                layer.commit(
-                    filled.withColumn("shape", F.coalesce("point", "shape")).select(*STORED_LAYER), f"points-{batch_id}"
-                )
+                version = layer.rewrite_services(fills, lambda rows: _filled(rows, fills), f"points-{batch_id}", live)
+                waiting.advance(version, fills)
 
     def result() -> DataFrame:
         traced = layer.flat().join(sources.read(), "service_id", "left")
@@ -62,10 +72,39 @@ def backfill_points(lines: DataFrame, folder: str, layer: LayerStore, settings:
     return StreamJob(layer.spark, folder, located.writeStream.foreachBatch(fill), result)
 
 
-def _fills(flat_layer: DataFrame, located_lines: DataFrame) -> DataFrame:
+class _Unplaced:
+    """The clean layer rows without a point, as a small table. The layer is searched only after others have changed it."""
+
+    def __init__(self) -> None:
+        self._scratch = Scratch()
+        self._rows: DataFrame | None = None
+        self._version: Version | None = None
+        self._export: str | None = None
+
+    def rows_of(self, live: LiveLayer) -> DataFrame:
+        if self._rows is None or (self._version, self._export) != (live.base, live.export):
+            clean = LAYER_SCREEN.clean(flatten_layer(live.rows).select("service_id", *IDENTIFIERS, "x", "y"))
+            self._store(clean.where(~is_usable("x", "y")).drop("x", "y"), live.base)
+            self._export = live.export
+        return self._rows
+
+    def advance(self, version: Version, filled: DataFrame) -> None:
+        self._store(self._rows.join(filled, "service_id", "left_anti"), version)
+
+    def _store(self, rows: DataFrame, version: Version | None) -> None:
+        earlier, self._scratch = self._scratch, Scratch()
+        self._rows, self._version = self._scratch.materialize(rows, "unplaced"), version
+        earlier.clear()
+
+
+def _fills(unplaced: DataFrame, located_lines: DataFrame) -> DataFrame:
     first = F.min(F.struct("line_no", "x", "y"))
     offers = located_lines.where(is_usable("x", "y")).groupBy(*IDENTIFIERS).agg(
         first["line_no"].alias("source_line_no"), make_point(first["x"], first["y"]).alias("point")
     )
-    waiting = LAYER_SCREEN.clean(flat_layer).where(~is_usable("x", "y"))
-    return lookup(waiting, offers, IDENTIFIERS, "inner").select("service_id", "source_line_no", "point")
+    return lookup(unplaced, offers, IDENTIFIERS, "inner").select("service_id", "source_line_no", "point")
+
+
+def _filled(stored_layer: DataFrame, fills: DataFrame) -> DataFrame:
+    offered = stored_layer.join(fills, "service_id", "left")
+    return offered.withColumn("shape", F.coalesce("point", "shape")).select(*STORED_LAYER)

@@ -22,7 +22,7 @@ def event(number, event_type, time_packed, day=(2023, 5, 1)):
 
 
 def feed_line(n_fields=40, **cells):
-    positions = {name: index for index, name in feed.POSITIONS.items()} | {"comment": 10}
+    positions = {name: index for index, name in feed.POSITIONS.items()}
     filled = {positions[name]: text for name, text in cells.items()}
     return ",".join(filled.get(index, "") for index in range(n_fields))
 

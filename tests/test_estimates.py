@@ -5,6 +5,7 @@ import random
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
 from dataclasses import replace
+from datetime import datetime
 
 import numpy as np
 import pytest
@@ -15,8 +16,9 @@ from curbstop.jobs.workspace import Workspace
 from curbstop.models import districts, geocoder, linkage, zones
 from curbstop.plans import profiles
 from curbstop.plans.stages import Stages
-from curbstop.schemas import LAYER
+from curbstop.schemas import DEVICE, LAYER, SERVICE
 from curbstop.settings import DEFAULTS
+from tests.rows import device, service
 from tests.support import bag, csv_records, duck, frame, records, stated
 
 
@@ -185,3 +187,23 @@ def test_devices_whose_identifiers_were_replaced_are_linked_back(spark, small_di
     right = best.device_radio == "new-" + best.radio
     assert right.sum() >= 0.85 * len(hidden)
     assert right[best.probability > 0.9].mean() >= 0.97
+
+
+def test_every_unmatched_service_is_ranked_also_if_far_from_any_device_or_off_the_map(spark, small_dir):
+    ranked = estimates.orphan_link_scores(spark, small_dir).toPandas()
+    assert sorted(ranked.radio) == sorted(stated(small_dir, "billing_orphans")["radio"].to_pylist() * 3)
+    assert set(ranked.located_by) == {"map", "address"} and ranked.reason.isna().all()
+    assert ranked[ranked["rank"] == 1].distance_ft.max() > 400
+
+
+def test_without_points_the_install_day_links_and_a_service_without_evidence_says_so(spark):
+    day = datetime(2020, 5, 1)
+    inputs = {
+        "services": frame(spark, SERVICE, [service(1, install_date=day), service(2)]),
+        "devices": frame(spark, DEVICE, [device(777, device_install_date=day), device(888)]),
+        "layer": frame(spark, LAYER, []),
+    }
+    run = Stages(inputs, stored=["radio_pairs"])
+    ranked = linkage.rank_devices(run.exact_matches, run.mismatches, run.clean_layer, top=3)
+    expected = [("S1", "r777", None), ("S2", None, "no_evidence")]
+    assert bag(ranked.select("service_id", "device_radio", "reason")) == bag(expected)

@@ -5,6 +5,7 @@ from curbstop.jobs.diagnostics import identifier_repair_plan
 from curbstop.plans.map_repairs import recover_service_ids
 from curbstop.plans.repairs import repair_plan
 from curbstop.schemas import DEVICE, LAYER, SERVICE
+from curbstop.sources.scratch import Scratch
 from tests.by_hand import screen_by_hand
 from tests.support import bag, frame, records, stated
 
@@ -36,6 +37,29 @@ def test_the_install_day_decides_between_rivals_and_equal_rivals_are_left_alone(
     assert corrections(spark, services, [("r1", "g1", day.replace(hour=9)), ("r2", "g2")]) == bag(expected)
 
 
+def chain(name, n_services, free_ends):
+    """Services of which each ties with the next for a device. A free end also claims a device that no other does."""
+    services = [(f"{name}{n}", f"{name}r{n + n % 2}", f"{name}g{n + 1 - n % 2}") for n in range(n_services)]
+    numbers = range(1 - (free_ends > 0), n_services + (free_ends > 1))
+    return services, [(f"{name}r{n}", f"{name}g{n}") for n in numbers]
+
+
+def test_long_forced_chains_settle_in_few_passes(spark, monkeypatch):
+    stored, store = [], Scratch.materialize
+    monkeypatch.setattr(Scratch, "materialize", lambda own, rows, name: stored.append(name) or store(own, rows, name))
+    chains = [chain("A", 1000, 1), chain("B", 6, 2), chain("C", 5, 0)]
+    services, devices = ([row for rows in side for row in rows] for side in zip(*chains))
+
+    def takes(name, n, device, step):
+        field, value = ("radio", f"{name}r{device}") if device % 2 else ("register", f"{name}g{device}")
+        return step, f"{name}{n}", field, value
+
+    expected = [takes("A", n, n, n + 1) for n in range(1000)]
+    expected += [takes("B", n, n, n + 1) for n in range(3)] + [takes("B", n, n + 1, 6 - n) for n in range(3, 6)]
+    assert corrections(spark, services, devices) == bag(expected)
+    assert stored.count("best-claims") + stored.count("chains") < 20
+
+
 def test_the_plan_delivers_every_promised_match_loses_none_and_wastes_no_correction(spark, dirty_dir):
     services = stated(dirty_dir, "service_extract").select(["service_id", "radio", "register"]).to_pylist()
     devices = {(row["radio"], row["register"]) for row in stated(dirty_dir, "clean_devices").to_pylist()}

@@ -3,17 +3,18 @@
 import re
 import shutil
 from dataclasses import replace
-from datetime import date
+from datetime import date, timedelta
 
 import pyarrow.parquet as pq
 import pytest
 
 from curbstop import cli
 from curbstop.config import load_config
-from curbstop.jobs import sql
+from curbstop.jobs import sql, sync
 from curbstop.jobs.workspace import Workspace
 from curbstop.plans import run
 from curbstop.settings import DEFAULTS
+from curbstop.sources.run_folders import RunFolders
 from tests.support import bag, csv_records, duck, stated
 
 AS_OF = ["--as-of", "2024-01-15"]
@@ -104,7 +105,8 @@ def test_daily_runs_carry_the_layer_forward_and_resume_after_a_stop(spark, small
     assert attempted == [first, second, second, *rest]
     from_earlier_calls = ["20230101", "20240115", "20240116"]
     assert {path.name for path in runs.iterdir()} == {*from_earlier_calls, "20240118", "20231399", "notes"}
-    assert run.expired_run_folders(spark, str(runs), keep=1) == [f"{runs}/{name}" for name in from_earlier_calls]
+    outcomes = RunFolders(spark, str(runs)).retain(keep=1)
+    assert [name for name, outcome in outcomes.items() if outcome == "expired"] == from_earlier_calls
 
     snapshots = [f"'{version.path}/*.parquet'" for version in workspace.layer.newest_first()]
     for day, layer_before in zip(days, ["meter_layer", *reversed(snapshots)]):
@@ -114,6 +116,24 @@ def test_daily_runs_carry_the_layer_forward_and_resume_after_a_stop(spark, small
         assert bag(planned.where(planned.run_date == day).drop("run_date")) == bag(expected)
 
 
+def test_the_first_of_the_daily_runs_plans_what_a_dry_run_does(spark, tiny_dir):
+    planned = sync.sync_daily_runs(spark, tiny_dir, n_days=1)
+    expected = stated(tiny_dir, "sync_dry_run").select(["action", "service_id", "changed_fields"])
+    assert bag(planned.where(planned.run_date == DEFAULTS.as_of).drop("run_date")) == bag(expected)
+
+
+def test_retention_keeps_the_newest_30_dated_folders_and_touches_nothing_else(spark, tmp_path):
+    runs = RunFolders(spark, str(tmp_path))
+    names = [runs.make(DEFAULTS.as_of - timedelta(days=age))[-8:] for age in range(32)]
+    for name in ("20200101", "20231131", "2023111", "reviewed"):
+        (tmp_path / name).mkdir()
+    (tmp_path / "20230101").write_text("a file")
+    others = {"20200101": "expired"} | dict.fromkeys(["20231131", "2023111", "reviewed", "20230101"], "ignored")
+    left = dict.fromkeys(names[:30], "kept") | others
+    assert runs.retain() == left | dict.fromkeys(names[30:], "removed")
+    assert runs.retain() == left and {path.name for path in tmp_path.iterdir()} == set(left)
+
+
 def test_a_single_job_leaves_its_result_beside_the_daily_runs(spark, tiny_dir, tmp_path):
     cli.main(["job", "service_extract", "--data", tiny_dir, "--output", str(tmp_path), *AS_OF])
     written = csv_records(tmp_path / "single_runs/20240115/results/service_extract")

@@ -5,7 +5,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from curbstop.operators.joins import ROWS_PER_TASK_SETTING, absent_from, attach, lookup
+from curbstop.operators.joins import ROWS_PER_TASK_SETTING, absent_from, attach, is_even, lookup
 from curbstop.operators.sequences import with_next
 from curbstop.plans.cleaning import DEVICE_SCREEN
 from tests.support import bag, configured, final_plan, frame
@@ -76,6 +76,18 @@ def test_copies_on_both_sides_do_not_multiply(spark):
     assert absent_from(skewed(spark), copies, ["key"]).count() == N_ROWS * 2 // 3
 
 
+def test_copies_of_one_row_do_not_make_a_key_crowded(spark):
+    copies = spark.range(N_ROWS).select(F.lit("hot").alias("key"), F.lit("same").alias("value"))
+    assert "_n_parts" not in final_plan(attach(skewed(spark).drop("value"), copies, ["key"]))
+
+
+@pytest.mark.parametrize("hot_key", ["hot", None])
+def test_a_key_is_even_only_if_no_table_has_a_hot_value(spark, hot_key):
+    rows = skewed(spark, hot_key)
+    cool = rows.where("key != 'hot'")
+    assert is_even("key", cool, cool) and not is_even("key", cool, rows)
+
+
 def test_screening_spreads_a_placeholder_identifier(spark):
     flagged = DEVICE_SCREEN.flag(skewed(spark).toDF("register", "radio"))
     assert largest_share(flagged) < 0.1

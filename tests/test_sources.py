@@ -13,15 +13,17 @@ from pyspark import TaskContext
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from curbstop.plans.reports import audit_feed
 from curbstop.schemas import STORED_LAYER
 from curbstop.sources import feed, files
 from curbstop.sources.csv_files import read_csv, write_csv, write_csv_by
 from curbstop.sources.layer import LayerStore
+from curbstop.sources.records import read_records
 from curbstop.sources.scratch import CHECKPOINT_SETTING, Scratch, shared_root
 from curbstop.sources.tables import MissingColumnsError, ParquetTables
 from curbstop.sources.versions import ConcurrentWriteError, VersionedFolder, replace_partition
 from tests.rows import feed_line
-from tests.support import bag, csv_records, frame
+from tests.support import bag, configured, csv_records, frame
 
 CELLS = {"name": "string", "n": "bigint", "value": "double", "at": "timestamp_ntz", "note": "string"}
 
@@ -90,6 +92,30 @@ def test_quoted_feed_fields_come_back_whole(spark):
     assert bag(parsed.select("radio", "register")) == bag((radio, "g") for radio in radios)
 
 
+@pytest.mark.parametrize("piece_bytes", ["128m", "301"])
+def test_records_that_span_lines_stay_whole_however_the_files_are_cut(spark, tmp_path, piece_bytes):
+    # The comments and the broken lines are made up for the test.
+    comments = ["plain", "gate,\nleft", ",\n", ",\n", "\n,", 'a "b"\n\n"c"', "x\r\ny", "long\n" * 200, "a,b"] * 3
+    quoted = ['"{}"'.format(text.replace('"', '""')) for text in comments]
+    lines = [
+        feed_line(38 + n % 4, radio=str(n), register="g" if n % 5 else '"g\n"', comment=text, latitude="35.7")
+        for n, text in enumerate(quoted)
+    ]
+    broken = [',,,,unclosed,"oops', ",,,,after", ',,,,stray,5" pipe']
+    (tmp_path / "a.csv").write_bytes("\r\n".join([*lines[:10], *broken, *lines[10:20]]).encode())
+    (tmp_path / "b.csv").write_bytes("".join(f"{line}\n" for line in lines[20:]).encode())
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": piece_bytes}):
+        assert bag(read_records(spark, str(tmp_path))) == bag(zip([*lines, *broken]))
+    audited = audit_feed(spark, str(tmp_path / "b.csv"), str(tmp_path / "run"))
+    expected = [
+        (str(n), 35.7, text, 38 + n % 4, lines[n].count("\n") + 1, ("short", "short", "ok", "long")[n % 4])
+        for n, text in enumerate(comments)
+    ][20:]
+    assert bag(audited.select("radio", "latitude", "comment", "n_fields", "n_lines", "layout")) == bag(expected)
+    reported = csv_records(tmp_path / "run/bad_data/irregular_feed_records")
+    assert sorted(row["radio"] for row in reported) == [row[0] for row in expected if row[-1] != "ok"]
+
+
 def test_an_absent_column_is_named(spark, tmp_path):
     frame(spark, STORED_LAYER, []).drop("radio").write.parquet(str(tmp_path / "meter_layer.parquet"))
     with pytest.raises(MissingColumnsError, match="lacks the columns: radio"):
@@ -102,33 +128,37 @@ def test_a_failed_write_leaves_the_previous_layer_in_force(spark, tmp_path):
 
     store = LayerStore(spark, str(tmp_path), lambda: layer_of(1))
     assert store.flat().count() == 1
-    store.commit(layer_of(1, 2), "second")
+    store.rewrite(lambda _: layer_of(1, 2), "second")
     with pytest.raises(PySparkException, match="disk full"):
-        store.commit(store.current().withColumn("radio", F.raise_error("disk full").cast("string")), "broken")
+        store.rewrite(lambda rows: rows.withColumn("radio", F.raise_error("disk full").cast("string")), "broken")
     assert store.flat().count() == 2
-    store.commit(layer_of(1, 2, 3), "third")
+    store.rewrite(lambda _: layer_of(1, 2, 3), "third")
     assert [version.label for version in store.newest_first()] == ["third", "second"]
 
 
 def test_a_version_does_not_undo_one_stored_while_it_was_being_written(spark, tmp_path):
     folder = VersionedFolder(spark, str(tmp_path))
 
-    def write_slowly(path, mode):
-        folder.commit(spark.range(1), "quick")
+    def write_slowly(path, mode, **_):
+        folder.commit(spark.range(1), "quick", None)
         spark.range(2).write.options(**files.LEAVE_UNMARKED).parquet(path, mode)
 
     slow_rows = Mock(**{"write.options.return_value.parquet": write_slowly})
     with pytest.raises(ConcurrentWriteError):
-        folder.commit(slow_rows, "slow")
+        folder.commit(slow_rows, "slow", None)
     assert [version.label for version in folder.newest_first()] == ["quick"]
 
 
 def test_a_writer_prunes_only_the_versions_it_stored_itself(spark, tmp_path):
-    VersionedFolder(spark, str(tmp_path)).commit(spark.range(1), "earlier")
+    VersionedFolder(spark, str(tmp_path)).commit(spark.range(1), "earlier", None)
     folder = VersionedFolder(spark, str(tmp_path), keep=2)
     for label in "abc":
-        folder.commit(spark.range(1), label)
+        folder.commit(spark.range(1), label, folder.latest())
     assert [version.label for version in folder.newest_first()] == ["c", "b", "earlier"]
+    still_used = [folder.latest().path]
+    for label in "def":
+        folder.commit(spark.range(1), label, folder.latest(), uses=still_used)
+    assert [version.label for version in folder.newest_first()] == ["f", "e", "c", "earlier"]
 
 
 def test_retried_tasks_neither_repeat_rows_nor_inflate_counts(spark, tmp_path):

@@ -1,43 +1,54 @@
 """Late, repeated and interrupted deliveries. Whole-table results are compared with SQL elsewhere."""
 
+import random
+import shutil
 from dataclasses import replace
 from datetime import date
 from functools import partial
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from curbstop.jobs.streams import stream_daily_installs
-from curbstop.schemas import CHANGE, SOURCE_TABLES, STORED_LAYER
+from curbstop.jobs import streams
+from curbstop.plans.changes import merge_in_order
+from curbstop.schemas import NUMBERED_CHANGE, SOURCE_TABLES, STORED_LAYER
 from curbstop.settings import DEFAULTS
-from curbstop.sources.layer import LayerStore
+from curbstop.sources import files
+from curbstop.sources.layer import LayerStore, flatten_layer
 from curbstop.sources.versions import VersionedFolder
 from curbstop.streaming import devices, events, layer
 from curbstop.streaming.inbox import Inbox
+from curbstop.streaming.job import StreamJob
 from curbstop.streaming.keyed_table import KeyedTable
 from tests.rows import drawn, event, feed_line, service
-from tests.support import bag, frame
+from tests.support import bag, configured, final_plan, frame, stated
+
+FEED = SOURCE_TABLES["device_feed"]
+
+
+def crashing_after(step):
+    def crash(*arguments, **options):
+        step(*arguments, **options)
+        raise ConnectionError("cluster lost")
+
+    return crash
 
 
 @pytest.fixture
 def stream(spark, tmp_path, monkeypatch):
     """Feed batches to a job and return its result. The last batch crashes once, right after its first write."""
-    commit = VersionedFolder.commit
 
-    def commit_then_crash(folder, rows, label):
-        commit(folder, rows, label)
-        raise ConnectionError("cluster lost")
-
-    def run(make_job, layout, *batches):
-        inbox = Inbox(spark, str(tmp_path / "job"), layout)
+    def run(make_job, layout, *batches, write=(VersionedFolder, "commit")):
+        inbox = Inbox(spark, str(tmp_path / "inbox"), layout)
         for number, rows in enumerate(batches):
-            load = partial(inbox.load, rows=frame(spark, layout, rows), name=f"batch{number}", part=F.lit(0))
+            inbox.stage(frame(spark, layout, rows), F.lit(0))
             if number == len(batches) - 1:
                 with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="cluster lost"):
-                    patch.setattr(VersionedFolder, "commit", commit_then_crash)
-                    load(make_job(inbox.stream(), inbox.folder))
-            result = load(make_job(inbox.stream(), inbox.folder))
+                    patch.setattr(*write, crashing_after(getattr(*write)))
+                    inbox.feed(make_job(inbox.stream(in_order=True), str(tmp_path / "job")))
+            result = inbox.feed(make_job(inbox.stream(in_order=True), str(tmp_path / "job")))
         return result
 
     return run
@@ -112,28 +123,129 @@ def test_repeated_changes_are_merged_and_rejected_once(spark, stream, tmp_path):
         service(3, action="add", status=0),
         service(4, action="add", status=0, cycle=None),
     ]
-    result = stream(partial(layer.merge_change_stream, layer=store), CHANGE, plan * 2, plan)
+    result = stream(partial(layer.merge_change_stream, layer=store), NUMBERED_CHANGE, plan[1:] * 2, plan * 2)
     expected = [("S1", None, 1), ("S2", "12 OAK ST", 2), ("S3", "12 OAK ST", 0)]
     assert bag(result.select("service_id", "address", "status")) == bag(expected)
     assert bag(layer.rejected_adds(spark, str(tmp_path / "job")).read().select("service_id")) == bag([("S4",)])
 
 
-def test_loading_the_same_delivery_again_appends_nothing(spark, tmp_path):
-    inbox = Inbox(spark, str(tmp_path), SOURCE_TABLES["device_feed"])
-    lines = frame(spark, inbox.layout, [line(1, "r1"), line(2, ""), line(3, "r1")])
-    for _ in range(2):
-        result = inbox.load(devices.ingest(inbox.stream(), inbox.folder), lines, "day", F.col("line_no") % 2)
-    assert bag(result.select("line_no", "destination")) == bag([(1, "accepted"), (2, "quarantine"), (3, "accepted")])
-    assert len(list(tmp_path.glob("result/destination=*"))) == 2
+def test_changes_fold_in_order_and_a_late_copy_undoes_nothing(spark, stream, tmp_path):
+    store = LayerStore(spark, str(tmp_path / "layer"), lambda: frame(spark, STORED_LAYER, [drawn(1)]))
+    first = [
+        service(1, change_no=2, action="remove", status=2),
+        service(1, change_no=1, action="update", address="ELM", status=1),
+        service(2, change_no=4, action="update", address="ASH", status=1),
+        service(2, change_no=3, action="add", status=0),
+    ]
+    second = [first[1], service(3, change_no=5, action="update", address="FIR"), service(3, change_no=6, action="add")]
+    make_job = partial(layer.merge_change_stream, layer=store)
+    result = stream(make_job, NUMBERED_CHANGE, first, second, write=(LayerStore, "rewrite_services"))
+    expected = [("S1", "ELM", 2), ("S2", "ASH", 1), ("S3", "12 OAK ST", None)]
+    assert bag(result.select("service_id", "address", "status")) == bag(expected)
+
+
+def test_any_changes_give_the_same_layer_in_one_batch_as_one_by_one(spark):
+    pick, changes = random.Random(5).choice, []
+    for number in range(200):
+        action, point = pick(["add", "update", "update", "remove"]), pick([None, 0.0, number + 1.0])
+        values = {"address": str(number), "status": number, "x": point, "y": point, "cycle": pick([1, 1, None])}
+        changes.append(service(pick(range(40)), change_no=number, action=action, **values))
+    expected = {f"S{number}": ["12 OAK ST", 1, None] for number in range(20)}
+    for change in changes:
+        row = expected.get(change["service_id"])
+        if row is None and change["action"] == "add" and change["cycle"]:
+            expected[change["service_id"]] = [change["address"], change["status"], change["x"]]
+        elif row and change["action"] == "update":
+            row[:] = change["address"], change["status"], row[2] or change["x"] or row[2]
+        elif row and change["action"] == "remove":
+            row[1] = change["status"]
+    stored = frame(spark, STORED_LAYER, [drawn(number, shape=None) for number in range(20)])
+    merged = flatten_layer(merge_in_order(stored, frame(spark, NUMBERED_CHANGE, changes[::-1])))
+    assert bag(merged.select("service_id", "address", "status", "x")) == bag((k, *v) for k, v in expected.items())
+
+
+def test_each_line_is_matched_once_despite_a_crash_and_billing_does_not_move(spark, stream):
+    billing = frame(spark, "service_id string, radio string, register string", [("S1", "r1", "g1"), (None, "r2", "g2")])
+    holders = devices.identifier_holders(billing)
+    result = stream(
+        partial(devices.match_with_billing, holders=holders),
+        FEED,
+        [line(1, "r1", "g1"), line(2, "r1", "g2"), line(3, "", "g1")],
+        [line(4, "rX", "g1"), line(5, "r1", "gX"), line(6, "g1", "r1"), line(7, "r2", "g2")],
+        write=(devices, "replace_partition"),
+    )
+    assert bag(result.drop("radio", "register")) == bag(
+        [
+            (1, "exact", "S1", "S1"),
+            (2, "crossed", "S1", None),
+            (4, "wrong_radio", None, "S1"),
+            (5, "wrong_register", "S1", None),
+            (6, "unmatched", None, None),
+            (7, "exact", None, None),
+        ]
+    )
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = final_plan(devices.matched_lines(result.select("line_no", "radio", "register"), holders)).splitlines()
+    scan = next(number for number, step in enumerate(plan) if "InMemoryTableScan" in step)
+    assert not any("Exchange" in step for step in plan[scan - 4 : scan])
+    holders.unpersist()
+
+
+@pytest.mark.parametrize(
+    ("name", "table", "as_folder"),
+    [
+        ("stream_device_ingest", "device_feed", False),
+        ("stream_device_state", "device_feed", True),
+        ("stream_duplicate_keys", "device_feed", False),
+        ("stream_device_match", "device_feed", True),
+        ("stream_point_backfill", "device_feed", False),
+        ("stream_latest_event", "meter_event", False),
+        ("stream_daily_installs", "meter_event", True),
+    ],
+)
+def test_a_job_equals_one_run_after_a_stop_a_grown_table_and_a_new_day(
+    spark, tiny_dir, tmp_path, monkeypatch, name, table, as_folder
+):
+    data, settings = tmp_path / "data", replace(DEFAULTS, output_dir=str(tmp_path / "output"))
+    path, rows = data / f"{table}.parquet", pq.read_table(f"{tiny_dir}/{table}.parquet")
+    (path if as_folder else data).mkdir(parents=True)
+    for other in SOURCE_TABLES.keys() - {table}:
+        shutil.copy(f"{tiny_dir}/{other}.parquet", data)
+    job, half = partial(getattr(streams, name), spark, str(data)), len(rows) // 2
+
+    pq.write_table(rows[:half], path / "first.parquet" if as_folder else path)
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(StreamJob, "catch_up", crashing_after(StreamJob.catch_up))
+        job(settings)
+    pq.write_table(rows[half:] if as_folder else rows, path / "second.parquet" if as_folder else path)
+    expected = bag(stated(tiny_dir, name.replace("stream_latest", "latest")))
+    assert bag(job(settings)) == expected
+
+    delivered = set(tmp_path.glob("output/inbox/**/*.parquet"))
+    assert sum(pq.read_metadata(file).num_rows for file in delivered) == len(rows)
+    assert bag(job(replace(settings, as_of=date(2024, 1, 16)))) == expected
+    assert set(tmp_path.glob("output/inbox/**/*.parquet")) == delivered
+
+
+def test_jobs_share_an_inbox_that_takes_late_and_renumbered_lines_in_bounded_deliveries(spark, tmp_path):
+    inbox, table = Inbox(spark, str(tmp_path / "inbox"), FEED), str(tmp_path / "feed")
 
+    def load(name, lines=None):
+        if lines is not None:
+            frame(spark, FEED, lines).coalesce(1).write.parquet(table, mode="overwrite")
+        result = inbox.load(devices.ingest(inbox.stream(), str(tmp_path / name)), table, "line_no")
+        return bag(result.select("line_no", "radio", "destination"))
 
-def test_a_history_kept_as_a_folder_is_streamed_in_place_and_only_once(spark, tmp_path):
-    settings = replace(DEFAULTS, output_dir=str(tmp_path / "output"))
-    for n_distinct, posted in [(3, "abca"), (5, "ade")]:
-        rows = frame(spark, SOURCE_TABLES["meter_event"], [event(number, "S", 1) for number in posted])
-        rows.repartition(2).write.mode("append").parquet(str(tmp_path / "meter_event.parquet"))
-        assert bag(stream_daily_installs(spark, str(tmp_path), settings)) == bag([(date(2023, 5, 1), n_distinct, 0)])
-    assert not list(tmp_path.rglob("inbox"))
+    assert not load("first", [])
+    lines = [line(number, f"r{number}") for number in range(2, 42)]
+    inbox.batch_bytes = 300
+    load("first", lines)
+    assert len(files.subfolders(spark, inbox.path)) > 3
+    expected = [*((n, f"r{n}", "accepted") for n in range(2, 42)), (1, None, "quarantine"), (2, "anew", "accepted")]
+    assert load("first", [line(1, ""), line(2, "anew"), *lines[1:]]) == bag(expected)
+    assert len(list(tmp_path.glob("first/result/destination=*"))) == 2
+    inbox.batch_bytes = 2**20
+    assert load("second") == bag(expected) and len(list(tmp_path.glob("second/progress/commits/[0-9]*"))) > 1
 
 
 def test_a_keyed_table_reads_the_same_before_and_after_compaction(spark, tmp_path):
