@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from curbstop.operators.graphs import rank_chains
 from curbstop.operators.joins import absent_from, lookup
 from curbstop.operators.keys import unique_rows
-from curbstop.operators.tables import union_all, union_labelled, with_prefix
+from curbstop.operators.tables import as_rows, union_all, union_labelled, with_prefix
 from curbstop.plans.cleaning import IDENTIFIERS, by_identifier
 from curbstop.sources.scratch import Scratch, materialize
 
@@ -88,10 +88,12 @@ def _settle(claims: DataFrame) -> DataFrame:
             best = scratch.materialize(_best_claims(claims), "best-claims")
             offers = best.where(F.col("n_rivals") == 1).select("first.*")
             taken = offers.groupBy("meter_number").agg(F.min_by(claim, "doubt").alias("claim")).select("claim.*")
-            granted, n_granted = scratch.materialize_counting(taken.withColumn("step", F.lit(step).cast("bigint")), "grants")
+            taken = taken.withColumn("step", F.lit(step).cast("bigint"))
+            granted, n_granted = scratch.materialize_counting(taken, "grants")
             if not n_granted:
                 return materialize(union_all([*grants, granted]), "grants")
-            links, n_links = scratch.materialize_counting(_implications(best, granted, claims.columns), "implications", F.col("granted"))
+            links = _implications(best, granted, claims.columns)
+            links, n_links = scratch.materialize_counting(links, "implications", F.col("granted"))
             if n_links:
                 granted = scratch.materialize(granted.unionByName(_forced(links, step, scratch)), "grants")
                 step = granted.agg(F.max("step")).first()[0]
