@@ -41,7 +41,7 @@ def _flat_value(name: str, kind: str) -> Column:
 def export_stamp(spark: SparkSession, path: str) -> str | None:
     """What tells one export of the layer from the next, wherever it lies; None if there is none."""
     stamps = sorted(files.data_files(spark, path).values()) if files.exists(spark, path) else []
-    return hashlib.sha256(" ".join(stamps).encode()).hexdigest() if stamps else None
+    return hashlib.sha256(str(stamps).encode()).hexdigest() if stamps else None
 
 
 @dataclass(frozen=True)
