@@ -7,6 +7,7 @@ import math
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
+from datetime import date
 from pathlib import Path
 
 import duckdb
@@ -16,7 +17,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from curbstop.jobs import sql
-from curbstop.schemas import SOURCE_TABLES, Layout, ddl
+from curbstop.schemas import SOURCE_TABLES, STORED_LAYER, Layout, ddl
+from curbstop.settings import DEFAULTS
 
 
 def frame(spark: SparkSession, schema: str | Layout, rows: Iterable[tuple | dict]) -> DataFrame:
@@ -50,11 +52,13 @@ def evaluate(spark: SparkSession, expression: Column, schema: str, rows: Iterabl
     return frame(spark, schema, rows).select(expression).toArrow().column(0).to_pylist()
 
 
-def duck(data_dir: str, query: str) -> pa.Table:
-    """The result of DuckDB SQL over the source tables of a folder."""
+def duck(data_dir: str, query: str, **replaced: pa.Table) -> pa.Table:
+    """The result of DuckDB SQL over the source tables of a folder, some of which may be `replaced`."""
     with duckdb.connect() as database:
-        for name in SOURCE_TABLES:
+        for name in SOURCE_TABLES.keys() - replaced.keys():
             database.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
+        for name, table in replaced.items():
+            database.register(name, table)
         return database.sql(query).to_arrow_table()
 
 
@@ -62,6 +66,20 @@ def stated(data_dir: str, name: str) -> pa.Table:
     return duck(data_dir, sql.statement(name))
 
 
+def stated_run(data_dir: str, day: date, flat_layer: list[dict]) -> list[dict]:
+    """The flat layer as the SQL has it after a run on another day, with the `action` that the run took on each row."""
+    stored = [{**row, "shape": {"x": row["x"], "y": row["y"]}} for row in flat_layer]
+    layer = pa.Table.from_pylist(stored, to_arrow_schema(StructType.fromDDL(ddl(STORED_LAYER))))
+    query = sql.statement("sync_replay_apply").replace(str(DEFAULTS.as_of), str(day))
+    touched = {row["service_id"]: row for row in duck(data_dir, query, meter_layer=layer).to_pylist()}
+    return [*({**row, "action": None} for row in flat_layer if row["service_id"] not in touched), *touched.values()]
+
+
+def picked(rows: Iterable[dict], columns: Iterable[str]) -> Counter:
+    """The `bag` of some columns of the rows."""
+    return bag(tuple(row[name] for name in columns) for row in rows)
+
+
 def csv_records(folder: Path) -> list[dict]:
     """The rows of a report, as another tool would read them."""
     found = []

@@ -20,7 +20,7 @@ from curbstop.settings import DEFAULTS
 from curbstop.sources.layer import LayerStore, flatten_layer
 from curbstop.sources.versions import ConcurrentWriteError
 from tests.rows import SURVEYED, drawn, service
-from tests.support import bag, frame, records, stated
+from tests.support import bag, frame, picked, records, stated, stated_run
 
 
 def store_of(spark, folder, rows):
@@ -100,6 +100,18 @@ def test_the_history_gives_back_every_snapshot(spark, tmp_path):
     assert bag(history.as_of(days[1] + timedelta(days=1))) == bag(frame(spark, LAYER, snapshots[1]))
 
 
+def test_the_history_of_daily_runs_holds_each_day_in_the_longest_stretches(spark, small_dir):
+    history = records(sync.layer_history(spark, small_dir))
+    layer = stated(small_dir, "layer_load").to_pylist()
+    for day in (DEFAULTS.as_of + timedelta(days=offset) for offset in range(-1, 3)):
+        layer = stated_run(small_dir, day, layer) if day >= DEFAULTS.as_of else layer
+        valid = [row for row in history if row["valid_from"] <= day < (row["valid_to"] or date.max)]
+        ending, starting = ([row for row in history if row[edge] == day] for edge in ("valid_to", "valid_from"))
+        assert picked(valid, LAYER) == picked(layer, LAYER)
+        assert not picked(ending, LAYER) & picked(starting, LAYER)
+    assert max(row["valid_from"] for row in history) > DEFAULTS.as_of
+
+
 def test_a_run_enters_the_history_and_can_be_taken_back_from_its_folder_alone(spark, tiny_dir, tmp_path):
     settings = replace(DEFAULTS, output_dir=str(tmp_path))
     history = sync.layer_history(spark, tiny_dir, settings, n_days=1)
