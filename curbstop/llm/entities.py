@@ -11,12 +11,16 @@ from curbstop.llm.documents import let
 
 # Common given names by gender and script.
 GIVEN_NAMES = {
-    ("female", "latin"): """Alice Amelia Anna Barbara Camille Carmen Charlotte Chloe Claire Claudia Elena Elizabeth Emily
-        Emma Fatima Giulia Hannah Helga Isabel Jane Jennifer Jessica Julia Karen Laura Linda Lisa Lucía Margaret Maria
-        Marie Mary María Monika Nancy Nathalie Olivia Patricia Priya Sabine Sarah Sofia Sophie Susan Ursula""".split(),
-    ("male", "latin"): """Ahmed Andreas Andrew Antonio Bob Carlos Charles Daniel David Diego François George Giovanni Hans
-        Henry Jacques James Javier John Joseph José Juan Jürgen Klaus Luis Lukas Manuel Marco Matthew Michael Miguel
-        Mohammed Nicolas Oliver Pablo Paul Pedro Peter Pierre Richard Robert Stefan Thomas William Wolfgang""".split(),
+    ("female", "latin"): """
+        Alice Amelia Anna Barbara Camille Carmen Charlotte Chloe Claire Claudia Elena Elizabeth Emily Emma Fatima
+        Giulia Hannah Helga Isabel Jane Jennifer Jessica Julia Karen Laura Linda Lisa Lucía Margaret Maria
+        Marie Mary María Monika Nancy Nathalie Olivia Patricia Priya Sabine Sarah Sofia Sophie Susan Ursula
+    """.split(),
+    ("male", "latin"): """
+        Ahmed Andreas Andrew Antonio Bob Carlos Charles Daniel David Diego François George Giovanni Hans Henry
+        Jacques James Javier John Joseph José Juan Jürgen Klaus Luis Lukas Manuel Marco Matthew Michael Miguel
+        Mohammed Nicolas Oliver Pablo Paul Pedro Peter Pierre Richard Robert Stefan Thomas William Wolfgang
+    """.split(),
     ("female", "cyrillic"): "Анна Екатерина Елена Ирина Мария Наталья Ольга Светлана Татьяна Юлия".split(),
     ("male", "cyrillic"): "Александр Алексей Андрей Владимир Дмитрий Иван Михаил Николай Павел Сергей".split(),
     ("female", "greek"): "Αγγελική Βασιλική Δήμητρα Ελένη Κατερίνα Μαρία Σοφία".split(),
@@ -29,6 +33,9 @@ TITLES = "Doña Dr Frau Herr Madame Miss Mlle Mme Monsieur Mr Mrs Ms Prof Señor
 # Endings of names that tell the bearer's gender. A surrogate keeps them.
 GENDER_ENDINGS = "a dóttir o ová ska ski son а ев ева ин ина ов ова ская ский я α ας η ης ος ου".split()
 
+# Words that end a street's name.
+STREET_TYPES = "Ave Avenue Blvd Boulevard Court Drive Lane Ln Place Rd Road St Street Terrace Way".split()
+
 # Classes of characters, each with those that may replace one of them. The first class that fits applies.
 Alphabets = Sequence[tuple[str, str]]
 DIGITS: Alphabets = [(r"\d", "0123456789")]
@@ -120,6 +127,30 @@ class Card(Number):
         return let(F.concat(F.substring(identity, 1, 1), self.redrawn(middle, seed, attempt)), checked)
 
 
+class BankAccount(Number):
+    """An IBAN. Keeps the country and the bank's letters, and has valid check digits."""
+
+    name = "iban"
+    pattern = r"[A-Z]{2}\d{2} ?[A-Z\d]{4}(?: ?\d{4}){2,6}(?: ?\d{1,3})?"
+
+    def identity(self, mention: Column) -> Column:
+        return F.replace(mention, F.lit(" "))
+
+    def propose(self, identity: Column, seed: Column, secret: Column, attempt: int) -> Column:
+        def appended(remainder: Column, character: Column) -> Column:
+            return F.concat(remainder.cast("string"), F.conv(character, 36, 10)).cast("int") % 97
+
+        def checked(account: Column) -> Column:
+            remainder = F.aggregate(F.split(F.concat(account, country, F.lit("00")), ""), F.lit(0), appended)
+            return F.concat(country, F.format_string("%02d", 98 - remainder), account)
+
+        country = F.substring(identity, 1, 2)
+        return let(self.redrawn(F.substring(identity, F.lit(5), F.length(identity)), seed, attempt), checked)
+
+    def render(self, mention: Column, surrogate: Column) -> Column:
+        return super().render(mention, _digits(surrogate))
+
+
 class SocialSecurityNumber(Number):
     name = "ssn"
     pattern = r"\d{3}-\d{2}-\d{4}"
@@ -136,14 +167,16 @@ class Phone(Number):
 
     def identity(self, mention: Column) -> Column:
         digits = _digits(mention)
-        return F.when(mention.startswith("+") | (F.length(digits) > 10), digits).otherwise(F.concat(F.lit("1"), digits))
+        has_country_code = mention.startswith("+") | (F.length(digits) > 10)
+        return F.when(has_country_code, digits).otherwise(F.concat(F.lit("1"), digits))
 
     def propose(self, identity: Column, seed: Column, secret: Column, attempt: int) -> Column:
         # Neither the area code nor the exchange of a North American number begins with 0 or 1.
         drawn = self.redrawn(identity, seed, attempt)
         area, exchange = (_pick("23456789", seed, F.lit(index)) for index in (1, 4))
         north_american = F.overlay(F.overlay(drawn, F.concat(F.lit("1"), area), 1), exchange, 5)
-        return F.when(identity.startswith("1"), north_american).otherwise(F.overlay(drawn, F.substring(identity, 1, 2), 1))
+        elsewhere = F.overlay(drawn, F.substring(identity, 1, 2), 1)
+        return F.when(identity.startswith("1"), north_american).otherwise(elsewhere)
 
     def render(self, mention: Column, surrogate: Column) -> Column:
         unwritten = F.length(self.identity(mention)) - F.length(_digits(mention))
@@ -179,6 +212,19 @@ class IPv6(Kind):
         return _scrambled(identity if attempt < STRICT_ATTEMPTS else F.lit(":".join(["0000"] * 8)), seed, HEX_DIGITS)
 
 
+class StreetAddress(Kind):
+    """A house number and a street. Neighbours stay neighbours, on a made-up street of the same type."""
+
+    name = "address"
+    pattern = rf"[1-9]\d{{0,4}}+ (?:{NAME_WORD} ){{1,3}}(?:{'|'.join(STREET_TYPES)})"
+
+    def propose(self, identity: Column, seed: Column, secret: Column, attempt: int) -> Column:
+        rest, street, street_type = (F.regexp_extract(identity, r"\d(\d*)(.*)( .*)", group) for group in (1, 2, 3))
+        longer = F.concat(rest, F.lit("0" * (attempt // 4)))
+        house = F.concat(_pick("123456789", seed, F.lit(-1)), _scrambled(longer, seed, DIGITS))
+        return F.concat(house, _scrambled(street, keyed(secret, street), CHARACTERS), street_type)
+
+
 class Name(Kind):
     """One word of a person's name. Vowels replace vowels and consonants consonants, so it can still be pronounced."""
 
@@ -193,7 +239,7 @@ class Name(Kind):
 
 
 NAME = Name()
-PATTERNED = (Email(), Card(), SocialSecurityNumber(), Phone(), IPv4(), IPv6())
+PATTERNED = (Email(), BankAccount(), Card(), SocialSecurityNumber(), Phone(), IPv4(), IPv6(), StreetAddress())
 KINDS = (*PATTERNED, NAME)
 
 

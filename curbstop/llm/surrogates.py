@@ -14,7 +14,18 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from curbstop.llm.documents import document_key, let, with_joined
-from curbstop.llm.entities import ALNUM, GIVEN_NAMES, KINDS, NAME, NAME_WORD, PATTERNED, TITLES, Kind, interleaved, keyed
+from curbstop.llm.entities import (
+    ALNUM,
+    GIVEN_NAMES,
+    KINDS,
+    NAME,
+    NAME_WORD,
+    PATTERNED,
+    TITLES,
+    Kind,
+    interleaved,
+    keyed,
+)
 from curbstop.operators.joins import lookup
 from curbstop.operators.tables import computed_once, union_all
 from curbstop.sources.scratch import Scratch, materialize
@@ -30,13 +41,15 @@ def replace_personal_data(
 ) -> DataFrame:
     """Replace the personal data in `text`, and add the `entities` replaced, in order, with `kind` and `surrogate`.
 
-    Found are e-mail and IP addresses, phone, card and social security numbers, and names: capitalised words after a
-    title or from one of the `given_names` on, and these words wherever else the document has them. Listed given names
-    are exchanged within their gender and script. Every other surrogate is checked to differ from all real values and
-    all other surrogates of the corpus. The same `secret` and corpus give the same result.
+    Found are e-mail, IP and street addresses, phone, card, bank account and social security numbers, and names:
+    capitalised words after a title or from one of the `given_names` on, and these words wherever else the document has
+    them. Listed given names are exchanged within their gender and script. Every other surrogate is checked to differ
+    from all real values and all other surrogates of the corpus; of two entities that draw the same, the lesser keeps
+    it. The same `secret` and corpus give the same result.
 
-    Texts without personal data, null and empty ones included, stay as they are and are never shuffled. Repeated rows
-    stay and are treated alike. An empty table gives an empty one.
+    Texts of any length are searched whole. Those without personal data, null and empty ones included, stay as they are
+    and are never shuffled. Repeated rows and rows without an id stay and are treated alike. Other columns pass through,
+    but for one named `entities`. An empty table gives an empty one.
     """
     exchange = _exchanged_names(given_names.values(), secret)
     full_name = _full_name(chain.from_iterable(given_names.values()))
@@ -79,8 +92,8 @@ def _mentions(docs: DataFrame, full_name: str) -> DataFrame:
     def with_name_words(first_pass: Column) -> Column:
         names = F.array_join(F.filter(first_pass, lambda mention: mention.rlike(f"^{full_name}$")), " ")
         words = F.array_except(F.regexp_extract_all(names, F.lit(NAME_WORD), 0), F.lit(TITLES))
-        again = let(words, lambda all: F.regexp_extract_all("text", _pattern(F.concat(all, F.transform(all, F.upper))), 0))
-        return F.when(names == "", first_pass).otherwise(again)
+        spellings = let(words, lambda plain: F.concat(plain, F.transform(plain, F.upper)))
+        return F.when(names == "", first_pass).otherwise(F.regexp_extract_all("text", _pattern(spellings), 0))
 
     found = let(F.regexp_extract_all("text", _pattern(F.lit(full_name)), 0), with_name_words)
     mentions = docs.select(document_key().alias("key"), F.posexplode(found).alias("position", "mention"))
@@ -90,7 +103,7 @@ def _mentions(docs: DataFrame, full_name: str) -> DataFrame:
 
 
 def _surrogates(entities: DataFrame, secret: Column, exchange: dict[str, str], scratch: Scratch) -> DataFrame:
-    """Each entity's `surrogate`. Of entities that draw the same free value, the first keeps it; the others draw again."""
+    """Each entity's `surrogate`. Of those that draw the same free value, the first keeps it; the others draw again."""
     exchanged = F.create_map(*map(F.lit, chain.from_iterable(exchange.items()))).cast("map<string, string>")
     given = entities.withColumn("surrogate", F.try_element_at(exchanged, F.col("identity")))
     settled, pending = [], given.where(F.col("surrogate").isNull())

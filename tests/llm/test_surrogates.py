@@ -14,6 +14,8 @@ TEXTS = {
     "email": "Write to Jo.Doe84@Mail.example.com, jo.doe84@mail.example.com or kim@mail.example.com.",
     "phone": "+1 (714) 555-0145 / 714.555.0145 / 1-714-555-0145 / (714) 555-0146 / +49 30 5550123",
     "card": "4111 1111 1111 1111 / 4111111111111111 / 3782-822463-10005 / 5000000000000001",
+    "iban": "DE00 1234 5678 9012 3456 78 / DE00123456789012345678 / GB00TEST12345612345678",
+    "street": "At 120 Quill Pen Road, not 7 Quill Pen Road or 45 Anna Quill St.",
     "ssn": "000-12-3456",
     "ip": "192.0.2.17 / 198.51.100.7 / 2001:db8::8a2e:370:7334",
     "latin": "Anna Schmidt met Mr. Okafor and John Schmidt. Then SCHMIDT thanked Anna, not the Schmidts.",
@@ -23,7 +25,12 @@ TEXTS = {
     "long": f"{prose(0, 300_000)} 192.0.2.17",
     "crowded": " / ".join(f"10.1.{100 + number // 100}.{100 + number % 100}" for number in range(10_000)),
 }
-CLEAN = [*ODD_TEXTS, "Version 1.2.3.4.5 of 2024-01-15, 999.1.1.1, a@b, ab4111111111111111cd", "GNU General Public License"]
+CLEAN = [
+    *ODD_TEXTS,
+    "Version 1.2.3.4.5 of 2024-01-15, 999.1.1.1, a@b, ab4111111111111111cd",
+    "GNU General Public License",
+    "In 1999 the Road was 3 Metres Wide, see AB12 THIS THAT",
+]
 
 
 def shape(text):
@@ -40,7 +47,7 @@ def replaced(spark):
     return dict(zip([*TEXTS, *CLEAN], rows, strict=True))
 
 
-@pytest.mark.parametrize("name", ["email", "phone", "card", "ssn", "elsewhere", "unspaced", "long", "crowded"])
+@pytest.mark.parametrize("name", sorted(TEXTS.keys() - {"ip", "latin", "scripts"}))
 def test_surrogates_keep_the_format(replaced, name):
     assert replaced[name]["text"] != TEXTS[name] and shape(replaced[name]["text"]) == shape(TEXTS[name])
 
@@ -68,6 +75,18 @@ def test_numbers_are_valid_for_their_kind(replaced):
     assert [entity["kind"] for entity in replaced["ip"]["entities"]] == ["ipv4", "ipv4", "ipv6"]
 
 
+def test_accounts_keep_their_country_and_bank_and_have_valid_check_digits(replaced):
+    spaced, plain, british = replaced["iban"]["text"].split(" / ")
+    assert spaced.replace(" ", "") == plain and plain.startswith("DE") and re.match(r"GB\d\dTEST", british)
+    for account in (plain, british):
+        assert int("".join(str(int(character, 36)) for character in account[4:] + account[:4])) % 97 == 1
+
+
+def test_neighbours_stay_on_one_street(replaced):
+    assert re.fullmatch(r"At [1-9]\d\d (\w+ \w+) Road, not [1-9] \1 Road or .* St\.", replaced["street"]["text"])
+    assert not {"Quill", "Anna"} & set(replaced["street"]["text"].split())
+
+
 def test_names_keep_gender_script_and_family(replaced):
     pattern = r"(\w+) (\w+) met Mr\. (\w+) and (\w+) \2\. Then (\w+) thanked \1, not the Schmidts\."
     her, family, guest, him, shouted = re.fullmatch(pattern, replaced["latin"]["text"]).groups()
