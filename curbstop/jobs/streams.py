@@ -1,7 +1,8 @@
 """Jobs that bring a streaming job up to date with the feed or the event history and return what it has stored.
 
 Progress is saved under the output folder and goes by the rows delivered, never by the date. So a later call takes in
-exactly what the table has gained, in several batches. To leave a job running instead, start it from `curbstop.streaming`.
+exactly what the table has gained, in several batches. To leave a job running instead, start it from
+`curbstop.streaming`.
 """
 
 from __future__ import annotations

@@ -42,7 +42,8 @@ def key_counts(sources: Mapping[str, DataFrame]) -> DataFrame:
 
     def sketched(field: str) -> Column:
         value = empty_to_null(F.col(field))
-        return F.struct(F.count(value).alias("n_values"), F.hll_sketch_agg(value, SKETCH_BITS).alias("sketch")).alias(field)
+        sketch = F.hll_sketch_agg(value, SKETCH_BITS)
+        return F.struct(F.count(value).alias("n_values"), sketch.alias("sketch")).alias(field)
 
     return union_all(
         _by_splits(rows)
@@ -58,7 +59,8 @@ def source_overlap(sources: Mapping[str, DataFrame], kinds: tuple[str, ...]) ->
     of_kind = {kind: F.when(F.col("kind") == kind, identifier) for kind in kinds}
     per_kind = [F.theta_sketch_agg(value, SKETCH_BITS).alias(kind) for kind, value in of_kind.items()]
     merged = [F.theta_union_agg(kind, SKETCH_BITS).alias(kind) for kind in kinds]
-    sketches = union_labelled("source", {name: _by_splits(rows).agg(*per_kind).agg(*merged) for name, rows in sources.items()})
+    per_source = {name: _by_splits(rows).agg(*per_kind).agg(*merged) for name, rows in sources.items()}
+    sketches = union_labelled("source", per_source)
 
     def line(kind: str, first: str, second: str) -> dict[str, Column | str]:
         a, b = (F.first(F.when(F.col("source") == name, F.col(kind)), ignorenulls=True) for name in (first, second))

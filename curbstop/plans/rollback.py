@@ -26,7 +26,7 @@ COUNTS = ("n_restored", "n_conflicts")
 
 
 def roll_back(spark: SparkSession, layer: LayerStore, run_folder: str) -> DataFrame:
-    """Undo the run of `run_folder` on the live layer and store the result. Returns it flat, with the counts of `undo`."""
+    """Undo the run of `run_folder` on the live layer and store it. Returns it flat, with the counts of `undo`."""
     needed = [reports.SAVED_LAYER.path, *(report.path for report, _ in CHANGE_FILES.values()), REJECTED_ADDS]
     missing = [path for path in needed if not files.is_complete(spark, f"{run_folder}/{path}")]
     if missing:
@@ -49,7 +49,7 @@ def undo(stored_layer: DataFrame, flat_before: DataFrame, change_set: DataFrame)
     """The stored layer without the effects that `change_set` had on `flat_before`. Undoing twice is undoing once.
 
     A changed field gets its old value back if it still holds what the run wrote, which `n_restored` counts. Otherwise
-    someone has edited it since, and it stays and counts in `n_conflicts`. Rows that the run added are marked as removed.
+    someone has edited it since: it stays and counts in `n_conflicts`. Rows that the run added are marked as removed.
     """
     known = flat_before.select("object_id", F.lit(True).alias("known")).dropna().distinct()
     added = changes.accepted_adds(flat_before, change_set).select("service_id", "action")

@@ -181,7 +181,8 @@ def apply_changes(layer: LayerStore, change_set: DataFrame, run_folder: str | No
     def logged_and_merged(stored: DataFrame) -> DataFrame:
         steps = [lambda: layer.log.record(changes.change_log(flatten_layer(stored), change_set), as_of)]
         if run_folder:
-            steps.append(lambda: reports.replace_csv(change_set.where(changes.is_rejected()), run_folder, REJECTED_ADDS))
+            rejected = change_set.where(changes.is_rejected())
+            steps.append(lambda: reports.replace_csv(rejected, run_folder, REJECTED_ADDS))
         together(layer.spark, steps)
         return changes.merge_changes(stored, change_set)
 

@@ -74,7 +74,8 @@ def entries(spark: SparkSession, path: str) -> dict[str, bool]:
     file_system, hadoop_path = _resolve(spark, path)
     if not file_system.exists(hadoop_path):
         return {}
-    return dict(sorted((found.getPath().getName(), found.isDirectory()) for found in file_system.listStatus(hadoop_path)))
+    listed = file_system.listStatus(hadoop_path)
+    return dict(sorted((found.getPath().getName(), found.isDirectory()) for found in listed))
 
 
 def subfolders(spark: SparkSession, path: str) -> list[str]:

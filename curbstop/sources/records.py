@@ -76,14 +76,14 @@ def _joined(lines: DataFrame) -> DataFrame:
 
 
 def _spans(placed: DataFrame, scratch: Scratch) -> DataFrame:
-    """The first and last line of each record that has several. They, and no line between, have an odd number of quotes."""
-    odd = placed.where(_has_odd_quotes()).select(
-        "file", "piece", "number", F.col("value").rlike(_OPENS).alias("opens"), F.col("value").rlike(_CLOSES).alias("closes")
-    )
+    """The first and last line of each record that has several. Of its lines, only they have an odd count of quotes."""
+    opens, closes = F.col("value").rlike(_OPENS).alias("opens"), F.col("value").rlike(_CLOSES).alias("closes")
+    odd = placed.where(_has_odd_quotes()).select("file", "piece", "number", opens, closes)
     pairs = with_next(odd, "file", ["piece", "number", "closes"], F.col("piece")).where("opens and next.closes")
-    ends = F.struct("file", "piece", "number").alias("source"), F.struct("file", "next.piece", "next.number").alias("target")
-    links = scratch.materialize(pairs.select(*ends), "feed-links")
+    source, target = F.struct("file", "piece", "number"), F.struct("file", "next.piece", "next.number")
+    links = scratch.materialize(pairs.select(source.alias("source"), target.alias("target")), "feed-links")
     # A line such as `",x` could both close and open a record. In a run of these, every other pair is one.
     openers = rank_chains(links, scratch).where(F.col("hops") % 2 == 0).select(F.col("node").alias("source"))
     first, last = (F.col(end).dropFields("file") for end in ("source", "target"))
-    return links.join(openers, "source").select("source.file", F.struct(first.alias("first"), last.alias("last")).alias("span"))
+    span = F.struct(first.alias("first"), last.alias("last"))
+    return links.join(openers, "source").select("source.file", span.alias("span"))

@@ -80,7 +80,7 @@ _RESULTS: ContextVar[Scratch | None] = ContextVar("results", default=None)
 
 
 def lasting() -> Scratch:
-    """The place for tables that a returned DataFrame reads. They stay until the application or a `result_scope` ends."""
+    """For tables that a returned DataFrame reads. They stay until the application or a `result_scope` ends."""
     return _RESULTS.get() or Scratch()
 
 

@@ -72,7 +72,7 @@ def matched_lines(lines: DataFrame, holders: DataFrame) -> DataFrame:
     """Only the lines' distinct identifiers travel to the holders, which therefore neither move nor meet a hot key."""
     found = by_identifier(lines).distinct().join(holders, _KEY)
     for kind in IDENTIFIERS:
-        of_kind = found.where(F.col("kind") == kind).select(F.col("identifier").alias(kind), F.col("holder").alias(f"by_{kind}"))
+        of_kind = found.where(F.col("kind") == kind).select("identifier", "holder").toDF(kind, f"by_{kind}")
         lines = lookup(lines, of_kind, [kind])
     by_radio, by_register = F.col("by_radio"), F.col("by_register")
     outcome = (

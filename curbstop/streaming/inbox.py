@@ -80,7 +80,8 @@ class Inbox:
             delivered = self.spark.read.schema(ddl(self.layout)).parquet(self.path, recursiveFileLookup=True)
             rows = self._read(table, list(present)).exceptAll(delivered)
         n_deliveries = max(MIN_DELIVERIES, -(-sum(size for size, _ in fresh.values()) // self.batch_bytes))
-        delivery = _ranges(rows, order, n_deliveries) if order else F.pmod(F.xxhash64(*self.layout), F.lit(n_deliveries))
+        at_random = F.pmod(F.xxhash64(*self.layout), F.lit(n_deliveries))
+        delivery = _ranges(rows, order, n_deliveries) if order else at_random
         self._staged.commit(self._numbered(rows, delivery), "files", base, present, "delivery")
 
     def _read(self, table: str, paths: list[str]) -> DataFrame:

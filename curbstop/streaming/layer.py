@@ -73,7 +73,7 @@ def backfill_points(lines: DataFrame, folder: str, layer: LayerStore, settings:
 
 
 class _Unplaced:
-    """The clean layer rows without a point, as a small table. The layer is searched only after others have changed it."""
+    """The clean layer rows without a point, as a small table. The layer is searched only if others changed it."""
 
     def __init__(self) -> None:
         self._scratch = Scratch()

@@ -126,7 +126,8 @@ def test_a_run_enters_the_history_and_can_be_taken_back_from_its_folder_alone(sp
 
 
 def test_undoing_keeps_later_edits_and_is_the_same_twice(spark):
-    before = [drawn(1, address=None, shape=None), drawn(2, address="OLD", shape=None), drawn(3), drawn(4, object_id=None)]
+    before = [drawn(1, address=None, shape=None), drawn(2, address="OLD", shape=None)]
+    before += [drawn(3), drawn(4, object_id=None)]
     plan = [service(number, action="update", status=1, x=5.0, y=6.0) for number in (1, 2)]
     plan += [service(number, action="remove", status=2) for number in (3, 4)]
     plan += [service(5, action="add", status=0), service(6, action="add", status=0, cycle=None)]

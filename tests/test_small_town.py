@@ -30,7 +30,7 @@ def mapped(n, **values):
 
 def agreement(customer_id, location_id, start=None, end=None, status_code="A"):
     dates = (split("start", *start) if start else {}) | (split("end", *end) if end else {})
-    return {"customer_id": customer_id, "location_id": location_id, "service_type": "WA", "status_code": status_code} | dates
+    return dict(dates, customer_id=customer_id, location_id=location_id, service_type="WA", status_code=status_code)
 
 
 @pytest.fixture(scope="module")
@@ -173,7 +173,8 @@ def test_meters_that_no_agreement_covers(spark, write):
         agreement(3, 3, start=(2024, 2, 1), end=(2024, 3, 1)),
         agreement(1, 4, status_code="I"),
     ]
-    meters = [*(meter(f"M{n}", n) for n in (1, 2, 3, 4, 5, 5)), meter("shelved", 0), meter("purged", 6, status_code="P")]
+    meters = [meter(f"M{n}", n) for n in (1, 2, 3, 4, 5, 5)]
+    meters += [meter("shelved", 0), meter("purged", 6, status_code="P")]
     expected = [(2, date(2024, 1, 15), 0), (3, date(2024, 1, 5), 10), (4, None, None), (5, None, None)]
     unbilled = audits.unbilled_meters(spark, write(meter=meters, agreement=agreements))
     assert bag(unbilled) == bag((f"M{n}", sid(n), *since) for n, *since in expected)
@@ -200,7 +201,8 @@ def test_stock_counts_each_sound_meter_once(spark, write):
         return meter(number, location, warehouse_code=warehouse, **usual | values)
 
     meters = [made("a", 0, "OP", 2020), made("a", 0, "OP", 2020), made("b", 0, "UW", 2010), made("c", 5, "", 1999)]
-    meters += [made("d", 0, "SW", 1995), made("e", 0, "OP", 1996, status_code="P"), made("f", 6, "", 2001, make_code="?")]
+    meters += [made("d", 0, "SW", 1995), made("e", 0, "OP", 1996, status_code="P")]
+    meters += [made("f", 6, "", 2001, make_code="?")]
     stock = audits.warehouse_stock(spark, write(meter=meters, code_lookup=[("UT", "MM", "AC", "ACME")]))
     assert bag(stock) == bag([("ACME", "1", 1, 1, 1, datetime(2010, 1, 1)), (None, "1", 0, 0, 1, None)])
 
@@ -233,7 +235,7 @@ def test_every_field_has_a_blank_a_converted_and_a_lost_value(spark, write):
         device_feed=enumerate(feed_line(device_install_date=day, latitude=n, longitude=n) for day, n in cells),
     )
     fields = ["cycle", "multiplier", "longitude", "latitude"]
-    fields += [f"{name}_date" for name in ("install", "manufacture", "purchase", "start", "end", "event", "device_install")]
+    fields += [f"{name}_date" for name in "install manufacture purchase start end event device_install".split()]
     assert bag(audits.conversion_losses(spark, folder)) == bag((field, 1, 1, 1) for field in fields)
 
 
