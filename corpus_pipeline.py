@@ -1,10 +1,17 @@
 """From raw documents to training shards: filter by language, deduplicate, decontaminate, mix and shard.
 
-Every stage takes the session, the documents that the stage before kept, and the data folder.
+Every stage takes the session, the documents that the stage before kept, and the data folder. It reads whole texts of
+any length, accepts a null in any column, and turns an empty table into an empty one. All but the last return rows
+exactly as they came, whatever further columns they have.
+
+    spark-submit --conf spark.checkpoint.dir=SHARED_FOLDER corpus_pipeline.py DATA_FOLDER OUTPUT_FOLDER
 """
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,7 +19,7 @@ from curbstop.llm import jobs
 from curbstop.llm.decontamination import find_contamination
 from curbstop.llm.language_id import identify_languages
 from curbstop.llm.mixing import mix_sources, repeat_copies, weights_in_turn
-from curbstop.llm.sharding import assign_shards
+from curbstop.llm.sharding import assign_shards, write_shards
 from curbstop.llm.simhash import drop_near_duplicates
 from curbstop.sources.scratch import Scratch, lasting, result_scope
 
@@ -21,7 +28,11 @@ MIN_LANGUAGE_SCORE = 0.1
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without letters or in none of the labelled languages. Without any labels, none is judged."""
+    """Drop documents in none of the labelled languages, and those without letters, null and empty ones included.
+
+    A document's own label does not count, and one that fits two languages equally stays. Repeated rows stay or go
+    together. If there is no labelled text to learn from, all stay.
+    """
     profiles = jobs.language_profiles(docs)
     if not profiles.languages:
         return docs
@@ -30,24 +41,33 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of exact and near copies, keep the document with the smallest id."""
+    """Of each group of exact and near copies, keep the document with the smallest id, null last.
+
+    A repeated row is a copy. So are null, empty and blank texts of each other.
+    """
     return drop_near_duplicates(docs, jobs.SHINGLE_WORDS, jobs.MAX_BIT_DISTANCE)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold half or more of a benchmark item."""
+    """Drop documents that hold half or more of a benchmark item. Null and empty ones stay; repeats fare alike."""
     checked = find_contamination(_wrapped(docs, "text"), jobs.read_table(spark, sf_dir, "benchmark"))
     return checked.where(~F.col("contaminated")).select("document.*")
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out or repeat documents, so that each source has its share of the words."""
+    """Leave out or repeat documents, so that each source has its share of the words.
+
+    Null is a source. Null and empty texts add no words and are left out. Repeated rows are taken equally often.
+    """
     mixed = mix_sources(_wrapped(docs, "doc_id", "text", "source"), weights_in_turn(jobs.SOURCE_WEIGHTS))
     return repeat_copies(mixed).select("document.*")
 
 
 def place_in_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add each row's `size` in bytes, its `shard` and its `slot`."""
+    """Add each row's `size` in bytes, its `shard` and its `slot`, in place of any columns of these names.
+
+    Equal texts, null ones too, lie side by side in one shard, by id. Every repeat of a row has a slot of its own.
+    """
     return assign_shards(docs.withColumn("size", jobs.record_bytes()), jobs.N_SHARDS, F.col("text"), F.col("size"))
 
 
@@ -71,6 +91,18 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def main(argv: Sequence[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data", help="folder that holds documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new folder that gets one Parquet folder per shard")
+    arguments = parser.parse_args(argv)
+    write_shards(run(jobs.sized_session(arguments.data), arguments.data), arguments.output)
+
+
 def _wrapped(docs: DataFrame, *inputs: str) -> DataFrame:
     """An operator's inputs beside the whole `document`, whose columns its results then cannot replace."""
     return docs.select(F.struct("*").alias("document"), *inputs)
+
+
+if __name__ == "__main__":
+    main()

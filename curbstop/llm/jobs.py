@@ -20,6 +20,8 @@ from curbstop.llm.sharding import assign_shards
 from curbstop.llm.simhash import group_near_duplicates
 from curbstop.llm.surrogates import replace_personal_data
 from curbstop.llm.vector_search import build_index, search, to_integers
+from curbstop.session import build_session, set_defaults, shuffle_sizing
+from curbstop.sources import files
 from curbstop.sources.scratch import Scratch
 
 LANGUAGE_FOLDS = 5
@@ -37,6 +39,13 @@ SURROGATE_SETTING = "spark.curbstop.surrogateSecret"
 PUBLIC_SURROGATE_KEY = "curbstop"
 
 
+def sized_session(data_dir: str) -> SparkSession:
+    """A session whose shuffles are sized by the folder's tables, unless their number of partitions is already set."""
+    spark = build_session()
+    set_defaults(spark, shuffle_sizing(spark, files.size(spark, data_dir)))
+    return spark
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
@@ -76,7 +85,8 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.filter("secrets", lambda span: span["kind"].isin(*kinds))
 
     def listed(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda s: F.format_string("%s:%d:%d", s["kind"], s["start"], s["end"])), ",")
+        written = F.transform(spans, lambda span: F.format_string("%s:%d:%d", span["kind"], span["start"], span["end"]))
+        return F.array_join(written, ",")
 
     kinds = [form.kind for form in FORMS]
     return find_secrets(read_table(spark, data_dir, "documents").select("doc_id", "text")).select(
@@ -112,13 +122,14 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say for every document whether it holds benchmark items, how many, and which it covers best."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     checked = find_contamination(docs, read_table(spark, data_dir, "benchmark"))
-    best = F.array_min(F.transform("matches", lambda m: F.struct((-m["coverage"]).alias("lack"), m["item_id"].alias("id"))))
+    coverage = F.array_max("matches.coverage")
+    best = F.array_position("matches.coverage", coverage).cast("int")
     return checked.select(
         "doc_id",
         "contaminated",
         F.size("matches").cast("long").alias("n_items"),
-        best["id"].alias("item_id"),
-        F.coalesce(-best["lack"], F.lit(0.0)).alias("coverage"),
+        F.try_element_at("matches.item_id", best).alias("item_id"),
+        F.coalesce(coverage, F.lit(0.0)).alias("coverage"),
     )
 
 
@@ -140,3 +151,17 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every document its SimHash fingerprint and the smallest id among its near copies."""
     groups = group_near_duplicates(read_table(spark, data_dir, "documents"), SHINGLE_WORDS, MAX_BIT_DISTANCE)
     return groups.select("doc_id", F.format_string("%016x", "fingerprint").alias("fingerprint"), "component_id")
+
+
+JOBS = (
+    document_languages,
+    language_model_scores,
+    deduplicated_lines,
+    secret_spans,
+    source_mix,
+    nearest_embeddings,
+    pseudonymized_documents,
+    benchmark_contamination,
+    shard_assignment,
+    near_duplicate_groups,
+)

@@ -6,7 +6,7 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from curbstop.llm import jobs
+from curbstop.llm import cli, jobs
 from tests.llm.corpus import DOCUMENT, prose
 from tests.support import bag, configured, frame, records
 
@@ -75,13 +75,44 @@ def test_a_run_whose_tasks_fail_once_equals_the_stages_and_stores_in_the_shared_
     def unreliable(stage):
         return lambda spark, docs, folder: stage(spark, docs.where(survives()), folder)
 
-    monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, unreliable(stage)) for name, stage in corpus_pipeline.STAGES])
+    stages = [(name, unreliable(stage)) for name, stage in corpus_pipeline.STAGES]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
     with configured(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):
         with configured(spark, {"spark.checkpoint.dir": str(tmp_path)}):
             assert bag(corpus_pipeline.run(spark, data_dir)) == bag(outputs[-1])
     assert [name.split("-")[1] for name in os.listdir(tmp_path)] == ["sharding"]
 
 
+@pytest.mark.parametrize(
+    ("name", "kept"),
+    [
+        ("language_id", [3, 4, 4, None]),
+        ("near_dedup", [1, 3, 4]),
+        ("decontamination", [1, 2, 4, 4, None, None]),
+        ("mixing", [3, 4, 4, None]),
+        ("sharding", [1, 2, 3, 4, 4, None, None]),
+    ],
+)
+def test_each_stage_on_its_own_takes_awkward_rows_and_no_rows(spark, data_dir, name, kept):
+    long, short = f"{prose(1, 100_000)} {ITEM}", prose(2, 50)
+    rows = [(1, None, "aa", None), (2, "", "aa", None), (3, long, "aa", None), *[(4, short, "aa", None)] * 2]
+    clashing = dict.fromkeys(["SCORE", "document", "contaminated", "copies", "count", "_key", "a.b"], F.lit("own"))
+    docs = frame(spark, DOCUMENT, [*rows, (None, short, "aa", None), (None,) * 4]).withColumns(clashing)
+    stage = dict(corpus_pipeline.STAGES)[name]
+    result = stage(spark, docs, data_dir).toArrow().select(docs.columns)
+    assert Counter(result["doc_id"].to_pylist()) == Counter(kept) and bag(result).keys() <= bag(docs).keys()
+    assert stage(spark, docs.limit(0), data_dir).collect() == []
+
+
+def test_the_command_lines_write_shards_and_single_results(spark, data_dir, outputs, tmp_path):
+    corpus_pipeline.main([data_dir, str(tmp_path / "shards")])
+    assert len(list(tmp_path.glob("shards/shard=*"))) == jobs.N_SHARDS
+    assert bag(spark.read.parquet(str(tmp_path / "shards")).select(*outputs[-1].columns)) == bag(outputs[-1])
+
+    cli.main(["benchmark_contamination", data_dir, str(tmp_path / "leaks")])
+    assert bag(spark.read.parquet(str(tmp_path / "leaks")).where("contaminated")) == bag([(906, True, 1, 1, 1.0)])
+
+
 @pytest.mark.parametrize(("rows", "n_rows"), [([], 0), ([(1, "words without any label", None, None)], 1)])
 def test_an_empty_or_unlabelled_corpus(spark, tmp_path, rows, n_rows):
     assert corpus_pipeline.run(spark, write_tables(spark, tmp_path, rows)).count() == n_rows
