@@ -52,8 +52,10 @@ def find_contamination(
 
     A match has the `item_id`, the share of the item's words that is tiled, and the tiles, which count words from 0;
     matches are ordered by id. Words are runs of letters and digits, whatever their case, and a tile has at least
-    `min_match`. So a text or item with fewer, a null or empty one included, matches nothing. Repeated benchmark rows
-    count once and repeated documents all stay. With an empty benchmark all are clean; an empty table gives an empty one.
+    `min_match`. So a text or item with fewer, a null or empty one included, matches nothing. Texts of any length are
+    searched whole, and of equally long tiles the earliest is marked first. Repeated benchmark rows count once, and an
+    item without an id matches like any other. Repeated documents all stay, with their other columns unless these are
+    named like a result. With an empty benchmark all are clean; an empty table gives an empty one.
 
     A task holds at most `part_bytes` of benchmark text plus one item. Each further part takes a further pass over a
     stored copy of the documents.

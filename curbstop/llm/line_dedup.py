@@ -32,8 +32,9 @@ def remove_repeated_lines(docs: DataFrame, minimum: MinimumRun = MinimumRun()) -
     Before means in a document with a smaller `doc_id`, null last, or further up in the same one, so the first
     occurrence of every line stays. Lines end at line feeds, count from 0 and are compared without the blanks around
     them. Blank lines neither break a run nor are deleted. Null and empty texts stay as they are; a later copy of a
-    document may end up empty. Rows with equal id and text are one document and all get its result. An empty table
-    gives an empty one.
+    document may end up empty. Texts of any length are searched whole. Rows with equal id and text are one document and
+    all get its result; other texts under one id are ordered by their hash. Other columns pass through, but for one
+    named `removed_lines`. An empty table gives an empty one.
     """
     with Scratch() as scratch:
         hashed = docs.select(document_key().alias("key"), _hashed_lines(F.col("text")).alias("lines"))

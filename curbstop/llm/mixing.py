@@ -50,8 +50,9 @@ def mix_sources(
     columns, such as a quality score; by default it mildly favours documents over stubs.
 
     A null source is a source. Documents without words, null texts among them, get no copy, and those without a
-    positive preference only the certain ones. Draws depend on `seed`, `doc_id` and `text` alone, so reruns agree, and
-    rows equal in these are taken or left together. An empty table gives an empty one.
+    positive preference only the certain ones. However long, a document is taken whole or not at all. Draws depend on
+    `seed`, `doc_id` (even a null one) and `text` alone, so reruns agree, and rows equal in these tie and are taken or
+    left together. Other columns pass through unless they are named like a result. An empty table gives an empty one.
     """
     sized = docs.withColumn("size", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long"))
     appeal = F.when(F.col("size") > 0, F.greatest(preference(F.col("size")), F.lit(0.0)))

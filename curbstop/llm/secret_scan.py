@@ -76,9 +76,11 @@ def find_secrets(
 
     Positions count code points. Spans are ordered by start, then by the order of the rules. Every match of a form
     is reported, with null entropy, even where forms overlap. A random string is added whole, unless the allow list
-    excuses it or another span already covers it. Null and empty texts have no spans. Rows are scanned one by one,
-    without a shuffle: repeated rows stay, and an empty table gives an empty one. Patterns are read as ASCII and, but
-    for the allow list, must suit both `re` and RE2.
+    excuses it or another span already covers it. Patterns are read as ASCII and, but for the allow list, must suit
+    both `re` and RE2.
+
+    Null and empty texts have no spans, and long ones are scanned whole. Rows are scanned one by one, without a shuffle:
+    repeated rows stay, and an empty table gives an empty one. Other columns pass through, but for one named `secrets`.
     """
     allowed = [re.compile(pattern, re.ASCII) for pattern in allow_list]
 

@@ -30,8 +30,11 @@ def assign_shards(rows: DataFrame, n_shards: int, group: Column, size: Column) -
 
     Rows with an equal `group`, null being a value, share a shard. A group that outweighs an even share of what is
     left gets one of the first shards to itself. The other shards have the least possible greatest sum of `size`, and
-    none falls short of that by more than one group. With fewer groups than shards, the last stay empty. A size counts
-    as at least 1. Repeated rows get a slot each, and an empty table gives an empty one.
+    none falls short of that by more than one group. With fewer groups than shards, the last stay empty.
+
+    A null or smaller size counts as 1, and a very large row is a heavy group like any other. Repeated rows get a slot
+    each, and rows without an id come first in their group. Other columns pass through unless they are named like a
+    result. An empty table gives an empty one.
     """
     place = F.xxhash64(group, group.isNull())
     with Scratch() as scratch:
@@ -48,7 +51,8 @@ def assign_shards(rows: DataFrame, n_shards: int, group: Column, size: Column) -
 
 def write_shards(sharded: DataFrame, path: str) -> None:
     """Write the result of `assign_shards` as one Parquet folder per shard. Each file is a run of consecutive slots."""
-    sharded.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
+    in_order = sharded.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
+    in_order.write.partitionBy("shard").parquet(path)
 
 
 class Line:
@@ -145,7 +149,8 @@ def _count_below(value: Column, rising: list[int], offset: int = 0) -> Column:
     if not rising:
         return F.lit(offset)
     middle = len(rising) // 2
-    lower, upper = _count_below(value, rising[:middle], offset), _count_below(value, rising[middle + 1 :], offset + middle + 1)
+    lower = _count_below(value, rising[:middle], offset)
+    upper = _count_below(value, rising[middle + 1 :], offset + middle + 1)
     return F.when(value <= rising[middle], lower).otherwise(upper)
 
 
@@ -153,7 +158,8 @@ def _with_slots(rows: DataFrame, shard: Column, place: Column) -> DataFrame:
     """Rows are sorted in ranges that may part a shard, and even a group, and numbered on from the ranges before."""
     place_name, number_name = spare_name(rows, "place"), spare_name(rows, "number")
     order = ("shard", place_name, "doc_id")
-    ranged = rows.withColumns({place_name: place, "shard": shard}).repartitionByRange(*order).sortWithinPartitions(*order)
+    placed = rows.withColumns({place_name: place, "shard": shard})
+    ranged = placed.repartitionByRange(*order).sortWithinPartitions(*order)
     numbered = materialize(ranged.withColumn(number_name, F.monotonically_increasing_id()).drop(place_name), "shards")
     number = F.col(number_name)
     piece = F.struct("shard", F.shiftright(number, ROW_BITS).alias("range"))

@@ -40,7 +40,8 @@ removed AS (
     FROM (FROM runs QUALIFY row_number() OVER (PARTITION BY run ORDER BY doc_id, number) > 1)
 ),
 rebuilt AS (
-    SELECT doc_id, coalesce(string_agg(line, chr(10) ORDER BY number) FILTER (gone IS NULL), '') AS text, count(gone) AS n
+    SELECT doc_id, count(gone) AS n,
+        coalesce(string_agg(line, chr(10) ORDER BY number) FILTER (gone IS NULL), '') AS text
     FROM lines LEFT JOIN removed USING (doc_id, number)
     GROUP BY doc_id
 )

@@ -33,7 +33,7 @@ class RunningHash:
 def greedy_tiles(item: np.ndarray, text: np.ndarray, min_match: int) -> list[tuple[int, int, int]]:
     """The tiles (start in item, start in text, length), longest first. No token of either lies in two tiles.
 
-    Each step marks the longest run that both still have unmarked; ties go to the earliest in the item, then in the text.
+    Each step marks the longest run that both have unmarked; ties go to the earliest in the item, then in the text.
     """
     sides, tiles = (RunningHash(item), RunningHash(text)), []
     longest = min(len(item), len(text))

@@ -44,7 +44,7 @@ def build_index(vectors: DataFrame, bits: int = 6, block_rows: int = 8192) -> Da
     """Store the rows (`vec_id`, integer `vector`) as approximation files: one row per `block` of about `block_rows`.
 
     Each block cuts each dimension into 2 ** `bits` cells of equal population. Every row is indexed, but one without
-    id or vector takes no part, and repeated rows count once.
+    id or vector takes no part, and repeated rows count once. A null component counts as 0; other columns are ignored.
     """
     if not 0 <= bits <= 8:
         raise ValueError("A cell number has from 0 to 8 bits.")
@@ -80,8 +80,8 @@ def search(index: DataFrame, queries: DataFrame, k: int, block_rows: int = 2048)
     last_block = index.agg(F.max("block")).first()[0] or 0
     packs = _in_blocks(queries, block_rows, lasting()).groupBy("block").applyInArrow(pack, "queries binary")
     meetings = packs.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(last_block)))).join(index, "block")
-    matches = meetings.mapInArrow(scan, MATCH)
-    return top_per_key(matches, ["query_id"], [F.desc("score"), "vec_id"], k).select("query_id", "rank", "vec_id", "score")
+    best = top_per_key(meetings.mapInArrow(scan, MATCH), ["query_id"], [F.desc("score"), "vec_id"], k)
+    return best.select("query_id", "rank", "vec_id", "score")
 
 
 def search_block(queries: dict[str, np.ndarray], file: dict[str, np.ndarray], k: int) -> Iterator[tuple[int, ...]]:

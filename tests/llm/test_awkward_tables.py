@@ -79,7 +79,12 @@ def test_a_row_of_nulls_stays(spark, name):
 @pytest.mark.parametrize("name", ["lines", "mixing", "surrogates", "shards"])
 def test_built_in_functions_do_all_the_work(awkward, monkeypatch, name):
     steps, materialize = [], Scratch.materialize
-    monkeypatch.setattr(Scratch, "materialize", lambda self, rows, label: steps.append(rows) or materialize(self, rows, label))
+
+    def recorded(scratch, rows, label):
+        steps.append(rows)
+        return materialize(scratch, rows, label)
+
+    monkeypatch.setattr(Scratch, "materialize", recorded)
     steps.append(OPERATORS[name](awkward))
     plans = "".join(rows._jdf.queryExecution().optimizedPlan().toString() for rows in steps)
     assert len(steps) > 2 and [word for word in ("Python", "Pandas", "Arrow", "Cross") if word in plans] == []

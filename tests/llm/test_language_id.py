@@ -71,7 +71,8 @@ def test_the_whole_text_decides_and_odd_texts_have_defined_results(spark):
 
     turning = f"{prose(2, 20_000)} {prose(3, 400_000, other)}"
     shouted = prose(4, 30).upper().replace(" ", "!! 7 ")
-    judged = identify_languages(documents(spark, [None, "", "12 — 3!", turning, prose(4, 30), shouted, "日本語の文"]), profiles)
+    texts = [None, "", "12 — 3!", turning, prose(4, 30), shouted, "日本語の文"]
+    judged = identify_languages(documents(spark, texts), profiles)
     assert "Exchange" not in final_plan(judged)
     rows = by_id(judged)
     assert [(row["lang_pred"], row["score"], row["bits_per_byte"]) for row in rows[:3]] == [("und", 0.0, None)] * 3

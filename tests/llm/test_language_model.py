@@ -78,7 +78,8 @@ def test_the_state_is_carried_through_each_whole_document_and_no_further(monkeyp
 
 def test_training_learns_what_only_memory_can_tell():
     draw = random.Random(4)
-    stream = np.array([s for _ in range(20_000) for key in [draw.choice([1, 2])] for s in (key, 5, 5, 5, 5, key + 8, END)])
+    keys = [draw.choice([1, 2]) for _ in range(20_000)]
+    stream = np.array([symbol for key in keys for symbol in (key, 5, 5, 5, 5, key + 8, END)])
     network = Network.untrained(SMALL, np.bincount(stream, minlength=SMALL.n_symbols) + 0.1)
     trainer = Trainer(network, rate=0.03)
     for part in np.split(stream, 8):

@@ -41,7 +41,8 @@ def test_incremental_entropy_equals_counting_each_window(text, window):
 
 def test_the_job_reports_every_known_form_by_code_point(spark, small_dir, tmp_path):
     draw = random.Random(0)
-    pieces = ["🙂é ", "token", "PassWord", "api_key", "ſecret", "toKen", "=", " : ", '"', "AKIA", "0f3a9c1e", "QQ77ZZ0Q7Z7Q0", " "]
+    pieces = ["🙂é ", "token", "PassWord", "api_key", "ſecret", "toKen"]
+    pieces += ["=", " : ", '"', "AKIA", "0f3a9c1e", "QQ77ZZ0Q7Z7Q0", " "]
     texts = [row["text"] for row in sample(small_dir)]
     texts += [*ODD_TEXTS, "token=short token=secret=abcdef", f"{prose(0, 500_000)} secret='{MADE_UP}'"]
     texts += ["".join(draw.choices(pieces, k=60)) for _ in range(500)]
@@ -51,14 +52,18 @@ def test_the_job_reports_every_known_form_by_code_point(spark, small_dir, tmp_pa
         expected = known_forms_by_hand(text or "")
         assert row["base_sha256"] == hashlib.sha256(",".join(expected).encode()).hexdigest()
         assert [span for span in row["spans"].split(",") if span.startswith(kinds)] == expected
-        assert [row[f"n_{kind}"] for kind in kinds] == [sum(span.startswith(kind) for span in expected) for kind in kinds]
+        assert all(row[f"n_{kind}"] == sum(span.startswith(kind) for span in expected) for kind in kinds)
     assert all(sum(row[f"n_{kind}"] for row in rows) > 20 for kind in kinds)
     assert all(row["n_assign"] for row in rows[:1000] if "random" in row["spans"])
 
 
 @pytest.mark.parametrize(
     ("alphabet", "length"),
-    [(string.ascii_letters + string.digits + "+/", 40), (string.ascii_uppercase + "234567", 32), ("0123456789ABCDEF", 32)],
+    [
+        (string.ascii_letters + string.digits + "+/", 40),
+        (string.ascii_uppercase + "234567", 32),
+        ("0123456789ABCDEF", 32),
+    ],
 )
 def test_random_strings_of_each_class_are_found_whole(spark, alphabet, length):
     draw = random.Random(1)

@@ -49,7 +49,7 @@ def test_no_other_cuts_give_a_smaller_largest_shard(spark, n_groups, n_shards, l
 
 
 def test_the_search_is_exact_although_it_opens_few_pages(spark, monkeypatch):
-    groups = spark.range(50_000).select(F.xxhash64("id").alias("place"), (F.pmod(F.hash("id"), F.lit(999)) + 1).alias("size"))
+    groups = spark.range(50_000).selectExpr("xxhash64(id) as place", "pmod(hash(id), 999) + 1 as size")
     line, opened, load = Line(groups, n_pages=500), set(), Line._load
     monkeypatch.setattr(Line, "_load", lambda self, indexes: (opened.update(indexes), load(self, indexes)))
     ends = [0, *line.settle(lambda: minimax_cuts(line, 8)), line.length]
@@ -63,7 +63,8 @@ def test_the_search_is_exact_although_it_opens_few_pages(spark, monkeypatch):
 
 def test_a_hot_group_gets_its_own_shard_but_not_a_single_task(spark):
     rows = [(n, None if n % 3 == 0 else f"g{n}", 10) for n in range(6000)]
-    with configured(spark, {"spark.sql.shuffle.partitions": "32", "spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    many_tasks = {"spark.sql.shuffle.partitions": "32", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with configured(spark, many_tasks):
         result = sharded(spark, rows, 5)
     assert loads_of(records(result), lambda row: row["name"]) == [20_000, *[10_000] * 4]
     ranges = [spark.read.parquet(path).count() for path in result.inputFiles() if "curbstop-shards" in path]

@@ -43,7 +43,9 @@ def test_fingerprints_of_odd_short_and_long_texts(spark, shingle_words):
     assert [row["fingerprint"] % 2**64 for row in rows] == [fingerprint_by_hand(text, shingle_words) for text in texts]
 
 
-@pytest.mark.parametrize(("radius", "tile_rows", "n_rows"), [(2, 2048, 900), (2, 8, 900), (3, 20, 10**6), (2, 50, 10**11)])
+@pytest.mark.parametrize(
+    ("radius", "tile_rows", "n_rows"), [(2, 2048, 900), (2, 8, 900), (3, 20, 10**6), (2, 50, 10**11)]
+)
 def test_skipping_tiles_loses_no_link_at_any_corpus_size(spark, radius, tile_rows, n_rows):
     draw = random.Random(radius)
     prints = [0, 2**64 - 1, *(draw.getrandbits(64) for _ in range(100))]

@@ -2,6 +2,7 @@
 
 import ipaddress
 import re
+from itertools import product
 
 import pytest
 
@@ -99,7 +100,7 @@ def test_names_keep_gender_script_and_family(replaced):
 
 
 def test_a_crowded_format_still_gives_distinct_surrogates_that_are_no_real_value(spark):
-    addresses = [f"{a}.{b}.{c}.{d}" for a in range(1, 10) for b in range(1, 10) for c in range(1, 10) for d in (1, 2, 3, 4)]
+    addresses = [".".join(numbers) for numbers in product(*["123456789"] * 3, "1234")]
     names = [f"Mr {first}{second}" for first in "BCDFGHJKLMNPRSTVWZ" for second in "aeiou"]
     given = [f"{name} Quill" for pool in GIVEN_NAMES.values() for name in pool]
     texts = [*addresses, *names, *given]
