@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Callable
 from dataclasses import dataclass, field
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,10 +38,21 @@ def _flat_value(name: str, kind: str) -> Column:
     return F.col(name)
 
 
-def export_stamp(spark: SparkSession, path: str) -> str | None:
-    """What tells one export of the layer from the next, wherever it lies; None if there is none."""
-    stamps = sorted(files.data_files(spark, path).values()) if files.exists(spark, path) else []
-    return hashlib.sha256(str(stamps).encode()).hexdigest() if stamps else None
+class ExportStamp(NamedTuple):
+    """What tells one export of the layer from the next, wherever it lies."""
+
+    n_bytes: int
+    written: int
+
+    def supersedes(self, known: ExportStamp) -> bool:
+        """Whether this is another export. One of the same size that is no younger is the `known` one, or its source."""
+        return self.n_bytes != known.n_bytes or self.written > known.written
+
+
+def export_stamp(spark: SparkSession, path: str) -> ExportStamp | None:
+    """The stamp of the export at `path`; None if there is none."""
+    found = files.data_files(spark, path).values() if files.exists(spark, path) else []
+    return ExportStamp(sum(size for size, _ in found), max(time for _, time in found)) if found else None
 
 
 @dataclass(frozen=True)
@@ -58,7 +69,7 @@ class LiveLayer:
 
     rows: DataFrame
     base: Version | None
-    export: str | None
+    export: ExportStamp | None
     n_buckets: int = 0
     buckets: dict[str, str] = field(default_factory=dict)
 
@@ -75,7 +86,7 @@ class LayerStore(VersionedFolder):
         spark: SparkSession,
         root: str,
         export: Callable[[], DataFrame],
-        stamp: Callable[[], str | None] = lambda: None,
+        stamp: Callable[[], ExportStamp | None] = lambda: None,
         log_root: str | None = None,
     ):
         super().__init__(spark, root)
@@ -86,8 +97,8 @@ class LayerStore(VersionedFolder):
     def live(self) -> LiveLayer:
         base, stamp = self.latest(), self._stamp()
         note = self.note(base)
-        descends_from = note.get("export", stamp)
-        if base is None or stamp not in (None, descends_from):
+        descends_from = ExportStamp(*note["export"]) if note.get("export") else stamp
+        if base is None or (stamp and stamp.supersedes(descends_from)):
             return LiveLayer(self._export(), base, stamp)
         return LiveLayer(self.read(base), base, descends_from, note.get("n_buckets", 0), self._buckets(base))
 

@@ -13,7 +13,7 @@ from curbstop.plans.cleaning import IDENTIFIERS, LAYER_SCREEN, with_points
 from curbstop.schemas import CHANGE, NUMBERED_CHANGE, STORED_LAYER, ddl
 from curbstop.settings import DEFAULTS, Settings
 from curbstop.sources.feed import parse_lines
-from curbstop.sources.layer import LayerStore, LiveLayer, flatten_layer
+from curbstop.sources.layer import ExportStamp, LayerStore, LiveLayer, flatten_layer
 from curbstop.sources.scratch import Scratch
 from curbstop.sources.versions import Version
 from curbstop.streaming.job import StreamJob, first_sightings
@@ -79,7 +79,7 @@ class _Unplaced:
         self._scratch = Scratch()
         self._rows: DataFrame | None = None
         self._version: Version | None = None
-        self._export: str | None = None
+        self._export: ExportStamp | None = None
 
     def rows_of(self, live: LiveLayer) -> DataFrame:
         if self._rows is None or (self._version, self._export) != (live.base, live.export):
