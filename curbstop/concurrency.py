@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import Future, ThreadPoolExecutor
+from contextvars import copy_context
 from typing import Generic, TypeVar
 
 from pyspark import inheritable_thread_target
@@ -15,14 +16,14 @@ T = TypeVar("T")
 def together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Run the actions at once and return their results in order.
 
-    The threads inherit the caller's job group, so cancelling it cancels them. If an action fails,
+    The threads inherit the caller's context and job group, so cancelling that cancels them. If an action fails,
     the others finish first and then its error is raised.
     """
     actions = list(actions)
     if len(actions) <= 1:
         return [action() for action in actions]
     with ThreadPoolExecutor(len(actions)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]
 
 

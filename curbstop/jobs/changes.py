@@ -11,8 +11,10 @@ from curbstop.plans.run import apply_changes
 from curbstop.plans.services import billed_service_ids
 from curbstop.plans.stages import Stages
 from curbstop.settings import DEFAULTS, Settings
+from curbstop.sources.scratch import tidy
 
 
+@tidy
 def reconcile(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Match clean services with clean devices: exact matches, half-matches and the orphans of both sides.
 
@@ -32,16 +34,19 @@ def match_exact(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT
     return Workspace(spark, data_dir, settings).stages().exact_matches
 
 
+@tidy
 def half_matches(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The pairs in which billing has the wrong radio or the wrong register, with all columns of both sides."""
     return matching.half_matches(Workspace(spark, data_dir, settings).stages("loose_ends").mismatches)
 
 
+@tidy
 def billing_orphans(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The clean services that no device reports for, with the address and customer that a visit needs."""
     return matching.billing_orphans(Workspace(spark, data_dir, settings).stages("loose_ends").mismatches)
 
 
+@tidy
 def device_orphans(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The clean devices that no clean service claims, with their positions."""
     return matching.device_orphans(Workspace(spark, data_dir, settings).mismatches())
@@ -70,6 +75,7 @@ def layer_differences(spark: SparkSession, data_dir: str, settings: Settings = D
     return run.comparison.select("service_id", "object_id", "changed_fields", "new_status", "new_x", "new_y")
 
 
+@tidy
 def plan_adds(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The new layer rows: cleanly matched services that the layer lacks.
 
@@ -125,6 +131,7 @@ def apply_soft_deletes(spark: SparkSession, data_dir: str, settings: Settings =
     return _apply(workspace, _removal_stages(workspace, "removes"), changes.REMOVE, "removes")
 
 
+@tidy
 def layer_change_log(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Log every layer value that the day's plan overwrites, old and new. A rerun replaces the day's rows.
 

@@ -7,8 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from curbstop.jobs.workspace import Workspace
 from curbstop.plans import reports
 from curbstop.settings import DEFAULTS, Settings
+from curbstop.sources.scratch import tidy
 
 
+@tidy
 def clean_billing(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The services with a unique id and a present, unique radio and register; the others are reported."""
     workspace = Workspace(spark, data_dir, settings)
@@ -18,6 +20,7 @@ def clean_billing(spark: SparkSession, data_dir: str, settings: Settings = DEFAU
     return run.clean_billing
 
 
+@tidy
 def billing_quarantine(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Services with a repeated id or a missing or repeated radio or register, once per reason."""
     workspace = Workspace(spark, data_dir, settings)
@@ -26,6 +29,7 @@ def billing_quarantine(spark: SparkSession, data_dir: str, settings: Settings =
     return run.billing_quarantine
 
 
+@tidy
 def clean_devices(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The devices with a present, unique radio and register, with planar points; the others are reported."""
     workspace = Workspace(spark, data_dir, settings)
@@ -35,6 +39,7 @@ def clean_devices(spark: SparkSession, data_dir: str, settings: Settings = DEFAU
     return run.clean_devices
 
 
+@tidy
 def device_quarantine(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Feed rows with a missing or repeated radio or register, once per reason."""
     workspace = Workspace(spark, data_dir, settings)

@@ -15,6 +15,7 @@ from curbstop.plans.cleaning import IDENTIFIERS
 from curbstop.plans.services import billed_identifiers
 from curbstop.schemas import ATTRIBUTES
 from curbstop.settings import DEFAULTS, Settings
+from curbstop.sources.scratch import tidy
 
 ONE_METRE_FT = 3.2808
 
@@ -37,6 +38,7 @@ def duplicate_service_causes(spark: SparkSession, data_dir: str, settings: Setti
     return disagreements(services.where(F.col("service_id").isNotNull()), "service_id", [*ATTRIBUTES, "cycle_route"])
 
 
+@tidy
 def device_orphan_causes(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Tell apart the unclaimed devices of quarantined services, purged meters, shelved meters and unknown ones.
 
@@ -79,6 +81,7 @@ def unplaced_layer_points(spark: SparkSession, data_dir: str, settings: Settings
     return diagnostics.unplaced_layer_points(run.clean_layer, run.matched_services)
 
 
+@tidy
 def nearest_orphan_device(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, within_ft: float = 100.0
 ) -> DataFrame:
@@ -93,6 +96,7 @@ def nearest_orphan_device(
     return diagnostics.nearest_orphan_device(services, devices, workspace.stages().clean_layer, within_ft)
 
 
+@tidy
 def near_miss_identifiers(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Pairs of an unmatched service and an unclaimed device whose radio or register differs by a typing error."""
     mismatches = Workspace(spark, data_dir, settings).mismatches()
@@ -102,6 +106,7 @@ def near_miss_identifiers(spark: SparkSession, data_dir: str, settings: Settings
     )
 
 
+@tidy
 def identifier_conflict_groups(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Radios and registers that are tangled together across billing and the feed, grouped into cases.
 
@@ -113,6 +118,7 @@ def identifier_conflict_groups(spark: SparkSession, data_dir: str, settings: Set
     return tangles.identifier_conflict_groups(union_all([billed, workspace.stages().devices]))
 
 
+@tidy
 def radio_swap_chains(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Chains and rings of services that hold each other's radios: swaps, and lists keyed in one line off.
 
@@ -132,6 +138,7 @@ def stacked_point_groups(
     return tangles.stacked_point_groups(Workspace(spark, data_dir, settings).layer.flat(), within_ft)
 
 
+@tidy
 def identifier_repair_plan(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The fewest radio and register corrections that let quarantined and half-matched services match a device.
 
@@ -152,6 +159,7 @@ def layer_id_recovery(spark: SparkSession, data_dir: str, settings: Settings = D
     return map_repairs.recover_service_ids(workspace.layer.flat(), billed)
 
 
+@tidy
 def layer_duplicate_resolution(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """For each service drawn more than once, which no run will touch, the row that is best kept."""
     workspace = Workspace(spark, data_dir, settings)

@@ -17,6 +17,7 @@ from curbstop.schemas import INVENTORY, LAYER, SERVICE
 from curbstop.settings import DEFAULTS, Settings
 from curbstop.sources import feed, files
 from curbstop.sources.csv_files import read_csv
+from curbstop.sources.scratch import tidy
 
 
 def service_extract(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -67,6 +68,7 @@ def layer_load(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
     return Workspace(spark, data_dir, settings).layer.flat()
 
 
+@tidy
 def service_snapshot_reload(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Save the service extract as CSV and return it as a replay would read it."""
     workspace = Workspace(spark, data_dir, settings)

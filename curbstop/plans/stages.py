@@ -20,7 +20,7 @@ from curbstop.plans import changes, matching
 from curbstop.plans.cleaning import BILLING_SCREEN, DEVICE_SCREEN, LAYER_SCREEN, has_suspect_position, with_points
 from curbstop.schemas import DEVICE
 from curbstop.settings import DEFAULTS, Settings
-from curbstop.sources.scratch import Scratch
+from curbstop.sources.scratch import Scratch, lasting
 from curbstop.sources.tables import Tables
 
 # Rows of up to this many columns are cheaper to sort a few times than to store and join.
@@ -49,7 +49,7 @@ class Stages:
         self.inputs = inputs
         self.settings = settings
         self.stored = frozenset(stored)
-        self.scratch = Scratch()
+        self.scratch = Scratch(within=lasting())
         self._built = Memo(self._build)
 
     def __getitem__(self, name: str) -> DataFrame:

@@ -9,9 +9,11 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import wraps
+from typing import ParamSpec
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +23,8 @@ from curbstop.sources.files import OwnFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+Parameters = ParamSpec("Parameters")
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may do without a configured one."""
@@ -35,10 +39,14 @@ def shared_root(spark: SparkSession) -> str:
 
 
 class Scratch:
-    """Scratch folders that go when a `with` block ends or `clear` is called, and at the latest with the application."""
+    """Scratch folders that go when a `with` block ends or `clear` is called, and at the latest with the application.
+
+    They also go with those of the scratch that this one lies `within`.
+    """
 
-    def __init__(self) -> None:
+    def __init__(self, within: Scratch | None = None) -> None:
         self._folders: list[OwnFolder] = []
+        self._within = within
 
     def __enter__(self) -> Scratch:
         return self
@@ -50,15 +58,21 @@ class Scratch:
         while self._folders:
             self._folders.pop().remove()
 
-    def adopt(self, other: Scratch) -> None:
-        """Take over the folders of `other`, so that they go with this one's."""
-        self._folders += other._folders
-        other._folders = []
+    def adopt(self, other: Scratch, read_by: DataFrame | None = None) -> None:
+        """Take over the folders of `other`, or only those `read_by` a table, so that they go with this one's."""
+        taken = other._folders
+        if taken and read_by is not None:
+            names = {name for path in read_by.inputFiles() for name in path.split("/")}
+            taken = [folder for folder in taken if folder.path.rpartition("/")[2] in names]
+        self._folders += taken
+        other._folders = [folder for folder in other._folders if folder not in taken]
 
     def new_folder(self, spark: SparkSession, label: str) -> str:
         folder = OwnFolder(spark, f"{shared_root(spark)}/curbstop-{label}-{uuid.uuid4().hex}")
         folder.remove_on_exit()
         self._folders.append(folder)
+        if self._within:
+            self._within._folders.append(folder)
         return folder.path
 
     def materialize(self, rows: DataFrame, label: str) -> DataFrame:
@@ -95,6 +109,20 @@ def result_scope() -> Iterator[None]:
             _RESULTS.reset(token)
 
 
+def tidy(job: Callable[Parameters, DataFrame]) -> Callable[Parameters, DataFrame]:
+    """Make a job free, as it returns or fails, the `lasting` tables that its result does not read."""
+
+    @wraps(job)
+    def tidied(*arguments: Parameters.args, **options: Parameters.kwargs) -> DataFrame:
+        outer = lasting()
+        with result_scope():
+            result = job(*arguments, **options)
+            outer.adopt(lasting(), read_by=result)
+        return result
+
+    return tidied
+
+
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """`Scratch.materialize` for a `lasting` table."""
     return lasting().materialize(rows, label)

@@ -10,16 +10,17 @@ import pytest
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from pyspark import TaskContext
-from pyspark.errors import PySparkException
+from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import functions as F
 
+from curbstop.concurrency import together
 from curbstop.plans.reports import audit_feed
 from curbstop.schemas import STORED_LAYER
 from curbstop.sources import feed, files
 from curbstop.sources.csv_files import read_csv, write_csv, write_csv_by
 from curbstop.sources.layer import LayerStore
 from curbstop.sources.records import read_records
-from curbstop.sources.scratch import CHECKPOINT_SETTING, Scratch, shared_root
+from curbstop.sources.scratch import CHECKPOINT_SETTING, Scratch, lasting, materialize, shared_root, tidy
 from curbstop.sources.tables import MissingColumnsError, ParquetTables
 from curbstop.sources.versions import ConcurrentWriteError, VersionedFolder, replace_partition
 from tests.rows import feed_line
@@ -199,6 +200,19 @@ def test_scratch_tables_live_in_the_shared_folder_until_cleared(spark):
     assert not path.exists()
 
 
+def test_a_tidy_job_leaves_only_what_its_result_reads_and_nothing_if_it_fails(spark):
+    @tidy
+    def job(column):
+        steps = together(spark, [lambda: materialize(spark.range(3), "step")] * 2)
+        return Scratch(within=lasting()).materialize(steps[0], "result").select(column)
+
+    before = set(files.subfolders(spark, shared_root(spark)))
+    with pytest.raises(AnalysisException):
+        job("absent")
+    assert job("id").count() == 3
+    assert [name.split("-")[1] for name in set(files.subfolders(spark, shared_root(spark))) - before] == ["result"]
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
