@@ -7,8 +7,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from curbstop.jobs.workspace import Workspace
-from curbstop.plans import audits, events, inventory
+from curbstop.plans import audits, events, inventory, plausibility
+from curbstop.plans.services import billed_identifiers
 from curbstop.settings import DEFAULTS, Settings
+from curbstop.sources.feed import MESSAGE, parse_lines
 
 HISTORY_START = date(1994, 1, 1)
 
@@ -52,6 +54,35 @@ def last_event_conflicts(spark: SparkSession, data_dir: str, settings: Settings
     return audits.last_event_conflicts(*Workspace(spark, data_dir, settings).open("meter", "meter_event"))
 
 
+def agreement_status_conflicts(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Agreements whose status and dates contradict each other, so that the map may show no customer.
+
+    `conflict` is ends_before_start, running_but_ended, closed_but_running or unknown_status.
+    """
+    return plausibility.agreement_status_conflicts(Workspace(spark, data_dir, settings).tables["agreement"], settings)
+
+
+def purchase_date_repairs(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Purchase dates that cannot be right, and the true one where the century or the order of digits explains it.
+
+    `purchase_date` is what the inventory shows, and `fault` is earlier_century, month_first or unexplained.
+    """
+    meter, meter_purchase = Workspace(spark, data_dir, settings).open("meter", "meter_purchase")
+    return plausibility.purchase_date_repairs(meter, meter_purchase, settings)
+
+
+def duplicate_customers(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Customers who seem to be booked twice: one name under several ids at one location. `same_as` is the first id."""
+    return plausibility.duplicate_customers(*Workspace(spark, data_dir, settings).open("agreement", "account_holder"))
+
+
+def silent_devices(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, min_days: int = 7) -> DataFrame:
+    """Services whose radio is still in the feed, and so still matches, but has sent nothing for a week or more."""
+    meter, attributes, lines = Workspace(spark, data_dir, settings).open("meter", "meter_attribute", "device_feed")
+    services = billed_identifiers(meter, attributes)
+    return plausibility.silent_devices(services, parse_lines(lines, MESSAGE), min_days, settings)
+
+
 def warehouse_stock(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Usable new and used meters in stock against those installed, by make and size."""
     return inventory.warehouse_stock(*Workspace(spark, data_dir, settings).open("meter", "code_lookup"))

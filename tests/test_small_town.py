@@ -195,6 +195,46 @@ def test_every_conflict_with_the_last_event(spark, write):
     )
 
 
+def test_every_conflict_between_status_and_dates(spark, write):
+    today, tomorrow = (2024, 1, 15), (2024, 1, 16)
+    sound = [agreement(0, 1, end=tomorrow), agreement(0, 1, None, today, "F"), agreement(0, 1, tomorrow, None, "I")]
+    agreements = [agreement(1, 1, tomorrow, today), *[agreement(2, 1, None, today, "T ")] * 2]
+    agreements += [agreement(number, 1, today, None, status) for number, status in [(3, "F"), (4, "a"), (5, None)]]
+    conflicts = ["ends_before_start", "running_but_ended", "closed_but_running", "unknown_status", "unknown_status"]
+    found = audits.agreement_status_conflicts(spark, write(agreement=sound + agreements))
+    assert bag(found.select("customer_id", "conflict")) == bag(enumerate(conflicts, start=1))
+
+
+def test_every_way_to_misread_a_purchase_date(spark, write):
+    meters = [meter("M ", 1, **split("made", 2010, 1, 1), **split("install", 2012, 6, 1))]
+    purchases = [("M", 1110304), ("M", 30411), ("M ", 30411), ("M", 1130304), ("M", 0), ("M", 110230), ("?", 990315)]
+    assert bag(audits.purchase_date_repairs(spark, write(meter=meters, meter_purchase=purchases))) == bag(
+        [
+            ("M", 30411, date(2003, 4, 11), "month_first", date(2011, 3, 4)),
+            ("M", 1130304, date(2013, 3, 4), "unexplained", None),
+            ("M", 110230, None, "unexplained", None),
+            ("?", 990315, date(2099, 3, 15), "earlier_century", date(1999, 3, 15)),
+        ]
+    )
+
+
+def test_only_namesakes_at_one_location_are_one_customer(spark, write):
+    holders = [(1, "ONE "), (2, "ONE"), (2, " ONE"), (3, "ONE"), (4, "ONE"), (5, "TWO"), (6, " "), (7, "")]
+    agreements = [agreement(number, 2 if number == 4 else 1) for number in (1, 2, 2, 3, 4, 5, 6, 7)]
+    found = audits.duplicate_customers(spark, write(account_holder=holders, agreement=agreements))
+    assert bag(found) == bag([(1, "ONE", 2, 1), (1, "ONE", 3, 1)])
+
+
+def test_a_radio_is_silent_from_the_seventh_day_after_its_newest_message(spark, write):
+    sent = [("r1", "20240108235959"), ("r1", ""), ("r2", "20240109000000"), ("r2", "20230101000000"), ("r3", "")]
+    folder = write(
+        meter=[meter(f"M{n}", n) for n in (1, 1, 2, 3, 4)],
+        meter_attribute=[(f"M{n}", "FX", f"r{n}") for n in (1, 2, 3, 4)],
+        device_feed=list(enumerate(feed_line(radio=radio, message_time=time) for radio, time in sent)),
+    )
+    assert bag(audits.silent_devices(spark, folder)) == bag([(sid(1), "M1", "r1", datetime(2024, 1, 8, 23, 59, 59), 7)])
+
+
 def test_stock_counts_each_sound_meter_once(spark, write):
     def made(number, location, warehouse, year, **values):
         usual = {"make_code": "AC ", "meter_size": "1 ", **split("made", year, 1, 1)}
