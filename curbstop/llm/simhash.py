@@ -22,7 +22,7 @@ from curbstop.llm.documents import document_key, spare_name, with_computed
 from curbstop.llm.texts import joined, offsets_of, owners, raw_bytes, spaced_words
 from curbstop.operators.graphs import connected_components
 from curbstop.operators.joins import lookup
-from curbstop.sources.scratch import Scratch, materialize
+from curbstop.sources.scratch import Scratch, materialize, materialize_counting
 
 HASH_SEED = 42
 
@@ -49,14 +49,15 @@ def group_near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int =
 
     Documents are linked if their fingerprints differ in at most `radius` bits. A group is all that links reach, and is
     named by its smallest `doc_id`, null if it has none. Equal fingerprints are compared once, however many documents
-    share them, so all texts without words are one group. An empty table gives an empty one.
+    share them, so repeated rows are in one group, and so are all null, empty and blank texts. Texts of any length are
+    fingerprinted whole, and other columns are ignored. An empty table gives an empty one.
     """
     keyed = docs.select(document_key().alias("key"), "text")
     prints = materialize(with_fingerprints(keyed, shingle_words).drop("text"), "fingerprints")
     with Scratch() as scratch:
         firsts = prints.groupBy("fingerprint").agg(F.min("key").alias("first"))
         distinct, n_distinct = scratch.materialize_counting(firsts, "distinct-fingerprints")
-        links = near_links(distinct.select("fingerprint"), n_distinct, radius, tile_rows)
+        links = near_links(distinct.select("fingerprint"), n_distinct, radius, tile_rows, scratch)
         labels = connected_components(links, scratch).withColumnRenamed("node", "fingerprint")
         leaders = distinct.join(labels, "fingerprint").groupBy("component").agg(F.min("first").alias("leader"))
         led = distinct.join(lookup(labels, leaders, ["component"]), "fingerprint", "left")
@@ -66,17 +67,25 @@ def group_near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int =
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int = 2) -> DataFrame:
-    """Keep one row of each group of `group_near_duplicates`: that with the smallest id, once even if it is repeated."""
+    """Keep one row of each group of `group_near_duplicates`, with all its columns: that with the smallest id.
+
+    If its id and text are repeated, the other columns decide which one row stays. The texts are shuffled once.
+    """
     groups = group_near_duplicates(docs, shingle_words, radius)
-    firsts = groups.where(F.col("key") == F.col("first")).groupBy("key").count()
     key, number = spare_name(docs, "key"), spare_name(docs, "number")
-    kept = lookup(docs.withColumn(key, document_key()), firsts.select(F.col("key").alias(key)), [key], "left_semi")
+    firsts = groups.where(F.col("key") == F.col("first")).groupBy(F.col("key").alias(key)).count()
+    firsts, n_repeated = materialize_counting(firsts, "first-documents", F.col("count") > 1)
+    # Left to the join, this cast would hide from the window below that the rows are already divided by key.
+    keyed = docs.withColumn(key, document_key().cast(firsts.schema[key].dataType))
+    kept = lookup(keyed, firsts.select(key).hint("shuffle_hash"), [key], "inner")
+    if not n_repeated:
+        return kept.drop(key)
     others = F.to_json(F.struct("*").dropFields("text"))
     numbered = kept.withColumn(number, F.row_number().over(Window.partitionBy(key).orderBy(others)))
     return numbered.where(F.col(number) == 1).drop(key, number)
 
 
-def near_links(fingerprints: DataFrame, n_rows: int, radius: int, tile_rows: int) -> DataFrame:
+def near_links(fingerprints: DataFrame, n_rows: int, radius: int, tile_rows: int, scratch: Scratch) -> DataFrame:
     """Links (`a`, `b`) that connect the `n_rows` distinct fingerprints exactly as all pairs within `radius` would."""
     widths = _segment_widths(n_rows, radius, tile_rows)
     # A cell is the segments' counts as the digits of one number. Digits have room to stray by the radius.
@@ -87,7 +96,7 @@ def near_links(fingerprints: DataFrame, n_rows: int, radius: int, tile_rows: int
     cells = placed.groupBy("cell").agg(F.ceil(F.count("cell") / tile_rows).alias("n_parts"))
     tile = F.struct("cell", F.pmod(F.xxhash64("fingerprint"), "n_parts").alias("part"))
     tiles = lookup(placed, cells, ["cell"]).groupBy(tile.alias("tile")).agg(F.collect_list("fingerprint").alias("rows"))
-    tiles = materialize(tiles, "fingerprint-tiles")
+    tiles = scratch.materialize(tiles, "fingerprint-tiles")
 
     reach = tiles.select("tile", F.explode(F.lit(steps)).alias("step"))
     partners = tiles.select(F.col("tile").alias("other"))

@@ -6,6 +6,7 @@ import xxhash
 
 from curbstop.llm import jobs
 from curbstop.llm.simhash import drop_near_duplicates, group_near_duplicates, near_links, with_fingerprints
+from curbstop.sources.scratch import Scratch
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, sample, spaced_words
 from tests.support import bag, final_plan, frame
 
@@ -53,7 +54,7 @@ def test_skipping_tiles_loses_no_link_at_any_corpus_size(spark, radius, tile_row
         prints.append(draw.choice(prints) ^ sum(1 << bit for bit in draw.sample(range(64), draw.randint(1, 4))))
     prints = list(dict.fromkeys(prints))
     signed = np.array(prints, np.uint64).view(np.int64).tolist()
-    links = near_links(frame(spark, "fingerprint long", zip(signed)), n_rows, radius, tile_rows)
+    links = near_links(frame(spark, "fingerprint long", zip(signed)), n_rows, radius, tile_rows, Scratch())
     found = components(range(len(prints)), [(signed.index(a), signed.index(b)) for a, b in links.collect()])
     assert found == components_by_hand(prints, radius) and 100 < len(set(found)) < 700
     assert "Cartesian" not in final_plan(links) and "NestedLoop" not in final_plan(links)
@@ -77,3 +78,10 @@ def test_one_row_of_each_group_stays(spark):
     docs = frame(spark, "doc_id long, text string, source string", rows)
     assert bag(group_near_duplicates(docs).select("component_id")) == {(4,): 4, (None,): 1, (7,): 2, (100,): 3000}
     assert bag(drop_near_duplicates(docs)) == bag([rows[2], rows[4], rows[5], rows[7]])
+
+
+@pytest.mark.parametrize("n_copies", [1, 2])
+def test_the_texts_are_shuffled_once(spark, n_copies):
+    docs = frame(spark, "doc_id long, text string", [(number, prose(number, 9)) for number in range(20)] * n_copies)
+    plan = final_plan(drop_near_duplicates(docs))
+    assert plan.count("Exchange") == 2 and "Exchange" not in plan[: plan.index("ShuffledHashJoin")]
