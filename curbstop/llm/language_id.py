@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from curbstop.llm.documents import with_computed
 from curbstop.llm.suffix_automaton import SEPARATOR, build_automaton, phrase_starts
 from curbstop.llm.texts import joined, plain_words, raw_bytes
-from curbstop.operators.keys import top_per_key
 
 UNDETERMINED = "und"
 LETTER = r"\p{L}"
@@ -27,6 +26,9 @@ LETTER = r"\p{L}"
 # More labels than this means that the column does not hold languages. It also bounds the model's size.
 MAX_LANGUAGES = 256
 
+# So many texts beyond the sample are drawn, because their number can only be aimed at.
+SPARE_DRAWS = 64
+
 # A reference takes passages of this many words from its sample documents in turn.
 PASSAGE_WORDS = 24
 
@@ -47,20 +49,17 @@ def learn_languages(labelled: DataFrame, sample_documents: int = 256, reference_
     letter teach nothing. An automaton takes at most 36 bytes per byte of its reference.
     """
     usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(LETTER))
-    drawn = usable.select("lang", F.xxhash64("text").alias("draw"), "text")
-    picks = top_per_key(drawn.select("lang", "draw").distinct(), ["lang"], ["draw"], sample_documents)
-    picked = picks.drop("rank").limit(MAX_LANGUAGES * sample_documents + 1).toArrow()
-    if len(pc.unique(picked["lang"])) > MAX_LANGUAGES:
-        raise ValueError(f"The column lang holds more than {MAX_LANGUAGES} different values.")
+    drawn = usable.select("lang", F.shiftrightunsigned(F.xxhash64("text"), 1).alias("draw"), "text")
 
-    def profile(sample: pa.Table) -> pa.Table:
-        reference = _reference(sample.sort_by("draw")["text"].combine_chunks(), reference_bytes)
+    def profile(lowest_draws: pa.Table) -> pa.Table:
+        sample = lowest_draws.sort_by("draw")[:sample_documents]
+        reference = _reference(sample["text"].combine_chunks(), reference_bytes)
         edges = build_automaton(reference).tobytes()
         return pa.table({"lang": sample["lang"][:1], "edges": [edges], "length": [len(reference)]})
 
     from_first_letter = F.substring("text", F.regexp_instr("text", F.lit(LETTER)), reference_bytes)
     profiles = sorted(
-        drawn.join(F.broadcast(labelled.sparkSession.createDataFrame(picked)), ["lang", "draw"], "left_semi")
+        _lowest_draws(drawn, sample_documents + SPARE_DRAWS)
         .select("lang", "draw", from_first_letter.alias("text"))
         .distinct()
         .groupBy("lang")
@@ -80,7 +79,8 @@ def identify_languages(docs: DataFrame, profiles: LanguageProfiles) -> DataFrame
     Case, digits and punctuation are ignored. The score is the winner's probability against the other languages and
     against plain bytes, so text in an unlearned script scores near 0. Ties go to the first language. A text that is
     null or has no letter, and every text if nothing was learned, is `und` with score 0 and null bits. Rows are judged
-    one by one, without a shuffle: repeated rows stay, and an empty table gives an empty one.
+    one by one, however long, without a shuffle: repeated rows stay, and an empty table gives an empty one. Other
+    columns pass through, nulls and all, unless they are named like a result.
     """
     shared = docs.sparkSession.sparkContext.broadcast(vars(profiles))
 
@@ -90,6 +90,15 @@ def identify_languages(docs: DataFrame, profiles: LanguageProfiles) -> DataFrame
     return with_computed(docs, kernel, "lang_pred string, score double, bits_per_byte double")
 
 
+def _lowest_draws(drawn: DataFrame, n_texts: int) -> DataFrame:
+    """The rows of about `n_texts` distinct texts per language, found by a threshold so that no language is sorted."""
+    sizes = drawn.groupBy("lang").agg(F.approx_count_distinct("draw")).limit(MAX_LANGUAGES + 1).collect()
+    if len(sizes) > MAX_LANGUAGES:
+        raise ValueError(f"The column lang holds more than {MAX_LANGUAGES} different values.")
+    shares = F.create_map(*(F.lit(part) for lang, size in sizes for part in (lang, n_texts / size)))
+    return drawn.where(F.col("draw") / 2.0**63 <= shares.cast("map<string, double>")[F.col("lang")])
+
+
 def _reference(texts: pa.Array, n_bytes: int) -> bytes:
     words, offsets = plain_words(texts, digits=False)
     words = words.to_pylist()
