@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curbstop.llm.documents import with_computed
+from curbstop.llm.texts import repaired
 
 
 @dataclass(frozen=True)
@@ -85,6 +86,7 @@ def find_secrets(
     allowed = [re.compile(pattern, re.ASCII) for pattern in allow_list]
 
     def kernel(texts: pa.Array) -> dict[str, object]:
+        texts = repaired(texts)
         spans: list[list[tuple]] = [[] for _ in range(len(texts))]
         for form in forms:
             for row, _, matches in _matches(texts, form.pattern):

@@ -21,6 +21,15 @@ def blocks(texts: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[pa.Array
         yield texts[first:end].fill_null("")
 
 
+def repaired(texts: pa.Array) -> pa.Array:
+    """Texts without nulls, with U+FFFD for any bytes that are not UTF-8. Spark and Parquet let these through."""
+    try:
+        texts.validate(full=True)
+    except pa.ArrowInvalid:
+        return pa.array([data.decode(errors="replace") for data in texts.cast(pa.binary()).to_pylist()], texts.type)
+    return texts
+
+
 def offsets_of(sizes: np.ndarray) -> np.ndarray:
     """Where each of the consecutive pieces starts, and where the last one ends."""
     return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
@@ -55,7 +64,8 @@ def plain_words(texts: pa.Array, digits: bool) -> tuple[pa.Array, np.ndarray]:
     kept_ascii = string.ascii_lowercase + (string.digits if digits else "")
     # ASCII punctuation is so frequent that a byte table beats the regular expression by far.
     blanking = np.array([byte if byte > 127 or chr(byte) in kept_ascii else 32 for byte in range(256)], np.uint8)
-    data, offsets = raw_bytes(pc.replace_substring_regex(pc.utf8_lower(texts), rf"[^{kept_classes}\x00-\x7F]", " "))
+    lowered = pc.utf8_lower(repaired(texts))
+    data, offsets = raw_bytes(pc.replace_substring_regex(lowered, rf"[^{kept_classes}\x00-\x7F]", " "))
     return _split(pa.LargeStringArray.from_buffers(len(texts), pa.py_buffer(offsets), pa.py_buffer(blanking[data])))
 
 

@@ -76,6 +76,14 @@ def test_a_row_of_nulls_stays(spark, name):
     assert len(OPERATORS[name](frame(spark, DOCUMENT, [(None,) * 4])).collect()) == 1
 
 
+@pytest.mark.parametrize("name", OPERATORS)
+def test_bytes_that_are_not_utf8_cost_no_row(spark, name):
+    # A deliberately corrupted text with a made-up token.
+    damaged = b"caf\xe9 \xff token=q7Zp2LxV9mKc4RtB " + prose(0, 20).encode() + b" \xf0\x9f"
+    docs = frame(spark, DOCUMENT.replace("text string", "text binary"), [(1, damaged, "aa", "s")])
+    assert len(OPERATORS[name](docs.withColumn("text", F.col("text").cast("string"))).drop("text").collect()) == 1
+
+
 @pytest.mark.parametrize("name", ["lines", "mixing", "surrogates", "shards"])
 def test_built_in_functions_do_all_the_work(awkward, monkeypatch, name):
     steps, materialize = [], Scratch.materialize
