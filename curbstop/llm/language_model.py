@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +30,12 @@ END_WORD = ""
 
 ENDING_BYTES = 3
 
+# Longer words stay out of the lexicon, which bounds its size. Like rare words, they get their counts by a join.
+MAX_LEXICON_WORD_BYTES = 64
+
+# The lexicon takes whole bands of counts, of which there are this many to each doubling.
+BANDS_PER_DOUBLING = 8
+
 # Counts and look-ups pay off on larger blocks than other work on texts.
 WORD_BLOCK_BYTES = 8 * 2**20
 
@@ -73,9 +80,10 @@ def score_documents(
 ) -> DataFrame:
     """Train on all documents that are not `held_out`, and score all. See `score` for the columns.
 
-    A null text is empty: it has one token. Every row is scored, and a repeated row counts each time. With nothing to
-    train on, all symbols are about equally likely. An empty table gives an empty one. A rerun gives the same scores;
-    another partitioning trains a slightly different network.
+    A null text is empty: it has one token. A long one is scored whole, its state carried from window to window. Every
+    row is scored, with or without an id, and a repeated row counts each time. Equally frequent words are ranked by
+    spelling, and other columns are ignored. With nothing to train on, all symbols are about equally likely. An empty
+    table gives an empty one. A rerun gives the same scores; another partitioning trains a slightly different network.
     """
     texts = docs.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "text")
     with Scratch() as scratch:
@@ -98,7 +106,7 @@ def learn_vocabulary(docs: DataFrame, shape: Shape, lexicon_words: int, scratch:
     partial = docs.select("text").mapInArrow(count, "word string, n long, ending int")
     counts = scratch.materialize(partial.groupBy("word", "ending").agg(F.sum("n").alias("n")), "word-counts")
     totals = counts.groupBy("ending").agg(F.sum("n").alias("n"), F.count("word").alias("n_distinct")).collect()
-    head = counts.where(F.col("word") != END_WORD).orderBy(F.desc("n"), "word").limit(lexicon_words).toArrow()
+    head = _commonest(counts, lexicon_words)
 
     masses = np.zeros(shape.n_symbols)
     masses[1 : n_endings + 1] = SMOOTHING
@@ -134,7 +142,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 def train(
     encoded: DataFrame, vocabulary: Vocabulary, shape: Shape, schedule: Sequence[tuple[float, float]] = SCHEDULE
 ) -> Network:
-    """One epoch in phases. In each, every task trains a copy of the network on its documents, and these are averaged."""
+    """One epoch in phases. In each, every task trains a copy of the network on its documents; these are averaged."""
     network = Network.untrained(shape, vocabulary.masses)
     place, start = F.pmod("draw", F.lit(2**20)) / 2**20, 0.0
     for share, rate in schedule:
@@ -175,6 +183,18 @@ def score(encoded: DataFrame, vocabulary: Vocabulary, network: Network) -> DataF
     )
 
 
+def _commonest(counts: DataFrame, most: int) -> pa.Table:
+    """The words above the lowest count that leaves at most `most`, commonest first.
+
+    Sorting with a limit would instead send that many words from every partition to one task.
+    """
+    short = counts.where(F.octet_length("word").between(1, MAX_LEXICON_WORD_BYTES))
+    band = F.floor(F.log2("n") * BANDS_PER_DOUBLING)
+    sizes = dict(sorted(short.groupBy(band).count().collect(), reverse=True))
+    too_low = next((level for level, n_words in zip(sizes, accumulate(sizes.values())) if n_words > most), -1)
+    return short.where(band > too_low).toArrow().sort_by([("n", "descending"), ("word", "ascending")])
+
+
 def _endings(words: pa.Array, n_endings: int) -> np.ndarray:
     """The symbol, from 1, that each word shares with all that have the same last bytes."""
     data, offsets = raw_bytes(words)
