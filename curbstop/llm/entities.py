@@ -65,6 +65,9 @@ class Kind:
     name: str
     pattern: str
 
+    # A pattern that every mention contains and that is quick to look for.
+    telltale = r"\d"
+
     def identity(self, mention: Column) -> Column:
         """The form that all mentions of one entity share."""
         return F.lower(mention)
@@ -100,6 +103,7 @@ class Email(Kind):
     """Addresses of one domain stay in one domain, under the same top-level name."""
 
     name = "email"
+    telltale = "@"
     pattern = rf"[{ALNUM}][{ALNUM}._%+-]{{0,63}}+@(?:[{ALNUM}-]{{1,63}}+\.){{1,8}}\p{{LC}}{{2,24}}"
 
     def propose(self, identity: Column, seed: Column, secret: Column, attempt: int) -> Column:
@@ -206,6 +210,7 @@ class IPv4(Kind):
 
 class IPv6(Kind):
     name = "ipv6"
+    telltale = r":\p{XDigit}"
     pattern = r"\p{XDigit}{4}(?:(?::\p{XDigit}{1,4}+){7}|(?::\p{XDigit}{1,4}+){0,5}:(?::\p{XDigit}{1,4}+){1,6})"
 
     def propose(self, identity: Column, seed: Column, secret: Column, attempt: int) -> Column:

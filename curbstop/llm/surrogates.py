@@ -53,7 +53,7 @@ def replace_personal_data(
     """
     exchange = _exchanged_names(given_names.values(), secret)
     full_name = _full_name(chain.from_iterable(given_names.values()))
-    is_personal = F.rlike("text", _pattern(F.lit(full_name))).eqNullSafe(True)
+    is_personal = _has_mention(full_name)
     personal = materialize(docs.where(is_personal), "personal-documents")
     with Scratch() as scratch:
         mentions = scratch.materialize(_mentions(personal, full_name), "mentions")
@@ -81,6 +81,16 @@ def _pattern(names: Column) -> Column:
     return F.concat(F.concat_ws("|", F.lit(f"{WORD_START}(?:{ANY_PATTERNED}"), names), F.lit(f"){WORD_END}"))
 
 
+def _has_mention(full_name: str) -> Column:
+    """Whether `text` has an entity. The costly patterns are only tried on texts that have their telltale."""
+    text = F.col("text")
+    found = text.rlike(rf"(?=\p{{Lu}}){WORD_START}{full_name}{WORD_END}")
+    for telltale in dict.fromkeys(kind.telltale for kind in PATTERNED):
+        patterns = "|".join(kind.pattern for kind in PATTERNED if kind.telltale == telltale)
+        found |= text.rlike(telltale) & text.rlike(f"{WORD_START}(?:{patterns}){WORD_END}")
+    return found.eqNullSafe(True)
+
+
 def _full_name(given_names: Iterable[str]) -> str:
     introduced = rf"(?=\p{{Lu}})(?:(?:(?:{'|'.join(TITLES)})\.? ){{1,3}}|(?:{'|'.join(given_names)}) )"
     return f"{introduced}{NAME_WORD}(?:[ -]{NAME_WORD}){{0,2}}"
