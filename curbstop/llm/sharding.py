@@ -3,24 +3,26 @@
 Groups are lined up by the hash of their key, and a shard is a stretch of that line. The smallest capacity that the
 shards can have is found by binary search, each guess being checked by filling shards greedily.
 
-The line is stored as a table and divided into pages. The search knows where each page ends and opens only those that
-its cuts fall into, so what it holds grows with the square root of the number of groups.
+The line stays a table. The search sees only the summed sizes of its pieces, and has Spark divide those that its cuts
+fall into, so what it holds per cut grows with the logarithm of the number of groups.
 """
 
 from __future__ import annotations
 
-import math
 from bisect import bisect_left, bisect_right
 from collections.abc import Callable
 from itertools import accumulate
+from typing import NamedTuple
 
-import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from curbstop.llm.documents import spare_name, with_joined
+from curbstop.operators.tables import union_all
 from curbstop.sources.scratch import Scratch, materialize
 
+PLACE_BITS = 64
+
 # `monotonically_increasing_id` counts a partition's rows in this many low bits, below the partition's number.
 ROW_BITS = 33
 
@@ -42,7 +44,7 @@ def assign_shards(rows: DataFrame, n_shards: int, group: Column, size: Column) -
         groups, n_groups = scratch.materialize_counting(summed, "shard-groups")
         oversized = _oversized(groups, n_shards)
         n_cut = min(n_shards, n_groups) - len(oversized)
-        line = Line(groups.where(~F.col("place").isin(oversized)), n_pages=math.isqrt(n_groups * n_shards) // 4)
+        line = Line(groups.where(~F.col("place").isin(oversized)))
         last_places = [line.last_place(cut) for cut in line.settle(lambda: minimax_cuts(line, n_cut))]
     if_oversized = F.nullif(F.array_position(_longs(oversized), place), F.lit(0)) - 1
     if_cut = len(oversized) + _count_below(place, last_places)
@@ -55,57 +57,64 @@ def write_shards(sharded: DataFrame, path: str) -> None:
     in_order.write.partitionBy("shard").parquet(path)
 
 
+class Piece(NamedTuple):
+    """The groups whose places share their first `bits` with `place`, and their summed `size`."""
+
+    place: int
+    bits: int
+    size: int
+
+
 class Line:
-    """The groups (`place`, `size`) end to end in the order of their places. A position is a sum of sizes."""
+    """The groups (`place`, `size`) end to end in the order of their places. A position is a sum of sizes.
 
-    def __init__(self, groups: DataFrame, n_pages: int):
-        self._groups = groups.withColumn("page", F.shiftright("place", 64 - max(n_pages.bit_length(), 1)))
-        pages = sorted(self._groups.groupBy("page").agg(F.sum("size"), F.max("size")).collect())
-        self._pages = [page for page, _, _ in pages]
-        self._starts = [0, *accumulate(size for _, size, _ in pages)]
-        self._open: dict[int, tuple[np.ndarray, np.ndarray]] = {}
-        self.length = self._starts[-1]
-        self.largest_group = max((largest for _, _, largest in pages), default=0)
+    The line is known in pieces, at first one. A piece is divided into at most 2 ** `step_bits`, and once it holds
+    no more than about `page_groups`, into single groups.
+    """
+
+    def __init__(self, groups: DataFrame, page_groups: int = 256, step_bits: int = 10):
+        n_groups, length, largest = groups.agg(F.count("size"), F.sum("size"), F.max("size")).first()
+        self.length, self.largest_group = length or 0, largest or 0
+        self.pieces = [Piece(0, 0, self.length)]
+        self._starts = [0, self.length]
+        self._groups, self._step_bits, self._page_bits = groups, step_bits, (n_groups // page_groups).bit_length()
 
     def boundary(self, position: int) -> int:
-        """The last group boundary up to `position`. Until a page is open, it is taken to have one everywhere."""
+        """The last group boundary up to `position`. An undivided piece is taken to have one everywhere."""
         if not 0 < position < self.length:
             return min(max(position, 0), self.length)
         index = bisect_right(self._starts, position) - 1
-        if index not in self._open:
-            return position
-        _, boundaries = self._open[index]
-        return int(boundaries[np.searchsorted(boundaries, position, side="right") - 1])
+        return self._starts[index] if self.pieces[index].bits == PLACE_BITS else position
 
     def last_place(self, boundary: int) -> int:
-        """The place of the group that ends at a settled boundary."""
-        places, boundaries = self._open[self._page_ending(boundary)]
-        return int(places[np.searchsorted(boundaries, boundary) - 1])
+        """The greatest place that a group before a settled boundary can have."""
+        piece = self.pieces[max(bisect_left(self._starts, boundary) - 1, 0)]
+        return piece.place + 2 ** (PLACE_BITS - piece.bits) - 1
 
     def settle(self, cut: Callable[[], tuple[list[int], list[int]]]) -> list[int]:
-        """The cuts of `cut()`, once they and the other boundaries it relies on all lie in open pages.
+        """The cuts of `cut()`, once they and the other boundaries it relies on all lie between pieces.
 
-        Closed pages can only make a capacity look feasible, never the reverse. So the least capacity found is a lower
-        bound throughout, and it is the true one as soon as its cuts are real.
+        Undivided pieces can only make a capacity look feasible, never the reverse. So the least capacity found is a
+        lower bound throughout, and it is the true one as soon as its cuts are real.
         """
         while True:
             cuts, relied_on = cut()
-            closed = {self._page_ending(position) for position in cuts + relied_on} - self._open.keys()
-            if not closed:
+            inside = {bisect_right(self._starts, position) - 1 for position in {*cuts, *relied_on} - {*self._starts}}
+            if not inside:
                 return cuts
-            # Cuts move a little with every refinement, so their neighbourhood is opened at once.
-            self._load({index + step for index in closed for step in (-1, 0, 1)} & set(range(len(self._pages))))
+            # Cuts move a little with every refinement, so their neighbourhood is divided at once.
+            near = (piece for index in inside for piece in self.pieces[max(index - 1, 0) : index + 2])
+            self._divide({piece for piece in near if piece.bits < PLACE_BITS})
 
-    def _page_ending(self, position: int) -> int:
-        return max(bisect_left(self._starts, position) - 1, 0)
+    def _divide(self, pieces: set[Piece]) -> None:
+        def parts_of(bits: int) -> DataFrame:
+            finer = min(bits + self._step_bits, self._page_bits) if bits < self._page_bits else PLACE_BITS
+            within = self._groups.where(_leading(bits).isin([piece.place for piece in pieces if piece.bits == bits]))
+            return within.groupBy(_leading(finer).alias("place"), F.lit(finer).alias("bits")).agg(F.sum("size"))
 
-    def _load(self, indexes: set[int]) -> None:
-        wanted = {self._pages[index]: index for index in indexes - self._open.keys()}
-        table = self._groups.where(F.col("page").isin(list(wanted))).toArrow().sort_by("place")
-        pages, places, sizes = (table[name].to_numpy() for name in ("page", "place", "size"))
-        for page, index in wanted.items():
-            span = slice(*np.searchsorted(pages, [page, page + 1]))
-            self._open[index] = places[span], np.cumsum([self._starts[index], *sizes[span]])
+        parts = union_all(map(parts_of, {piece.bits for piece in pieces})).collect()
+        self.pieces = sorted([*(piece for piece in self.pieces if piece not in pieces), *map(Piece._make, parts)])
+        self._starts = [0, *accumulate(piece.size for piece in self.pieces)]
 
 
 def minimax_cuts(line: Line, n_shards: int) -> tuple[list[int], list[int]]:
@@ -140,6 +149,11 @@ def _oversized(groups: DataFrame, n_shards: int) -> list[int]:
     return places
 
 
+def _leading(bits: int) -> Column:
+    """A group's place with all but its first `bits` cleared."""
+    return F.col("place").bitwiseAND(-(2 ** (PLACE_BITS - bits)) if bits else 0)
+
+
 def _longs(values: list[int]) -> Column:
     return F.array(*map(F.lit, values)).cast("array<long>")
 

@@ -48,13 +48,13 @@ def test_no_other_cuts_give_a_smaller_largest_shard(spark, n_groups, n_shards, l
     assert max(loads) - min(loads) <= largest
 
 
-def test_the_search_is_exact_although_it_opens_few_pages(spark, monkeypatch):
+@pytest.mark.parametrize("step_bits", [3, 10])
+def test_the_search_is_exact_although_it_sees_few_groups(spark, step_bits):
     groups = spark.range(50_000).selectExpr("xxhash64(id) as place", "pmod(hash(id), 999) + 1 as size")
-    line, opened, load = Line(groups, n_pages=500), set(), Line._load
-    monkeypatch.setattr(Line, "_load", lambda self, indexes: (opened.update(indexes), load(self, indexes)))
+    line = Line(groups, page_groups=100, step_bits=step_bits)
     ends = [0, *line.settle(lambda: minimax_cuts(line, 8)), line.length]
     capacity, sizes = max(b - a for a, b in zip(ends, ends[1:])), [size for _, size in sorted(groups.collect())]
-    assert set(ends[1:]) <= set(accumulate(sizes)) and len(opened) < 50
+    assert set(ends[1:]) <= set(accumulate(sizes)) and len(line.pieces) < len(sizes) / 10
     n_needed, load = 1, 0
     for size in sizes:
         n_needed, load = (n_needed, load + size) if load + size < capacity else (n_needed + 1, size)
