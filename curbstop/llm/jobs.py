@@ -14,7 +14,7 @@ from curbstop.llm.documents import in_first_fold
 from curbstop.llm.language_id import LanguageProfiles, identify_languages, learn_languages
 from curbstop.llm.language_model import score_documents
 from curbstop.llm.line_dedup import remove_repeated_lines
-from curbstop.llm.mixing import mix_sources, weights_in_turn
+from curbstop.llm.mixing import mix_sources, weights_in_turn, word_count
 from curbstop.llm.secret_scan import FORMS, find_secrets
 from curbstop.llm.sharding import assign_shards
 from curbstop.llm.simhash import group_near_duplicates
@@ -22,7 +22,7 @@ from curbstop.llm.surrogates import replace_personal_data
 from curbstop.llm.vector_search import build_index, search, to_integers
 from curbstop.session import build_session, set_defaults, shuffle_sizing
 from curbstop.sources import files
-from curbstop.sources.scratch import Scratch
+from curbstop.sources.scratch import Scratch, materialize
 
 LANGUAGE_FOLDS = 5
 LANGUAGE_MODEL_FOLDS = 10
@@ -99,7 +99,9 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say how many words of every document a mix takes in which the sources weigh 5, 2 and 1 in turn."""
-    mixed = mix_sources(read_table(spark, data_dir, "documents"), weights_in_turn(SOURCE_WEIGHTS))
+    docs = read_table(spark, data_dir, "documents")
+    sized = materialize(docs.select("doc_id", "source", word_count(F.col("text")).alias("size")), "sizes")
+    mixed = mix_sources(sized, weights_in_turn(SOURCE_WEIGHTS), size=F.col("size"), identity=["doc_id", "size"])
     taken = (F.col("size") * F.col("copies")).alias("taken")
     return mixed.select("doc_id", "size", "source_size", "target", taken, "source", "copies")
 

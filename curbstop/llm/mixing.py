@@ -22,6 +22,10 @@ WORD = r"[^\x20\x09-\x0D]+"
 CERTAIN = 200.0
 
 
+def word_count(text: Column) -> Column:
+    return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
+
+
 def weights_by_name(weights: Mapping[str, float], others: float = 0.0) -> Column:
     """Source weights from a table of names. Unnamed sources, null among them, weigh `others`."""
     table = F.create_map(*(F.lit(part) for name, weight in weights.items() for part in (name, float(weight))))
@@ -41,22 +45,26 @@ def mix_sources(
     max_copies: int = 3,
     preference: Callable[[Column], Column] = F.log1p,
     seed: int = 0,
+    size: Column | None = None,
+    identity: Sequence[str] = ("doc_id", "text"),
 ) -> DataFrame:
     """Add each document's `size` in words, its source's `source_size` and `target`, and the `copies` the mix takes.
 
     Sources share `total_ratio` times all words by `weight`, an expression of `source`. A target stops at `max_copies`
     times its source's size and the others share the excess. Each source's words end within half its largest document
     of the target. The chance of a further copy is in proportion to `preference(size)`, which may also read other
-    columns, such as a quality score; by default it mildly favours documents over stubs.
+    columns, such as a quality score; by default it mildly favours documents over stubs. A `size` that is already known,
+    such as a count of tokens, can take the place of the words.
 
     A null source is a source. Documents without words, null texts among them, get no copy, and those without a
     positive preference only the certain ones. However long, a document is taken whole or not at all. Draws depend on
-    `seed`, `doc_id` (even a null one) and `text` alone, so reruns agree, and rows equal in these tie and are taken or
+    `seed` and the `identity` columns alone, null or not, so reruns agree; rows equal in these tie and are taken or
     left together. Other columns pass through unless they are named like a result. An empty table gives an empty one.
     """
-    sized = docs.withColumn("size", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long"))
+    size = word_count(F.col("text")) if size is None else F.greatest(size, F.lit(0)).cast("long")
+    sized = docs.withColumn("size", size)
     appeal = F.when(F.col("size") > 0, F.greatest(preference(F.col("size")), F.lit(0.0)))
-    uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 12) + 0.5) / 2.0**52
+    uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), *identity), 12) + 0.5) / 2.0**52
     with Scratch() as scratch:
         described = sized.select(F.struct("source").alias("key"), "size", appeal.alias("appeal"), uniform.alias("draw"))
         units = scratch.materialize(described, "mix-units")

@@ -84,6 +84,13 @@ def test_inclusion_follows_the_preference(spark):
     assert taken[3.0] / taken[1.0] == pytest.approx(3, rel=0.12)
 
 
+def test_known_sizes_need_no_text(spark):
+    rows = [*((number, "s", 10) for number in range(100)), (100, "s", None), (101, "s", -5)]
+    docs = frame(spark, "doc_id long, source string, n_tokens int", rows)
+    mixed = mix_sources(docs, F.lit(1.0), total_ratio=1.25, size=F.col("n_tokens"), identity=["doc_id"])
+    assert bag(mixed.select("size", "copies")) == {(10, 2): 25, (10, 1): 75, (0, 0): 2}
+
+
 def test_named_weights_and_the_repeated_rows_of_the_mix(spark):
     docs = frame(spark, SOURCED, [(1, "a b", "books"), (2, "a b", "web"), (3, "a b", "spam"), (4, "a b", None)])
     mix = repeat_copies(mix_sources(docs, weights_by_name({"books": 3, "web": 1})))
