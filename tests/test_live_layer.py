@@ -3,6 +3,7 @@
 from dataclasses import replace
 from datetime import date, timedelta
 from pathlib import Path
+from unittest.mock import Mock
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -14,7 +15,7 @@ from curbstop.jobs import changes, sync
 from curbstop.jobs.workspace import Workspace
 from curbstop.plans.history import LayerHistory
 from curbstop.plans.rollback import roll_back, undo
-from curbstop.plans.run import MissingInputError
+from curbstop.plans.run import MissingInputError, apply_changes
 from curbstop.schemas import CHANGE, LAYER, STORED_LAYER
 from curbstop.settings import DEFAULTS
 from curbstop.sources.layer import LayerStore, flatten_layer
@@ -57,6 +58,14 @@ def test_a_commit_on_a_stale_base_is_refused(spark, tmp_path):
     assert slow.flat().count() == 2
 
 
+def test_nothing_is_applied_unless_it_was_logged(spark, tmp_path):
+    store = store_of(spark, tmp_path, [drawn(1)])
+    store.log.record = Mock(side_effect=OSError("disk full"))
+    with pytest.raises(OSError, match="disk full"):
+        apply_changes(store, frame(spark, CHANGE, [service(1, action="remove", status=2)]), None, DEFAULTS.as_of, "run")
+    assert store.latest() is None
+
+
 def test_a_change_of_one_row_rewrites_one_bucket_and_every_version_reads_whole(spark, tmp_path):
     store = store_of(spark, tmp_path, [*map(drawn, range(100)), drawn(100, service_id=None)])
     store.keep = 2
