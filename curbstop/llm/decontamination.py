@@ -2,6 +2,9 @@
 
 Short runs of words that a document shares with an item are seeds. Where the seeds could cover enough of the item, the
 two are tiled. The benchmark goes to the documents, in parts of checked size, so the corpus is never shuffled.
+
+A stock phrase such as "which of the following" would pair most documents with most items. Where an item's stock phrases
+cover too little of it to matter on their own, only its other seeds lead to it. That loses no match.
 """
 
 from __future__ import annotations
@@ -23,6 +26,9 @@ from curbstop.sources.scratch import Scratch, lasting
 TILE = "struct<item_start: int, text_start: int, length: int>"
 MATCHES = f"array<struct<item_id: long, coverage: double, tiles: array<{TILE}>>>"
 
+# A seed that occurs more often than this in one part of the benchmark is a stock phrase.
+STOCK_OCCURRENCES = 16
+
 
 @dataclass(frozen=True)
 class SeedIndex:
@@ -33,8 +39,11 @@ class SeedIndex:
         tokens: All items' tokens, with a gap after each item.
         offsets: Where each item starts in `tokens`.
         item_ids: Each item's id.
-        hashes: The hash of every seed, in rising order.
-        starts: Where each of these seeds starts in `tokens`.
+        hashes: The distinct hashes of its seeds, in rising order. A seed's number is its position here.
+        seed_at: For each token, the number of the seed that starts there, or -1.
+        leads: Seed by seed, where in `tokens` it starts, except as a stock phrase.
+        lead_offsets: Where each seed's `leads` begin.
+        n_stock_words: How many words of each item its stock phrases cover.
     """
 
     vocabulary: pa.Array
@@ -42,7 +51,10 @@ class SeedIndex:
     offsets: np.ndarray
     item_ids: list[int | None]
     hashes: np.ndarray
-    starts: np.ndarray
+    seed_at: np.ndarray
+    leads: np.ndarray
+    lead_offsets: np.ndarray
+    n_stock_words: np.ndarray
 
 
 def find_contamination(
@@ -68,12 +80,62 @@ def find_contamination(
             earlier, stored = stored, Scratch()
             docs = stored.materialize(docs, "partly-tiled")
             earlier.clear()
-        docs = _with_matches(docs, _index(part, min_match), found, min_coverage, min_match)
+        docs = _with_matches(docs, index_items(part, min_coverage, min_match), found, min_coverage, min_match)
         docs = docs.withColumn("matches", F.sort_array(F.concat("matches", found))).drop(found)
     lasting().adopt(stored)
     return docs.withColumn("contaminated", F.size("matches") > 0)
 
 
+def index_items(items: pa.Table, min_coverage: float, min_match: int) -> SeedIndex:
+    """Index the seeds of a bounded table of `item_id` and `text`."""
+    words, offsets = plain_words(items["text"].combine_chunks(), digits=True)
+    vocabulary = pc.unique(words)
+    tokens, offsets = _tokens(words, offsets, vocabulary)
+    starts, hashes = RunningHash(tokens).runs(min_match)
+    hashes, numbers, occurrences = np.unique(hashes, return_inverse=True, return_counts=True)
+    seed_at, commonness = np.full(len(tokens), -1, np.int32), np.zeros(len(tokens), np.int64)
+    seed_at[starts] = numbers
+    for shift in range(min_match):
+        commonness[starts + shift] = np.maximum(commonness[starts + shift], occurrences[numbers])
+
+    # Each item's limit is so high that the words in seeds above it fall short of the coverage.
+    item, lengths = owners(offsets), np.diff(offsets) - 1
+    n_short = np.clip(np.floor(min_coverage * lengths).astype(np.int64) - 1, 0, lengths)
+    limits = np.maximum(commonness[np.lexsort((-commonness, item))][offsets[:-1] + n_short], STOCK_OCCURRENCES)
+    is_lead = occurrences[numbers] <= limits[item[starts]]
+    return SeedIndex(
+        vocabulary,
+        tokens,
+        offsets,
+        items["item_id"].to_pylist(),
+        hashes,
+        seed_at,
+        leads=starts[is_lead][np.argsort(numbers[is_lead], kind="stable")],
+        lead_offsets=offsets_of(np.bincount(numbers[is_lead], minlength=len(hashes))),
+        n_stock_words=np.bincount(item, commonness > limits[item]),
+    )
+
+
+def match_texts(texts: pa.Array, seeds: SeedIndex, min_coverage: float, min_match: int) -> list[list[tuple]]:
+    """Each text's matches among the items of an index that was built with the same parameters."""
+    tokens, offsets = _tokens(*plain_words(texts, digits=True), seeds.vocabulary)
+    starts, hashes = RunningHash(tokens).runs(min_match)
+    numbers, ends = _equal_ranges(seeds.hashes, hashes)
+    starts, numbers = starts[numbers < ends], numbers[numbers < ends]
+    bounds = np.searchsorted(starts, offsets)
+    matches: list[list[tuple]] = [[] for _ in range(len(texts))]
+    for row in np.flatnonzero(np.diff(bounds)):
+        hits = bounds[row] + np.argsort(numbers[bounds[row] : bounds[row + 1]])
+        text, shared, places = tokens[offsets[row] : offsets[row + 1]], numbers[hits], starts[hits] - offsets[row]
+        for item in _suspects(shared, seeds, min_coverage, min_match):
+            span = slice(seeds.offsets[item], seeds.offsets[item + 1] - 1)
+            in_common = _spread(*_equal_ranges(shared, np.unique(seeds.seed_at[span])))
+            tiles = _tiles(seeds.tokens[span], text, places[in_common], min_match)
+            if (coverage := sum(length for _, _, length in tiles) / (span.stop - span.start)) >= min_coverage:
+                matches[row].append((seeds.item_ids[item], coverage, tiles))
+    return matches
+
+
 def _parts(benchmark: DataFrame, part_bytes: int) -> Iterator[pa.Table]:
     items = benchmark.select("item_id", "text").where(F.col("text").isNotNull()).distinct()
     size, n_parts = F.octet_length("text") + 8, 1
@@ -85,15 +147,6 @@ def _parts(benchmark: DataFrame, part_bytes: int) -> Iterator[pa.Table]:
         n_parts = n_parts * largest // part_bytes + 1
 
 
-def _index(items: pa.Table, min_match: int) -> SeedIndex:
-    words, offsets = plain_words(items["text"].combine_chunks(), digits=True)
-    vocabulary = pc.unique(words)
-    tokens, offsets = _tokens(words, offsets, vocabulary)
-    starts, hashes = RunningHash(tokens).runs(min_match)
-    order = np.argsort(hashes, kind="stable")
-    return SeedIndex(vocabulary, tokens, offsets, items["item_id"].to_pylist(), hashes[order], starts[order])
-
-
 def _tokens(words: pa.Array, offsets: np.ndarray, vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Words that the benchmark lacks are gaps, and so is the end of every text."""
     tokens = pc.index_in(words, vocabulary).fill_null(GAP).to_numpy()
@@ -104,38 +157,37 @@ def _with_matches(docs: DataFrame, index: SeedIndex, name: str, min_coverage: fl
     shared = docs.sparkSession.sparkContext.broadcast(vars(index))
 
     def kernel(texts: pa.Array) -> dict[str, object]:
-        seeds = SeedIndex(**shared.value)
-        tokens, offsets = _tokens(*plain_words(texts, digits=True), seeds.vocabulary)
-        starts, hashes = RunningHash(tokens).runs(min_match)
-        firsts, ends = np.searchsorted(seeds.hashes, hashes), np.searchsorted(seeds.hashes, hashes, side="right")
-        hits = np.stack([starts, firsts, ends], axis=1)[firsts < ends]
-        bounds = np.searchsorted(hits[:, 0], offsets)
-        matches: list[list[tuple]] = [[] for _ in range(len(texts))]
-        for row in np.flatnonzero(np.diff(bounds)):
-            text, own_hits = tokens[offsets[row] : offsets[row + 1]], hits[bounds[row] : bounds[row + 1]]
-            matches[row] = list(_tiled_items(text, own_hits - [offsets[row], 0, 0], seeds, min_coverage, min_match))
-        return {name: matches}
+        return {name: match_texts(texts, SeedIndex(**shared.value), min_coverage, min_match)}
 
     return with_computed(docs, kernel, f"{name} {MATCHES}")
 
 
-def _tiled_items(
-    text: np.ndarray, hits: np.ndarray, seeds: SeedIndex, min_coverage: float, min_match: int
-) -> Iterator[tuple]:
-    """The matches of one text. A hit is a seed's start in the text and the range of equal seeds in the index."""
-    _, distinct = np.unique(hits[:, 1], return_index=True)
-    firsts, ends = hits[distinct, 1], hits[distinct, 2]
-    spread = offsets_of(ends - firsts)
-    joined = np.arange(spread[-1]) + (firsts - spread[:-1])[owners(spread)]
-    seeded = np.unique(seeds.starts[joined, None] + np.arange(min_match))
+def _suspects(shared: np.ndarray, seeds: SeedIndex, min_coverage: float, min_match: int) -> np.ndarray:
+    """The items that a text's `shared` seeds could cover. Tiles consist of seeds; stock phrases count as present."""
+    numbers = np.unique(shared)
+    seeded = _covered(seeds.leads[_spread(seeds.lead_offsets[numbers], seeds.lead_offsets[numbers + 1])], min_match)
     items, n_seeded = np.unique(np.searchsorted(seeds.offsets, seeded, side="right") - 1, return_counts=True)
     lengths = seeds.offsets[items + 1] - seeds.offsets[items] - 1
-    # Tiles consist of seeds. So these bound an item's coverage, and the text between them, but for one token, can go.
-    for item in items[n_seeded / lengths >= min_coverage]:
-        kept = np.unique(hits[:, :1] + np.arange(min_match))
-        breaks = np.flatnonzero(np.diff(kept) > 1) + 1
-        words = seeds.tokens[seeds.offsets[item] : seeds.offsets[item + 1] - 1]
-        tiles = greedy_tiles(words, np.insert(text[kept], breaks, GAP), min_match)
-        places = np.insert(kept, breaks, GAP)
-        if (coverage := sum(length for _, _, length in tiles) / len(words)) >= min_coverage:
-            yield seeds.item_ids[item], coverage, sorted((start, places[at], length) for start, at, length in tiles)
+    return items[(n_seeded + seeds.n_stock_words[items]) / lengths >= min_coverage]
+
+
+def _tiles(item: np.ndarray, text: np.ndarray, seed_starts: np.ndarray, min_match: int) -> list[tuple[int, int, int]]:
+    """Only the text's stretches that are seeds of the item are tiled. One gap stands for all that lies between two."""
+    kept = _covered(seed_starts, min_match)
+    breaks = np.flatnonzero(np.diff(kept) > 1) + 1
+    places, stretches = np.insert(kept, breaks, GAP), np.insert(text[kept], breaks, GAP)
+    return sorted((start, places[at], length) for start, at, length in greedy_tiles(item, stretches, min_match))
+
+
+def _covered(seed_starts: np.ndarray, min_match: int) -> np.ndarray:
+    return np.unique(seed_starts[:, None] + np.arange(min_match))
+
+
+def _equal_ranges(rising: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    return np.searchsorted(rising, values), np.searchsorted(rising, values, side="right")
+
+
+def _spread(firsts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """All the numbers of the ranges, one range after another."""
+    offsets = offsets_of(ends - firsts)
+    return np.arange(offsets[-1]) + (firsts - offsets[:-1])[owners(offsets)]
