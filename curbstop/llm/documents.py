@@ -12,10 +12,14 @@ from pyspark.sql.types import StructType
 
 from curbstop.llm.texts import BLOCK_BYTES, blocks
 from curbstop.operators.joins import lookup
+from curbstop.session import set_defaults
 
 # From a block of texts to one array or list per result column.
 Kernel = Callable[[pa.Array], Mapping[str, object]]
 
+# A task holds each batch several times over outside the JVM's heap, where an executor has the least to spare.
+BATCH_SETTINGS = {"spark.sql.execution.arrow.maxBytesPerBatch": "8m"}
+
 
 def spare_name(rows: DataFrame, stem: str) -> str:
     """A column name that `rows` does not have."""
@@ -40,6 +44,7 @@ def with_computed(
     docs: DataFrame, kernel: Kernel, schema: str, column: str = "text", block_bytes: int = BLOCK_BYTES
 ) -> DataFrame:
     """Add the columns of `schema`, which `kernel` computes from blocks of `column`. It sees null as empty."""
+    set_defaults(docs.sparkSession, BATCH_SETTINGS)
     result = StructType.fromDDL(schema)
     fields = list(to_arrow_type(result))
 
@@ -49,6 +54,7 @@ def with_computed(
             values = kernel(block)
             arrays = [pa.array(values[field.name], field.type) for field in fields]
             parts.append(pa.StructArray.from_arrays(arrays, fields=fields))
+        pa.default_memory_pool().release_unused()
         return pa.concat_arrays(parts)
 
     # Told that it is deterministic, the optimizer would run the kernel again for every filter on its results.

@@ -17,10 +17,11 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from curbstop.llm.documents import with_computed
+from curbstop.llm.documents import BATCH_SETTINGS, with_computed
 from curbstop.llm.gru import END, Network, Shape, Trainer, log_likelihoods
 from curbstop.llm.texts import blocks, offsets_of, owners, raw_bytes, spaced_words
 from curbstop.operators.joins import lookup
+from curbstop.session import set_defaults
 from curbstop.sources.scratch import Scratch, materialize
 
 SMOOTHING = 0.1
@@ -101,8 +102,9 @@ def learn_vocabulary(docs: DataFrame, shape: Shape, lexicon_words: int, scratch:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield from _count_words(batch["text"], n_endings).to_batches()
+            yield from (_count_words(block, n_endings) for block in blocks(batch["text"], WORD_BLOCK_BYTES))
 
+    set_defaults(docs.sparkSession, BATCH_SETTINGS)
     partial = docs.select("text").mapInArrow(count, "word string, n long, ending int")
     counts = scratch.materialize(partial.groupBy("word", "ending").agg(F.sum("n").alias("n")), "word-counts")
     totals = counts.groupBy("ending").agg(F.sum("n").alias("n"), F.count("word").alias("n_distinct")).collect()
@@ -204,13 +206,10 @@ def _endings(words: pa.Array, n_endings: int) -> np.ndarray:
     return (1 + (packed * np.uint32(2654435761) >> 12) % n_endings).astype(np.int32)
 
 
-def _count_words(texts: pa.Array, n_endings: int) -> pa.Table:
-    counted = [pc.value_counts(spaced_words(block)[0]) for block in blocks(texts, WORD_BLOCK_BYTES)]
-    table = pa.Table.from_struct_array(pa.chunked_array(counted))
-    summed = table.group_by("values", use_threads=False).aggregate([("counts", "sum")])
-    words = summed["values"].combine_chunks()
-    counts = pa.table({"word": words, "n": summed["counts_sum"], "ending": _endings(words, n_endings)})
-    return pa.concat_tables([counts, pa.table([[END_WORD], [len(texts)], [END]], schema=counts.schema)])
+def _count_words(texts: pa.Array, n_endings: int) -> pa.RecordBatch:
+    words, frequencies = pc.value_counts(spaced_words(texts)[0]).flatten()
+    counts = pa.record_batch({"word": words, "n": frequencies, "ending": _endings(words, n_endings)})
+    return pa.concat_batches([counts, pa.record_batch([[END_WORD], [len(texts)], [END]], schema=counts.schema)])
 
 
 def _encode(texts: pa.Array, lexicon: Lexicon, log_masses: np.ndarray, n_ends: int) -> dict[str, object]:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from curbstop.llm import jobs
 from curbstop.llm.decontamination import find_contamination
-from curbstop.llm.documents import in_first_fold
+from curbstop.llm.documents import in_first_fold, with_computed
 from curbstop.llm.language_id import identify_languages
 from curbstop.llm.language_model import score_documents
 from curbstop.llm.line_dedup import remove_repeated_lines
@@ -84,6 +84,12 @@ def test_bytes_that_are_not_utf8_cost_no_row(spark, name):
     assert len(OPERATORS[name](docs.withColumn("text", F.col("text").cast("string"))).drop("text").collect()) == 1
 
 
+def test_python_gets_long_texts_in_batches_of_bounded_size(spark):
+    docs = spark.range(40, numPartitions=1).select(F.lpad(F.col("id").cast("string"), 2**20, "x").alias("text"))
+    sized = with_computed(docs, lambda texts: {"n": [len(texts)] * len(texts)}, "n int", block_bytes=2**40)
+    assert sized.agg(F.max("n")).first()[0] <= 9
+
+
 @pytest.mark.parametrize("name", ["lines", "mixing", "surrogates", "shards"])
 def test_built_in_functions_do_all_the_work(awkward, monkeypatch, name):
     steps, materialize = [], Scratch.materialize
