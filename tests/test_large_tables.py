@@ -1,12 +1,17 @@
 """What the jobs shuffle and write when their tables are large, and that their results stay the same."""
 
+import math
+import random
+
 import pytest
 
+from curbstop.operators.spatial import k_nearest
 from curbstop.plans import reports
 from curbstop.plans.stages import Stages
 from curbstop.schemas import SERVICE
 from curbstop.sources import feed
 from curbstop.sources.csv_files import read_csv
+from curbstop.sources.scratch import Scratch
 from tests.rows import feed_line, service
 from tests.support import bag, configured, frame
 
@@ -27,3 +32,22 @@ def test_large_inputs_are_saved_compressed_and_read_back_the_same(spark, tmp_pat
     assert {path.suffix for path in tmp_path.rglob("part-*")} == {".gz"}
     assert bag(read_csv(spark, str(tmp_path / "inputs/services"), SERVICE)) == bag(services)
     assert bag(feed.read_feed(spark, str(tmp_path / "feed"))) == bag(feed.parse_lines(lines))
+
+
+def test_a_search_without_a_limit_stores_few_visits_per_probe(spark, monkeypatch):
+    chance, stored, store = random.Random(0), [], Scratch.materialize_counting
+    points = [(number, chance.uniform(1, 1000), chance.uniform(1, 1000)) for number in range(1100)]
+    probes, targets = points[:100], points[100:]
+
+    def counted(scratch, *arguments):
+        visits, n_crowded = store(scratch, *arguments)
+        stored.append(visits.count())
+        return visits, n_crowded
+
+    def by_hand(probe):
+        return sorted(targets, key=lambda target: math.dist(probe[1:], target[1:]))[:3]
+
+    monkeypatch.setattr(Scratch, "materialize_counting", counted)
+    found = k_nearest(*(frame(spark, "id int, x double, y double", side) for side in (probes, targets)), 2.0**62, 3)
+    assert bag(found.select("id", "nearest.id")) == bag((p[0], target[0]) for p in probes for target in by_hand(p))
+    assert sum(stored) < 6 * len(probes)
