@@ -6,20 +6,23 @@ import random
 import pytest
 
 from curbstop.operators.spatial import k_nearest
+from curbstop.operators.tables import union_all
 from curbstop.plans import reports
+from curbstop.plans.cleaning import BILLING_SCREEN
 from curbstop.plans.stages import Stages
-from curbstop.schemas import SERVICE
+from curbstop.schemas import DEVICE, SERVICE, STORED_LAYER
 from curbstop.sources import feed
 from curbstop.sources.csv_files import read_csv
+from curbstop.sources.layer import flatten_layer
 from curbstop.sources.scratch import Scratch
-from tests.rows import feed_line, service
+from tests.rows import device, drawn, feed_line, service
 from tests.support import bag, configured, frame
 
 
 @pytest.fixture(autouse=True)
 def as_with_large_tables(spark):
     options = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.shuffle.partitions": "2"}
-    with configured(spark, {**options, "spark.curbstop.plainCsvBytes": "0"}):
+    with configured(spark, {**options, "spark.curbstop.plainCsvBytes": "0", "spark.curbstop.sieveBytes": "0"}):
         yield
 
 
@@ -51,3 +54,41 @@ def test_a_search_without_a_limit_stores_few_visits_per_probe(spark, monkeypatch
     found = k_nearest(*(frame(spark, "id int, x double, y double", side) for side in (probes, targets)), 2.0**62, 3)
     assert bag(found.select("id", "nearest.id")) == bag((p[0], target[0]) for p in probes for target in by_hand(p))
     assert sum(stored) < 6 * len(probes)
+
+
+def shuffled(rows, column):
+    """How many rows that carry the column are shuffled to compute the table."""
+
+    def below(node):
+        name, children = node.nodeName(), node.children()
+        if name == "AdaptiveSparkPlan":
+            return below(node.executedPlan())
+        if name.endswith("QueryStage"):
+            return below(node.plan())
+        carries = name == "Exchange" and column in list(node.schema().fieldNames())
+        own = node.metrics().apply("shuffleRecordsWritten").value() if carries else 0
+        return own + sum(below(children.apply(index)) for index in range(children.size()))
+
+    rows.collect()
+    return below(rows._jdf.queryExecution().executedPlan())
+
+
+@pytest.fixture(scope="module")
+def layer(spark):
+    return frame(spark, STORED_LAYER, [drawn(1, address="OLD"), *map(drawn, range(2, 1001))])
+
+
+@pytest.fixture(scope="module")
+def inputs(spark, layer):
+    """A thousand services: one to add, one to update, one to remove, one billed twice and one with a wrong register."""
+    return {
+        "services": frame(spark, SERVICE, [*map(service, range(1000)), service(7, customer_name="TWO")]),
+        "devices": frame(spark, DEVICE, [*map(device, range(998)), device(998, register="other")]),
+        "layer": flatten_layer(layer),
+    }
+
+
+def test_screening_shuffles_only_the_rows_that_may_repeat_a_value(spark, inputs):
+    parts = union_all(BILLING_SCREEN.flag_in_parts(inputs["services"]))
+    assert shuffled(parts, "address") < 100
+    assert bag(parts) == bag(BILLING_SCREEN.flag(inputs["services"]))
