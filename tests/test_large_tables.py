@@ -7,10 +7,10 @@ import pytest
 
 from curbstop.operators.spatial import k_nearest
 from curbstop.operators.tables import union_all
-from curbstop.plans import reports
+from curbstop.plans import changes, reports
 from curbstop.plans.cleaning import BILLING_SCREEN
 from curbstop.plans.stages import Stages
-from curbstop.schemas import DEVICE, SERVICE, STORED_LAYER
+from curbstop.schemas import CHANGE, DEVICE, SERVICE, STORED_LAYER
 from curbstop.sources import feed
 from curbstop.sources.csv_files import read_csv
 from curbstop.sources.layer import flatten_layer
@@ -92,3 +92,16 @@ def test_screening_shuffles_only_the_rows_that_may_repeat_a_value(spark, inputs)
     parts = union_all(BILLING_SCREEN.flag_in_parts(inputs["services"]))
     assert shuffled(parts, "address") < 100
     assert bag(parts) == bag(BILLING_SCREEN.flag(inputs["services"]))
+
+
+@pytest.fixture(scope="module")
+def plan(spark):
+    edits = [service(1, action="update", status=1), service(1000, action="remove", status=2)]
+    return frame(spark, CHANGE, [service(0, action="add", status=0), *edits])
+
+
+def test_merging_and_logging_leave_unchanged_rows_out_of_the_shuffle(layer, plan):
+    merged, logged = changes.merge_changes(layer, plan), changes.change_log(flatten_layer(layer), plan)
+    assert shuffled(merged, "address") < 100 and shuffled(logged, "address") < 100
+    assert bag(merged.select("address", "status")) == {("12 OAK ST", 0): 1, ("12 OAK ST", 1): 999, ("12 OAK ST", 2): 1}
+    assert bag(logged.select("service_id", "field")) == bag([("S1", "address"), ("S1000", "status")])
