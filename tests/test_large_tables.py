@@ -105,3 +105,9 @@ def test_merging_and_logging_leave_unchanged_rows_out_of_the_shuffle(layer, plan
     assert shuffled(merged, "address") < 100 and shuffled(logged, "address") < 100
     assert bag(merged.select("address", "status")) == {("12 OAK ST", 0): 1, ("12 OAK ST", 1): 999, ("12 OAK ST", 2): 1}
     assert bag(logged.select("service_id", "field")) == bag([("S1", "address"), ("S1000", "status")])
+
+
+def test_the_touched_rows_are_found_without_shuffling_the_others(spark, layer, plan):
+    touched = changes.touched_rows(layer, plan, flatten_layer(frame(spark, STORED_LAYER, map(drawn, range(1001)))))
+    assert shuffled(touched, "address") < 100
+    assert bag(touched.select("action", "object_id")) == bag([("add", 0), ("update", 1), ("remove", 1000)])
