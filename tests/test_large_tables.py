@@ -7,7 +7,7 @@ import pytest
 
 from curbstop.operators.spatial import k_nearest
 from curbstop.operators.tables import union_all
-from curbstop.plans import changes, reports
+from curbstop.plans import changes, reports, run
 from curbstop.plans.cleaning import BILLING_SCREEN
 from curbstop.plans.stages import Stages
 from curbstop.schemas import CHANGE, DEVICE, SERVICE, STORED_LAYER
@@ -111,3 +111,18 @@ def test_the_touched_rows_are_found_without_shuffling_the_others(spark, layer, p
     touched = changes.touched_rows(layer, plan, flatten_layer(frame(spark, STORED_LAYER, map(drawn, range(1001)))))
     assert shuffled(touched, "address") < 100
     assert bag(touched.select("action", "object_id")) == bag([("add", 0), ("update", 1), ("remove", 1000)])
+
+
+def test_planning_alone_compares_only_the_services_that_are_not_settled(inputs):
+    planned = run.plan_only(inputs)
+    assert bag(planned.change_set) == bag(Stages(inputs, stored=["radio_pairs"]).change_set)
+    assert set(bag(changes.unsettled_ids(inputs["services"], inputs["layer"]))) == {
+        (f"S{number}",) for number in (0, 1, 7, 1000)
+    }
+
+
+def test_a_removed_or_unplaced_row_or_a_value_in_another_column_is_not_settled(spark):
+    rows = [drawn(1), drawn(2, status=2), drawn(3, shape=None), drawn(4, customer_name=None, rate_class="ONE")]
+    flat = flatten_layer(frame(spark, STORED_LAYER, rows))
+    unsettled = changes.unsettled_ids(frame(spark, SERVICE, map(service, range(1, 5))), flat)
+    assert set(bag(unsettled)) == {("S2",), ("S3",), ("S4",)}
