@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbstop.operators.joins import lookup
+from curbstop.operators.sieve import is_worth_sieving, sieve
 from curbstop.operators.tables import union_all
 from curbstop.plans import changes, reports
 from curbstop.plans.run import REJECTED_ADDS, MissingInputError
@@ -13,7 +14,7 @@ from curbstop.schemas import BILLED_SERVICE, CHANGE, LAYER, STATUS_REMOVED, STOR
 from curbstop.sources import files
 from curbstop.sources.csv_files import read_csv
 from curbstop.sources.layer import LayerStore, flatten_layer
-from curbstop.sources.scratch import materialize
+from curbstop.sources.scratch import Scratch, materialize
 
 # Each change file with its columns.
 CHANGE_FILES = {
@@ -40,7 +41,9 @@ def roll_back(spark: SparkSession, layer: LayerStore, run_folder: str) -> DataFr
         for action, (report, columns) in CHANGE_FILES.items()
     }
     live = layer.live()
-    undone = materialize(undo(live.rows, before, changes.change_set(**plans)), "rolled-back")
+    with Scratch(codec="zstd") as parsed:
+        saved = parsed.materialize(before, "layer"), parsed.materialize(changes.change_set(**plans), "changes")
+        undone = materialize(undo(live.rows, *saved), "rolled-back")
     layer.rewrite(lambda _: undone.drop(*COUNTS), "rollback", live)
     return flatten_layer(undone, *COUNTS)
 
@@ -57,6 +60,13 @@ def undo(stored_layer: DataFrame, flat_before: DataFrame, change_set: DataFrame)
     done = done.select(_row_key(F.col("object_id").isNotNull()), "action", "old", "new")
 
     flat = flatten_layer(stored_layer.withColumn("stored", F.struct(*STORED_LAYER)), "stored")
+    untouched = []
+    if is_worth_sieving(stored_layer):
+        was_done = sieve(done.select(F.xxhash64("row")))
+        by_object, by_service = (was_done(F.xxhash64(_row_key(F.lit(had_id)))) for had_id in (True, False))
+        zeros = (F.lit(0).cast("bigint").alias(name) for name in COUNTS)
+        untouched.append(flat.where(~(by_object | by_service)).select("stored.*", *zeros))
+        flat = flat.where(by_object | by_service)
     rows = lookup(lookup(flat, known, ["object_id"]).select("*", _row_key(F.col("known").isNotNull())), done, ["row"])
     values = {name: F.col("stored")[name] for name in STORED_LAYER}
     restored, conflicts = [], []
@@ -67,7 +77,7 @@ def undo(stored_layer: DataFrame, flat_before: DataFrame, change_set: DataFrame)
         values[name] = F.when(restored[-1], old).otherwise(values[name])
     values["status"] = F.when(F.col("action") == changes.ADD, STATUS_REMOVED).otherwise(values["status"])
     values |= {name: sum(flag.cast("bigint") for flag in flags) for name, flags in zip(COUNTS, (restored, conflicts))}
-    return rows.select(*(value.alias(name) for name, value in values.items()))
+    return union_all([rows.select(*(value.alias(name) for name, value in values.items())), *untouched])
 
 
 def _row_key(had_object_id: Column) -> Column:

@@ -9,6 +9,7 @@ from curbstop.operators.spatial import k_nearest
 from curbstop.operators.tables import union_all
 from curbstop.plans import changes, reports, run
 from curbstop.plans.cleaning import BILLING_SCREEN
+from curbstop.plans.rollback import undo
 from curbstop.plans.stages import Stages
 from curbstop.schemas import CHANGE, DEVICE, SERVICE, STORED_LAYER
 from curbstop.sources import feed
@@ -126,3 +127,11 @@ def test_a_removed_or_unplaced_row_or_a_value_in_another_column_is_not_settled(s
     flat = flatten_layer(frame(spark, STORED_LAYER, rows))
     unsettled = changes.unsettled_ids(frame(spark, SERVICE, map(service, range(1, 5))), flat)
     assert set(bag(unsettled)) == {("S2",), ("S3",), ("S4",)}
+
+
+def test_undoing_shuffles_only_the_rows_that_the_run_touched(spark, layer, plan):
+    live = frame(spark, STORED_LAYER, [*map(drawn, range(1000)), drawn(1000, status=2)])
+    undone = undo(live, flatten_layer(layer), plan)
+    assert shuffled(undone, "address") < 100
+    expected = {("12 OAK ST", 1, 0): 998, ("12 OAK ST", 2, 0): 1, ("OLD", 1, 1): 1, ("12 OAK ST", 1, 1): 1}
+    assert bag(undone.select("address", "status", "n_restored")) == expected
