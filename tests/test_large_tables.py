@@ -2,9 +2,11 @@
 
 import math
 import random
+from itertools import product
 
 import pytest
 
+from curbstop.operators.packing import packed
 from curbstop.operators.spatial import k_nearest
 from curbstop.operators.tables import union_all
 from curbstop.plans import changes, reports, run
@@ -135,3 +137,17 @@ def test_undoing_shuffles_only_the_rows_that_the_run_touched(spark, layer, plan)
     assert shuffled(undone, "address") < 100
     expected = {("12 OAK ST", 1, 0): 998, ("12 OAK ST", 2, 0): 1, ("OLD", 1, 1): 1, ("12 OAK ST", 1, 1): 1}
     assert bag(undone.select("address", "status", "n_restored")) == expected
+
+
+def test_matched_services_come_from_the_stored_pairs(inputs):
+    matched = Stages(inputs, stored=["flagged_billing", "radio_pairs"]).matched_services
+    assert shuffled(matched, "address") < 100
+    assert bag(matched) == bag(Stages(inputs).matched_services)
+
+
+def test_packed_texts_come_back_byte_for_byte(spark):
+    # The awkward and corrupt texts are made up for the test.
+    values = [None, b"", b" ", b"a", b"\x1f", b"a\x1fb", b"\xff", b"\xe9", "霧".encode()]
+    rows = frame(spark, "a binary, b binary, c binary", product(values, repeat=3))
+    carried, unpacked = packed(rows.selectExpr(*(f"string({name}) as {name}" for name in "abc")), [], "texts")
+    assert bag(unpacked(carried.repartition(2)).selectExpr(*(f"binary({name})" for name in "abc"))) == bag(rows)
