@@ -151,3 +151,10 @@ def test_packed_texts_come_back_byte_for_byte(spark):
     rows = frame(spark, "a binary, b binary, c binary", product(values, repeat=3))
     carried, unpacked = packed(rows.selectExpr(*(f"string({name}) as {name}" for name in "abc")), [], "texts")
     assert bag(unpacked(carried.repartition(2)).selectExpr(*(f"binary({name})" for name in "abc"))) == bag(rows)
+
+
+@pytest.mark.parametrize(("stage", "service_id"), [("add_candidates", "S0"), ("absent", "S1000")])
+def test_ids_that_one_side_lacks_are_found_before_whole_rows_are_shuffled(inputs, stage, service_id):
+    found = Stages(inputs, stored=["services", "flagged_layer", "radio_pairs"])[stage]
+    assert shuffled(found, "address") < 100
+    assert bag(found.select("service_id")) == bag([(service_id,)])
