@@ -9,16 +9,16 @@ import pytest
 from curbstop.operators.packing import packed
 from curbstop.operators.spatial import k_nearest
 from curbstop.operators.tables import union_all
-from curbstop.plans import changes, reports, run
+from curbstop.plans import changes, inventory, reports, run
 from curbstop.plans.cleaning import BILLING_SCREEN
 from curbstop.plans.rollback import undo
 from curbstop.plans.stages import Stages
-from curbstop.schemas import CHANGE, DEVICE, SERVICE, STORED_LAYER
+from curbstop.schemas import CHANGE, DEVICE, SERVICE, SOURCE_TABLES, STORED_LAYER
 from curbstop.sources import feed
 from curbstop.sources.csv_files import read_csv
 from curbstop.sources.layer import flatten_layer
 from curbstop.sources.scratch import Scratch
-from tests.rows import device, drawn, feed_line, service
+from tests.rows import device, drawn, event, feed_line, meter, service
 from tests.support import bag, configured, frame
 
 
@@ -158,3 +158,13 @@ def test_ids_that_one_side_lacks_are_found_before_whole_rows_are_shuffled(inputs
     found = Stages(inputs, stored=["services", "flagged_layer", "radio_pairs"])[stage]
     assert shuffled(found, "address") < 100
     assert bag(found.select("service_id")) == bag([(service_id,)])
+
+
+def test_the_inventory_collapses_equal_rows_without_shuffling_them_whole(spark):
+    tables = {name: frame(spark, SOURCE_TABLES[name], []) for name in inventory.SOURCES}
+    meters = [*(meter(str(number), number) for number in range(1, 1001)), meter("1 ", 1), meter(" 2", 2)]
+    tables["meter"] = frame(spark, SOURCE_TABLES["meter"], meters)
+    tables["meter_event"] = frame(spark, SOURCE_TABLES["meter_event"], [event("3", "S", 0)])
+    extract = inventory.inventory_extract(tables)
+    assert shuffled(extract, "last_event_type") < 100
+    assert bag(extract.select("meter_number")) == bag((str(number),) for number in range(1, 1001))
