@@ -168,3 +168,9 @@ def test_the_inventory_collapses_equal_rows_without_shuffling_them_whole(spark):
     extract = inventory.inventory_extract(tables)
     assert shuffled(extract, "last_event_type") < 100
     assert bag(extract.select("meter_number")) == bag((str(number),) for number in range(1, 1001))
+
+
+def test_a_batch_of_changes_is_merged_without_shuffling_the_layer(layer, plan):
+    merged = changes.merge_in_order(layer, plan.selectExpr("1L as change_no", "*"))
+    assert shuffled(merged, "address") < 100
+    assert bag(flatten_layer(merged)) == bag(flatten_layer(changes.merge_changes(layer, plan)))
