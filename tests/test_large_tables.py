@@ -12,12 +12,14 @@ from curbstop.operators.tables import union_all
 from curbstop.plans import changes, inventory, reports, run
 from curbstop.plans.cleaning import BILLING_SCREEN
 from curbstop.plans.rollback import undo
+from curbstop.plans.services import service_extract
 from curbstop.plans.stages import Stages
 from curbstop.schemas import CHANGE, DEVICE, SERVICE, SOURCE_TABLES, STORED_LAYER
 from curbstop.sources import feed
 from curbstop.sources.csv_files import read_csv
 from curbstop.sources.layer import flatten_layer
 from curbstop.sources.scratch import Scratch
+from curbstop.sources.tables import ParquetTables
 from tests.rows import device, drawn, event, feed_line, meter, service
 from tests.support import bag, configured, frame
 
@@ -174,3 +176,8 @@ def test_a_batch_of_changes_is_merged_without_shuffling_the_layer(layer, plan):
     merged = changes.merge_in_order(layer, plan.selectExpr("1L as change_no", "*"))
     assert shuffled(merged, "address") < 100
     assert bag(flatten_layer(merged)) == bag(flatten_layer(changes.merge_changes(layer, plan)))
+
+
+def test_the_service_extract_carries_identifiers_through_one_shuffle(spark, tiny_dir):
+    extract = service_extract(ParquetTables(spark, tiny_dir))
+    assert shuffled(extract, "radio") < 1.5 * extract.count()
