@@ -37,7 +37,7 @@ def merge_change_stream(changes: DataFrame, folder: str, layer: LayerStore) -> S
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         label = f"changes-{spark.sparkContext.getLocalProperty(QUERY_ID)[:8]}-{batch_id}"
-        with Scratch() as scratch:
+        with Scratch(codec="zstd") as scratch:
             new, n_new = scratch.materialize_counting(batch, "changes")
             if n_new and all(version.label != label for version in layer.newest_first()):
                 rejected.upsert(first_per_key(new.where(is_rejected()).select(*CHANGE), "service_id"), batch_id)

@@ -14,10 +14,10 @@ from curbstop.plans.cleaning import BILLING_SCREEN
 from curbstop.plans.rollback import undo
 from curbstop.plans.services import service_extract
 from curbstop.plans.stages import Stages
-from curbstop.schemas import CHANGE, DEVICE, SERVICE, SOURCE_TABLES, STORED_LAYER
+from curbstop.schemas import CHANGE, DEVICE, NUMBERED_CHANGE, SERVICE, SOURCE_TABLES, STORED_LAYER
 from curbstop.sources import feed
 from curbstop.sources.csv_files import read_csv
-from curbstop.sources.layer import flatten_layer
+from curbstop.sources.layer import LayerStore, flatten_layer
 from curbstop.sources.scratch import Scratch
 from curbstop.sources.tables import ParquetTables
 from tests.rows import device, drawn, event, feed_line, meter, service
@@ -181,3 +181,50 @@ def test_a_batch_of_changes_is_merged_without_shuffling_the_layer(layer, plan):
 def test_the_service_extract_carries_identifiers_through_one_shuffle(spark, tiny_dir):
     extract = service_extract(ParquetTables(spark, tiny_dir))
     assert shuffled(extract, "radio") < 1.5 * extract.count()
+
+
+def shuffled_to_store(monkeypatch, owner, method, column):
+    """A list that gains the `shuffled` count of each table that the method stores from now on."""
+    counts, store = [], getattr(owner, method)
+
+    def counted(self, rows, *arguments, **options):
+        counts.append(shuffled(rows, column))
+        return store(self, rows, *arguments, **options)
+
+    monkeypatch.setattr(owner, method, counted)
+    return counts
+
+
+def readdressed(spark, numbers, address):
+    return frame(spark, NUMBERED_CHANGE, [service(n, action="update", status=1, address=address) for n in numbers])
+
+
+def test_a_batch_that_touches_every_bucket_is_stored_without_shuffling_the_layer(spark, layer, tmp_path, monkeypatch):
+    store = LayerStore(spark, str(tmp_path), lambda: layer)
+    counts = shuffled_to_store(monkeypatch, LayerStore, "commit", "global_id")
+
+    def merge(batch):
+        store.rewrite_services(batch, lambda rows: changes.merge_changes(rows, batch), "batch")
+        return bag(store.flat().select("address"))
+
+    assert merge(readdressed(spark, range(1, 101), "ELM")) == {("ELM",): 100, ("12 OAK ST",): 900}
+    assert merge(readdressed(spark, [1], "ASH")) == {("ASH",): 1, ("ELM",): 99, ("12 OAK ST",): 900}
+    assert store.live().n_buckets
+    assert merge(readdressed(spark, range(2, 102), "FIR")) == {("ASH",): 1, ("FIR",): 100, ("12 OAK ST",): 899}
+    assert counts[0] < 200 and counts[2] < 200
+
+
+def test_the_ids_that_a_batch_edits_are_listed_without_shuffling_its_values(spark, layer, monkeypatch):
+    counts = shuffled_to_store(monkeypatch, Scratch, "materialize", "address")
+    add = frame(spark, NUMBERED_CHANGE, [service(0, action="add", status=0)])
+    merged = changes.merge_in_order(layer, add.union(readdressed(spark, range(101), "ELM")))
+    assert counts and not any(counts)
+    assert bag(merged.select("address")) == {("ELM",): 101, ("12 OAK ST",): 900}
+
+
+def test_planning_alone_shuffles_each_stale_layer_row_once(spark, inputs, monkeypatch):
+    stale = flatten_layer(frame(spark, STORED_LAYER, [drawn(number, address="OLD") for number in range(1, 1001)]))
+    counts = shuffled_to_store(monkeypatch, Scratch, "materialize", "object_id")
+    planned = run.plan_only({**inputs, "layer": stale})
+    assert sum(counts) < 1200
+    assert bag(planned.change_set.select("action")) == {("add",): 1, ("update",): 999, ("remove",): 1}
