Match billing and the feed once for all attempts of sync_restart

Symptom: Each of the three attempts rebuilt the service extract, parsed the feed, and screened and matched both, although only the layer changes between them.
Evidence: At sf0.01 on three executors, sync_restart read 264,239 rows in 100 scans and 167 stages, and shuffled 8.0 MB.
Fix: match_sources stores the stages that do not depend on the layer; each attempt plans from those and the newly read layer, and stores the unsettled rows of a large layer once.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 5764 -> 3459 s, shuffle 8.47 -> 4.66 GB, spill 0.00 -> 0.00 GB, read 11.46 -> 7.60 GB, longest task 18 -> 22 s, peak JVM execution memory of a task 638 -> 638 MB; at 6 GB of input CPU 32974 -> 11615 s, shuffle 55.66 -> 32.00 GB, spill 0.00 -> 0.00 GB, read 71.97 -> 47.62 GB, longest task 54 -> 40 s, peak JVM execution memory of a task 1376 -> 1376 MB; with hot keys, at 1 GB of input CPU 7169 -> 3462 s, shuffle 10.04 -> 5.71 GB, spill 0.00 -> 0.00 GB, read 11.97 -> 8.06 GB, longest task 33 -> 27 s, peak JVM execution memory of a task 638 -> 638 MB.

@@ -51,6 +51,9 @@ SHARED_STAGES = (
 # The same for a job that only plans changes and writes no other reports.
 PLANNING_STAGES = ("services", "clean_devices", "clean_layer", "add_candidates", "changed", "absent")
 
+# The stages that do not depend on the layer, so that several plans can share them.
+MATCHING_STAGES = ("services", "devices", "flagged_billing", "flagged_devices", "radio_pairs", "matched_services")
+
 
 class MissingInputError(FileNotFoundError):
     """A replay or a rollback was asked for, but the run folder does not hold all the files it needs."""
@@ -190,12 +193,20 @@ def apply_changes(layer: LayerStore, change_set: DataFrame, run_folder: str | No
     layer.rewrite(logged_and_merged, label)
 
 
-def plan_only(inputs: Tables, settings: Settings = DEFAULTS) -> Stages:
+def match_sources(inputs: Tables, settings: Settings = DEFAULTS) -> Stages:
+    """Billing and the feed, screened, matched and stored, for any number of plans. Clear the `scratch` after them."""
+    return Stages(inputs, settings, MATCHING_STAGES).store_now()
+
+
+def plan_only(inputs: Tables, settings: Settings = DEFAULTS, matched: Stages | None = None) -> Stages:
     """Stages that are good for their adds, updates and removes only, which are computed now.
 
     Whether a service or device is clean depends on all others, so all are screened. The later steps go by service id,
-    so with a large layer they are spared the services that it already agrees with.
+    so with a large layer they are spared the services that it already agrees with. If the sources are already
+    `matched` by `match_sources`, only the layer is taken from the `inputs`.
     """
+    if matched is not None:
+        return _plan_matched(inputs, settings, matched)
     if not is_worth_sieving(inputs["layer"]):
         return Stages(inputs, settings, PLANNING_STAGES).store_now()
     whole = Stages(inputs, settings, ("services", "devices", "flagged_billing", "flagged_devices"))
@@ -208,6 +219,17 @@ def plan_only(inputs: Tables, settings: Settings = DEFAULTS) -> Stages:
         return Stages(inputs, settings, stored, given).store_now()
 
 
+def _plan_matched(inputs: Tables, settings: Settings, matched: Stages) -> Stages:
+    given = {name: matched[name] for name in ("flagged_billing", "radio_pairs", "matched_services")}
+    given |= {"services": matched.services.select("service_id"), "layer": inputs["layer"]}
+    planned = ("add_candidates", "changed", "absent")
+    if not is_worth_sieving(inputs["layer"]):
+        return Stages(inputs, settings, ("clean_layer", *planned), given).store_now()
+    unsettled = may_match(changes.unsettled_ids(matched.services, inputs["layer"]), ["service_id"])
+    given = {name: rows.where(unsettled) for name, rows in given.items()}
+    return Stages(inputs, settings, ("services", "layer", "flagged_layer", *planned), given).store_now()
+
+
 def catch_up(
     spark: SparkSession,
     tables: Tables,
@@ -215,13 +237,15 @@ def catch_up(
     run_folder: str,
     settings: Settings = DEFAULTS,
     actions: Sequence[str] = changes.ACTIONS,
+    matched: Stages | None = None,
 ) -> DataFrame:
     """Plan against the stored layer, replace the change files, and apply the changes with the given actions.
 
     This finishes whatever an earlier attempt left undone, without repeating its reports. Returns each planned
-    change's `action` and `service_id`, and whether it was `applied`.
+    change's `action` and `service_id`, and whether it was `applied`. Attempts on the same tables and day can share
+    what `match_sources` has `matched`; the layer is read anew in any case.
     """
-    stages = plan_only(live_inputs(tables, layer, settings), settings)
+    stages = plan_only(live_inputs(tables, layer, settings), settings, matched)
     reports.publish(spark, stages, run_folder, reports.CHANGE_FILES)
     chosen = F.col("action").isin(*actions)
     apply_changes(layer, stages.change_set.where(chosen), run_folder, settings.as_of, "-".join(actions))
