@@ -2,12 +2,16 @@
 
 import pytest
 
+from curbstop.concurrency import Memo
 from curbstop.jobs import sync
-from curbstop.plans import run
-from curbstop.schemas import DEVICE, SERVICE, STORED_LAYER
+from curbstop.plans import inventory, reports, run
+from curbstop.plans.stages import Stages
+from curbstop.schemas import DEVICE, SERVICE, SOURCE_TABLES, STORED_LAYER
+from curbstop.sources import files
 from curbstop.sources.layer import flatten_layer
-from curbstop.sources.scratch import Scratch
-from tests.rows import device, drawn, service
+from curbstop.sources.scratch import Scratch, shared_root
+from curbstop.sources.tables import ParquetTables
+from tests.rows import device, drawn, meter, service
 from tests.support import bag, configured, frame, stated
 
 AS_IF_LARGE = {"spark.curbstop.sieveBytes": "0"}
@@ -69,3 +73,44 @@ def test_matched_sources_are_planned_against_any_layer(spark, odd_inputs, option
         expected = [("add", "S2"), ("update", "S3"), ("update", "S7"), ("remove", "S9")]
         assert planned(odd_inputs["layer"]) == bag(expected)
         assert planned(odd_inputs["layer"].limit(0)) == bag(("add", key) for key in ("S1", "S2", "S5", None))
+
+
+def test_a_large_inventory_reads_each_source_once_and_goes_with_its_run(spark, tiny_dir, stored):
+    before = files.subfolders(spark, shared_root(spark))
+    stages = Stages(Memo(lambda _: inventory.inventory_extract(ParquetTables(spark, tiny_dir))), stored=["inventory"])
+    with configured(spark, AS_IF_LARGE), stages.scratch:
+        assert bag(stages.inventory) == bag(stated(tiny_dir, "inventory_extract"))
+        assert [n_scans(stored, f"/{name}.parquet") for name in ("meter", "meter_event", "meter_attribute")] == [1] * 3
+    assert set(files.subfolders(spark, shared_root(spark))) <= set(before)
+
+
+def test_a_large_inventory_collapses_only_rows_that_are_equal_before_typing(spark):
+    # The odd meter numbers are made up for the test.
+    meters = [meter(number, 1) for number in ("1", "1", " 1", "1 ", None, None, "", " ")]
+    meters += [meter("2", 2, meter_size=""), meter("2", 2), meter(" 3", 3, meter_size=""), meter("3", 3)]
+    tables = {name: frame(spark, SOURCE_TABLES[name], meters if name == "meter" else []) for name in inventory.SOURCES}
+    with configured(spark, AS_IF_LARGE):
+        numbers = bag(inventory.inventory_extract(tables).select("meter_number"))
+    assert numbers == {("1",): 1, (None,): 2, ("2",): 2, ("3",): 2}
+
+
+@pytest.mark.parametrize(("source", "kind", "n_keys"), [("services", "billing", 3), ("layer", "layer", 1)])
+def test_a_large_table_is_read_once_per_unique_key_and_once_for_its_offenders(
+    spark, odd_inputs, stored, source, kind, n_keys
+):
+    with configured(spark, AS_IF_LARGE):
+        quarantine = Stages(odd_inputs, stored=[source, f"flagged_{kind}"])[f"{kind}_quarantine"]
+    assert bag(quarantine) == bag(Stages(odd_inputs)[f"{kind}_quarantine"])
+    assert n_scans([*stored, quarantine], f"curbstop-{source}-") == n_keys + 1
+
+
+@pytest.mark.parametrize("options", [{}, AS_IF_LARGE], ids=["small", "large"])
+def test_inputs_and_clean_tables_are_counted_without_another_pass(spark, odd_inputs, tmp_path, monkeypatch, options):
+    monkeypatch.delattr(reports.Report, "tally")
+    inputs = {**odd_inputs, "devices": odd_inputs["devices"].limit(0)}
+    stages = Stages(inputs, stored=[*run.SHARED_STAGES, "layer"], counting=True)
+    lines = [reports.SAVED_SERVICES, reports.SAVED_LAYER, reports.DEVICES_READ]
+    lines += [reports.CLEAN_BILLING, reports.CLEAN_LAYER, reports.CLEAN_DEVICES]
+    with configured(spark, options):
+        counts = reports.publish(spark, stages, str(tmp_path), [], lines)
+    assert [count.n_rows for count in counts] == [9, 7, 0, 5, 4, 0]
