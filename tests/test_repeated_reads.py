@@ -114,3 +114,12 @@ def test_inputs_and_clean_tables_are_counted_without_another_pass(spark, odd_inp
     with configured(spark, options):
         counts = reports.publish(spark, stages, str(tmp_path), [], lines)
     assert [count.n_rows for count in counts] == [9, 7, 0, 5, 4, 0]
+
+
+def test_the_changes_of_a_run_are_picked_from_the_comparison_once(odd_inputs, stored):
+    stages = Stages(odd_inputs, stored=run.SHARED_STAGES)
+    readers = [stages.changed, stages.updates, stages.overview, stages.change_set]
+    expected = [("add", "S2", None), ("remove", "S9", None)]
+    expected += [("update", "S3", "address"), ("update", "S7", "radio,status")]
+    assert bag(stages.overview.select("action", "service_id", "changed_fields")) == bag(expected)
+    assert n_scans([*stored, *readers], "curbstop-comparison-") == 1
